@@ -10,20 +10,39 @@ import re
 from functools import cache
 from pathlib import Path
 
+# Jobs whose rows are stated by a file of another name.
+SAME_ROWS_AS = {
+    "join_limits_balances": "exposure_report",
+    "order_by_customer": "limit_summary",
+    "stream_delivery_sessions": "delivery_sessions",
+    "stream_limit_breaches": "limit_breaches",
+    "stream_limit_summary": "limit_summary",
+    "stream_loan_balances": "loan_balances",
+    "stream_overdue_matches": "overdue_matches",
+    "stream_statement_files": "file_receipts",
+    "union_limit_branches": "limit_totals_by_kind",
+    "write_report": "exposure_report",
+}
+
 
 @cache
-def sql_files() -> dict[str, Path]:
+def _sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def cross_check_sql(name: str) -> str:
-    """The named query as one statement over the input tables."""
+def has_cross_check(job: str) -> bool:
+    return SAME_ROWS_AS.get(job, job) in _sql_files()
+
+
+def cross_check_sql(job: str) -> str:
+    """The rows of the named job, as one statement over the input tables."""
+    name = SAME_ROWS_AS.get(job, job)
     steps: dict[str, str] = {}
 
     def include(step: str, file: str) -> None:
         if step in steps:
             return
-        text = sql_files()[file].read_text(encoding="utf-8")
+        text = _sql_files()[file].read_text(encoding="utf-8")
         for used in " ".join(re.findall(r"^-- uses:(.*)$", text, re.MULTILINE)).split():
             place, _, substitute = used.partition("=")
             include(place, substitute or place)

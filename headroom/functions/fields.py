@@ -61,6 +61,11 @@ def compact_date(text: Column | str) -> Column:
     return F.try_to_date(F.regexp_substr(text, F.lit(_YEAR_MONTH_DAY)), "yyyyMMdd")
 
 
+def as_compact_date(day: Column | str) -> Column:
+    """A date as yyyyMMdd text, at a fraction of the cost of `date_format`."""
+    return F.lpad((F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("string"), 8, "0")
+
+
 def is_late(arrival: Column | str = "received_at") -> Column:
     """Whether an arrival missed the cut-off of its extract, midnight UTC after the days of grace."""
     return F.unix_seconds(arrival) >= (F.unix_date("extract_date") + GRACE_DAYS).cast("long") * SECONDS_PER_DAY

@@ -28,11 +28,6 @@ def add(*amounts: Column | str) -> Column:
     return reduce(operator.add, (F.coalesce(amount, F.lit(0)) for amount in amounts)).cast(MONEY)
 
 
-def add_known(*amounts: Column | str) -> Column:
-    """Add amounts across a row, skipping nulls; null when none is known."""
-    return F.when(F.isnotnull(F.coalesce(*amounts)), add(*amounts))
-
-
 def sum_known(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the readable amounts, of the rows chosen by `where`; null when there is none."""
     return F.sum(amount if where is None else F.when(where, _column(amount))).cast(MONEY)

@@ -7,8 +7,7 @@ the rows reaches the reducer as one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +21,14 @@ from headroom.functions.fields import (
     parse_amount,
     statement_date,
 )
-from headroom.functions.money import MONEY, add_known, convert_currency, strict_sum, sum_known
-from headroom.operators.limits import CUSTOMER
+from headroom.functions.money import MONEY, convert_currency, strict_sum, sum_known
+from headroom.operators.limits import BY_CUSTOMER, CUSTOMER
+from headroom.operators.rows import stack, where_parsed
 from headroom.rules import DEFAULT_RULES, NON_REVOLVING, OTHER, REVOLVING, Rules
 from headroom.sources.layouts import DEBT_SOURCES, LAYOUTS, check_statement
 
+SUBTOTAL = ("extract_date", "source", "customer", "loaiduno")
+
 # The ledger category of each source.
 CATEGORIES = {
     "loan": "vay",
@@ -53,11 +55,6 @@ BALANCE_COLUMNS = {
 _PIVOT_COLUMNS = {**BALANCE_COLUMNS, "duno_khac": (("loan",), OTHER)}
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
-
-
 def typed_balances(
     statement: DataFrame, source: str, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -99,7 +96,7 @@ def distinct_loans(statement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def debit_balances(typed: DataFrame) -> DataFrame:
     """The overdrawn accounts, as positive debt. An account in credit never offsets another's debt."""
-    return typed.where(F.col("amount") < 0).withColumn("amount", -F.col("amount"))
+    return where_parsed(typed, F.col("amount") < 0).withColumn("amount", -F.col("amount"))
 
 
 def source_positions(statement: DataFrame, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -132,19 +129,13 @@ def positions(statements: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES)
     return stack(source_positions(statement, source, rules) for source, statement in statements.items())
 
 
-def subtotal(rules: Rules, where: Column | None = None) -> Column:
-    """Aggregate: one statement's subtotal, which an unreadable amount voids unless the rules skip it."""
-    return (sum_known if rules.skip_unreadable_balances else strict_sum)("amount", where)
-
-
 def subtotals(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Positions totalled per customer, source and class, as `row_count` and `amount`.
+    """Positions totalled per source, customer and class, as `row_count` and `amount`.
 
-    A voided subtotal is null, like an unreadable position, so subtotals can stand in for positions.
+    One unreadable amount voids its subtotal, making it null, unless the rules say to skip it.
     """
-    return rows.groupBy("extract_date", "source", "customer", "loaiduno").agg(
-        F.count("*").alias("row_count"), subtotal(rules).alias("amount")
-    )
+    total = sum_known if rules.skip_unreadable_balances else strict_sum
+    return rows.groupBy(*SUBTOTAL).agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
 
 
 def has_reportable_key() -> Column:
@@ -154,21 +145,21 @@ def has_reportable_key() -> Column:
     return F.isnotnull(customer) & ~customer.eqNullSafe(placeholder)
 
 
-def pivot_by_class(
-    rows: DataFrame, columns: Sequence[str] = tuple(BALANCE_COLUMNS), rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Positions as one row per reportable customer, with `row_count` and the named balance columns.
+def pivot_by_class(subtotal_rows: DataFrame, columns: Sequence[str] = tuple(BALANCE_COLUMNS)) -> DataFrame:
+    """Subtotals as one row per reportable customer, with `row_count` and the named balance columns.
 
-    Each statement is subtotalled by itself, so a voided loan subtotal leaves the overdrafts standing.
-    A column is null when the customer has no subtotal for it. Conditional sums do in one shuffle what
-    subtotalling and then pivoting would do in three.
+    A voided subtotal is skipped, so bad loans leave the overdrafts standing, and a column is null when
+    no subtotal is left for it. A customer has ten subtotals at most, so they are shuffled while they
+    are narrow and widened afterwards.
     """
-    source, debt_class = F.col("source"), F.col("loaiduno")
     balances = []
     for name in columns:
-        sources, wanted_class = _PIVOT_COLUMNS[name]
-        parts = [subtotal(rules, (source == each) & (debt_class == wanted_class)) for each in sources]
-        balances.append((add_known(*parts) if len(parts) > 1 else parts[0]).alias(name))
+        sources, debt_class = _PIVOT_COLUMNS[name]
+        belongs = F.col("source").isin(*sources) & (F.col("loaiduno") == debt_class)
+        balances.append(sum_known("amount", belongs).alias(name))
     return (
-        rows.where(has_reportable_key()).groupBy(*CUSTOMER).agg(F.count("*").alias("row_count"), *balances)
+        where_parsed(subtotal_rows, has_reportable_key())
+        .repartition(*BY_CUSTOMER)
+        .groupBy(*CUSTOMER)
+        .agg(F.sum("row_count").alias("row_count"), *balances)
     )

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.sources.workspace import materialize, materialize_and_count
+from headroom.sources.workspace import materialize
 
 JUMPS_PER_PASS = 3
 MOVES_PER_PASS = 4
@@ -46,10 +46,10 @@ def follow_chains(pointers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                 (F.col("steps") + F.coalesce("target.steps", F.lit(0))).alias("steps"),
                 F.coalesce("target.done", F.lit(True)).alias("done"),
             )
-        moved, counts = materialize_and_count(walking, finished=done, walking=~done)
+        moved = materialize(walking)
         finished.append(moved.where(done))
         walking = moved.where(~done)
-        if not counts["walking"] or not counts["finished"]:
+        if walking.isEmpty() or finished[-1].isEmpty():
             return reduce(DataFrame.unionByName, finished, walking).select(
                 *columns, F.when(done, F.col("last")).alias("last"), F.when(done, F.col("steps")).alias("steps")
             )
@@ -68,14 +68,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the search goes on among the roots. Their number at least halves every two passes, and each pass
     works only on the edges still left between trees.
     """
-    original, counts = materialize_and_count(edges, edges=F.lit(True))
+    original = materialize(edges)
     remaining, levels = original, []
-    while counts["edges"]:
+    while not remaining.isEmpty():
         hooks = remaining.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("successor"))
         roots = follow_chains(hooks).select("node", F.col("last").alias("component"))
         levels.append(roots)
         between_trees = undirected(_relabel(_relabel(remaining, "low", roots), "high", roots), "low", "high")
-        remaining, counts = materialize_and_count(between_trees, edges=F.lit(True))
+        remaining = materialize(between_trees)
 
     merged = original.select(F.col("high").alias("node"), F.col("low").alias("component")).limit(0)
     if levels:
@@ -109,12 +109,9 @@ def nearest_origins(moves: DataFrame, origins: DataFrame, scope: Sequence[str] =
         nearest = F.min(F.struct("distance", "origin", "improved")).alias("way")
         return ways.groupBy(*scope, "node").agg(nearest).select(*scope, "node", "way.*")
 
-    while True:
-        reached = best.where("improved")
+    while not (reached := best.where("improved")).isEmpty():
         for _ in range(MOVES_PER_PASS):
             onward = {"node": F.col("neighbour"), "distance": F.col("distance") + F.col("length")}
             reached = shortest(reached.join(moves, "node").withColumns(onward))
-        merged = shortest(best.withColumn("improved", F.lit(False)).unionByName(reached))
-        best, counts = materialize_and_count(merged, improved=F.col("improved"))
-        if not counts["improved"]:
-            return best.drop("improved")
+        best = materialize(shortest(best.withColumn("improved", F.lit(False)).unionByName(reached)))
+    return best.drop("improved")

@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.codes import limit_kind, split_limit_id
-from headroom.functions.fields import normalize_key, parse_amount, statement_date
+from headroom.functions.fields import as_compact_date, normalize_key, parse_amount, statement_date
 from headroom.functions.money import MONEY, add, clamp_nonnegative, sum_or_zero
+from headroom.operators.rows import where_parsed
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.layouts import check_statement
 
 CUSTOMER = ("extract_date", "customer")
+# The same key for partitioning and sorting. A sort compares its first column by a cheap prefix, so the
+# selective one leads.
+BY_CUSTOMER = ("customer", "extract_date")
 LINE = (*CUSTOMER, "parent_code", "product_code")
 LINE_COLUMNS = (*LINE, "kind", "serial", "flag", "expiry_date", "granted", "remaining")
 
@@ -44,7 +48,7 @@ def typed_limits(statement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     A limit is active if it grants something and has not expired by its own statement date. The expiry
     is compared as text, so that the word null, which marks an open-ended limit, never expires.
     """
-    unexpired = F.col("expiry_date") >= F.date_format("statement_date", "yyyyMMdd")
+    unexpired = F.col("expiry_date") >= as_compact_date("statement_date")
     return (
         check_statement(statement, "limit")
         .withColumns(
@@ -75,18 +79,18 @@ def has_excluded_change_date(rules: Rules) -> Column:
 def active_limits(typed: DataFrame) -> DataFrame:
     """The active rows under the columns of a limit line, with amounts wide enough to be summed."""
     amounts = {name: F.col(name).cast(MONEY) for name in ("granted", "remaining")}
-    return typed.where("is_active").select(*LINE_COLUMNS).withColumns(amounts)
+    return where_parsed(typed, F.col("is_active")).select(*LINE_COLUMNS).withColumns(amounts)
 
 
 def candidate_limits(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The active parent, standalone and card rows. Sub-limits only share out their parent."""
     countable = F.col("kind").isin("parent", "standalone", "card") & ~has_excluded_change_date(rules)
-    return active_limits(typed.where(countable))
+    return active_limits(where_parsed(typed, countable))
 
 
 def latest_limit(rows: DataFrame) -> DataFrame:
     """Keep one row per limit line: the highest serial, with ties settled so that row order never matters."""
-    best_first = Window.partitionBy(*LINE).orderBy(
+    best_first = Window.partitionBy(*BY_CUSTOMER, "parent_code", "product_code").orderBy(
         F.desc_nulls_last("serial"),
         F.desc_nulls_last("granted"),
         F.desc_nulls_last("remaining"),
@@ -96,15 +100,11 @@ def latest_limit(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1").drop("_rank")
 
 
-def is_card_under_parent() -> Column:
-    """Whether a line is a card limit that the customer's parent limit already covers."""
-    has_parent = F.bool_or(F.col("kind") == "parent").over(Window.partitionBy(*CUSTOMER))
-    return (F.col("kind") == "card") & has_parent
-
-
 def cards_without_parent(lines: DataFrame) -> DataFrame:
-    """Drop the card lines of customers who have a parent line, and keep all other lines."""
-    return lines.withColumn("_covered", is_card_under_parent()).where("NOT _covered").drop("_covered")
+    """Drop the card lines of customers who have a parent line, which covers them; keep all other lines."""
+    has_parent = F.bool_or(F.col("kind") == "parent").over(Window.partitionBy(*BY_CUSTOMER))
+    covered = (F.col("kind") == "card") & has_parent
+    return lines.withColumn("_covered", covered).where("NOT _covered").drop("_covered")
 
 
 def counted_limits(statement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -13,6 +13,7 @@ from headroom.functions.fields import is_real_customer
 from headroom.functions.money import add, or_zero, ratio, sum_known
 from headroom.operators.balances import BALANCE_COLUMNS, pivot_by_class
 from headroom.operators.limits import (
+    BY_CUSTOMER,
     CUSTOMER,
     GRANTED,
     GRANTED_COLUMNS,
@@ -20,7 +21,8 @@ from headroom.operators.limits import (
     GRANTED_REVOLVING,
     REMAINING_COLUMNS,
 )
-from headroom.rules import DEFAULT_RULES, NON_REVOLVING, REVOLVING, Rules
+from headroom.operators.rows import ready_to_sort
+from headroom.rules import NON_REVOLVING, REVOLVING
 from headroom.sources.layouts import require_columns
 
 REPORT_KEY = ("extract_date", "liability_number")
@@ -36,14 +38,14 @@ EXPOSURE_COLUMNS = {
 }
 
 
-def exposure_report(summary: DataFrame, positions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def exposure_report(summary: DataFrame, subtotals: DataFrame) -> DataFrame:
     """Each row of a limit summary with the customer's debt, guarantees and letters of credit by class.
 
     The summary's remaining amounts are left out, and any columns of the caller's own pass through.
     An absent balance is null. Customers without a limit and loans of unlisted products do not appear.
     """
     require_columns(summary, "the limit summary", (*REPORT_KEY, *GRANTED_COLUMNS))
-    balances = pivot_by_class(positions, rules=rules).select(
+    balances = pivot_by_class(subtotals).select(
         "extract_date", F.col("customer").alias("liability_number"), *BALANCE_COLUMNS
     )
     return summary.drop(*REMAINING_COLUMNS).join(balances, list(REPORT_KEY), "left")
@@ -55,7 +57,7 @@ def customer_order(key: str = "liability_number") -> list[Column]:
 
 
 def order_by_customer(report: DataFrame) -> DataFrame:
-    return report.orderBy("extract_date", *customer_order())
+    return ready_to_sort(report).orderBy("extract_date", *customer_order())
 
 
 def limit_breaches(report: DataFrame) -> DataFrame:
@@ -83,9 +85,14 @@ def customer_exposure(summary: DataFrame, positions: DataFrame, **further_sums:
     unlisted products count, and an unreadable amount loses only its own row. Each keyword adds a
     column that sums the positions meeting its condition.
     """
-    sums = {name: F.col("source") == source for source, name in EXPOSURE_COLUMNS.items()} | further_sums
-    owed = positions.groupBy(*CUSTOMER).agg(
-        *(sum_known("amount", condition).alias(name) for name, condition in sums.items())
+    sums = {name: F.col("source") == source for source, name in EXPOSURE_COLUMNS.items()}
+    sums |= {name: F.col(name) for name in further_sums}
+    owed = (
+        positions.groupBy(*CUSTOMER, "source", *(chosen.alias(name) for name, chosen in further_sums.items()))
+        .agg(F.sum("amount").alias("amount"))
+        .repartition(*BY_CUSTOMER)
+        .groupBy(*CUSTOMER)
+        .agg(*(sum_known("amount", chosen).alias(name) for name, chosen in sums.items()))
     )
     limits = summary.select("extract_date", F.col("liability_number").alias("customer"), GRANTED)
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from headroom.operators import balances, limits, report
 from headroom.operators.extracts import Extracts
+from headroom.operators.rows import stack
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS
 from headroom.sources.tables import Data, Tables
@@ -20,7 +21,8 @@ class CreditBook(Tables):
 
     def where(self, condition: Column) -> CreditBook:
         """The book made of the statement rows that meet a condition, such as one extract's."""
-        tables = {f"{kind}_statement": self.statement(kind).where(condition) for kind in STATEMENT_KINDS}
+        statements = self.statements(*STATEMENT_KINDS)
+        tables = {f"{kind}_statement": statement.where(condition) for kind, statement in statements.items()}
         return CreditBook(self.spark, tables, self.rules)
 
     def extracts(self, *kinds: str) -> Extracts:
@@ -39,9 +41,9 @@ class CreditBook(Tables):
         return limits.limit_summary(self.statement("limit"), self.rules)
 
     def typed_balances(self, *sources: str) -> DataFrame:
-        return balances.stack(
-            balances.typed_balances(self.statement(source), source, self.rules)
-            for source in sources or BALANCE_SOURCES
+        return stack(
+            balances.typed_balances(statement, source, self.rules)
+            for source, statement in self.statements(*(sources or BALANCE_SOURCES)).items()
         )
 
     def positions(self, *sources: str) -> DataFrame:
@@ -51,7 +53,7 @@ class CreditBook(Tables):
         return balances.subtotals(self.positions(*sources), self.rules)
 
     def exposure_report(self) -> DataFrame:
-        return report.exposure_report(self.limit_summary(), self.positions(), self.rules)
+        return report.exposure_report(self.limit_summary(), self.subtotals())
 
     def customer_exposure(self) -> DataFrame:
         return report.customer_exposure(self.limit_summary(), self.positions())

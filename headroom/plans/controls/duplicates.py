@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headroom.functions.fields import is_real_customer, normalize_key
 from headroom.functions.text import fold_name
-from headroom.operators.balances import stack
+from headroom.operators.rows import stack
 from headroom.operators.similarity import one_edit_apart
 from headroom.operators.skew import salted_join
 from headroom.sources.tables import Data, Tables

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from headroom.functions.money import add, sum_or_zero
 from headroom.operators import limits
-from headroom.operators.balances import stack
 from headroom.operators.keyed import join_on_key
+from headroom.operators.rows import stack
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.layouts import LAYOUTS

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from headroom.functions.codes import classify_product, clean_reference, product_code
 from headroom.functions.fields import NULL_WORD, ZERO_KEY, is_late, normalize_key, parse_amount, statement_date
 from headroom.functions.money import MONEY
-from headroom.operators.balances import UNLISTED_CLASS, stack
+from headroom.operators.balances import UNLISTED_CLASS
+from headroom.operators.rows import stack
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.layouts import DEBT_SOURCES, LAYOUTS, STATEMENT_KINDS

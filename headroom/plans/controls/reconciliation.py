@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from headroom.functions.codes import classify_product, clean_reference, product_code
 from headroom.functions.fields import parse_amount
 from headroom.functions.money import convert_currency, sum_or_zero
-from headroom.operators.balances import UNLISTED_CLASS, has_reportable_key, stack
+from headroom.operators.balances import SUBTOTAL, UNLISTED_CLASS, has_reportable_key
 from headroom.operators.limits import CUSTOMER
+from headroom.operators.rows import stack
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, OTHER, Rules
 from headroom.sources.layouts import LAYOUTS
@@ -17,7 +18,7 @@ from headroom.sources.tables import Data, Tables
 
 
 def _subtotal_contents(positions: DataFrame) -> DataFrame:
-    return positions.groupBy("extract_date", "source", "customer", "loaiduno").agg(
+    return positions.groupBy(*SUBTOTAL).agg(
         F.count("*").alias("position_count"),
         F.count_if(F.isnull("amount")).alias("unreadable_count"),
         sum_or_zero("amount").alias("readable_amount"),

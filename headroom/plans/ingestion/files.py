@@ -43,8 +43,8 @@ def read_statement_files(spark: SparkSession, data: Data, *, output: str | None
     output = output_folder(spark, output, "statement_files")
     layouts = feed.file_layouts(tables.table("feed_files"))
     parsed = materialize(feed.parse_lines(tables.table("feed_lines"), layouts), "statement_kind")
-    loads = [(StoredTable(spark, f"{output}/{name}"), rows) for name, rows in feed.route_lines(parsed).items()]
-    in_parallel(spark, StoredTable.overwrite, loads)
+    routed = feed.route_lines(parsed)
+    in_parallel(spark, lambda name: StoredTable(spark, f"{output}/{name}").overwrite(routed[name]), routed)
     return parsed.where(F.col("status").isin(*feed.LOADABLE, "malformed")).select(
         "line_id", "file_id", "statement_kind", "extract_date", "status", "field_values"
     )
@@ -76,4 +76,4 @@ def exposure_report_from_files(
     statements = {f"{kind}_statement": feed.statement_rows(usable, kind) for kind in STATEMENT_KINDS}
     book = CreditBook(spark, statements, rules)
     summary = store("limit_summary", book.limit_summary())
-    return store("exposure_report", order_by_customer(exposure_report(summary, book.positions(), rules)))
+    return store("exposure_report", order_by_customer(exposure_report(summary, book.subtotals())))

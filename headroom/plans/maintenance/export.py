@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from headroom.operators.limits import CUSTOMER
 from headroom.operators.report import REPORT_AMOUNTS, REPORT_KEY, customer_order
+from headroom.operators.rows import ready_to_sort
 from headroom.operators.skew import lane_count, running_totals
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
@@ -47,7 +48,7 @@ def branch_report_export(
     lines = book.exposure_report().join(homes, list(REPORT_KEY), "left").fillna({"branch": UNASSIGNED})
     folder = ("extract_date", "branch")
     in_order = (
-        running_totals(lines, folder, customer_order(), line_no=F.lit(1))
+        running_totals(ready_to_sort(lines), folder, customer_order(), line_no=F.lit(1))
         .select(*REPORT_KEY, "branch", "line_no", *REPORT_AMOUNTS)
         .repartitionByRange(lane_count(spark), *folder, "line_no")
         .sortWithinPartitions(*folder, "line_no")

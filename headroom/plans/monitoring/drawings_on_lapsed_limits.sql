@@ -1,6 +1,7 @@
 -- uses: limit_rows exposure_positions
 WITH drawings AS (
-    SELECT *, lpad(split_part(reference, '.', 1), 7, '0') AS codes, rpad(split_part(reference, '.', 2), 2, '0') AS serial
+    SELECT *, lpad(split_part(reference, '.', 1), 7, '0') AS codes,
+        rpad(split_part(reference, '.', 2), 2, '0') AS serial
     FROM exposure_positions
     WHERE source IN ('loan', 'guarantee', 'lc') AND customer NOT IN ('0', 'null')
 ),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headroom.functions.codes import NO_PARENT, NO_PRODUCT, split_reference
 from headroom.functions.fields import NULL_WORD, compact_date, is_real_customer
 from headroom.functions.money import or_zero, ratio, sum_known, sum_or_zero
-from headroom.operators.limits import CUSTOMER, LINE, latest_limit
+from headroom.operators.limits import CUSTOMER, LINE, active_limits, latest_limit
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.tables import Data
@@ -90,7 +90,7 @@ def sublimit_coverage(spark: SparkSession, data: Data) -> DataFrame:
         .otherwise("covered")
     )
     return (
-        latest_limit(family.where("is_active"))
+        latest_limit(active_limits(family))
         .groupBy(*CUSTOMER, "parent_code")
         .agg(
             F.count_if(kind == "sub").alias("sub_count"),

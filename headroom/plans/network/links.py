@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.fields import is_real_customer
-from headroom.operators.balances import stack
 from headroom.operators.graph import undirected
+from headroom.operators.rows import stack
 from headroom.plans.book import CreditBook
 from headroom.sources.workspace import materialize
 

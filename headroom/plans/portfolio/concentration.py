@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headroom.functions.fields import is_real_customer
 from headroom.functions.money import ratio, sum_known, sum_or_zero
+from headroom.operators.rows import ready_to_sort
 from headroom.operators.skew import running_totals
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
@@ -55,7 +56,7 @@ def exposure_concentration(spark: SparkSession, data: Data, *, rules: Rules = DE
     exposure = F.col("exposure")
     owing = CreditBook(spark, data, rules).customer_exposure().where(exposure > 0)
     ranked = running_totals(
-        owing.select("extract_date", "customer", exposure),
+        ready_to_sort(owing.select("extract_date", "customer", exposure)),
         ["extract_date"],
         [exposure.desc(), "customer"],
         rank=F.lit(1),
@@ -98,7 +99,7 @@ def utilisation_percentiles(spark: SparkSession, data: Data, *, rules: Rules = D
         return below + (above - below) * (hundredths % 100 / 100)
 
     return (
-        running_totals(customers, group, ["utilisation", "customer"], rank=F.lit(1))
+        running_totals(ready_to_sort(customers), group, ["utilisation", "customer"], rank=F.lit(1))
         .withColumnRenamed("rank_in_all", "customer_count")
         .groupBy(*group, count)
         .agg(

@@ -16,7 +16,7 @@ from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.layouts import DEBT_SOURCES
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data
-from headroom.sources.workspace import materialize_and_count, output_folder
+from headroom.sources.workspace import materialize, output_folder
 
 # 2^14 registers: at most 16 KiB a sketch, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -62,12 +62,9 @@ def approx_balance_quantiles(spark: SparkSession, data: Data, *, rules: Rules =
         F.bool_or(F.col("estimate").cast(MONEY) != F.col("amount")).alias("lossy"),
     )
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates"))
-    estimates, counts = materialize_and_count(
-        summaries.select(*group, "position_count", "lossy", by_percentile.alias("percentile", "estimate")),
-        lossy=F.col("lossy"),
-    )
+    estimates = materialize(summaries.select("*", by_percentile.alias("percentile", "estimate")))
     result = (*group, "percentile", "position_count")
-    if not counts["lossy"]:
+    if estimates.where("lossy").isEmpty():
         return estimates.select(*result, F.col("estimate").cast(MONEY).alias("amount"))
     return estimates.join(positions, [*group, "estimate"]).groupBy(*result).agg(F.min("amount").alias("amount"))
 

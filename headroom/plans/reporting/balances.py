@@ -36,11 +36,11 @@ def guarantee_balances(spark: SparkSession, data: Data, *, rules: Rules = DEFAUL
 
 def lc_balances(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Outstanding letters of credit per customer at the report's fixed rates, one column per class."""
-    lcs = CreditBook(spark, data, rules).positions("lc")
-    return pivot_by_class(lcs, ("lc_quayvong", "lc_khongquayvong"), rules)
+    lcs = CreditBook(spark, data, rules).subtotals("lc")
+    return pivot_by_class(lcs, ("lc_quayvong", "lc_khongquayvong"))
 
 
 def consolidated_debt(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All debt per customer and class, with the unlisted products and unlimited customers left in."""
-    debt = CreditBook(spark, data, rules).positions(*DEBT_SOURCES)
-    return pivot_by_class(debt, ("duno_quayvong", "duno_khongquayvong", "duno_khac"), rules).drop("row_count")
+    debt = CreditBook(spark, data, rules).subtotals(*DEBT_SOURCES)
+    return pivot_by_class(debt, ("duno_quayvong", "duno_khongquayvong", "duno_khac")).drop("row_count")

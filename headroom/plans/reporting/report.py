@@ -42,7 +42,7 @@ def save_exposure_report(
     if missing := [source for source in BALANCE_SOURCES if source not in statements]:
         raise ValueError(f"the exposure report also needs these statements: {', '.join(missing)}")
     positions = balances.positions({source: statements[source] for source in BALANCE_SOURCES}, rules)
-    rows = report.exposure_report(summary, positions, rules)
+    rows = report.exposure_report(summary, balances.subtotals(positions, rules))
     table = StoredTable(summary.sparkSession, output, file_format=file_format)
     rerun = Extracts.of(*statements.values()).dates if table.exists() else ()
     table.replace_partitions(report.order_by_customer(rows), covering=rerun)

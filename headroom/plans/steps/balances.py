@@ -81,7 +81,7 @@ def consolidate_debt(spark: SparkSession, data: Data) -> DataFrame:
 
 def pivot_by_class(spark: SparkSession, data: Data) -> DataFrame:
     """The report's six balance columns for every customer with a position, limit or not."""
-    return balances.pivot_by_class(CreditBook(spark, data).positions()).drop("row_count")
+    return balances.pivot_by_class(CreditBook(spark, data).subtotals()).drop("row_count")
 
 
 def join_limits_balances(spark: SparkSession, data: Data) -> DataFrame:

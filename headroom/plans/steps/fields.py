@@ -38,7 +38,7 @@ def parse_amount(spark: SparkSession, data: Data) -> DataFrame:
 
 def statement_date(spark: SparkSession, data: Data) -> DataFrame:
     """Each limit row's statement date, in the yyyyMMdd form that its expiry is compared with."""
-    compared_as = F.date_format(fields.statement_date("txn_date"), "yyyyMMdd").alias("statement_date")
+    compared_as = fields.as_compact_date(fields.statement_date("txn_date")).alias("statement_date")
     return Tables(spark, data).statement("limit").select("extract_date", "txn_date", compared_as)
 
 

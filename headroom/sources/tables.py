@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.sources.layouts import check_statement
+from headroom.sources.workspace import in_parallel
 
 Data = str | os.PathLike | Mapping[str, DataFrame]
 
@@ -35,4 +36,4 @@ class Tables:
         return check_statement(self.table(f"{kind}_statement"), kind)
 
     def statements(self, *kinds: str) -> dict[str, DataFrame]:
-        return {kind: self.statement(kind) for kind in kinds}
+        return dict(zip(kinds, in_parallel(self.spark, self.statement, kinds), strict=True))

@@ -10,8 +10,7 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from headroom.sources.folders import Folder
 
@@ -58,15 +57,9 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """As `materialize`, also counting the rows that meet each condition while they are written."""
-    observation = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return materialize(rows.observe(observation, *counts)), observation.get
-
-
-def in_parallel[T](spark: SparkSession, action: Callable[..., T], arguments: Iterable[tuple]) -> list[T]:
-    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+def in_parallel[T](spark: SparkSession, action: Callable[..., T], *arguments: Iterable) -> list[T]:
+    """Like `map`, but running the Spark actions side by side, so that small ones leave no executor idle."""
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), *each) for each in arguments]
+        calls = zip(*arguments, strict=True)
+        runs = [pool.submit(inheritable_thread_target(spark)(action), *call) for call in calls]
         return [run.result() for run in runs]

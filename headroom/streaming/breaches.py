@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headroom.functions.money import MONEY
 from headroom.operators import limits, report
-from headroom.operators.balances import stack
+from headroom.operators.balances import SUBTOTAL
 from headroom.operators.keyed import having_keys, replace_keys, upsert
+from headroom.operators.rows import stack
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS
 from headroom.sources.stored import StoredTable
@@ -27,7 +28,6 @@ ALERT_FIGURES = ("granted", "used", "excess")
 ALERT_SCHEMA = (
     f"extract_date date, customer string, loaiduno string, granted {MONEY}, used {MONEY}, excess {MONEY}"
 )
-_SUBTOTAL_KEY = (*limits.CUSTOMER, "source", "loaiduno")
 
 
 def start_breach_alerts(
@@ -49,11 +49,11 @@ def start_breach_alerts(
         candidates = batch.rows.where(F.isnull("source")).select(*limits.LINE_COLUMNS)
         summary = merge_and_summarize(batch, candidates, customers, rules)
 
-        changed = batch.rows.where(F.isnotnull("source")).select(*_SUBTOTAL_KEY, "amount")
-        balances = upsert(batch.stored("subtotals", changed.schema), changed, _SUBTOTAL_KEY)
+        changed = batch.rows.where(F.isnotnull("source")).select(*SUBTOTAL, "row_count", "amount")
+        balances = upsert(batch.stored("subtotals", changed.schema), changed, SUBTOTAL)
         balances = having_keys(batch.replace("subtotals", balances), customers)
 
-        breaches = report.limit_breaches(report.exposure_report(summary, balances, rules))
+        breaches = report.limit_breaches(report.exposure_report(summary, balances))
         # The log goes first and the open alerts follow from it, so a stop between the two loses nothing.
         alerts = batch.stored("open_alerts", breaches.schema)
         events = alert_events(having_keys(alerts, customers), breaches).withColumn("batch", F.lit(batch.number))

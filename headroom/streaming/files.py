@@ -33,7 +33,8 @@ def start_file_loading(
     """
 
     def load(batch: MicroBatch) -> None:
-        in_parallel(batch.spark, batch.append, feed.route_lines(batch.rows).items())
+        routed = feed.route_lines(batch.rows)
+        in_parallel(batch.spark, batch.append, routed.keys(), routed.values())
         entries = _receipt_entries(batch.rows)
         totals = [F.sum(name).alias(name) for name in entries.columns if name not in RECEIPT_KEY]
         so_far = batch.stored("receipts", entries.schema).unionByName(entries)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headroom.functions.fields import is_real_customer
 from headroom.functions.money import MONEY
-from headroom.operators.balances import debit_balances, stack, typed_balances
+from headroom.operators.balances import debit_balances, typed_balances
+from headroom.operators.rows import stack
 from headroom.operators.skew import lane_count
 from headroom.plans.book import CreditBook
 from headroom.sources.stored import StoredTable

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.operators.balances import stack
+from headroom.operators.rows import stack
 from headroom.sources.folders import Folder
 from headroom.sources.layouts import LAYOUTS
 from headroom.sources.tables import Tables
@@ -63,7 +63,7 @@ def _split(spark: SparkSession, tables: Mapping[str, DataFrame], arrival: Column
     def write(name: str, table: DataFrame) -> None:
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{path}/{name}")
 
-    in_parallel(spark, write, tables.items())
+    in_parallel(spark, write, tables.keys(), tables.values())
 
 
 def replay_statements(
