@@ -58,7 +58,9 @@ def _best_clustering(cells: DataFrame, segments: int) -> KMeansModel:
     """K-means can settle in a poor optimum, so it is run from several seeds and the tightest fit is kept."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, weightCol="size", predictionCol="segment").fit(cells)
+        # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
+        means = KMeans(k=segments, seed=seed, maxIter=50, solver="row", weightCol="size", predictionCol="segment")
+        return means.fit(cells)
 
     fits = in_parallel(cells.sparkSession, fit, range(RESTARTS))
     return min(fits, key=lambda model: model.summary.trainingCost)

@@ -39,15 +39,11 @@ def running_totals(
     )
 
     so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.coalesce(f"_before_{name}", F.lit(0)) + F.coalesce(F.sum(value).over(so_far), F.lit(0))
-        for name, value in values.items()
-    }
-    return (
-        ranged.join(offsets, "_piece")
-        .withColumns(totals)
-        .drop("_piece", "_range", *(f"_before_{name}" for name in values))
-    )
+    totals = []
+    for name, value in values.items():
+        running = F.coalesce(f"_before_{name}", F.lit(0)) + F.coalesce(F.sum(value).over(so_far), F.lit(0))
+        totals += [running.alias(name), f"{name}_in_all"]
+    return ranged.join(offsets, "_piece").select(*rows.columns, *totals)
 
 
 def lane_count(spark: SparkSession) -> int:

@@ -97,9 +97,9 @@ def _codes(name: str, values: object) -> tuple[str, ...]:
 
 
 def _rate(currency: str, value: Decimal | float) -> Decimal:
-    rate = Decimal(str(value))
+    rate = Decimal(str(value)) if isinstance(value, int | float | Decimal) else 0
     if not 0 < rate < 10**8 or rate != round(rate, 4):
-        raise ValueError(f"the {currency} rate must lie between 0 and 10^8 and have at most four decimals")
+        raise ValueError(f"the {currency} rate must be a number between 0 and 10^8 with at most four decimals")
     return rate
 
 

@@ -22,7 +22,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from headroom.sources.folders import Folder
 
@@ -138,13 +138,16 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, written: list[str], keep: Callable[[tuple], bool], notes: dict) -> None:
         last = self._manifest()
+        kept = [folder for folder in last.folders if keep(_partition(folder))]
         manifest = _Manifest(
             version=last.version + 1,
             file_format=asdict(self._file_format),
-            schema=rows.schema.jsonValue(),
-            folders=[folder for folder in last.folders if keep(_partition(folder))] + written,
+            schema=StructType([StructField(each.name, each.dataType) for each in rows.schema]).toNullable().jsonValue(),
+            folders=kept + written,
             notes={**last.notes, **notes},
         )
+        if kept and (manifest.schema, manifest.file_format) != (last.schema, last.file_format):
+            raise ValueError(f"the new rows differ in columns or format from those kept at {self._folder.path}")
         draft = f"{_MANIFESTS}/{uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(asdict(manifest)))
         self._folder.rename(draft, f"{_MANIFESTS}/{manifest.version:010d}.json")

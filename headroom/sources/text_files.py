@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +33,14 @@ def read_statement(
 
     Raises `MissingColumnsError` before any row is parsed if a file lacks a required column.
     """
-    layouts = _distinct_layouts(spark, path, kind, delimiter)
-    if not layouts:
-        raise MissingColumnsError(f"the {kind} statement in {path}", LAYOUTS[kind].required)
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError(f"the delimiter must be one character and no quote or line break: {delimiter!r}")
+    lines = spark.read.text(path)
+    layouts = _distinct_layouts(lines, kind, delimiter)
+    headed = {_path_of(file) for layout in layouts for file in layout.files}
+    empty = [file for file in lines.inputFiles() if _path_of(file) not in headed]
+    if empty or not layouts:
+        raise MissingColumnsError(f"the {kind} statement in {empty[0] if empty else path}", LAYOUTS[kind].required)
     for layout in layouts:
         if layout.missing_columns:
             raise MissingColumnsError(f"the {kind} statement in {layout.files[0]}", layout.missing_columns)
@@ -43,13 +48,10 @@ def read_statement(
     return reduce(DataFrame.unionByName, parts).withColumn("extract_date", F.lit(extract_date))
 
 
-def _distinct_layouts(spark: SparkSession, path: str | Sequence[str], kind: str, delimiter: str) -> list[Row]:
+def _distinct_layouts(lines: DataFrame, kind: str, delimiter: str) -> list[Row]:
     """Each distinct header with the files that have it; no larger than Spark's own listing of them."""
-    if len(delimiter) != 1 or delimiter in '"\r\n':
-        raise ValueError(f"the delimiter must be one character and no quote or line break: {delimiter!r}")
     headers = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
         .groupBy("file_path")
         .agg(F.min_by("value", "place").alias("header_line"))
@@ -73,6 +75,10 @@ def _read_files(spark: SparkSession, layout: Row, kind: str, delimiter: str, mul
     return fields.select(*(field_value(f"field_{place}").alias(name) for name, place in named))
 
 
+def _path_of(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
 def _literal_path(uri: str) -> str:
     """A file's URI as a path that Spark will not take for a pattern."""
     return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in unquote(uri))

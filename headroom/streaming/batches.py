@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
     # Each task merges its own rows into sessions, so a large branch does not reach one task row by row.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ def start_job(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_of(output))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_SETTINGS):
+    with _STARTING, _defaults(spark, STATE_SETTINGS):
         return writer.foreachBatch(run_batch).start()
 
 
