@@ -10,7 +10,7 @@ from headroom.functions.money import MONEY, clamp_nonnegative, multiply, ratio,
 from headroom.learning.panel import held_between
 from headroom.operators.extracts import Extracts
 from headroom.operators.limits import CUSTOMER
-from headroom.operators.report import GRANTED_BY_CLASS
+from headroom.operators.report import limits_by_class
 from headroom.operators.rows import stack
 from headroom.plans.book import CreditBook
 from headroom.plans.portfolio.concentration import size_band
@@ -99,12 +99,9 @@ def _use_by_class(book: CreditBook) -> DataFrame:
     """
     amount, source = F.col("amount"), F.col("source")
     positions = book.positions().replace(OTHER, NON_REVOLVING, "loaiduno")
-    limits = book.limit_summary().withColumnRenamed("liability_number", "customer").unpivot(
-        list(CUSTOMER), [F.col(name).alias(of) for of, name in GRANTED_BY_CLASS.items()], "loaiduno", "granted"
-    )
     by_source = positions.groupBy(*CUSTOMER, "loaiduno", source).agg(sum_or_zero(amount).alias("amount"))
     return (
-        stack([by_source, limits])
+        stack([by_source, limits_by_class(book.limit_summary())])
         .where(is_real_customer())
         .groupBy(*CUSTOMER, "loaiduno")
         .agg(

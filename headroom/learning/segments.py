@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headroom.functions.fields import is_real_customer
 from headroom.functions.money import ratio, sum_or_zero
+from headroom.operators.rows import where_parsed
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.layouts import BALANCE_SOURCES
@@ -34,7 +35,7 @@ def customer_segments(
         ratio(sum_or_zero("amount", F.col("source") == source), F.sum("amount")).alias(name)
         for source, name in zip(BALANCE_SOURCES, SHARES, strict=True)
     ]
-    owing = CreditBook(spark, data, rules).positions().where(is_real_customer() & (F.col("amount") > 0))
+    owing = where_parsed(CreditBook(spark, data, rules).positions(), is_real_customer() & (F.col("amount") > 0))
     mixes = materialize(owing.groupBy("customer").agg(*shares))
     centre = [F.avg(name).alias(name) for name in SHARES]
     cell = F.array(*(F.round(F.col(name) * GRID_STEPS) for name in SHARES)).alias("cell")

@@ -8,6 +8,7 @@ the rows reaches the reducer as one row per task.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,17 +56,15 @@ BALANCE_COLUMNS = {
 _PIVOT_COLUMNS = {**BALANCE_COLUMNS, "duno_khac": (("loan",), OTHER)}
 
 
-def typed_balances(
-    statement: DataFrame, source: str, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
-) -> DataFrame:
-    """A balance statement under the columns that all six share, followed by those named in `keep`."""
+@cache
+def _typed_columns(source: str, rules: Rules) -> tuple[Column, ...]:
+    """Kept between jobs, like the other long expressions, as building one takes hundreds of JVM calls."""
     layout = LAYOUTS[source]
 
     def read(column: str | None, reader: Callable[[str], Column], kind: str = "string") -> Column:
         return reader(column) if column else F.lit(None).cast(kind)
 
-    return check_statement(statement, source).select(
-        "extract_date",
+    return (
         F.lit(source).alias("source"),
         F.lit(CATEGORIES[source]).alias("cate"),
         normalize_key(layout.customer).alias("customer"),
@@ -75,10 +74,16 @@ def typed_balances(
         read(layout.reference, F.col if rules.references_as_written else clean_reference).alias("reference"),
         read(layout.currency, F.col).alias("currency"),
         parse_amount(F.col(layout.amount)).alias("amount"),
-        *keep,
     )
 
 
+def typed_balances(
+    statement: DataFrame, source: str, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """A balance statement under the columns that all six share, followed by those named in `keep`."""
+    return check_statement(statement, source).select("extract_date", *_typed_columns(source, rules), *keep)
+
+
 def distinct_loans(statement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The typed loan rows, each once.
 
@@ -99,19 +104,14 @@ def debit_balances(typed: DataFrame) -> DataFrame:
     return where_parsed(typed, F.col("amount") < 0).withColumn("amount", -F.col("amount"))
 
 
-def source_positions(statement: DataFrame, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The positions of one balance statement. `currency` is that of issue; `amount` is always local."""
-    rows = distinct_loans(statement, rules) if source == "loan" else typed_balances(statement, source, rules)
-    if source in ACCOUNT_SOURCES:
-        rows = debit_balances(rows)
+@cache
+def _position_columns(source: str, rules: Rules) -> tuple[Column | str, ...]:
+    amount, debt_class = F.col("amount"), F.lit(REVOLVING)
     if source == "lc":
-        rows = rows.withColumn("amount", convert_currency(F.col("amount"), F.col("currency"), rules.lc_rates))
+        amount = convert_currency(amount, F.col("currency"), rules.lc_rates)
     if source in UNLISTED_CLASS:
-        rows = rows.withColumn("product", product_code("reference"))
         debt_class = classify_product(F.col("product"), rules, UNLISTED_CLASS[source])
-    else:
-        debt_class = F.lit(REVOLVING)
-    return rows.select(
+    return (
         "extract_date",
         F.lit(source).alias("source"),
         "customer",
@@ -119,11 +119,21 @@ def source_positions(statement: DataFrame, source: str, rules: Rules = DEFAULT_R
         "contract",
         "reference",
         debt_class.alias("loaiduno"),
-        F.col("amount").cast(MONEY),
+        amount.cast(MONEY).alias("amount"),
         "currency" if LAYOUTS[source].currency else F.lit(None).cast("string").alias("currency"),
     )
 
 
+def source_positions(statement: DataFrame, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The positions of one balance statement. `currency` is that of issue; `amount` is always local."""
+    rows = distinct_loans(statement, rules) if source == "loan" else typed_balances(statement, source, rules)
+    if source in ACCOUNT_SOURCES:
+        rows = debit_balances(rows)
+    if source in UNLISTED_CLASS:
+        rows = rows.withColumn("product", product_code("reference"))
+    return rows.select(*_position_columns(source, rules))
+
+
 def positions(statements: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The positions of several balance statements, given by source."""
     return stack(source_positions(statement, source, rules) for source, statement in statements.items())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from headroom.sources.workspace import materialize
 
 JUMPS_PER_PASS = 3
-MOVES_PER_PASS = 4
+MOST_MOVES_PER_PASS = 8
 
 
 def follow_chains(pointers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -96,22 +96,37 @@ def nearest_origins(moves: DataFrame, origins: DataFrame, scope: Sequence[str] =
 
     `moves` lead from a `node` to a `neighbour` at a `length` of 0 or more. `origins` has one row per
     starting `node` within the `scope` columns, labelled by `origin`; of equally near origins the
-    smaller label wins. All scopes are searched at once. Each pass walks a few moves onward from the
-    nodes that the last pass improved, until none improves.
+    smaller label wins. All scopes are searched at once.
+
+    A node is open while it has a way that it has not yet passed on, and only open nodes move. The
+    first moves reach nearly everyone and the rest follow thin chains, so passes grow longer.
     """
+    key = [*scope, "node"]
     # Staying put is a move too, so a node reached early in a pass is still there at its end.
     or_stay = "stack(2, node, neighbour, length, neighbour, neighbour, 0) AS (node, neighbour, length)"
     moves = materialize(moves.selectExpr(or_stay).distinct())
-    best = materialize(origins.select(*scope, "node", "origin"))
-    best = best.withColumns({"distance": F.lit(0), "improved": F.lit(True)})
+    goes_on = F.col("neighbour") != F.col("node")
+    way = F.struct("distance", "origin")
 
     def shortest(ways: DataFrame) -> DataFrame:
-        nearest = F.min(F.struct("distance", "origin", "improved")).alias("way")
-        return ways.groupBy(*scope, "node").agg(nearest).select(*scope, "node", "way.*")
-
-    while not (reached := best.where("improved")).isEmpty():
-        for _ in range(MOVES_PER_PASS):
-            onward = {"node": F.col("neighbour"), "distance": F.col("distance") + F.col("length")}
-            reached = shortest(reached.join(moves, "node").withColumns(onward))
-        best = materialize(shortest(best.withColumn("improved", F.lit(False)).unionByName(reached)))
-    return best.drop("improved")
+        nearest = F.min(F.struct("distance", "origin", "is_open")).alias("way")
+        return ways.groupBy("node", *scope).agg(nearest).select(*key, "way.*")
+
+    def move(ways: DataFrame) -> DataFrame:
+        onward = {"node": F.col("neighbour"), "distance": F.col("distance") + F.col("length"), "is_open": goes_on}
+        return shortest(ways.join(moves, "node").where(F.col("is_open") | ~goes_on).withColumns(onward))
+
+    best = materialize(origins.select(*key, F.lit(0).alias("distance"), "origin", F.lit(True).alias("is_open")))
+    stride = 2
+    while not (frontier := best.where("is_open")).isEmpty():
+        # Closing the known neighbours of the frontier keeps the rest of the pass from walking backwards.
+        reached = (
+            move(frontier)
+            .join(best.select(*key, way.alias("known")), key, "left")
+            .withColumn("is_open", F.isnull("known") | (way < F.col("known")))
+        )
+        for _ in range(stride - 1):
+            reached = move(reached)
+        best = materialize(shortest(best.withColumn("is_open", F.lit(False)).unionByName(reached)))
+        stride = min(2 * stride, MOST_MOVES_PER_PASS)
+    return best.drop("is_open")

@@ -10,6 +10,9 @@ into one task is bounded by the product catalogue, not by the customer's share o
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,32 +45,34 @@ GRANTED_COLUMNS = (GRANTED_REVOLVING, GRANTED_NON_REVOLVING, GRANTED)
 REMAINING_COLUMNS = (REMAINING_REVOLVING, REMAINING_NON_REVOLVING, REMAINING)
 
 
+@cache
+def _parsed_fields() -> dict[str, Column]:
+    return {
+        "customer": normalize_key("liability_number"),
+        **split_limit_id("limit_id"),
+        "statement_date": statement_date("txn_date"),
+        "flag": F.col("reducing_limit"),
+        "granted": parse_amount(F.col("internal_amount")),
+        "remaining": parse_amount(F.col("avail_amt")),
+    }
+
+
+@cache
+def _standing(rules: Rules) -> dict[str, Column]:
+    unexpired = F.col("expiry_date") >= as_compact_date("statement_date")
+    return {
+        "kind": limit_kind(F.col("parent_code"), F.col("product_code"), rules),
+        "is_active": F.coalesce((F.col("granted") > 0) & unexpired, F.lit(False)),
+    }
+
+
 def typed_limits(statement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the parsed fields, the parts of the id, `kind` and `is_active` to every statement row.
 
     A limit is active if it grants something and has not expired by its own statement date. The expiry
     is compared as text, so that the word null, which marks an open-ended limit, never expires.
     """
-    unexpired = F.col("expiry_date") >= as_compact_date("statement_date")
-    return (
-        check_statement(statement, "limit")
-        .withColumns(
-            {
-                "customer": normalize_key("liability_number"),
-                **split_limit_id("limit_id"),
-                "statement_date": statement_date("txn_date"),
-                "flag": F.col("reducing_limit"),
-                "granted": parse_amount(F.col("internal_amount")),
-                "remaining": parse_amount(F.col("avail_amt")),
-            }
-        )
-        .withColumns(
-            {
-                "kind": limit_kind(F.col("parent_code"), F.col("product_code"), rules),
-                "is_active": F.coalesce((F.col("granted") > 0) & unexpired, F.lit(False)),
-            }
-        )
-    )
+    return check_statement(statement, "limit").withColumns(_parsed_fields()).withColumns(_standing(rules))
 
 
 def has_excluded_change_date(rules: Rules) -> Column:
@@ -112,7 +117,8 @@ def counted_limits(statement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return cards_without_parent(latest_limit(candidate_limits(typed_limits(statement, rules), rules)))
 
 
-def kind_totals(rules: Rules) -> dict[str, Column]:
+@cache
+def kind_totals(rules: Rules) -> Mapping[str, Column]:
     """The aggregates, by name, that total a customer's counted lines of one `kind`.
 
     parent: remaining sums are floored at 0, and the revolving one is 0 unless every parent revolves

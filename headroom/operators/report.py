@@ -60,6 +60,12 @@ def order_by_customer(report: DataFrame) -> DataFrame:
     return ready_to_sort(report).orderBy("extract_date", *customer_order())
 
 
+def limits_by_class(summary: DataFrame) -> DataFrame:
+    """A limit summary as one row per extract, `customer` and class, with what is `granted`."""
+    classes = [F.col(granted).alias(debt_class) for debt_class, granted in GRANTED_BY_CLASS.items()]
+    return summary.withColumnRenamed("liability_number", "customer").unpivot(CUSTOMER, classes, "loaiduno", "granted")
+
+
 def limit_breaches(report: DataFrame) -> DataFrame:
     """One row per real customer and class whose reported balances exceed the limit of that class."""
     classes = [

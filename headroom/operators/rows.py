@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +14,20 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
-    """`rows.where(condition)`, for a condition on columns that were costly to parse.
+def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that are computed once, however they are filtered or joined on afterwards.
 
-    Spark pushes an ordinary filter below the parsing by copying the parsing into it, so that every
-    field is parsed twice, and the scan gains nothing. A generator of one row or none stays in place.
+    Spark pushes a filter below a projection by copying the projected expressions into it, so a parsed
+    field is parsed again for every mention, and the scan gains nothing. The output of a generator
+    stays where it is.
     """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))
+
+
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """`rows.where(condition)` without parsing the condition's columns a second time."""
+    return with_parsed(rows, {"_kept": condition}).where("_kept").drop("_kept")
 
 
 def ready_to_sort(rows: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from headroom.functions.codes import classify_product, clean_reference, product_code
 from headroom.functions.fields import NULL_WORD, ZERO_KEY, is_late, normalize_key, parse_amount, statement_date
 from headroom.functions.money import MONEY
-from headroom.operators.balances import UNLISTED_CLASS
+from headroom.operators.balances import UNLISTED_CLASS, typed_balances
+from headroom.operators.extracts import beside_previous
 from headroom.operators.rows import stack
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.layouts import DEBT_SOURCES, LAYOUTS, STATEMENT_KINDS
 from headroom.sources.tables import Data, Tables
+from headroom.sources.workspace import materialize
 
 
 def statement_quality_profile(spark: SparkSession, data: Data) -> DataFrame:
@@ -57,38 +59,60 @@ def _fields_by_role(statement: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def short_deliveries(spark: SparkSession, data: Data, *, least_share: float = 0.5, least_rows: int = 5) -> DataFrame:
+    """Branches that, by the cut-off, had sent far fewer rows of a statement than for the previous extract.
+
+    Rows that never came show up in no other check. A branch is listed if it had `least_rows` before,
+    and less than `least_share` of that on time now. The status is late if later rows made up for it,
+    missing if there is still no row at all, and short otherwise.
+    """
+    book = CreditBook(spark, data)
+    rows = stack(
+        typed_balances(statement, source, keep=["received_at"])
+        for source, statement in book.statements(*DEBT_SOURCES).items()
+    )
+    sizes = rows.groupBy("extract_date", "source", "branch").agg(
+        F.count("*").alias("rows"), F.count_if(~is_late()).alias("on_time")
+    )
+    enough = F.col("previous_rows") * least_share
+    status = F.when(F.col("row_count") >= enough, "late").when(F.col("row_count") == 0, "missing").otherwise("short")
+    return (
+        beside_previous(sizes, ["source", "branch"], book.extracts(*DEBT_SOURCES))
+        .select(
+            "extract_date",
+            "source",
+            "branch",
+            F.col("before.rows").alias("previous_rows"),
+            F.coalesce("now.on_time", F.lit(0)).alias("on_time_rows"),
+            F.coalesce("now.rows", F.lit(0)).alias("row_count"),
+        )
+        .where(F.isnotnull("branch") & (F.col("previous_rows") >= least_rows) & (F.col("on_time_rows") < enough))
+        .withColumn("status", status)
+    )
+
+
 def repeated_contract_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Contracts listed more than once in an extract: merely repeated, conflicting in amount, or shared."""
-    finding = (
-        F.when(F.col("customer_count") > 1, "shared")
-        .when(F.col("amount_count") > 1, "conflicting")
-        .otherwise("repeated")
+    """Contracts listed more than once in an extract: merely repeated, conflicting in amount, or shared.
+
+    Few contracts repeat, so a narrow count finds them first, and only their rows are examined.
+    """
+    contract = ["extract_date", "source", "contract"]
+    rows = CreditBook(spark, data).typed_balances(*DEBT_SOURCES).where(F.isnotnull("contract"))
+    repeated = materialize(rows.groupBy(*contract).count().where("count > 1").select(*contract))
+    customers, amounts = (
+        F.count_distinct(name) + F.bool_or(F.isnull(name)).cast("int") for name in ("customer", "amount")
     )
-    contract = ("extract_date", "source", "contract")
     return (
-        CreditBook(spark, data)
-        .typed_balances(*DEBT_SOURCES)
-        .where(F.isnotnull("contract"))
+        rows.join(repeated, contract, "left_semi")
         .groupBy(*contract)
         .agg(
             F.count("*").alias("row_count"),
-            *(
-                (F.count_distinct(name) + F.bool_or(F.isnull(name)).cast("int")).alias(f"{name}_count")
-                for name in ("customer", "amount")
-            ),
+            customers.alias("customer_count"),
+            amounts.alias("amount_count"),
+            F.when(customers > 1, "shared").when(amounts > 1, "conflicting").otherwise("repeated").alias("finding"),
             F.min("amount").cast(MONEY).alias("min_amount"),
             F.max("amount").cast(MONEY).alias("max_amount"),
         )
-        .where("row_count > 1")
-        .select(
-            *contract,
-            "row_count",
-            "customer_count",
-            "amount_count",
-            finding.alias("finding"),
-            "min_amount",
-            "max_amount",
-        )
     )
 
 

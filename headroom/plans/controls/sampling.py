@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.operators.rows import where_parsed
 from headroom.operators.skew import running_totals
 from headroom.plans.book import CreditBook
 from headroom.sources.tables import Data
@@ -18,9 +19,7 @@ def audit_sample(spark: SparkSession, data: Data, *, points: int = 200) -> DataF
     the draw. `hits` counts the points that fall on a loan.
     """
     items = (
-        CreditBook(spark, data)
-        .positions("loan")
-        .where("amount > 0")
+        where_parsed(CreditBook(spark, data).positions("loan"), F.col("amount") > 0)
         .groupBy("extract_date", "customer", "contract")
         .agg(F.sum("amount").alias("amount"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headroom.operators.limits import CUSTOMER
 from headroom.operators.report import REPORT_AMOUNTS, REPORT_KEY, customer_order
-from headroom.operators.rows import ready_to_sort
+from headroom.operators.rows import ready_to_sort, where_parsed
 from headroom.operators.skew import lane_count, running_totals
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
@@ -22,7 +22,7 @@ UNASSIGNED = "unassigned"
 def home_branches(positions: DataFrame) -> DataFrame:
     """For each customer and extract, the `branch` where they owe most; ties go to the smallest code."""
     return (
-        positions.where(F.isnotnull("branch") & (F.col("amount") > 0))
+        where_parsed(positions, F.isnotnull("branch") & (F.col("amount") > 0))
         .groupBy(*CUSTOMER, "branch")
         .agg(F.sum("amount").alias("amount"))
         .groupBy(*CUSTOMER)

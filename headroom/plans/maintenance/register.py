@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.functions.fields import SECONDS_PER_DAY
+from headroom.functions.fields import SECONDS_PER_DAY, identifier
 from headroom.functions.money import MONEY
 from headroom.operators.balances import typed_balances
+from headroom.sources.layouts import LAYOUTS
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data, Tables
 from headroom.sources.workspace import materialize, output_folder
@@ -61,7 +62,7 @@ def merge_loans(register: StoredTable, loans: DataFrame, latest_extract: date) -
 def loan_register_upsert(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Merge the loan statement into the stored `register`, one month of arrivals at a time, and return it.
 
-    Rows without a contract go to `quarantine`. The statement need hold only the months that are new,
+    Rows without a contract go to `quarantine` as written. The statement need hold only the months that are new,
     each of them whole.
     """
     output = output_folder(spark, output, "loan_register")
@@ -69,11 +70,11 @@ def loan_register_upsert(spark: SparkSession, data: Data, *, output: str | None
     quarantine = StoredTable(spark, f"{output}/quarantine", partition_by=("arrival_month",))
 
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / SECONDS_PER_DAY).cast("int"))
-    loans = typed_balances(Tables(spark, data).statement("loan"), "loan", keep=["received_at"])
-    loans = loans.select("extract_date", "branch", "contract", *STATE, F.trunc(utc_day, "month").alias("arrival_month"))
-    loans = materialize(loans, "arrival_month")
-    quarantine.replace_partitions(loans.where(F.isnull("contract")).drop("contract"))
+    statement = Tables(spark, data).statement("loan").withColumn("arrival_month", F.trunc(utc_day, "month"))
+    quarantine.replace_partitions(statement.where(F.isnull(identifier(LAYOUTS["loan"].contract))))
 
+    loans = typed_balances(statement, "loan", keep=["received_at", "arrival_month"])
+    loans = materialize(loans.select("arrival_month", "extract_date", "contract", *STATE), "arrival_month")
     for month, latest_extract in sorted(loans.groupBy("arrival_month").agg(F.max("extract_date")).collect()):
         merge_loans(register, loans.where(F.col("arrival_month") == month), latest_extract)
     return register.read_or_empty(REGISTER_SCHEMA)

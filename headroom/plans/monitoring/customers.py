@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.fields import is_real_customer
-from headroom.functions.money import clamp_nonnegative, or_zero
+from headroom.functions.money import clamp_nonnegative
 from headroom.operators import report
-from headroom.operators.limits import CUSTOMER, GRANTED_NON_REVOLVING, GRANTED_REVOLVING
+from headroom.operators.limits import CUSTOMER
+from headroom.operators.rows import ready_to_sort, stack, where_parsed
 from headroom.operators.skew import running_totals
 from headroom.plans.book import CreditBook
-from headroom.rules import DEFAULT_RULES, OTHER, REVOLVING, Rules
+from headroom.rules import DEFAULT_RULES, OTHER, Rules
 from headroom.sources.tables import Data
-from headroom.sources.workspace import materialize
 
 
 def limit_breaches(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -53,23 +53,21 @@ def exposure_without_limit(spark: SparkSession, data: Data, *, rules: Rules = DE
 
 
 def limit_cover_allocation(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Hand out each customer's limit to their loans in contract order, to show which loans lie outside it."""
+    """Hand out each customer's limit to their loans in contract order, to show which loans lie outside it.
+
+    The limit heads the queue as a negative amount, so the running sum is the overshoot so far, and
+    the largest borrower's loans need never meet in a join or a window.
+    """
     book = CreditBook(spark, data, rules)
     group = (*CUSTOMER, "loaiduno")
-    amount, debt_class = F.col("amount"), F.col("loaiduno")
-    loans = (
-        book.positions("loan")
-        .where(is_real_customer() & F.isnotnull("contract") & (amount > 0))
-        .groupBy(*group, "contract")
-        .agg(F.sum(amount).alias("amount"))
-    )
-    queued = running_totals(loans, group, ["contract"], claimed=amount).where(debt_class != OTHER)
-    # Joined as a stored table, not as an aggregate, so that the largest borrower's loans can be split.
-    summary = materialize(book.limit_summary().withColumnRenamed("liability_number", "customer"))
-    limit = F.when(debt_class == REVOLVING, F.col(GRANTED_REVOLVING)).otherwise(F.col(GRANTED_NON_REVOLVING))
-    left_over = clamp_nonnegative(or_zero(limit) - (F.col("claimed") - amount))
+    amount = F.col("amount")
+    coverable = is_real_customer() & F.isnotnull("contract") & (amount > 0) & (F.col("loaiduno") != OTHER)
+    loans = where_parsed(book.positions("loan"), coverable).groupBy(*group, "contract")
+    limits = report.limits_by_class(book.limit_summary()).select(*group, (-F.col("granted")).alias("amount"))
+    queue = stack([loans.agg(F.sum(amount).alias("amount")), ready_to_sort(limits)])
+    uncovered = F.least(amount, clamp_nonnegative(F.col("overshoot")))
     return (
-        queued.join(summary, list(CUSTOMER), "left")
-        .select(*group, "contract", amount, F.least(amount, left_over).alias("covered"))
-        .withColumn("uncovered", amount - F.col("covered"))
+        running_totals(queue, group, [F.asc_nulls_first("contract")], overshoot=amount)
+        .where(F.isnotnull("contract"))
+        .select(*group, "contract", amount, (amount - uncovered).alias("covered"), uncovered.alias("uncovered"))
     )

@@ -9,6 +9,7 @@ from headroom.functions.codes import NO_PARENT, NO_PRODUCT, split_reference
 from headroom.functions.fields import NULL_WORD, compact_date, is_real_customer
 from headroom.functions.money import or_zero, ratio, sum_known, sum_or_zero
 from headroom.operators.limits import CUSTOMER, LINE, active_limits, latest_limit
+from headroom.operators.rows import with_parsed
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.tables import Data
@@ -26,8 +27,7 @@ def limit_line_utilisation(spark: SparkSession, data: Data, *, rules: Rules = DE
     book = CreditBook(spark, data, rules)
     own_product = F.when(F.col("parent_code") == NO_PARENT, F.col("product_code")).otherwise(NO_PRODUCT)
     drawings = (
-        book.positions("loan", "overdue", "guarantee", "lc")
-        .withColumns(split_reference("reference"))
+        with_parsed(book.positions("loan", "overdue", "guarantee", "lc"), split_reference("reference"))
         .withColumn("product_code", own_product)
         .groupBy(*LINE)
         .agg(F.count("*").alias("position_count"), F.sum("amount").alias("drawn"))
@@ -56,9 +56,8 @@ def drawings_on_lapsed_limits(spark: SparkSession, data: Data, *, rules: Rules =
     """
     book = CreditBook(spark, data, rules)
     drawings = (
-        book.positions("loan", "guarantee", "lc")
+        with_parsed(book.positions("loan", "guarantee", "lc"), split_reference("reference"))
         .where(is_real_customer())
-        .withColumns(split_reference("reference"))
         .groupBy(*LINE, "serial", "source")
         .agg(F.count("*").alias("position_count"), F.sum("amount").alias("amount"))
     )

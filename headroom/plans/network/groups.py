@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.functions.money import clamp_nonnegative
+from headroom.functions.money import add, clamp_nonnegative, or_zero, sum_or_zero
 from headroom.operators.graph import connected_components, follow_chains, nearest_origins
+from headroom.operators.limits import CUSTOMER
 from headroom.operators.skew import salted_join
 from headroom.plans.book import CreditBook
 from headroom.plans.network.links import backed_limits, customer_node, link_moves, spanning_links
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.tables import Data
+from headroom.sources.workspace import materialize
 
 
 def _group_members(book: CreditBook) -> DataFrame:
@@ -70,6 +72,31 @@ def ultimate_liable_customer(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def contingent_liabilities(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each finally liable customer would owe if everyone they back, directly or not, stopped paying.
+
+    `shortfall` is how far their own and the backed exposure together exceed their limit.
+    """
+    exposures = CreditBook(spark, data, rules).customer_exposure()
+    exposures = materialize(exposures.select(*CUSTOMER, "granted", "exposure", "overdue"))
+    backed = (
+        ultimate_liable_customer(spark, data)
+        .where("NOT is_circular")
+        .join(exposures, list(CUSTOMER), "left")
+        .groupBy("extract_date", F.col("ultimate").alias("customer"))
+        .agg(
+            F.count("*").alias("backed_customers"),
+            sum_or_zero("exposure").alias("backed_exposure"),
+            sum_or_zero("overdue").alias("backed_overdue"),
+        )
+    )
+    return (
+        backed.join(exposures, list(CUSTOMER), "left")
+        .select(*backed.columns, or_zero("exposure").alias("own_exposure"), or_zero("granted").alias("granted"))
+        .withColumn("shortfall", clamp_nonnegative(add("own_exposure", "backed_exposure") - F.col("granted")))
+    )
+
+
 def overdue_contagion(spark: SparkSession, data: Data) -> DataFrame:
     """A watch list per extract: the overdue customers, and everyone else by how many links away they are."""
     book = CreditBook(spark, data)

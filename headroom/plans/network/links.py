@@ -11,7 +11,7 @@ from headroom.operators.rows import stack
 from headroom.plans.book import CreditBook
 from headroom.sources.workspace import materialize
 
-_CONTRACT = ("source", "contract")
+_CONTRACT = ("contract", "source")
 
 
 def backed_limits(book: CreditBook) -> DataFrame:
@@ -20,8 +20,12 @@ def backed_limits(book: CreditBook) -> DataFrame:
     return book.typed_limits().where((F.col("holder") != F.col("customer")) & both_real)
 
 
-def joint_holders(book: CreditBook) -> DataFrame:
-    """Each `customer` of a contract that has had several, with the smallest of them as `first_holder`."""
+def _ties(book: CreditBook) -> tuple[DataFrame, DataFrame]:
+    """The ties of all extracts, without ever pairing up the holders of a contract.
+
+    The first table links a `customer` to an `other` by backing, or by a contract of just those two.
+    The second lists each `customer` of a contract with more holders, beside the first as `other`.
+    """
     holders = materialize(
         book.typed_balances("loan", "overdraft", "card")
         .where(is_real_customer() & F.isnotnull("contract"))
@@ -30,32 +34,28 @@ def joint_holders(book: CreditBook) -> DataFrame:
     )
     shared = materialize(
         holders.groupBy(*_CONTRACT)
-        .agg(F.min("customer").alias("first_holder"), F.count("*").alias("holders"))
+        .agg(F.max("customer").alias("customer"), F.min("customer").alias("other"), F.count("*").alias("holders"))
         .where("holders > 1")
-        .drop("holders")
     )
-    return holders.join(shared, list(_CONTRACT))
+    backing = backed_limits(book).select("customer", F.col("holder").alias("other"))
+    pairs = backing.unionByName(shared.where("holders = 2").select("customer", "other"))
+    return pairs, holders.join(shared.where("holders > 2").select(*_CONTRACT, "other"), list(_CONTRACT))
 
 
 def spanning_links(book: CreditBook) -> DataFrame:
-    """Undirected edges that connect exactly the customers who are tied together, over all extracts.
-
-    The holders of a contract are joined through the first of them rather than pair by pair.
-    """
-    backing = backed_limits(book).select("customer", F.col("holder").alias("other"))
-    sharing = joint_holders(book).select("customer", F.col("first_holder").alias("other"))
-    return undirected(stack([backing, sharing]), "customer", "other")
+    """Undirected edges that connect exactly the customers who are tied together, directly or not."""
+    return undirected(stack(_ties(book)), "customer", "other")
 
 
 def customer_node(column: str) -> Column:
-    return F.struct(F.lit("customer").alias("kind"), F.col(column).alias("id"))
+    return F.struct(F.col(column).alias("id"), F.lit("customer").alias("kind"))
 
 
 def link_moves(book: CreditBook) -> DataFrame:
-    """Directed moves under which any two linked customers are at a distance of 1.
+    """Directed moves under which any two directly tied customers are at a distance of 1.
 
-    A shared contract is a node of its own, one step from each holder and no step back. That keeps
-    all its holders next to each other with two moves apiece, instead of a move for every pair.
+    A contract of many holders is a node of its own, one step from each holder and no step back. That
+    keeps them all next to each other with two moves apiece, instead of a move for every pair.
     """
 
     def there_and_back(other: Column, length_back: int) -> Column:
@@ -64,6 +64,7 @@ def link_moves(book: CreditBook) -> DataFrame:
         back = F.struct(other.alias("node"), customer.alias("neighbour"), F.lit(length_back).alias("length"))
         return F.inline(F.array(there, back))
 
-    contract = F.struct(F.col("source").alias("kind"), F.col("contract").alias("id"))
-    backing = backed_limits(book).select(there_and_back(customer_node("holder"), length_back=1))
-    return backing.unionByName(joint_holders(book).select(there_and_back(contract, length_back=0)))
+    pairs, crowds = _ties(book)
+    contract = F.struct(F.col("contract").alias("id"), F.col("source").alias("kind"))
+    direct = pairs.select(there_and_back(customer_node("other"), length_back=1))
+    return direct.unionByName(crowds.select(there_and_back(contract, length_back=0)))

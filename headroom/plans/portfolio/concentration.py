@@ -20,6 +20,8 @@ PERCENTILES = (25, 50, 75, 90, 99)
 MEDIUM_FROM = 1_000_000_000
 LARGE_FROM = 50_000_000_000
 
+_TOP_PER_TASK_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def size_band(granted: Column) -> Column:
     return F.when(granted < MEDIUM_FROM, "small").when(granted < LARGE_FROM, "medium").otherwise("large")
@@ -30,6 +32,8 @@ def top_exposures(spark: SparkSession, data: Data, *, top: int = 100, rules: Rul
 
     Each task keeps its own `top` customers before the shuffle, so no extract is sorted in one place.
     """
+    if top > (most := int(spark.conf.get(_TOP_PER_TASK_SETTING))):
+        raise ValueError(f"Spark keeps at most {most} rows per group in each task; raise {_TOP_PER_TASK_SETTING}")
     owing = CreditBook(spark, data, rules).customer_exposure().where("exposure > 0")
     owing = materialize(owing.select("extract_date", "customer", "exposure", "granted"))
     totals = owing.groupBy("extract_date").agg(F.sum("exposure").alias("total"))

@@ -22,8 +22,9 @@ from headroom.sources.workspace import materialize, output_folder
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
-# Counters in the frequent-items sketch. Counts are off by at most 0.035% of the rows.
+# Counters in the frequent-items sketch. Counts are off by at most a tenth of the least share.
 TRACKED_KEYS = 10_000
+LEAST_SHARE = 0.0035
 
 
 def approx_distinct_borrowers(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
@@ -75,6 +76,8 @@ def approx_frequent_borrowers(spark: SparkSession, data: Data, *, share: float =
     Each task keeps a fixed number of counters and only those are shuffled. The cut-off lies a tenth
     below `share`, so that the sketch's error cannot hide a key that reaches it.
     """
+    if not LEAST_SHARE <= share <= 1:
+        raise ValueError(f"share must lie between {LEAST_SHARE} and 1")
     cut_off = 0.9 * share
     most_keys = F.lit(math.ceil(1 / cut_off))
     frequent = F.call_function("approx_top_k", F.col("customer"), most_keys, F.lit(TRACKED_KEYS))

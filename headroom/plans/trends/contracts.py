@@ -65,6 +65,29 @@ def exposure_movements(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def loan_reclassifications(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Loans whose class differs from the previous extract's, which moves the report though nobody paid.
+
+    A renewal to serial 10 is enough to turn a loan unlisted and drop it from the report. A contract
+    that is listed under several classes at once is mixed.
+    """
+    book = CreditBook(spark, data, rules)
+    only_class = F.when(F.min("loaiduno") == F.max("loaiduno"), F.min("loaiduno")).otherwise("mixed")
+    contracts = (
+        book.positions("loan")
+        .where(F.isnotnull("contract"))
+        .groupBy("contract", "extract_date")
+        .agg(only_class.alias("loaiduno"), sum_or_zero("amount").alias("amount"))
+    )
+    return (
+        beside_previous(contracts, ["contract"], book.extracts("loan"))
+        .where("before.loaiduno != now.loaiduno")
+        .selectExpr(
+            "extract_date", "contract", "before.loaiduno AS old_class", "now.loaiduno AS new_class", "now.amount"
+        )
+    )
+
+
 def loan_vintage_runoff(spark: SparkSession, data: Data) -> DataFrame:
     """For the loans first seen in each extract: how many, and how much, are left in every later one."""
     book = CreditBook(spark, data)

@@ -61,7 +61,7 @@ class Rules:
     card_products: tuple[str, ...] = ("0100", "4200")
     ignored_products: tuple[str, ...] = ("0000", "5900", "5999", "8000", "9700")
     excluded_change_dates: tuple[str, ...] = ("20250830",)
-    lc_rates: Mapping[str, Decimal | int] = field(default_factory=lambda: {"USD": 26000, "EUR": 31000})
+    lc_rates: Mapping[str, Decimal | int] = field(default_factory=lambda: {"USD": 26000, "EUR": 31000}, hash=False)
     references_as_written: bool = False
     skip_unreadable_balances: bool = False
     sum_mixed_parents: bool = False

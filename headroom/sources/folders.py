@@ -22,6 +22,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
+    def last(self, pattern: str) -> str | None:
+        """The last part of the greatest name that matches a pattern, without fetching all the others."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 

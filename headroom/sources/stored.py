@@ -85,7 +85,8 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions of the table used."""
-        earlier = {folder for name in self._manifest_names() for folder in self._load(name).folders}
+        names = [name for name in self._folder.children(_MANIFESTS) if name.endswith(".json")]
+        earlier = {folder for name in names for folder in self._load(name).folders}
         return self._paths(sorted(earlier - set(self._manifest().folders)))
 
     def read(self) -> DataFrame:
@@ -152,12 +153,9 @@ class StoredTable:
         self._folder.write_text(draft, json.dumps(asdict(manifest)))
         self._folder.rename(draft, f"{_MANIFESTS}/{manifest.version:010d}.json")
 
-    def _manifest_names(self) -> list[str]:
-        return [name for name in self._folder.children(_MANIFESTS) if name.endswith(".json")]
-
     def _manifest(self) -> _Manifest:
-        names = self._manifest_names()
-        return self._load(names[-1]) if names else _Manifest()
+        name = self._folder.last(f"{_MANIFESTS}/*.json")
+        return self._load(name) if name else _Manifest()
 
     def _load(self, name: str) -> _Manifest:
         return _Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{name}")))

@@ -61,7 +61,7 @@ def test_register_survives_a_stop_a_late_row_and_a_replay(spark, book, output):
 
     for _ in range(2):
         assert rows_of(loan_register_upsert(spark, data, output=output), *state) == [("C1", 90, JAN, FEB, True), closed]
-        assert rows_of(read_table(spark, f"{output}/quarantine"), "customer", "amount") == [("2", 5)]
+        assert rows_of(read_table(spark, f"{output}/quarantine"), "ld_id", "amount_lcy") == [("null", "5")]
 
 
 def test_branch_files_are_headed_and_ordered_and_a_rerun_replaces_them(spark, book, output):
