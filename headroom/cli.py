@@ -5,16 +5,24 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import groupby
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
 from headroom.jobs import all_jobs
-from headroom.plans.reporting.from_text import exposure_report_from_text, limit_summary_from_text
+from headroom.operators.limits import limit_summary
+from headroom.plans.reporting.report import save_exposure_report
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.session import build_session
-from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS
+from headroom.sources.layouts import STATEMENT_KINDS
 from headroom.sources.stored import PARQUET, StoredTable, delimited_text
+from headroom.sources.text_files import read_statement
+
+# The types in which an option may be given, by the type of its default.
+_GIVEN_AS = {int: int, float: int | float, tuple: list, str: str}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,8 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (ValueError, FileNotFoundError) as problem:
-        parser.exit(1, f"headroom: {problem}\n")
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
+        parser.exit(1, f"\nheadroom: {problem}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
         month_end.add_argument(f"--{kind}", required=True, nargs="+", metavar="PATH", help=f"the {kind} statement")
     month_end.add_argument("--extract-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     month_end.add_argument("--delimiter", default="$")
+    month_end.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
     month_end.add_argument("--output", required=True, help="folder for limit_summary and exposure_report")
     month_end.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of the report")
     month_end.set_defaults(command=_month_end)
@@ -69,9 +78,7 @@ def _run_job(options: argparse.Namespace) -> None:
         settings["output"] = options.output
     if options.rules:
         settings["rules"] = Rules.from_toml(options.rules)
-    accepted = inspect.getfullargspec(job).kwonlyargs
-    if unknown := [name for name in settings if name not in accepted]:
-        raise ValueError(f"{options.job} has no option {unknown[0]}; it has: {', '.join(accepted) or 'none'}")
+    _check_settings(job, settings)
 
     spark = build_session()
     result = job(spark, options.data, **settings)
@@ -90,18 +97,31 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _check_settings(job: Callable, settings: dict[str, object]) -> None:
+    defaults = job.__kwdefaults__ or {}
+    for name, value in settings.items():
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no option {name}; it has: {', '.join(defaults) or 'none'}")
+        if not isinstance(value, _GIVEN_AS.get(type(defaults[name]), object)):
+            raise ValueError(f"{name} must be given like {json.dumps(defaults[name])}, not as {value!r}")
+
+
 def _month_end(options: argparse.Namespace) -> None:
     rules = Rules.from_toml(options.rules) if options.rules else DEFAULT_RULES
     spark, day = build_session(), options.extract_date
+    # Every header is checked before anything is stored.
+    statements = {
+        kind: read_statement(spark, getattr(options, kind), kind, options.delimiter, day, multi_line=options.multi_line)
+        for kind in STATEMENT_KINDS
+    }
+    this_month = F.col("extract_date") == day
     summaries = StoredTable(spark, f"{options.output}/limit_summary")
-    summary = limit_summary_from_text(spark, options.limit, options.delimiter, day, rules=rules)
-    summaries.replace_partitions(summary, covering=[day])
-    exposure_report_from_text(
-        summaries.read(),
-        {source: getattr(options, source) for source in BALANCE_SOURCES},
-        options.delimiter,
-        day,
+    summaries.replace_partitions(limit_summary(statements["limit"], rules), covering=[day])
+    report = save_exposure_report(
+        summaries.read().where(this_month),
+        statements,
         f"{options.output}/exposure_report",
         rules=rules,
         file_format=delimited_text(",") if options.format == "csv" else PARQUET,
-    ).show(options.show, truncate=False)
+    )
+    report.where(this_month).show(options.show, truncate=False)

@@ -34,10 +34,10 @@ def file_layouts(files: DataFrame) -> DataFrame:
     kind = F.col("statement_kind")
     header = F.nullif(F.regexp_replace("header_line", f"^{BYTE_ORDER_MARK}", ""), F.lit(""))
     written = F.coalesce(F.transform(split_fields(header, F.col("patterns")), unquote), F.array())
-    names = F.when(kind == "limit", F.col("written")).otherwise(normalize_headers(F.col("written")))
+    names = F.when(kind == "limit", F.col("written_names")).otherwise(normalize_headers(F.col("written_names")))
     return (
         files.withColumns({"patterns": line_patterns(F.col("field_sep")), "required": _required_headers(kind)})
-        .withColumn("written", written)
+        .withColumn("written_names", written)
         .withColumn("column_names", names)
         .withColumns(
             {
@@ -46,7 +46,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
             }
         )
         .withColumn("accepted", F.isnotnull("required") & (F.size("missing_columns") == 0))
-        .drop("required", "written")
+        .drop("required")
     )
 
 

@@ -9,6 +9,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from headroom.functions.delimited import field_value
 from headroom.sources.feed import file_layouts
@@ -28,8 +29,10 @@ def read_statement(
 
     Columns are found by header name, so every file may order them differently and carry others.
     Double quotes are honoured, `NA` is null, an empty field is empty text, short lines are padded
-    and blank lines skipped. Set `multi_line` only if quoted fields hold line breaks: it stops Spark
-    from splitting a file between tasks.
+    and blank lines skipped. No line is refused: surplus fields are ignored and a stray quote is text.
+    To have such lines quarantined instead, load the files through `sources.feed`.
+
+    Set `multi_line` only if quoted fields hold line breaks: it stops Spark from splitting a file.
 
     Raises `MissingColumnsError` before any row is parsed if a file lacks a required column.
     """
@@ -59,20 +62,23 @@ def _distinct_layouts(lines: DataFrame, kind: str, delimiter: str) -> list[Row]:
         .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
         .withColumns({"statement_kind": F.lit(kind), "field_sep": F.lit(delimiter)})
     )
-    return file_layouts(headers).select("files", "column_names", "missing_columns", "places").collect()
+    return file_layouts(headers).select("files", "written_names", "missing_columns", "places").collect()
 
 
 def _read_files(spark: SparkSession, layout: Row, kind: str, delimiter: str, multi_line: bool) -> DataFrame:
+    # A schema binds by place. The other columns are numbered, because their names may be empty or clash.
+    numbered = [f"field_{place}" for place in range(len(layout.written_names))]
+    names = [name if place in layout.places else numbered[place] for place, name in enumerate(layout.written_names)]
     fields = spark.read.csv(
         [_literal_path(uri) for uri in layout.files],
-        schema=", ".join(f"field_{place} string" for place in range(len(layout.column_names))),
+        schema=StructType([StructField(name, StringType()) for name in names]),
         sep=delimiter.replace("\\", "\\\\"),
         header=True,
         escape='"',
         multiLine=multi_line,
     )
-    named = zip(LAYOUTS[kind].required, layout.places, strict=True)
-    return fields.select(*(field_value(f"field_{place}").alias(name) for name, place in named))
+    required = zip(LAYOUTS[kind].required, layout.places, strict=True)
+    return fields.toDF(*numbered).select(*(field_value(numbered[place]).alias(name) for name, place in required))
 
 
 def _path_of(uri: str) -> str:

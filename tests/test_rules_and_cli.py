@@ -63,9 +63,14 @@ def test_run_passes_options_to_the_job(spark, book, output):
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["limit_sumary", "."], "no job limit_sumary"), (["limit_summary", ".", "--output", "x"], "no option output")],
+    [
+        (["limit_sumary", "."], "no job limit_sumary"),
+        (["limit_summary", ".", "--output", "x"], "no option output"),
+        (["top_exposures", ".", "--set", "top=ten"], "top must be given like 100"),
+        (["limit_summary", "nowhere"], "nowhere/limit_statement.parquet"),
+    ],
 )
-def test_run_explains_a_mistake(capsys, arguments, complaint):
+def test_run_explains_a_mistake(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit, match="1"):
         main(["run", *arguments])
     assert complaint in capsys.readouterr().err
