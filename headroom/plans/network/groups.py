@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from headroom.functions.money import add, clamp_nonnegative, or_zero, sum_or_zero
 from headroom.operators.graph import connected_components, follow_chains, nearest_origins
 from headroom.operators.limits import CUSTOMER
+from headroom.operators.rows import where_parsed
 from headroom.operators.skew import salted_join
 from headroom.plans.book import CreditBook
 from headroom.plans.network.links import backed_limits, customer_node, link_moves, spanning_links
@@ -57,8 +58,7 @@ def ultimate_liable_customer(spark: SparkSession, data: Data) -> DataFrame:
     """
     largest_first = F.struct(-F.col("granted"), "customer")
     backers = (
-        backed_limits(CreditBook(spark, data))
-        .where("is_active")
+        where_parsed(backed_limits(CreditBook(spark, data)), F.col("is_active"))
         .groupBy("extract_date", F.col("holder").alias("node"))
         .agg(F.min(largest_first)["customer"].alias("successor"))
     )

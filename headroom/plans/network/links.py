@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headroom.functions.fields import is_real_customer
 from headroom.operators.graph import undirected
-from headroom.operators.rows import stack
+from headroom.operators.rows import stack, where_parsed
 from headroom.plans.book import CreditBook
 from headroom.sources.workspace import materialize
 
@@ -17,7 +17,7 @@ _CONTRACT = ("contract", "source")
 def backed_limits(book: CreditBook) -> DataFrame:
     """The typed limit rows for which a `customer` other than the `holder` is liable."""
     both_real = is_real_customer("holder") & is_real_customer("customer")
-    return book.typed_limits().where((F.col("holder") != F.col("customer")) & both_real)
+    return where_parsed(book.typed_limits(), (F.col("holder") != F.col("customer")) & both_real)
 
 
 def _ties(book: CreditBook) -> tuple[DataFrame, DataFrame]:

@@ -95,6 +95,8 @@ class StoredTable:
         if not manifest.version:
             raise FileNotFoundError(f"no complete table at {self._folder.path}")
         schema = StructType.fromJson(manifest.schema)
+        if not manifest.folders:
+            return self._empty(schema)
         file_format = FileFormat(**manifest.file_format)
         reader = self._spark.read.format(file_format.name).options(**file_format.options).schema(schema)
         reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
@@ -103,7 +105,7 @@ class StoredTable:
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """As `read`, but before the first write an empty table of the given schema."""
-        return self.read() if self.exists() else self._spark.read.schema(schema).parquet()
+        return self.read() if self.exists() else self._empty(schema)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self._commit(rows, self._write(rows), lambda partition: True, notes)
@@ -124,6 +126,10 @@ class StoredTable:
             rows, written, lambda partition: partition not in replaced and partition[0] not in covered, notes
         )
 
+    def _empty(self, schema: StructType | str) -> DataFrame:
+        """The limit shows the planner that there is nothing to run."""
+        return self._spark.createDataFrame([], schema).limit(0)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folders = [f"write-{uuid4().hex}"]
         writer = rows.write.format(self._file_format.name).options(**self._file_format.options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +15,7 @@ from headroom.operators.extracts import Extracts
 from headroom.sources.folders import Folder
 from headroom.sources.stored import StoredTable
 
+# Used wherever the session does not say otherwise.
 STATE_SETTINGS = {
     # State grows with the book, so it is kept off the heap and checkpointed as changes only.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,7 +27,7 @@ STATE_SETTINGS = {
     # Each task merges its own rows into sessions, so a large branch does not reach one task row by row.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-_STARTING = Lock()
+_STARTING = RLock()
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ def start_job(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_of(output))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _STARTING, _defaults(spark, STATE_SETTINGS):
+    with query_settings(spark, {name: spark.conf.get(name, usual) for name, usual in STATE_SETTINGS.items()}):
         return writer.foreachBatch(run_batch).start()
 
 
@@ -102,13 +103,17 @@ def read_state(spark: SparkSession, output: str, **options: str) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a query starts and copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings just while a streaming query starts, which takes its own copy of them."""
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

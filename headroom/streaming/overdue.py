@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ def start_overdue_matching(
     overdrafts: DataFrame,
     output: str,
     *,
-    within: str = "48 hours",
+    within: timedelta = timedelta(hours=48),
     disorder: str = "1 hour",
     lanes: Mapping[str, int] | None = None,
     every: str | None = None,
@@ -57,6 +58,7 @@ def start_overdue_matching(
             "contract",
             F.col("amount").cast(MONEY),
             "received_at",
+            F.unix_micros("received_at").alias("moment"),
             width.alias("width"),
             F.pmod(F.hash("contract", "amount", "received_at"), width).alias(own_lane),
             F.explode(F.sequence(F.lit(0), width - 1)).alias(other_lane),
@@ -71,22 +73,24 @@ def start_overdue_matching(
     accounts = (
         on_grid(overdrawn, "account_lane", "item_lane")
         .selectExpr(
-            *(f"{name} AS _{name}" for name in _CELL),
+            *(f"{name} AS _{name}" for name in (*_CELL, "moment")),
             "contract AS account",
             "amount AS overdrawn",
             "received_at AS seen_at",
         )
         .withWatermark("seen_at", disorder)
     )
-    reach = F.expr(f"INTERVAL {within}")
-    in_reach = F.col("seen_at").between(F.col("received_at") - reach, F.col("received_at") + reach)
+    in_reach = F.abs(F.col("moment") - F.col("_moment")) <= within // timedelta(microseconds=1)
+    # Spark frees state by a range of timestamps. It counts that range in local days, which clock changes shorten.
+    held_for = F.lit(within + timedelta(hours=1))
+    held = F.col("seen_at").between(F.col("received_at") - held_for, F.col("received_at") + held_for)
     same_cell = [F.col(name) == F.col(f"_{name}") for name in _CELL]
 
     def append(batch: MicroBatch) -> None:
         pairs = batch.rows.where(F.isnotnull("overdrawn")).select(*ITEM, "account", "overdrawn")
         batch.append("work_list", stack([pairs, _unmatched(batch.rows.where(F.isnull("overdrawn")))]))
 
-    return start_job(items.join(accounts, [*same_cell, in_reach], "left"), output, append, "append", every)
+    return start_job(items.join(accounts, [*same_cell, held, in_reach], "left"), output, append, "append", every)
 
 
 def _unmatched(misses: DataFrame) -> DataFrame:

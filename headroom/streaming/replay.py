@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headroom.operators.rows import stack
+from headroom.operators.skew import lane_count
 from headroom.sources.folders import Folder
 from headroom.sources.layouts import LAYOUTS
 from headroom.sources.tables import Tables
 from headroom.sources.workspace import in_parallel
+from headroom.streaming.batches import query_settings
 
 DELIVERIES = 3
+# Spark never merges the partitions of a stateful query, and each has files to write in every batch.
+LEAST_ROWS_PER_PARTITION = 25_000
 
 Start = Callable[[dict[str, DataFrame]], StreamingQuery]
 
@@ -34,12 +38,18 @@ def replay(
     called anew for each delivery, as a scheduler would, so the job resumes from its checkpoint every
     time. The parts are kept under `output`, and an interrupted replay goes on with the next one.
     """
+    if deliveries < 1:
+        raise ValueError("a replay needs at least one delivery")
+    # All tables are cut at the same moments, so they advance in step and simultaneous rows stay together.
+    arrivals = stack(table.select(arrival.alias("arrival")) for table in tables.values())
+    fractions = [number / deliveries for number in range(1, deliveries + 1)]
+    row_count, ends = arrivals.agg(F.count("*"), F.percentile_approx("arrival", fractions)).first()
+    delivery = sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    partitions = min(lane_count(spark), row_count // LEAST_ROWS_PER_PARTITION + 2)
+
     folder = Folder(spark, f"{output}/_replay")
     if "waiting" not in folder.children():
-        draft = f"draft-{uuid4().hex}"
-        _split(spark, tables, arrival, deliveries, f"{folder.path}/{draft}")
-        folder.rename(draft, "waiting")
-
+        _stage(spark, tables, delivery, folder)
     streams = {}
     for name, table in tables.items():
         folder.make(f"delivered/{name}")
@@ -50,20 +60,20 @@ def replay(
         for name in tables:
             if part in folder.children(f"waiting/{name}"):
                 folder.rename(f"waiting/{name}/{part}", f"delivered/{name}/{part}")
-        start(streams).awaitTermination()
+        with query_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = start(streams)
+        query.awaitTermination()
 
 
-def _split(spark: SparkSession, tables: Mapping[str, DataFrame], arrival: Column, parts: int, path: str) -> None:
-    """Cut all tables at the same moments, so that they advance in step and simultaneous rows stay together."""
-    fractions = [number / parts for number in range(1, parts + 1)]
-    arrivals = stack(table.select(arrival.alias("arrival")) for table in tables.values())
-    cuts = (arrivals.agg(F.percentile_approx("arrival", fractions)).first()[0] or [])[:-1]
-    delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], delivery: Column, folder: Folder) -> None:
+    """Write every table's parts, and only then show them as `waiting`."""
+    draft = f"draft-{uuid4().hex}"
 
     def write(name: str, table: DataFrame) -> None:
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{path}/{name}")
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/{draft}/{name}")
 
     in_parallel(spark, write, tables.keys(), tables.values())
+    folder.rename(draft, "waiting")
 
 
 def replay_statements(

@@ -11,8 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from headroom import CreditBook
+from headroom.operators import graph
 from headroom.operators.similarity import one_edit_apart
 from headroom.operators.skew import running_totals, salted_join
+from headroom.plans.portfolio.concentration import top_exposures
+from headroom.sources.workspace import materialize
 from tests.builders import JAN
 from tests.comparing import assert_same_rows, frame, rows_of
 
@@ -59,6 +62,25 @@ def test_salted_join_equals_a_plain_join_but_splits_the_hot_key(spark, skewed, h
     assert largest_task(found) < 3000
 
 
+def test_a_hub_is_split_while_chains_are_followed(spark, settings, monkeypatch):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    passes = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: passes.append(rows) or materialize(rows))
+    graph.follow_chains(spark.range(1, 20_000, numPartitions=8).selectExpr("id AS node", "0L AS successor"))
+    passes[-1].collect()
+    assert "skew=true" in plan_of(passes[-1])
+
+
+def test_top_exposures_are_cut_down_inside_each_task(spark, awkward_book):
+    assert re.search("WindowGroupLimit .* 100, Partial", plan_of(top_exposures(spark, awkward_book)))
+
+
 def test_near_texts_are_all_found_without_a_nested_loop(spark):
     chance = random.Random(2)
     texts = sorted({"".join(chance.choices("ab1", k=chance.randint(1, 7))) for _ in range(400)})

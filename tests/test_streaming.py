@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from itertools import count
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from headroom import read_table
 from headroom.sources.layouts import STATEMENT_KINDS
-from headroom.streaming.balances import start_loan_balances
+from headroom.streaming.balances import start_loan_balances, stream_loan_balances
 from headroom.streaming.batches import read_state
 from headroom.streaming.breaches import start_breach_alerts
 from headroom.streaming.deliveries import all_sessions, start_delivery_sessions
@@ -19,7 +20,7 @@ from headroom.streaming.files import stream_statement_files
 from headroom.streaming.limits import start_limit_summary
 from headroom.streaming.overdue import lanes_for_hot_customers, start_overdue_matching, work_list
 from tests.awkward import awkward_tables
-from tests.builders import APR, CARD, JAN, PARENT, STANDALONE, after, limit, loan, statement_schema
+from tests.builders import APR, CARD, JAN, PARENT, STANDALONE, after, balance, limit, loan, statement_schema
 from tests.comparing import assert_same_rows, expected_rows, frame, rows_of
 from tests.stopping import stopped_before_commit
 from tests.test_ingestion import assert_every_line_is_stored_once
@@ -130,6 +131,30 @@ def test_splitting_hot_customers_changes_no_match(spark, book, deliver, output):
     assert_same_rows(work_list(spark, output), expected_rows(book(**tables), "stream_overdue_matches"))
 
 
+def test_matching_reaches_exactly_48_hours_across_a_clock_change(spark, settings, deliver, output):
+    settings({"spark.sql.session.timeZone": "Europe/Paris"})
+    spring, autumn = after(date(2026, 3, 28)), after(date(2026, 10, 24))
+    items = [balance("overdue", 1, 5, received_at=spring), balance("overdue", 2, 5, received_at=autumn)]
+    accounts = [
+        balance("overdraft", 1, -7, received_at=spring + timedelta(hours=48)),
+        balance("overdraft", 2, -7, received_at=autumn + timedelta(hours=48, microseconds=1)),
+    ]
+    items.append(balance("overdue", 3, 5, received_at=autumn + timedelta(days=9)))
+    accounts.append(balance("overdraft", 4, -7, received_at=autumn + timedelta(days=9)))
+    streams = deliver(overdue=items, overdraft=accounts)
+    start_overdue_matching(streams["overdue"], streams["overdraft"], output).awaitTermination()
+
+    settled = [("1", 7), ("2", None)]
+    assert rows_of(read_table(spark, f"{output}/work_list"), "customer", "overdrawn") == settled
+    assert rows_of(work_list(spark, output), "customer", "overdrawn") == [*settled, ("3", None)]
+
+
+def test_a_replay_leaves_the_session_settings_as_they_were(spark, book):
+    before = spark.conf.getAll
+    stream_loan_balances(spark, book(loan=[loan(1, 5)]), deliveries=1)
+    assert spark.conf.getAll == before
+
+
 def test_only_hot_real_customers_get_lanes(spark):
     rows = frame(spark, "customer string", [("1",)] * 50 + [("2",)] * 11 + [("3",)] * 10 + [("0",)] * 50)
     assert lanes_for_hot_customers(rows, rows_per_lane=10) == {"1": 3, "2": 2}
