@@ -8,12 +8,14 @@ from headroom.rules import Rules
 from headroom.session import build_session
 from headroom.sources.layouts import MissingColumnsError
 from headroom.sources.stored import delimited_text, read_table
+from headroom.sources.tables import Shared
 from headroom.sources.text_files import read_statement
 
 __all__ = [
     "CreditBook",
     "MissingColumnsError",
     "Rules",
+    "Shared",
     "build_session",
     "delimited_text",
     "exposure_report",

@@ -1,11 +1,12 @@
-"""The command line: `headroom list`, `headroom run JOB DATA` and `headroom month-end`."""
+"""The command line: `headroom list`, `headroom run JOB... DATA` and `headroom month-end`."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from itertools import groupby
 
@@ -19,10 +20,11 @@ from headroom.rules import DEFAULT_RULES, Rules
 from headroom.session import build_session
 from headroom.sources.layouts import STATEMENT_KINDS
 from headroom.sources.stored import PARQUET, StoredTable, delimited_text
+from headroom.sources.tables import Shared
 from headroom.sources.text_files import read_statement
 
 # The types in which an option may be given, by the type of its default.
-_GIVEN_AS = {int: int, float: int | float, tuple: list, str: str}
+_GIVEN_AS = {bool: bool, int: int, float: int | float, tuple: list, str: str}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,13 +45,13 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--rules", help="TOML file of the rules that differ from the built-in ones")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
 
-    run = commands.add_parser("run", parents=[common], help="run one job on a folder of Parquet tables")
-    run.add_argument("job")
+    run = commands.add_parser("run", parents=[common], help="run jobs on a folder of Parquet tables")
+    run.add_argument("jobs", nargs="+", metavar="job", help="several share their common work, each in a subfolder")
     run.add_argument("data", help="folder that holds limit_statement.parquet and the other tables")
     run.add_argument("--output", help="folder for the tables that the job keeps, if it keeps any")
     run.add_argument("--result", help="new folder to write the job's result to, as Parquet")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another option of the job")
-    run.set_defaults(command=_run_job)
+    run.set_defaults(command=_run_jobs)
 
     month_end = commands.add_parser("month-end", parents=[common], help="summary and report from seven text files")
     for kind in STATEMENT_KINDS:
@@ -70,22 +72,35 @@ def _list_jobs(options: argparse.Namespace) -> None:
             print(f"  {job.__name__:<32}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_job(options: argparse.Namespace) -> None:
-    if (job := all_jobs().get(options.job)) is None:
-        raise ValueError(f"there is no job {options.job}; `headroom list` names them all")
+def _run_jobs(options: argparse.Namespace) -> None:
+    if unknown := [name for name in options.jobs if name not in all_jobs()]:
+        raise ValueError(f"there is no job {unknown[0]}; `headroom list` names them all")
+    jobs = {name: all_jobs()[name] for name in options.jobs}
     settings = dict(_setting(text) for text in options.set)
     if options.output:
         settings["output"] = options.output
     if options.rules:
         settings["rules"] = Rules.from_toml(options.rules)
-    _check_settings(job, settings)
+    _check_settings(jobs.values(), settings)
 
     spark = build_session()
-    result = job(spark, options.data, **settings)
-    if options.result:
-        result.write.parquet(options.result)
-        result = spark.read.parquet(options.result)
-    result.show(options.show, truncate=False)
+    several = len(jobs) > 1
+    data = Shared(options.data) if several else options.data
+    for name, job in jobs.items():
+        subfolder = f"/{name}" if several else ""
+        own = {option: value for option, value in settings.items() if option in _options_of(job)}
+        if "output" in own:
+            own["output"] += subfolder
+        result = job(spark, data, **own)
+        if options.result:
+            result.write.parquet(options.result + subfolder)
+            result = spark.read.parquet(options.result + subfolder)
+        print(name)
+        result.show(options.show, truncate=False)
+
+
+def _options_of(job: Callable) -> dict[str, object]:
+    return job.__kwdefaults__ or {}
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -97,11 +112,11 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _check_settings(job: Callable, settings: dict[str, object]) -> None:
-    defaults = job.__kwdefaults__ or {}
+def _check_settings(jobs: Iterable[Callable], settings: dict[str, object]) -> None:
+    defaults = ChainMap(*map(_options_of, jobs))
     for name, value in settings.items():
         if name not in defaults:
-            raise ValueError(f"{job.__name__} has no option {name}; it has: {', '.join(defaults) or 'none'}")
+            raise ValueError(f"there is no option {name} here; the options are: {', '.join(defaults) or 'none'}")
         if not isinstance(value, _GIVEN_AS.get(type(defaults[name]), object)):
             raise ValueError(f"{name} must be given like {json.dumps(defaults[name])}, not as {value!r}")
 
@@ -123,5 +138,6 @@ def _month_end(options: argparse.Namespace) -> None:
         f"{options.output}/exposure_report",
         rules=rules,
         file_format=delimited_text(",") if options.format == "csv" else PARQUET,
+        covering=[day],
     )
     report.where(this_month).show(options.show, truncate=False)

@@ -41,7 +41,7 @@ def identifier(column: str) -> Column:
 def parse_amount(text: Column) -> Column:
     """A decimal number with optional sign, point and exponent, rounded to four places.
 
-    Anything else, and any size from 10^20 up, is null. An exponent is judged by its size first,
+    Anything else, and any size from 10^20 up, is null. An exponent is checked for size first,
     because expanding one like 1E-999999999 to a decimal would stall the task.
     """
     number = text.try_cast(AMOUNT)

@@ -2,6 +2,9 @@
 
 Both jobs hold out the latest extract. They learn from the steps before it, predict the step into it,
 and use it only to grade the predictions. They return no rows for fewer than three extracts.
+
+Once the grades are trusted, `ahead=True` learns from every step and predicts the extract still to come.
+The outcomes are then null.
 """
 
 from __future__ import annotations
@@ -21,16 +24,16 @@ from headroom.sources.tables import Data
 from headroom.sources.workspace import materialize, output_folder
 
 
-def _split_in_time(steps: DataFrame, extracts: Extracts) -> tuple[DataFrame, DataFrame]:
-    """The steps to learn from, and those of the last extract but one."""
+def _split_in_time(steps: DataFrame, extracts: Extracts, ahead: bool) -> tuple[DataFrame, DataFrame]:
+    """The steps to learn from, and the ones to predict."""
     steps = materialize(steps)
-    tested = len(extracts) - 2
+    tested = len(extracts) - (1 if ahead else 2)
     number = F.col("number")
     return steps.where(number < tested), steps.where((number == tested) & (number > 0))
 
 
 def overdue_early_warning(
-    spark: SparkSession, data: Data, *, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Data, *, ahead: bool = False, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """For each overdraft customer in good standing, the probability of being overdue at the next extract.
 
@@ -45,11 +48,11 @@ def overdue_early_warning(
         customer_panel(book, extracts)
         .join(with_account.withColumn("has_account", F.lit(True)), list(CUSTOMER), "full")
         .withColumn("number", extracts.number())
-        .withColumn("became_overdue", at_offset("is_overdue", 1))
-        .fillna({"is_overdue": False, "became_overdue": False, **dict.fromkeys(FEATURES, 0.0)})
+        .withColumn("became_overdue", F.when(~extracts.is_latest(), at_offset("is_overdue", 1).eqNullSafe(True)))
+        .fillna({"is_overdue": False, **dict.fromkeys(FEATURES, 0.0)})
         .where("has_account AND NOT is_overdue")
     )
-    past, present = _split_in_time(candidates, extracts)
+    past, present = _split_in_time(candidates, extracts, ahead)
 
     path = models.save_model(models.fit_classifier(past, FEATURES, "became_overdue"), output)
     scored = models.with_probability(PipelineModel.load(path), present, "score")
@@ -58,7 +61,7 @@ def overdue_early_warning(
 
 
 def utilisation_forecast(
-    spark: SparkSession, data: Data, *, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Data, *, ahead: bool = False, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The share of their limit that each customer will use at the next extract, for funding plans.
 
@@ -70,7 +73,7 @@ def utilisation_forecast(
     extracts = book.extracts()
     usage, actual = F.col("usage"), F.col("actual")
     steps = customer_panel(book, extracts).withColumn("actual", at_offset("usage", 1)).where(F.isnotnull(usage))
-    past, present = _split_in_time(steps, extracts)
+    past, present = _split_in_time(steps, extracts, ahead)
 
     examples = past.where(F.isnotnull(actual)).withColumn("change", actual - usage)
     model = models.fit_regression(examples, FEATURES, "change")

@@ -30,7 +30,7 @@ FEATURES = (
 def loan_class_suggestions(
     spark: SparkSession, data: Data, *, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """For every loan contract, the probability that it revolves, judged by how its balance behaves.
+    """For every loan contract, the probability that it revolves, going by how its balance behaves.
 
     Contracts are dealt into folds, and each fold is scored by a model learnt from the others. So no
     contract's own class informs its score, and the quality that is recorded is a held-out one.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from headroom.operators import balances, limits, report
@@ -12,8 +15,18 @@ from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS
 from headroom.sources.tables import Data, Tables
 
 
+def _shareable(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a view as worth storing when jobs under the same rules share their data."""
+
+    @wraps(method)
+    def view(book: CreditBook, *arguments: str) -> DataFrame:
+        return book.view((method.__name__, arguments, book.rules), lambda: method(book, *arguments))
+
+    return view
+
+
 class CreditBook(Tables):
-    """Every view is lazy. Where a method takes sources or kinds, giving none means all of them."""
+    """Where a method takes sources or kinds, giving none means all of them."""
 
     def __init__(self, spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, data)
@@ -34,11 +47,13 @@ class CreditBook(Tables):
     def candidate_limits(self) -> DataFrame:
         return limits.candidate_limits(self.typed_limits(), self.rules)
 
+    @_shareable
     def counted_limits(self) -> DataFrame:
         return limits.counted_limits(self.statement("limit"), self.rules)
 
+    @_shareable
     def limit_summary(self) -> DataFrame:
-        return limits.limit_summary(self.statement("limit"), self.rules)
+        return limits.summarize_lines(self.counted_limits(), self.rules)
 
     def typed_balances(self, *sources: str) -> DataFrame:
         return stack(
@@ -46,15 +61,21 @@ class CreditBook(Tables):
             for source, statement in self.statements(*(sources or BALANCE_SOURCES)).items()
         )
 
+    @_shareable
+    def _source_positions(self, source: str) -> DataFrame:
+        return balances.source_positions(self.statement(source), source, self.rules)
+
     def positions(self, *sources: str) -> DataFrame:
-        return balances.positions(self.statements(*(sources or BALANCE_SOURCES)), self.rules)
+        return stack(map(self._source_positions, self.statements(*(sources or BALANCE_SOURCES))))
 
     def subtotals(self, *sources: str) -> DataFrame:
         return balances.subtotals(self.positions(*sources), self.rules)
 
+    @_shareable
     def exposure_report(self) -> DataFrame:
         return report.exposure_report(self.limit_summary(), self.subtotals())
 
+    @_shareable
     def customer_exposure(self) -> DataFrame:
         return report.customer_exposure(self.limit_summary(), self.positions())
 

@@ -18,7 +18,8 @@ from headroom.sources.workspace import materialize
 
 
 def _group_members(book: CreditBook) -> DataFrame:
-    return connected_components(spanning_links(book)).selectExpr("node AS customer", "component AS group_id")
+    components = book.view("borrower_groups", lambda: connected_components(spanning_links(book)))
+    return components.selectExpr("node AS customer", "component AS group_id")
 
 
 def connected_borrowers(spark: SparkSession, data: Data) -> DataFrame:

@@ -46,5 +46,7 @@ def exposure_report_from_text(
         for source, path in paths.items()
     }
     summary = summary.where(summary["extract_date"] == extract_date)
-    stored = save_exposure_report(summary, statements, output, rules=rules, file_format=file_format)
+    stored = save_exposure_report(
+        summary, statements, output, rules=rules, file_format=file_format, covering=[extract_date]
+    )
     return stored.where(stored["extract_date"] == extract_date)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators import balances, report
-from headroom.operators.extracts import Extracts
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, NON_REVOLVING_PRODUCTS, REVOLVING_PRODUCTS, Rules
 from headroom.sources.layouts import BALANCE_SOURCES
@@ -26,6 +26,11 @@ REVISED_RULES = Rules(
 )
 
 
+def _store(rows: DataFrame, table: StoredTable, covering: Iterable[date]) -> DataFrame:
+    table.replace_partitions(report.order_by_customer(rows), covering)
+    return table.read()
+
+
 def save_exposure_report(
     summary: DataFrame,
     statements: Mapping[str, DataFrame],
@@ -33,30 +38,33 @@ def save_exposure_report(
     *,
     rules: Rules = DEFAULT_RULES,
     file_format: FileFormat = PARQUET,
+    covering: Iterable[date] = (),
 ) -> DataFrame:
     """Build the report from a limit summary and the six balance statements, store it and read it back.
 
     `statements` maps loan, overdraft, overdue, card, guarantee and lc to their rows. Each extract's
-    files hold its customers in ascending order. Saving an extract again replaces it and no other.
+    files hold its customers in ascending order. The summary's extracts replace what is stored for
+    them, as do those named in `covering` even if the summary has no rows for them. Others are kept.
     """
     if missing := [source for source in BALANCE_SOURCES if source not in statements]:
         raise ValueError(f"the exposure report also needs these statements: {', '.join(missing)}")
     positions = balances.positions({source: statements[source] for source in BALANCE_SOURCES}, rules)
     rows = report.exposure_report(summary, balances.subtotals(positions, rules))
-    table = StoredTable(summary.sparkSession, output, file_format=file_format)
-    rerun = Extracts.of(*statements.values()).dates if table.exists() else ()
-    table.replace_partitions(report.order_by_customer(rows), covering=rerun)
-    return table.read()
+    return _store(rows, StoredTable(summary.sparkSession, output, file_format=file_format), covering)
 
 
 def exposure_report(
-    spark: SparkSession, data: Data, *, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    file_format: FileFormat = PARQUET,
 ) -> DataFrame:
     """Summarise the limits, set the balances beside them, and store the report for every extract."""
     book = CreditBook(spark, data, rules)
-    output = output_folder(spark, output, "exposure_report")
-    statements = book.statements("limit", *BALANCE_SOURCES)
-    return save_exposure_report(book.limit_summary(), statements, output, rules=rules)
+    table = StoredTable(spark, output_folder(spark, output, "exposure_report"), file_format=file_format)
+    return _store(book.exposure_report(), table, book.extracts("limit").dates if table.exists() else ())
 
 
 def exposure_report_custom_rules(

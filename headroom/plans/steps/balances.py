@@ -8,11 +8,10 @@ from headroom.functions import money
 from headroom.operators import balances, report
 from headroom.operators.limits import CUSTOMER
 from headroom.plans.book import CreditBook
-from headroom.plans.reporting.report import save_exposure_report
-from headroom.sources.layouts import BALANCE_SOURCES, DEBT_SOURCES, LAYOUTS
+from headroom.plans.reporting.report import exposure_report
+from headroom.sources.layouts import DEBT_SOURCES, LAYOUTS
 from headroom.sources.stored import delimited_text
 from headroom.sources.tables import Data
-from headroom.sources.workspace import output_folder
 
 _ROW = ("extract_date", "source", "customer")
 
@@ -96,10 +95,4 @@ def order_by_customer(spark: SparkSession, data: Data) -> DataFrame:
 
 def write_report(spark: SparkSession, data: Data, *, output: str | None = None, delimiter: str = ",") -> DataFrame:
     """Store the exposure report as headed text that a spreadsheet opens, and return it as read back."""
-    book = CreditBook(spark, data)
-    return save_exposure_report(
-        book.limit_summary(),
-        book.statements("limit", *BALANCE_SOURCES),
-        output_folder(spark, output, "exposure_report_text"),
-        file_format=delimited_text(delimiter),
-    )
+    return exposure_report(spark, data, output=output, file_format=delimited_text(delimiter))

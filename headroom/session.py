@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -22,12 +22,14 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. `settings` win over the recommended ones.
+    """Start a session, or return the running one. Leave `master` out under `spark-submit`.
 
-    Leave `master` out under `spark-submit`, which supplies it.
+    `settings` win over what `spark-submit` passes, and both win over the recommended ones.
     """
-    conf = SparkConf().setIfMissing("spark.app.name", "headroom")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
+    chosen = list({**(settings or {}), **({"spark.master": master} if master else {})}.items())
+    # A configuration sees what was submitted only once the JVM is up, and memory must be given before that.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -3,25 +3,40 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.sources.layouts import check_statement
-from headroom.sources.workspace import in_parallel
+from headroom.sources.workspace import in_parallel, materialize
 
-Data = str | os.PathLike | Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class Shared:
+    """`data` for several jobs in a row. What they derive in common is computed and stored only once.
+
+    Most of a job's cost lies in parsing the statements and reducing them to customers. Given the same
+    `Shared`, later jobs read the stored result of that instead. The tables must not change meanwhile.
+    """
+
+    data: str | os.PathLike | Mapping[str, DataFrame]
+    views: dict[Hashable, DataFrame] = field(default_factory=dict, init=False, repr=False)
+
+
+Data = str | os.PathLike | Mapping[str, DataFrame] | Shared
 
 
 class Tables:
     """Opens each table when it is first asked for, so a job needs only the tables that it reads.
 
     `data` is a folder that holds `<name>.parquet` for each table, as a file or a folder, or a mapping
-    from those names to DataFrames.
+    from those names to DataFrames, or either of these as `Shared`.
     """
 
     def __init__(self, spark: SparkSession, data: Data) -> None:
         self.spark = spark
+        self._views, data = (data.views, data.data) if isinstance(data, Shared) else (None, data)
         self._folder = None if isinstance(data, Mapping) else os.fspath(data).rstrip("/")
         self._opened = dict(data) if isinstance(data, Mapping) else {}
 
@@ -37,3 +52,11 @@ class Tables:
 
     def statements(self, *kinds: str) -> dict[str, DataFrame]:
         return dict(zip(kinds, in_parallel(self.spark, self.statement, kinds), strict=True))
+
+    def view(self, key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table: a lazy plan for a job by itself, and stored under `key` for jobs that share."""
+        if self._views is None:
+            return build()
+        if key not in self._views:
+            self._views[key] = materialize(build())
+        return self._views[key]

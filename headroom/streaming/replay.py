@@ -48,8 +48,12 @@ def replay(
     partitions = min(lane_count(spark), row_count // LEAST_ROWS_PER_PARTITION + 2)
 
     folder = Folder(spark, f"{output}/_replay")
+    label = f"{row_count} rows in {deliveries} deliveries"
     if "waiting" not in folder.children():
-        _stage(spark, tables, delivery, folder)
+        _stage(spark, tables, delivery, folder, label)
+    if (begun := folder.read_text("waiting/label.txt")) != label:
+        raise ValueError(f"{output} holds a replay of {begun}, not of {label}; choose another output folder")
+
     streams = {}
     for name, table in tables.items():
         folder.make(f"delivered/{name}")
@@ -65,7 +69,7 @@ def replay(
         query.awaitTermination()
 
 
-def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], delivery: Column, folder: Folder) -> None:
+def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], delivery: Column, folder: Folder, label: str) -> None:
     """Write every table's parts, and only then show them as `waiting`."""
     draft = f"draft-{uuid4().hex}"
 
@@ -73,6 +77,7 @@ def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], delivery: Colum
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/{draft}/{name}")
 
     in_parallel(spark, write, tables.keys(), tables.values())
+    folder.write_text(f"{draft}/label.txt", label)
     folder.rename(draft, "waiting")
 
 

@@ -80,8 +80,16 @@ def test_forecast_covers_every_customer_without_looking_at_the_latest_extract(sp
     assert_same_rows(blind.drop("actual"), forecast.drop("actual"))
 
 
-def test_two_extracts_are_too_few_to_forecast(spark, book):
-    assert utilisation_forecast(spark, book(limit=[limit(1, PARENT, 9, day=day) for day in (JAN, FEB)])).isEmpty()
+def test_two_extracts_are_too_few_to_test_a_forecast_but_enough_to_look_ahead(spark, book):
+    data = book(limit=[limit(1, PARENT, 8, day=day) for day in (JAN, FEB)], loan=[loan(1, 4), loan(1, 4, day=FEB)])
+    assert utilisation_forecast(spark, data).isEmpty()
+    assert rows_of(utilisation_forecast(spark, data, ahead=True)) == [("1", 0.5, 0.5, None)]
+
+
+def test_an_account_in_credit_is_scored_ahead_though_it_is_no_position(spark, book):
+    data = book(overdraft=[balance("overdraft", 1, 5, day=day) for day in (JAN, FEB)])
+    [(customer, score, outcome)] = rows_of(overdue_early_warning(spark, data, ahead=True))
+    assert (customer, outcome) == ("1", None) and 0 < score < 0.5
 
 
 def test_segments_are_tight_and_their_centres_are_stored(spark, sample_data, output):

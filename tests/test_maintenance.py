@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from headroom import CreditBook, read_table
+from pyspark.sql import functions as F
+
+from headroom import CreditBook, read_table, save_exposure_report
 from headroom.plans.maintenance.backfill import backfill
 from headroom.plans.maintenance.export import branch_report_export
 from headroom.plans.maintenance.history import limit_history
 from headroom.plans.maintenance.register import loan_register_upsert
 from headroom.plans.maintenance.restatement import apply_late_rows, late_row_restatement
+from headroom.sources.layouts import BALANCE_SOURCES
 from headroom.sources.stored import StoredTable
 from tests.awkward import DAYS
 from tests.builders import APR, FEB, JAN, MAR, PARENT, after, limit, loan
@@ -17,6 +20,14 @@ from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.stopping import stopped_before_commit
 
 
+def test_saving_one_extracts_summary_keeps_the_other_extracts(spark, book, output):
+    credit = CreditBook(spark, book(limit=[limit(1, PARENT, 10), limit(1, PARENT, 20, day=FEB)], loan=[loan(1, 5)]))
+    for day in (JAN, FEB):
+        summary = credit.limit_summary().where(F.col("extract_date") == day)
+        stored = save_exposure_report(summary, credit.statements(*BALANCE_SOURCES), output)
+    assert rows_of(stored, "extract_date", "total_hm", "duno_quayvong") == [(JAN, 10, 5), (FEB, 20, None)]
+
+
 def test_backfill_resumes_after_a_stop_and_then_has_nothing_to_do(spark, awkward_book, output):
     book = CreditBook(spark, awkward_book)
     with stopped_before_commit(output, version=2):

@@ -61,6 +61,14 @@ def test_run_passes_options_to_the_job(spark, book, output):
     assert rows_of(spark.read.parquet(output), "hits") == [(7,)]
 
 
+def test_several_jobs_run_together(spark, awkward_book, output, tmp_path):
+    jobs = ["exposure_report", "exposure_report_custom_rules", "limit_breaches", "exposure_without_limit"]
+    main(["run", *jobs, str(awkward_book), "--result", output, "--output", str(tmp_path / "kept")])
+    for job in jobs:
+        assert_same_rows(spark.read.parquet(f"{output}/{job}"), expected_rows(awkward_book, job))
+    assert sorted(folder.name for folder in (tmp_path / "kept").iterdir()) == jobs[:2]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from headroom import CreditBook
+from headroom import CreditBook, Shared
 from headroom.operators import graph
 from headroom.operators.similarity import one_edit_apart
 from headroom.operators.skew import running_totals, salted_join
+from headroom.plans.portfolio.capital import exposure_at_default
 from headroom.plans.portfolio.concentration import top_exposures
+from headroom.plans.reporting.report import customer_exposure
 from headroom.sources.workspace import materialize
 from tests.builders import JAN
 from tests.comparing import assert_same_rows, frame, rows_of
@@ -110,3 +112,10 @@ def test_whole_book_views_scan_each_statement_once_and_only_for_the_extract_aske
     assert plan.count("FileScan") == plan.count(f"EqualTo(extract_date,{JAN})") == 7
     assert plan.count("Exchange") == 5, "the join of limits and balances must need no shuffle of its own"
     assert not re.search("Python|Broadcast|CartesianProduct|vn_full_name", plan)
+
+
+def test_jobs_that_share_their_data_do_not_read_the_statements_again(spark, awkward_book):
+    shared = Shared(awkward_book)
+    stored = customer_exposure(spark, shared).inputFiles()
+    assert not any("_statement" in file for file in stored)
+    assert sorted(exposure_at_default(spark, shared).inputFiles()) == sorted(stored)

@@ -155,6 +155,12 @@ def test_a_replay_leaves_the_session_settings_as_they_were(spark, book):
     assert spark.conf.getAll == before
 
 
+def test_a_replay_refuses_to_resume_with_other_rows(spark, book, output):
+    stream_loan_balances(spark, book(loan=[loan(1, 5)]), output=output, deliveries=1)
+    with pytest.raises(ValueError, match="another output folder"):
+        stream_loan_balances(spark, book(loan=[loan(1, 5), loan(2, 6)]), output=output, deliveries=1)
+
+
 def test_only_hot_real_customers_get_lanes(spark):
     rows = frame(spark, "customer string", [("1",)] * 50 + [("2",)] * 11 + [("3",)] * 10 + [("0",)] * 50)
     assert lanes_for_hot_customers(rows, rows_per_lane=10) == {"1": 3, "2": 2}
