@@ -129,15 +129,14 @@ def _month_end(options: argparse.Namespace) -> None:
         kind: read_statement(spark, getattr(options, kind), kind, options.delimiter, day, multi_line=options.multi_line)
         for kind in STATEMENT_KINDS
     }
-    this_month = F.col("extract_date") == day
     summaries = StoredTable(spark, f"{options.output}/limit_summary")
     summaries.replace_partitions(limit_summary(statements["limit"], rules), covering=[day])
     report = save_exposure_report(
-        summaries.read().where(this_month),
+        summaries.read(only=[day]),
         statements,
         f"{options.output}/exposure_report",
         rules=rules,
         file_format=delimited_text(",") if options.format == "csv" else PARQUET,
         covering=[day],
     )
-    report.where(this_month).show(options.show, truncate=False)
+    report.where(F.col("extract_date") == day).show(options.show, truncate=False)

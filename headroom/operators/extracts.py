@@ -24,7 +24,7 @@ class Extracts:
     @classmethod
     def of(cls, *tables: DataFrame) -> Extracts:
         dates = reduce(DataFrame.union, (table.select("extract_date") for table in tables)).distinct()
-        return cls(tuple(sorted(row.extract_date for row in dates.collect() if row.extract_date)))
+        return cls(tuple(sorted(row.extract_date for row in dates.collect())))
 
     def __len__(self) -> int:
         return len(self.dates)
@@ -40,10 +40,6 @@ class Extracts:
         """The date of the extract with that number; null beyond either end."""
         return F.get(self.as_array(), number)
 
-    def includes(self, column: str = "extract_date") -> Column:
-        """A filter on these extracts that Spark can prune partitions with."""
-        return F.col(column).isin(*self.dates)
-
     def is_latest(self, column: str = "extract_date") -> Column:
         return self.number(column) == len(self) - 1
 

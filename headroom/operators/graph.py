@@ -68,18 +68,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the search goes on among the roots. Their number at least halves every two passes, and each pass
     works only on the edges still left between trees.
     """
-    original = materialize(edges)
-    remaining, levels = original, []
+    remaining, levels = materialize(edges), []
     while not remaining.isEmpty():
         hooks = remaining.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("successor"))
         roots = follow_chains(hooks).select("node", F.col("last").alias("component"))
         levels.append(roots)
         between_trees = undirected(_relabel(_relabel(remaining, "low", roots), "high", roots), "low", "high")
         remaining = materialize(between_trees)
+    if not levels:
+        return remaining.toDF("node", "component")
 
-    merged = original.select(F.col("high").alias("node"), F.col("low").alias("component")).limit(0)
-    if levels:
-        merged = levels.pop()
+    # Working back from the last pass, each level's roots take the label that the later ones gave them.
+    merged = levels.pop()
     for roots in reversed(levels):
         merged = materialize(_relabel(roots, "component", merged).unionByName(merged))
     return merged.unionByName(merged.select(F.col("component").alias("node"), "component").distinct())

@@ -46,8 +46,7 @@ def limit_exclusion_reasons(
     table = StoredTable(spark, output_folder(spark, output, "excluded_limits"))
     table.replace_partitions(excluded.select("extract_date", "reason", *as_written, "granted"), extracts)
     return (
-        stack([table.read(), counted.withColumn("reason", F.lit("counted"))])
-        .where(F.col("extract_date").isin(*extracts))
+        stack([table.read(only=extracts), counted.withColumn("reason", F.lit("counted"))])
         .groupBy("extract_date", "reason")
         .agg(F.count("*").alias("row_count"), sum_or_zero("granted").alias("granted"))
     )

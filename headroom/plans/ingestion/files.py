@@ -68,7 +68,7 @@ def exposure_report_from_files(
     def store(name: str, rows: DataFrame) -> DataFrame:
         table = StoredTable(spark, f"{output}/{name}")
         table.replace_partitions(rows, covering=(*delivered, None))
-        return table.read().where(F.col("extract_date").isin(*delivered))
+        return table.read(only=delivered)
 
     store("quarantine", feed.rejected_lines(parsed))
     refused = Extracts.of(store("refused_extracts", feed.extract_faults(layouts))).dates

@@ -42,7 +42,7 @@ def merge_extract(history: StoredTable, summary: DataFrame, day: date) -> None:
     arriving = summary.where((F.col("extract_date") == day) & is_real_customer("liability_number")).select(
         F.col("liability_number").alias("customer"), *TRACKED, F.col("extract_date").alias("valid_from")
     )
-    current = history.read_or_empty(HISTORY_SCHEMA).where(F.isnull("valid_to")).select(*arriving.columns)
+    current = history.read_or_empty(HISTORY_SCHEMA, only=[None]).select(*arriving.columns)
     is_current = F.max("valid_from") == day
     versions = (
         current.unionByName(arriving)

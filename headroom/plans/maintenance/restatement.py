@@ -37,7 +37,7 @@ def apply_late_rows(book: CreditBook, output: str) -> DataFrame:
     """
     spark = book.spark
     affected = book.where(is_late()).extracts().dates
-    first = StoredTable(spark, f"{output}/first_report").read()
+    first = StoredTable(spark, f"{output}/first_report").read(only=book.extracts().dates)
     final = book.where(F.col("extract_date").isin(*affected)).exposure_report()
     amounts = F.struct(*REPORT_AMOUNTS)
     restated = materialize(
@@ -57,7 +57,7 @@ def apply_late_rows(book: CreditBook, output: str) -> DataFrame:
     )
     restatements = StoredTable(spark, f"{output}/restatements")
     restatements.replace_partitions(listing, covering=affected)
-    current = upsert(first.where(book.extracts().includes()), restated.drop("first"), REPORT_KEY)
+    current = upsert(first, restated.drop("first"), REPORT_KEY)
     StoredTable(spark, f"{output}/exposure_report").replace_partitions(order_by_customer(current))
     return restatements.read()
 

@@ -89,29 +89,32 @@ class StoredTable:
         earlier = {folder for name in names for folder in self._load(name).folders}
         return self._paths(sorted(earlier - set(self._manifest().folders)))
 
-    def read(self) -> DataFrame:
-        """The last complete version. Later writes do not disturb the returned DataFrame."""
+    def read(self, only: Iterable[date | None] | None = None) -> DataFrame:
+        """The last complete version, or `only` some values of its first partition column.
+
+        Later writes do not disturb the returned DataFrame.
+        """
         manifest = self._manifest()
         if not manifest.version:
             raise FileNotFoundError(f"no complete table at {self._folder.path}")
         schema = StructType.fromJson(manifest.schema)
-        if not manifest.folders:
+        folders = manifest.folders if only is None else list(filter(_lies_under(only), manifest.folders))
+        if not folders:
             return self._empty(schema)
         file_format = FileFormat(**manifest.file_format)
         reader = self._spark.read.format(file_format.name).options(**file_format.options).schema(schema)
-        reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
-        rows = reader.load(self._paths(manifest.folders))
+        rows = reader.load(self._paths(folders), basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
         return rows.select(*("`" + name.replace("`", "``") + "`" for name in schema.names))
 
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+    def read_or_empty(self, schema: StructType | str, only: Iterable[date | None] | None = None) -> DataFrame:
         """As `read`, but before the first write an empty table of the given schema."""
-        return self.read() if self.exists() else self._empty(schema)
+        return self.read(only) if self.exists() else self._empty(schema)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(rows, self._write(rows), lambda partition: True, notes)
+        self._commit(rows, self._write(rows), lambda folder: True, notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(rows, self._write(rows), lambda partition: False, notes)
+        self._commit(rows, self._write(rows), lambda folder: False, notes)
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[date | None] = (), **notes: Any) -> None:
         """Replace the partitions that `rows` fall into, and keep the others.
@@ -121,10 +124,8 @@ class StoredTable:
         """
         written = self._write(rows)
         replaced = {_partition(folder) for folder in written}
-        covered = {f"{self._partition_by[0]}={value or _NULL_PARTITION}" for value in covering}
-        self._commit(
-            rows, written, lambda partition: partition not in replaced and partition[0] not in covered, notes
-        )
+        is_covered = _lies_under(covering)
+        self._commit(rows, written, lambda folder: not (_partition(folder) in replaced or is_covered(folder)), notes)
 
     def _empty(self, schema: StructType | str) -> DataFrame:
         """The limit shows the planner that there is nothing to run."""
@@ -143,9 +144,9 @@ class StoredTable:
             ]
         return folders
 
-    def _commit(self, rows: DataFrame, written: list[str], keep: Callable[[tuple], bool], notes: dict) -> None:
+    def _commit(self, rows: DataFrame, written: list[str], keep: Callable[[str], bool], notes: dict) -> None:
         last = self._manifest()
-        kept = [folder for folder in last.folders if keep(_partition(folder))]
+        kept = list(filter(keep, last.folders))
         manifest = _Manifest(
             version=last.version + 1,
             file_format=asdict(self._file_format),
@@ -174,6 +175,12 @@ def _partition(folder: str) -> tuple[str, ...]:
     return tuple(folder.split("/")[1:])
 
 
+def _lies_under(values: Iterable[date | None]) -> Callable[[str], bool]:
+    """A test of whether a folder's first partition column has one of these values."""
+    names = {str(value or _NULL_PARTITION) for value in values}
+    return lambda folder: _partition(folder)[0].partition("=")[2] in names
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that one of the jobs has stored."""
     return StoredTable(spark, path).read()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from headroom.functions.delimited import field_value
 from headroom.sources.feed import file_layouts
 from headroom.sources.layouts import LAYOUTS, MissingColumnsError
+from headroom.sources.workspace import in_parallel
 
 
 def read_statement(
@@ -38,53 +40,52 @@ def read_statement(
     """
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError(f"the delimiter must be one character and no quote or line break: {delimiter!r}")
-    lines = spark.read.text(path)
-    layouts = _distinct_layouts(lines, kind, delimiter)
-    headed = {_path_of(file) for layout in layouts for file in layout.files}
-    empty = [file for file in lines.inputFiles() if _path_of(file) not in headed]
-    if empty or not layouts:
-        raise MissingColumnsError(f"the {kind} statement in {empty[0] if empty else path}", LAYOUTS[kind].required)
-    for layout in layouts:
+    files = _files_by_header(spark, path)
+    if not files:
+        raise FileNotFoundError(f"no file of the {kind} statement in {path}")
+    headers = spark.range(1).select(
+        F.explode(F.lit(list(files))).alias("header_line"),
+        F.lit(kind).alias("statement_kind"),
+        F.lit(delimiter).alias("field_sep"),
+    )
+    parts = []
+    for layout in file_layouts(headers).collect():
         if layout.missing_columns:
-            raise MissingColumnsError(f"the {kind} statement in {layout.files[0]}", layout.missing_columns)
-    parts = [_read_files(spark, layout, kind, delimiter, multi_line) for layout in layouts]
+            raise MissingColumnsError(f"the {kind} statement in {files[layout.header_line][0]}", layout.missing_columns)
+        parts.append(_read_files(spark, files[layout.header_line], layout, multi_line))
     return reduce(DataFrame.unionByName, parts).withColumn("extract_date", F.lit(extract_date))
 
 
-def _distinct_layouts(lines: DataFrame, kind: str, delimiter: str) -> list[Row]:
-    """Each distinct header with the files that have it; no larger than Spark's own listing of them."""
-    headers = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header_line"))
-        .groupBy("header_line")
-        .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
-        .withColumns({"statement_kind": F.lit(kind), "field_sep": F.lit(delimiter)})
-    )
-    return file_layouts(headers).select("files", "written_names", "missing_columns", "places").collect()
+def _files_by_header(spark: SparkSession, path: str | Sequence[str]) -> dict[str, list[str]]:
+    """The files grouped by their first line. Only that line is read, however large a file is."""
+
+    def header_of(file: str) -> str:
+        first = spark.read.text(file).where(F.trim("value") != "").first()
+        return first.value if first else ""
 
+    files = sorted(map(_literal_path, spark.read.text(path).inputFiles()))
+    grouped = defaultdict(list)
+    for file, header in zip(files, in_parallel(spark, header_of, files), strict=True):
+        grouped[header].append(file)
+    return grouped
 
-def _read_files(spark: SparkSession, layout: Row, kind: str, delimiter: str, multi_line: bool) -> DataFrame:
+
+def _read_files(spark: SparkSession, files: list[str], layout: Row, multi_line: bool) -> DataFrame:
     # A schema binds by place. The other columns are numbered, because their names may be empty or clash.
     numbered = [f"field_{place}" for place in range(len(layout.written_names))]
     names = [name if place in layout.places else numbered[place] for place, name in enumerate(layout.written_names)]
     fields = spark.read.csv(
-        [_literal_path(uri) for uri in layout.files],
+        files,
         schema=StructType([StructField(name, StringType()) for name in names]),
-        sep=delimiter.replace("\\", "\\\\"),
+        sep=layout.field_sep.replace("\\", "\\\\"),
         header=True,
         escape='"',
         multiLine=multi_line,
     )
-    required = zip(LAYOUTS[kind].required, layout.places, strict=True)
+    required = zip(LAYOUTS[layout.statement_kind].required, layout.places, strict=True)
     return fields.toDF(*numbered).select(*(field_value(numbered[place]).alias(name) for name, place in required))
 
 
-def _path_of(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
-
-
 def _literal_path(uri: str) -> str:
     """A file's URI as a path that Spark will not take for a pattern."""
     return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in unquote(uri))

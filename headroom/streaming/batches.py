@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from headroom.operators.extracts import Extracts
 from headroom.sources.folders import Folder
 from headroom.sources.stored import StoredTable
 
@@ -42,17 +42,16 @@ class MicroBatch:
     output: str
     number: int
     rows: DataFrame
-    extracts: Extracts
+    extracts: tuple[date | None, ...]
 
     def stored(self, name: str, schema: StructType) -> DataFrame:
         """What a table holds now for the extracts that this batch touches."""
-        return self._table(name).read_or_empty(schema).where(self.extracts.includes())
+        return self._table(name).read_or_empty(schema, only=self.extracts)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's content for the extracts that this batch touches, and return that content."""
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make `rows` the table's content for the extracts that this batch touches."""
         if self._is_pending(name):
-            self._table(name).replace_partitions(rows, covering=self.extracts.dates, batch=self.number)
-        return self.stored(name, rows.schema)
+            self._table(name).replace_partitions(rows, covering=self.extracts, batch=self.number)
 
     def append(self, name: str, rows: DataFrame) -> None:
         if self._is_pending(name):
@@ -79,9 +78,7 @@ def start_job(
         rows.persist()
         try:
             # This computes the whole batch, which commits its state even if every write is then skipped.
-            sizes = rows.groupBy("extract_date").count().collect()
-            if sizes:
-                extracts = Extracts(tuple(sorted(day for day, _ in sizes if day)))
+            if extracts := tuple(day for (day,) in rows.select("extract_date").distinct().collect()):
                 handle(MicroBatch(spark, output, number, rows, extracts))
         finally:
             rows.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headroom.functions.money import MONEY
 from headroom.operators import limits, report
 from headroom.operators.balances import SUBTOTAL
-from headroom.operators.keyed import having_keys, replace_keys, upsert
+from headroom.operators.keyed import having_keys, replace_keys
 from headroom.operators.rows import stack
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS
@@ -46,27 +46,34 @@ def start_breach_alerts(
 
     def update(batch: MicroBatch) -> None:
         customers = batch.rows.select(*limits.CUSTOMER).distinct()
-        candidates = batch.rows.where(F.isnull("source")).select(*limits.LINE_COLUMNS)
-        summary = merge_and_summarize(batch, candidates, customers, rules)
-
-        changed = batch.rows.where(F.isnotnull("source")).select(*SUBTOTAL, "row_count", "amount")
-        balances = upsert(batch.stored("subtotals", changed.schema), changed, SUBTOTAL)
-        balances = having_keys(batch.replace("subtotals", balances), customers)
-
-        breaches = report.limit_breaches(report.exposure_report(summary, balances))
-        # The log goes first and the open alerts follow from it, so a stop between the two loses nothing.
-        alerts = batch.stored("open_alerts", breaches.schema)
-        events = alert_events(having_keys(alerts, customers), breaches).withColumn("batch", F.lit(batch.number))
-        batch.append("alert_log", events)
-        logged = batch.stored("alert_log", events.schema).where(F.col("batch") == batch.number)
-        still_open = logged.where(F.col("event") != "cleared").select(*alerts.columns)
-        batch.replace("open_alerts", replace_keys(alerts, logged.select(*ALERT_KEY), still_open))
+        is_limit = F.isnull("source")
+        summary = merge_and_summarize(batch, batch.rows.where(is_limit).select(*limits.LINE_COLUMNS), customers, rules)
+        balances = _merge_subtotals(batch, batch.rows.where(~is_limit), customers)
+        _update_alerts(batch, report.limit_breaches(report.exposure_report(summary, balances)), customers)
 
     candidates = limits.candidate_limits(limits.typed_limits(statements["limit"], rules), rules)
     subtotals = running_subtotals({source: statements[source] for source in BALANCE_SOURCES}, rules, close_after)
     return start_job(stack([candidates, subtotals]), output, update, "update", every)
 
 
+def _merge_subtotals(batch: MicroBatch, changed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add a batch's changed subtotals to `subtotals`, and return the newest of each for `customers`."""
+    changed = changed.select(*SUBTOTAL, "row_count", "amount", F.lit(batch.number).alias("batch"))
+    batch.append("subtotals", changed)
+    versions = having_keys(batch.stored("subtotals", changed.schema), customers)
+    return versions.groupBy(*SUBTOTAL).agg(*(F.max_by(name, "batch").alias(name) for name in ("row_count", "amount")))
+
+
+def _update_alerts(batch: MicroBatch, breaches: DataFrame, customers: DataFrame) -> None:
+    """The log goes first and the open alerts follow from it, so a stop between the two loses nothing."""
+    alerts = batch.stored("open_alerts", breaches.schema)
+    events = alert_events(having_keys(alerts, customers), breaches).withColumn("batch", F.lit(batch.number))
+    batch.append("alert_log", events)
+    logged = batch.stored("alert_log", events.schema).where(F.col("batch") == batch.number)
+    still_open = logged.where(F.col("event") != "cleared").select(*alerts.columns)
+    batch.replace("open_alerts", replace_keys(alerts, logged.select(*ALERT_KEY), still_open))
+
+
 def alert_events(before: DataFrame, now: DataFrame) -> DataFrame:
     """The alerts raised, changed and cleared between two lists of breaches; a cleared one as it last stood."""
 

@@ -1,8 +1,8 @@
 """The limit summary, kept current while limit rows arrive.
 
 A new row can overturn old ones: a higher serial replaces a line, and a parent withdraws the cards. So
-the summary cannot be added to. The best row of every line is stored instead, cards included, and the
-customers of each batch are summarised again from their lines.
+the summary cannot be added to. Each batch appends its best row per line instead, cards included, and
+only its own customers are summarised again from what has been appended for them.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from headroom.streaming.replay import DELIVERIES, replay_statements
 
 
 def merge_and_summarize(batch: MicroBatch, candidates: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
-    """Merge a batch's candidate rows into `limit_lines`, and return the summary rows of `customers`."""
-    known = batch.stored("limit_lines", candidates.schema)
-    lines = batch.replace("limit_lines", limits.latest_limit(known.unionByName(candidates)))
-    return limits.summarize_lines(limits.cards_without_parent(having_keys(lines, customers)), rules)
+    """Add a batch's candidate rows to `limit_lines`, and return the summary rows of `customers`."""
+    batch.append("limit_lines", limits.latest_limit(candidates))
+    lines = limits.latest_limit(having_keys(batch.stored("limit_lines", candidates.schema), customers))
+    return limits.summarize_lines(limits.cards_without_parent(lines), rules)
 
 
 def start_limit_summary(
