@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import timedelta
 from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,7 +50,7 @@ def start_overdue_matching(
     of n by n cells, with each item in one row and each account in one column, so that every pair
     meets once. Keep `lanes` the same for the life of an output folder.
     """
-    width = F.coalesce(*(F.when(F.col("customer") == key, n) for key, n in (lanes or {}).items()), F.lit(1))
+    width = _lanes_of_customer(lanes or {})
 
     def on_grid(typed: DataFrame, own_lane: str, other_lane: str) -> DataFrame:
         return typed.where(is_real_customer()).select(
@@ -93,6 +94,13 @@ def start_overdue_matching(
     return start_job(items.join(accounts, [*same_cell, held, in_reach], "left"), output, append, "append", every)
 
 
+def _lanes_of_customer(lanes: Mapping[str, int]) -> Column:
+    customers = defaultdict(list)
+    for customer, width in lanes.items():
+        customers[width].append(customer)
+    return F.coalesce(*(F.when(F.col("customer").isin(keys), width) for width, keys in customers.items()), F.lit(1))
+
+
 def _unmatched(misses: DataFrame) -> DataFrame:
     """The items that missed in every cell of their row, each as often as it was sent.
 

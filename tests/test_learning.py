@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from headroom import CreditBook, read_table
+from headroom import CreditBook, Shared, read_table
 from headroom.learning.anomalies import balance_anomalies
 from headroom.learning.forecasts import overdue_early_warning, utilisation_forecast
 from headroom.learning.loan_classes import loan_class_suggestions
@@ -49,8 +49,29 @@ def test_forecast_beats_carrying_usage_forward(spark, sample_data, output):
     assert quality["rmse"] < 0.97 * quality["carry_forward_rmse"]
 
 
+def test_planted_patterns_are_learnt(spark, book):
+    """Usage swings about half of the limit, and whoever uses over 80% is overdue the month after."""
+    chance = random.Random(4)
+    limits, accounts, overdue = [limit(None, PARENT, "x")], [balance("overdraft", 0, None)], []
+    for customer in range(1, 150):
+        used = chance.randint(1, 999)
+        for day in MONTHS:
+            overdue += [balance("overdue", customer, "0.01", day=day)] * (used > 800)
+            used = 1000 - used
+            limits += [limit(customer, PARENT, 1000, "null", day=day)] * 2
+            accounts.append(balance("overdraft", f" 0{customer}", -used, day=day))
+    data = Shared(book(limit=limits, overdraft=accounts, overdue=overdue))
+
+    assert area_under_roc(rows_of(overdue_early_warning(spark, data), "score", "became_overdue")) > 0.95
+    predicted, actual = np.array(rows_of(utilisation_forecast(spark, data), "predicted", "actual")).T
+    assert np.sqrt(np.mean((predicted - actual) ** 2)) < 0.15
+
+
 def with_latest_extract_thinned(spark, folder):
-    kept = (F.col("extract_date") < APR) | (F.hash("received_at") % 2 == 0)
+    return statements_where(spark, folder, (F.col("extract_date") < APR) | (F.hash("received_at") % 2 == 0))
+
+
+def statements_where(spark, folder, kept):
     statements = CreditBook(spark, folder).where(kept).statements(*STATEMENT_KINDS)
     return {f"{kind}_statement": rows for kind, rows in statements.items()}
 
@@ -185,3 +206,16 @@ def test_each_track_record_gets_its_advice(spark, book):
         "8": ("keep", 100),
         "100": ("raise", 21),
     }
+
+
+def test_proposed_limits_fit_the_next_extract_better_than_the_granted_ones(spark, sample_data):
+    folder = sample_data / "sf0.01"
+    advice = limit_resizing_advice(spark, statements_where(spark, folder, F.col("extract_date") < APR))
+    limits = rows_of(advice.groupBy("customer").agg(F.sum("granted"), F.sum("proposed")))
+    exposures = rows_of(expected_rows(folder, "customer_exposure"), "extract_date", "customer", "exposure")
+    then = {customer: exposure for day, customer, exposure in exposures if day == APR}
+    room = np.array([(granted - then.get(key, 0), proposed - then.get(key, 0)) for key, granted, proposed in limits])
+    breaches_if_granted, breaches_if_proposed = (room < 0).sum(axis=0)
+    excess_if_granted, excess_if_proposed = np.maximum(-room, 0).sum(axis=0)
+    assert breaches_if_proposed < breaches_if_granted
+    assert excess_if_proposed < excess_if_granted
