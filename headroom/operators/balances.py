@@ -28,6 +28,8 @@ from headroom.operators.rows import stack, where_parsed
 from headroom.rules import DEFAULT_RULES, NON_REVOLVING, OTHER, REVOLVING, Rules
 from headroom.sources.layouts import DEBT_SOURCES, LAYOUTS, check_statement
 
+Deduplicate = Callable[[DataFrame], DataFrame]
+
 SUBTOTAL = ("extract_date", "source", "customer", "loaiduno")
 
 # The ledger category of each source.
@@ -84,17 +86,22 @@ def typed_balances(
     return check_statement(statement, source).select("extract_date", *_typed_columns(source, rules), *keep)
 
 
-def distinct_loans(statement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
+def distinct_loans(statement: DataFrame, rules: Rules = DEFAULT_RULES, distinct: Deduplicate = _distinct) -> DataFrame:
     """The typed loan rows, each once.
 
     Key, reference and amount are compared by value, so 200 repeats 200.0; date, branch and contract
     are compared as written. The shuffle is by all of them, which spreads even the largest borrower.
+    A stream passes its own way to be `distinct`.
     """
     as_written = ("txn_date", "co_code", "ld_id")
     return (
         typed_balances(statement, "loan", rules, keep=as_written)
         .select("extract_date", "customer", "reference", "amount", *as_written)
-        .distinct()
+        .transform(distinct)
         .withColumns({"branch": identifier("co_code"), "contract": identifier("ld_id")})
     )
 
@@ -124,9 +131,11 @@ def _position_columns(source: str, rules: Rules) -> tuple[Column | str, ...]:
     )
 
 
-def source_positions(statement: DataFrame, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def source_positions(
+    statement: DataFrame, source: str, rules: Rules = DEFAULT_RULES, distinct: Deduplicate = _distinct
+) -> DataFrame:
     """The positions of one balance statement. `currency` is that of issue; `amount` is always local."""
-    rows = distinct_loans(statement, rules) if source == "loan" else typed_balances(statement, source, rules)
+    rows = distinct_loans(statement, rules, distinct) if source == "loan" else typed_balances(statement, source, rules)
     if source in ACCOUNT_SOURCES:
         rows = debit_balances(rows)
     if source in UNLISTED_CLASS:
@@ -144,8 +153,13 @@ def subtotals(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     One unreadable amount voids its subtotal, making it null, unless the rules say to skip it.
     """
+    return merge_subtotals(rows.withColumn("row_count", F.lit(1)), rules)
+
+
+def merge_subtotals(parts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The subtotals of all positions, from the subtotals of any split of them."""
     total = sum_known if rules.skip_unreadable_balances else strict_sum
-    return rows.groupBy(*SUBTOTAL).agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
+    return parts.groupBy(*SUBTOTAL).agg(F.sum("row_count").alias("row_count"), total("amount").alias("amount"))
 
 
 def has_reportable_key() -> Column:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headroom.functions.money import MONEY
-from headroom.operators.balances import positions, subtotals
-from headroom.operators.keyed import upsert
+from headroom.operators.balances import merge_subtotals, source_positions, subtotals
 from headroom.operators.limits import CUSTOMER
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.stored import StoredTable
@@ -22,21 +19,33 @@ from headroom.streaming.replay import DELIVERIES, replay_statements
 LOAN_BALANCE_SCHEMA = f"extract_date date, customer string, loaiduno string, loan_count long, duno {MONEY}"
 
 
-def running_subtotals(streams: Mapping[str, DataFrame], rules: Rules, close_after: str | None) -> DataFrame:
-    """The batch subtotals as a stream, in which Spark's state remembers the loans seen and the sums so far.
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    `dropDuplicates` would send every copy of a row to one task, whereas an aggregate merges copies
+    before the shuffle. All rows of a batch get the same time, so a row is new if it has had no other.
+    """
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def new_positions(stream: DataFrame, source: str, rules: Rules, close_after: str | None) -> DataFrame:
+    """The positions that each batch of a statement adds. Spark's state remembers the loans seen so far.
 
     By default that state is kept for good, so no row is ever too late. With `close_after`, such as
     "120 days", an extract that far behind the newest is closed: its state is freed and it takes no
-    more rows.
+    more loans.
     """
-    if close_after is None:
-        return subtotals(positions(streams, rules), rules)
-    as_time = F.col("extract_date").cast("timestamp")
-    streams = {
-        source: stream.withColumn("extract_date", as_time).withWatermark("extract_date", close_after)
-        for source, stream in streams.items()
-    }
-    return subtotals(positions(streams, rules), rules).withColumn("extract_date", F.to_date("extract_date"))
+    if close_after and source == "loan":
+        stream = stream.withColumn("extract_date", F.to_timestamp("extract_date"))
+        stream = stream.withWatermark("extract_date", close_after)
+    positions = source_positions(stream, source, rules, distinct=_first_sightings)
+    return positions.withColumn("extract_date", F.to_date("extract_date"))
 
 
 def start_loan_balances(
@@ -50,11 +59,14 @@ def start_loan_balances(
     """Keep `loan_balances` equal to the debt per customer and class of all distinct loan rows so far."""
 
     def update(batch: MicroBatch) -> None:
-        changed = batch.rows.drop("source").withColumnsRenamed({"row_count": "loan_count", "amount": "duno"})
-        stored = batch.stored("loan_balances", changed.schema)
-        batch.replace("loan_balances", upsert(stored, changed, (*CUSTOMER, "loaiduno")))
-
-    return start_job(running_subtotals({"loan": statement}, rules, close_after), output, update, "update", every)
+        so_far = batch.stored("loan_balances", LOAN_BALANCE_SCHEMA).selectExpr(
+            *CUSTOMER, "'loan' AS source", "loaiduno", "loan_count AS row_count", "duno AS amount"
+        )
+        merged = merge_subtotals(so_far.unionByName(subtotals(batch.rows, rules)), rules)
+        published = merged.selectExpr(*CUSTOMER, "loaiduno", "row_count AS loan_count", "amount AS duno")
+        batch.replace("loan_balances", published)
+
+    return start_job(new_positions(statement, "loan", rules, close_after), output, update, "update", every)
 
 
 def stream_loan_balances(

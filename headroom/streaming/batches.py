@@ -44,7 +44,7 @@ class MicroBatch:
     rows: DataFrame
     extracts: tuple[date | None, ...]
 
-    def stored(self, name: str, schema: StructType) -> DataFrame:
+    def stored(self, name: str, schema: StructType | str) -> DataFrame:
         """What a table holds now for the extracts that this batch touches."""
         return self._table(name).read_or_empty(schema, only=self.extracts)
 

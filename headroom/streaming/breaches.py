@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headroom.functions.money import MONEY
 from headroom.operators import limits, report
-from headroom.operators.balances import SUBTOTAL
+from headroom.operators.balances import SUBTOTAL, merge_subtotals, subtotals
 from headroom.operators.keyed import having_keys, replace_keys
 from headroom.operators.rows import stack
 from headroom.rules import DEFAULT_RULES, Rules
@@ -18,7 +18,7 @@ from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data, Tables
 from headroom.sources.workspace import output_folder
-from headroom.streaming.balances import running_subtotals
+from headroom.streaming.balances import new_positions
 from headroom.streaming.batches import MicroBatch, start_job
 from headroom.streaming.limits import merge_and_summarize
 from headroom.streaming.replay import DELIVERIES, replay_statements
@@ -48,20 +48,19 @@ def start_breach_alerts(
         customers = batch.rows.select(*limits.CUSTOMER).distinct()
         is_limit = F.isnull("source")
         summary = merge_and_summarize(batch, batch.rows.where(is_limit).select(*limits.LINE_COLUMNS), customers, rules)
-        balances = _merge_subtotals(batch, batch.rows.where(~is_limit), customers)
+        balances = _add_positions(batch, batch.rows.where(~is_limit), customers, rules)
         _update_alerts(batch, report.limit_breaches(report.exposure_report(summary, balances)), customers)
 
     candidates = limits.candidate_limits(limits.typed_limits(statements["limit"], rules), rules)
-    subtotals = running_subtotals({source: statements[source] for source in BALANCE_SOURCES}, rules, close_after)
-    return start_job(stack([candidates, subtotals]), output, update, "update", every)
+    positions = stack(new_positions(statements[source], source, rules, close_after) for source in BALANCE_SOURCES)
+    return start_job(stack([candidates, positions.select(*SUBTOTAL, "amount")]), output, update, "update", every)
 
 
-def _merge_subtotals(batch: MicroBatch, changed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add a batch's changed subtotals to `subtotals`, and return the newest of each for `customers`."""
-    changed = changed.select(*SUBTOTAL, "row_count", "amount", F.lit(batch.number).alias("batch"))
-    batch.append("subtotals", changed)
-    versions = having_keys(batch.stored("subtotals", changed.schema), customers)
-    return versions.groupBy(*SUBTOTAL).agg(*(F.max_by(name, "batch").alias(name) for name in ("row_count", "amount")))
+def _add_positions(batch: MicroBatch, positions: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
+    """Add a batch's own subtotals to `subtotals`, and return those of `customers` over all batches."""
+    added = subtotals(positions, rules)
+    batch.append("subtotals", added)
+    return merge_subtotals(having_keys(batch.stored("subtotals", added.schema), customers), rules)
 
 
 def _update_alerts(batch: MicroBatch, breaches: DataFrame, customers: DataFrame) -> None:

@@ -61,7 +61,7 @@ def start_overdue_matching(
             "received_at",
             F.unix_micros("received_at").alias("moment"),
             width.alias("width"),
-            F.pmod(F.hash("contract", "amount", "received_at"), width).alias(own_lane),
+            F.pmod(F.hash("contract", "amount", "received_at", F.spark_partition_id()), width).alias(own_lane),
             F.explode(F.sequence(F.lit(0), width - 1)).alias(other_lane),
         )
 

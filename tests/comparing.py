@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from headroom import read_table
 from headroom.cross_check import cross_check_sql
+from headroom.sources.layouts import LAYOUTS
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -61,3 +63,18 @@ def _same_value(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
     return one == other
+
+
+def assert_every_line_is_stored_once(spark: SparkSession, folder: Path, output: str) -> None:
+    """Each delivered line of the book in `folder` is in its statement's table or in the quarantine."""
+    parsed = expected_rows(folder, "read_statement_files").to_pylist()
+    loadable = [line for line in parsed if line["status"] != "malformed"]
+    for kind, layout in LAYOUTS.items():
+        wanted = [(line["line_id"], *line["field_values"]) for line in loadable if line["statement_kind"] == kind]
+        assert rows_of(read_table(spark, f"{output}/{kind}_statement"), "line_id", *layout.required) == sorted(wanted)
+
+    loaded = {line["line_id"] for line in loadable}
+    delivered = rows_of(run_sql(folder, "SELECT line_id, raw_line FROM feed_lines WHERE raw_line <> ''"))
+    quarantine = read_table(spark, f"{output}/quarantine").toArrow()
+    assert rows_of(quarantine, "line_id", "raw_line") == [line for line in delivered if line[0] not in loaded]
+    assert set(quarantine["status"].to_pylist()) == {"malformed", "refused_file", "unknown_file"}

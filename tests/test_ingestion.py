@@ -8,24 +8,9 @@ from headroom import CreditBook, MissingColumnsError, read_table
 from headroom.plans.controls.limit_rules import limit_exclusion_reasons
 from headroom.plans.ingestion.files import exposure_report_from_files, read_statement_files
 from headroom.plans.ingestion.typed import load_typed_balances, load_typed_limits
-from headroom.sources.layouts import LAYOUTS
 from tests.awkward import DAYS
 from tests.builders import CARD, FEB, JAN, PARENT, SUB, balance, limit, loan
-from tests.comparing import assert_same_rows, expected_rows, rows_of, run_sql
-
-
-def assert_every_line_is_stored_once(spark, folder, output):
-    parsed = expected_rows(folder, "read_statement_files").to_pylist()
-    loadable = [line for line in parsed if line["status"] != "malformed"]
-    for kind, layout in LAYOUTS.items():
-        wanted = [(line["line_id"], *line["field_values"]) for line in loadable if line["statement_kind"] == kind]
-        assert rows_of(read_table(spark, f"{output}/{kind}_statement"), "line_id", *layout.required) == sorted(wanted)
-
-    loaded = {line["line_id"] for line in loadable}
-    delivered = rows_of(run_sql(folder, "SELECT line_id, raw_line FROM feed_lines WHERE raw_line <> ''"))
-    quarantine = read_table(spark, f"{output}/quarantine").toArrow()
-    assert rows_of(quarantine, "line_id", "raw_line") == [line for line in delivered if line[0] not in loaded]
-    assert set(quarantine["status"].to_pylist()) == {"malformed", "refused_file", "unknown_file"}
+from tests.comparing import assert_every_line_is_stored_once, assert_same_rows, rows_of
 
 
 def test_every_line_is_loaded_or_quarantined_once_however_often_it_is_read(spark, awkward_book, output):

@@ -21,9 +21,8 @@ from headroom.streaming.limits import start_limit_summary
 from headroom.streaming.overdue import lanes_for_hot_customers, start_overdue_matching, work_list
 from tests.awkward import awkward_tables
 from tests.builders import APR, CARD, JAN, PARENT, STANDALONE, after, balance, limit, loan, statement_schema
-from tests.comparing import assert_same_rows, expected_rows, frame, rows_of
+from tests.comparing import assert_every_line_is_stored_once, assert_same_rows, expected_rows, frame, rows_of
 from tests.stopping import stopped_before_commit
-from tests.test_ingestion import assert_every_line_is_stored_once
 
 
 @pytest.fixture
@@ -75,11 +74,19 @@ def test_a_loan_counts_once_across_batches_and_stops(spark, deliver, output):
     assert balances_after(loan(1, 50, received_at=after(APR, days=99))) == [("1", 2, 250), ("2", 2, None)]
 
 
+def test_copies_of_a_loan_are_merged_before_they_are_shuffled(deliver, output, capsys):
+    query = start_loan_balances(deliver(loan=[loan(1, 200)] * 1000)["loan"], output)
+    query.awaitTermination()
+    query.explain()
+    before_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "partial_min" in before_shuffle
+
+
 def test_closing_old_extracts_frees_their_state_and_keeps_their_balances(spark, deliver, output):
     for rows in ([loan(1, 200)], [loan(1, 90, day=APR)], [loan(1, 5), loan(1, 9, day=APR)]):
         start_loan_balances(deliver(loan=rows)["loan"], output, close_after="60 days").awaitTermination()
     assert rows_of(read_table(spark, f"{output}/loan_balances"), "extract_date", "duno") == [(JAN, 200), (APR, 99)]
-    assert {read_state(spark, output, operatorId=operator).count() for operator in "01"} == {1, 2}
+    assert rows_of(read_state(spark, output).select("key.amount")) == [(9,), (90,)]
 
 
 def test_alerts_are_raised_changed_and_cleared_once_each(spark, deliver, output):
