@@ -66,10 +66,10 @@ def exposure_movements(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def loan_reclassifications(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Loans whose class differs from the previous extract's, which moves the report though nobody paid.
+    """Loans now under another class or customer than before, which moves the report though nobody paid.
 
-    A renewal to serial 10 is enough to turn a loan unlisted and drop it from the report. A contract
-    that is listed under several classes at once is mixed.
+    A renewal to serial 10, or a garbled key, is enough to drop a loan from the report. A contract that
+    is listed under several classes at once is mixed, and one with several holders goes by the smallest.
     """
     book = CreditBook(spark, data, rules)
     only_class = F.when(F.min("loaiduno") == F.max("loaiduno"), F.min("loaiduno")).otherwise("mixed")
@@ -77,14 +77,21 @@ def loan_reclassifications(spark: SparkSession, data: Data, *, rules: Rules = DE
         book.positions("loan")
         .where(F.isnotnull("contract"))
         .groupBy("contract", "extract_date")
-        .agg(only_class.alias("loaiduno"), sum_or_zero("amount").alias("amount"))
+        .agg(only_class.alias("loaiduno"), F.min("customer").alias("customer"), sum_or_zero("amount").alias("amount"))
     )
     return (
         beside_previous(contracts, ["contract"], book.extracts("loan"))
-        .where("before.loaiduno != now.loaiduno")
+        .where(F.isnotnull("before") & F.isnotnull("now"))
         .selectExpr(
-            "extract_date", "contract", "before.loaiduno AS old_class", "now.loaiduno AS new_class", "now.amount"
+            "extract_date",
+            "contract",
+            "before.loaiduno AS old_class",
+            "now.loaiduno AS new_class",
+            "before.customer AS old_customer",
+            "now.customer AS new_customer",
+            "now.amount",
         )
+        .where("old_class != new_class OR old_customer IS DISTINCT FROM new_customer")
     )
 
 
