@@ -121,8 +121,8 @@ def _quantiles(ranked: DataFrame, shares: np.ndarray) -> np.ndarray:
 
 
 def _best_threshold(candidates: np.ndarray, strengths: np.ndarray, is_good: np.ndarray) -> float:
-    """The candidate that misjudges the fewest examples; of several, the one nearest their middle."""
+    """The candidate that misjudges the fewest examples; of several, the one farthest from any example."""
     good, bad = np.sort(strengths[is_good]), np.sort(strengths[~is_good])
     errors = np.searchsorted(good, candidates) + len(bad) - np.searchsorted(bad, candidates)
     best = candidates[errors == errors.min()]
-    return best[np.abs(best - (best[0] + best[-1]) / 2).argmin()]
+    return max(best, key=lambda threshold: np.abs(strengths - threshold).min(initial=np.inf))
