@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -53,6 +53,10 @@ class Dictionaries:
     ordinary: bytes
     toxic: bytes
 
+    def __getstate__(self) -> dict[str, bytes]:
+        """Compressors cannot be sent to a task, which makes its own."""
+        return asdict(self)
+
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         # These settings leave unmatched bytes uncoded, so that every match shows in the length.
@@ -127,7 +131,8 @@ def _independent_examples(sample: DataFrame) -> DataFrame:
         return hash_ngrams(words, min(FAMILY_WORDS, len(words))).view(np.int64).min()
 
     first = Window.partitionBy("family", "label").orderBy("doc_id")
-    ranked = sample.withColumn("family", per_text(smallest_shingle, "long")).withColumn("nth", F.row_number().over(first))
+    ranked = sample.withColumn("family", per_text(smallest_shingle, "long"))
+    ranked = ranked.withColumn("nth", F.row_number().over(first))
     return materialize(ranked.where("nth = 1").select("label", F.pmod("family", F.lit(FOLDS)).alias("fold"), "text"))
 
 
