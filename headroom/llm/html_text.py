@@ -53,7 +53,8 @@ def extract_main_text(pages: DataFrame, column: str = "html", sigma: float = 1.0
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     page = _Page(html)
-    ratios = np.array([line.weight / max(1, line.tags) for line in page.lines])
+    # The root keeps a few very long blocks from making ordinary paragraphs look sparse.
+    ratios = np.sqrt([line.weight / max(1, line.tags) for line in page.lines])
     if not ratios.any():
         return ""
     smoothed = gaussian_smooth(ratios, sigma)
@@ -177,7 +178,8 @@ class _Page(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(_Line(len(self.lines), text, self._tags, self._links, self._unlinked, self._current.block))
+            counts = self._tags, self._links, self._unlinked
+            self.lines.append(_Line(len(self.lines), text, *counts, self._current.block))
             self._tags = 0
         self._pieces, self._links, self._unlinked = [], 0, 0
 
