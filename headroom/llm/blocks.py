@@ -108,7 +108,8 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def table_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
     columns = list(zip(*rows)) or [()] * len(schema)
-    return pa.table([pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)], schema=schema)
+    arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
+    return pa.table(arrays, schema=schema)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

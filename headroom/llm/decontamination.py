@@ -78,7 +78,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     Of equally good leaks the first in the text is named. A clean document has a `score` of 0 and nulls.
     """
     leak = F.struct(-F.col("score"), "first_word", "last_word", "item_id", "score")
-    leaks = find_leaks(docs, benchmark, **options).groupBy("key").agg(F.count("*").alias("n"), F.min(leak).alias("best"))
+    leaks = find_leaks(docs, benchmark, **options)
+    leaks = leaks.groupBy("key").agg(F.count("*").alias("n"), F.min(leak).alias("best"))
     return (
         docs.select("doc_id", row_key().alias("key"))
         .join(leaks, "key", "left")
@@ -175,7 +176,8 @@ def _word_shares(items: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _rare_seeds(items: DataFrame, docs: DataFrame, seed_words: int, max_chance: float) -> DataFrame:
     """Each `item` with its rare seeds, and the `reach` in words that its alignments can have from one."""
-    words = items.select("item", F.posexplode("words").alias("at", "word")).join(_word_shares(items, docs), "word", "left")
+    words = items.select("item", F.posexplode("words").alias("at", "word"))
+    words = words.join(_word_shares(items, docs), "word", "left")
     shares = F.sort_array(F.collect_list(F.struct("at", F.coalesce("share", F.lit(0.0)).alias("share")))).share
     rows = items.join(words.groupBy("item").agg(shares.alias("shares")), "item")
 
@@ -186,7 +188,8 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, seed_words: int, max_chance:
     reach = (F.size("words") * (1 + MATCH // -GAP)).alias("reach")
     possible = rows.select("item", reach, F.inline(F.transform("seeds", with_chance))).where("chance > 0")
     ranked = possible.withColumn("rank", F.percent_rank().over(Window.partitionBy("item").orderBy("chance")))
-    return ranked.where((F.col("chance") <= max_chance) | (F.col("rank") <= 0.5)).select("seed", "item", "reach").distinct()
+    is_rare = (F.col("chance") <= max_chance) | (F.col("rank") <= 0.5)
+    return ranked.where(is_rare).select("seed", "item", "reach").distinct()
 
 
 def _passages(text: bytes, reaches: Sieve, seed_words: int) -> list[tuple[int, np.ndarray, np.ndarray]]:

@@ -80,8 +80,8 @@ def jaccard_classes(
     if count_links:
         rows = rows.join(links.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
         results.append((F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
-    results += [F.struct("doc_id", "text_hash").alias("key"), (senior == seniority("doc_id")).alias("is_representative")]
-    return rows.select("doc_id", "n_shingles", *results)
+    key, is_representative = F.struct("doc_id", "text_hash"), senior == seniority("doc_id")
+    return rows.select("doc_id", "n_shingles", *results, key.alias("key"), is_representative.alias("is_representative"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:

@@ -95,7 +95,8 @@ def mix_sources(
 
     given = weights.where("weight > 0").groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
     sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    sources = _with_targets(materialize(sizes.join(given, "origin", "left").fillna({"weight": 0})), total_share, max_epochs)
+    weighted = materialize(sizes.join(given, "origin", "left").fillna({"weight": 0}))
+    sources = _with_targets(weighted, total_share, max_epochs)
     return Mixture(docs, sources, layout, _slots(sources, block_words, blocks_per_shard, seed), block_words)
 
 

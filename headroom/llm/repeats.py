@@ -29,6 +29,7 @@ LANE_TEXTS = 256
 ARRAY_BYTES = 2**20
 LAST_ID = 2**63 - 1
 
+_SHARD = ("holder", "lane")
 _PASSAGES = "holder long, lane long, is_split boolean, doc_id long, block long, number long, start long, passage binary"
 _FINDINGS = "doc_id long, block long, number long, start long, end long, window binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -54,14 +55,16 @@ def remove_repeats(
         partial(_shared_passages, window=window_bytes, lane_texts=lane_texts),
         _PASSAGES,
     )
-    shards = passages.repartition(lane_count(docs.sparkSession), "holder", "lane").sortWithinPartitions("holder", "lane")
-    findings = shards.mapInArrow(partial(_search_shards, window=window_bytes, schema=arrow_schema(_FINDINGS)), _FINDINGS)
+    shards = passages.repartition(lane_count(docs.sparkSession), *_SHARD).sortWithinPartitions(*_SHARD)
+    search = partial(_search_shards, window=window_bytes, schema=arrow_schema(_FINDINGS))
+    findings = shards.mapInArrow(search, _FINDINGS)
 
     # The lanes of a split anchor each name their first holder of a window. All but the earliest repeat it.
     is_settled = F.isnull("window")
     rivals = Window.partitionBy("window", F.when(is_settled, F.xxhash64("block", "number"))).orderBy("doc_id")
     repeats = findings.withColumn("place", F.rank().over(rivals)).where(is_settled | (F.col("place") > 1))
-    return blocks.apply_with(repeats.select("block", "number", "start", "end"), partial(_cut, window=window_bytes), _RESULT)
+    spans = repeats.select("block", "number", "start", "end")
+    return blocks.apply_with(spans, partial(_cut, window=window_bytes), _RESULT)
 
 
 def _anchors(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +102,7 @@ def _shared_passages(text: Text, census: Census, window: int, lane_texts: int) -
     firsts = run_starts(holders, lanes, starts // SEGMENT_BYTES)
     ends = [*(starts[firsts[1:]] + window - 1).tolist(), len(text.data)]
     doc_id = LAST_ID if text.ids[0] is None else text.ids[0]
-    for holder, count, start, end in zip(holders[firsts].tolist(), lanes[firsts].tolist(), starts[firsts].tolist(), ends):
+    for holder, count, start, end in zip(*(each[firsts].tolist() for each in (holders, lanes, starts)), ends):
         if holder >= 0:
             lane = count + (text.hash + text.block) % count
             yield holder, lane, count > 1, doc_id, text.block, text.number, start, text.data[start:end]
@@ -108,7 +111,7 @@ def _shared_passages(text: Text, census: Census, window: int, lane_texts: int) -
 def _search_shards(batches: Iterable[pa.RecordBatch], window: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Gather whole shards until there is enough text to be worth a suffix array."""
     gathered, size = [], 0
-    for _, shard in groupby(rows_of(batches), itemgetter("holder", "lane")):
+    for _, shard in groupby(rows_of(batches), itemgetter(*_SHARD)):
         for row in shard:
             gathered.append(row)
             size += len(row["passage"])

@@ -71,6 +71,7 @@ def laid_end_to_end(rows: DataFrame, group: Sequence[str], order: str, size: Col
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
     totals = rows.groupBy(*piece).agg(F.sum(size).alias("total"))
-    offsets = totals.select(*piece, before(F.col("total"), Window.partitionBy(*group).orderBy("stretch")).alias("start"))
+    earlier_stretches = before(F.col("total"), Window.partitionBy(*group).orderBy("stretch"))
+    offsets = totals.select(*piece, earlier_stretches.alias("start"))
     within = before(size, Window.partitionBy(*piece).orderBy(order))
     return rows.join(offsets, piece).withColumn("start", F.col("start") + within).drop("stretch")

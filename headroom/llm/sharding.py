@@ -41,7 +41,10 @@ Tree = list[dict[int, Split]]
 
 
 def shard_documents(
-    docs: DataFrame, dimensions: Sequence[str] = ("lang", "source"), target_bytes: int = 2**30, shards: int | None = None
+    docs: DataFrame,
+    dimensions: Sequence[str] = ("lang", "source"),
+    target_bytes: int = 2**30,
+    shards: int | None = None,
 ) -> DataFrame:
     """`docs` with their `size`, a `shard` number, and a `slot` that counts from 0 within the shard.
 

@@ -72,6 +72,7 @@ def _repeat_words(words: Column) -> Column:
 
         return F.filter(windows, has_twin)
 
-    starts = F.transform(let(F.sort_array(tagged), repeated), lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    twins = let(F.sort_array(tagged), repeated)
+    starts = F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
     covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + k for k in range(WINDOW)))))
     return F.size(F.array_distinct(covered))
