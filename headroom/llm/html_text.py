@@ -28,11 +28,14 @@ FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor
     sponsored subscribe widget""".split()
 )
-ARTICLE_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name like has-sidebar or comments-open describes the page, not the element that bears it.
+_PAGE_STATE = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*|comments-(?:open|closed)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 HEADLINE_BONUS = 4
+MOST_LEAD_LINES = 3
 
 
 def extract_main_text(pages: DataFrame, column: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -80,14 +83,15 @@ class _Element:
     """An element of the page, with what it inherits from those around it."""
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Element | None, first_line: int) -> None:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        words = {word.lower() for word in _NAME_WORD.findall(names)} if tag not in ("html", "body", "main") else set()
+        words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
         self.tag, self.parent, self.look = tag, parent, (tag, attributes.get("class"))
         self.lines = range(first_line, first_line)
         self.block = self if tag in BLOCKS else parent.block
         self.container = self if tag in CONTAINERS else parent.container
         self.article = self if tag == "article" else parent and parent.article
-        self.in_main = tag in ("article", "main") or attributes.get("role") == "main" or (parent and parent.in_main)
+        self.is_main = tag == "main" or attributes.get("role") == "main"
+        self.in_main = self.is_main or tag == "article" or (parent and parent.in_main)
+        self.is_content = self.in_main or bool(words & ARTICLE_WORDS)
         self.in_link = (tag == "a" and "href" in attributes) or (parent and parent.in_link)
         self.unread = (
             tag in UNREAD
@@ -95,11 +99,16 @@ class _Element:
             or _INVISIBLE.search(attributes.get("style") or "")
             or (parent and parent.unread)
         )
-        is_page_header = (tag == "header" or "header" in words) and not (self.in_main or words & ARTICLE_WORDS)
+        is_page_header = (tag == "header" or "header" in words) and not (self.is_content or parent.is_content)
         is_reply = tag == "article" and parent.article
         self.furniture = bool(tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_page_header or is_reply)
 
 
+def _name_words(attributes: dict[str, str | None]) -> set[str]:
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    return {word.lower() for word in _NAME_WORD.findall(_PAGE_STATE.sub("", names))}
+
+
 @dataclass
 class _Line:
     number: int
@@ -184,7 +193,10 @@ class _Page(HTMLParser):
         self._pieces, self._links, self._unlinked = [], 0, 0
 
     def _mark_furniture(self) -> None:
-        """An element that holds the headline and most of the text is the page's wrapper, whatever its name."""
+        """An element around the main part, or with the headline and most of the text, is a wrapper by any name."""
+        wrapper = next((element for element in self.elements if element.is_main), None)
+        while wrapper:
+            wrapper.furniture, wrapper = False, wrapper.parent
         text = np.cumsum([0, *(line.unlinked for line in self.lines)])
         headlines = np.cumsum([0, *(line.element.tag == "h1" for line in self.lines)])
         for element in self.elements[1:]:
@@ -201,7 +213,7 @@ class _Page(HTMLParser):
 
 
 def _region(page: _Page, dense: list[_Line]) -> list[_Line]:
-    """The lines of the container that holds the most dense text, led by their headline."""
+    """The lines of the container that holds the most dense text, after their headline and its lead."""
     readable = [line for line in page.lines if not line.furniture]
     headlines = [at for at, line in enumerate(readable) if line.element.tag == "h1"]
     votes = Counter()
@@ -210,17 +222,21 @@ def _region(page: _Page, dense: list[_Line]) -> list[_Line]:
     headed = {_holder(line) for at in headlines for line in readable[at + 1 : at + 2]}
     region = max(votes, key=lambda holder: votes[holder] * (HEADLINE_BONUS if holder in headed else 1))
 
-    has_name = region.tag == "section" or (region.look[1] and region.tag != "article")
-    parts = [part for part in votes if part.parent is region.parent and part.look == region.look]
-    if has_name and len(parts) > 1:
+    has_like_parts = sum(part.parent is region.parent and part.look == region.look for part in votes) > 1
+    is_named = region.tag == "section" or region.look[1]
+    if has_like_parts and not region.article and (is_named or region.parent.is_content):
         region = region.parent
     inside = [at for at, line in enumerate(readable) if line.number in region.lines]
     if region.tag in ("html", "body"):
         # No element delimits the article, so it runs from the first to the last line that is part of it.
         numbers = {line.number for line in dense}
         inside = [at for at in inside if readable[at].number in numbers or readable[at].element.container is region]
-    first = inside[0] - 1 if inside[0] - 1 in headlines and inside[0] not in headlines else inside[0]
-    return readable[first : inside[-1] + 1]
+    first, last = inside[0], inside[-1]
+    headline = max((at for at in headlines if at <= last), default=first)
+    is_together = region.parent and region.parent.tag != "body" and readable[headline].number in region.parent.lines
+    if 0 < first - headline <= (1 + MOST_LEAD_LINES if is_together else 1):
+        first = headline
+    return readable[first : last + 1]
 
 
 def _holder(line: _Line) -> _Element:

@@ -29,6 +29,11 @@ PAGES = {
     "div paragraphs": f"{MENU}<div>{BODY.replace('p>', 'div>')}</div><div>Imprint</div>",
     "sections": f"{MENU}<div><h1>Title</h1><section><p>{ONE}<p>Short.</section>"
     f"<section><p>{TWO}<p>End.</section></div><div>Imprint</div>",
+    "lead apart": f'{MENU}<div><h1>Title</h1><div>{ONE}</div><div class="text"><p>Short.<p>{TWO}<p>End.</div></div>',
+    "two halves": f'<div id="content"><header><h1>Title</h1></header><div><p>{ONE}<p>Short.</div>'
+    f'<div class="promo">{OTHER}</div><div><p>{TWO}<p>End.</div></div><div>Imprint</div>',
+    "misleading names": f'<div class="sidebar-layout"><main><div class="tag-social comments-open">{BODY}</div></main>'
+    f"<aside>{THREE * 3}</aside></div>",
     "interrupted": f'<article><header><h1>Title</h1></header><p>{ONE}<div class="ad">{THREE}</div><p>Short.'
     f'<script>x="</p>"</script><!-- note --><form><label>Mail</label></form><p hidden>{OTHER}</p><p>{TWO}<p>End.'
     f"{MENU}<footer>Share</footer></article>",
