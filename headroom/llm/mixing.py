@@ -32,7 +32,7 @@ class Mixture:
     block_words: int
 
     def pieces(self) -> DataFrame:
-        """What a loader reads: from `offset` on, a slot holds `n_words` of document `key` from its `first_word`."""
+        """The make-up of the slots: from `offset` on, one holds `n_words` of document `key` from its `first_word`."""
         start, end = F.col("start"), F.col("start") + F.col("size")
         spanned = F.sequence(_div(start, self.block_words), _div(end - 1, self.block_words))
         parts = self.layout.where("size > 0").withColumn("block", F.explode(spanned))
@@ -48,24 +48,39 @@ class Mixture:
         rows = self.layout.join(taken, place, "left").join(self.sources, "origin")
         return rows.fillna({"taken": 0}).select("key.doc_id", "size", "source_size", "target", "taken", "origin.source")
 
+    def blocks(self) -> DataFrame:
+        """The mix as a trainer takes it: each `shard` and `slot` with its `source` and its `words`."""
+        parts = F.collect_list(F.struct("shard", "slot", "offset", "first_word", "n_words"))
+        uses = self.pieces().groupBy("origin", "start", "key").agg(parts.alias("parts"))
+
+        def cut(words: Column) -> Column:
+            return F.transform("parts", lambda part: part.withField("words", _words_of(part, words)))
+
+        all_words = F.regexp_extract_all("row.text", F.lit(WORD), 0)
+        pieces = self._with_rows(uses).select("key.origin.source", F.inline(let(all_words, cut)))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "words")))
+        return pieces.groupBy("shard", "slot", "source").agg(F.flatten(in_order.words).alias("words"))
+
     def documents(self) -> DataFrame:
         """The mix in the columns of the corpus: a row for each epoch in which a document is taken.
 
         Where an epoch takes only some blocks of a document, the text is cut down to their words.
         """
-        ranges = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
+        parts = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
         uses = self.pieces().groupBy("origin", "start", "key", "size", "epoch")
-        uses = uses.agg(ranges.alias("ranges"), (F.sum("n_words") == F.col("size")).alias("is_whole"))
-        rows = one_row_per(self.docs, F.struct(_origin(), row_key().alias("key")))
-        rows = rows.join(uses.select(F.struct("origin", "key").alias("key"), "ranges", "is_whole"), "key")
+        uses = uses.agg(parts.alias("parts"), (F.sum("n_words") == F.col("size")).alias("is_whole"))
 
         def excerpt(words: Column) -> Column:
-            parts = F.transform("ranges", lambda part: F.slice(words, part.first_word + 1, part.n_words))
-            return F.array_join(F.flatten(parts), "")
+            return F.array_join(F.flatten(F.transform("parts", lambda part: _words_of(part, words))), "")
 
         spaced_words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
         text = F.when(F.col("is_whole"), F.col("row.text")).otherwise(let(spaced_words, excerpt))
-        return unpacked(rows.withColumn("row", F.col("row").withField("text", text)))
+        return unpacked(self._with_rows(uses).withColumn("row", F.col("row").withField("text", text)))
+
+    def _with_rows(self, uses: DataFrame) -> DataFrame:
+        """Add each use's document as `row`. Rows that agree in source, id and text stand in for each other."""
+        rows = one_row_per(self.docs, F.struct(_origin(), row_key().alias("key")))
+        return rows.join(uses.withColumn("key", F.struct("origin", "key")), "key")
 
 
 def mix_sources(
@@ -128,6 +143,10 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
+def _words_of(part: Column, words: Column) -> Column:
+    return F.slice(words, part.first_word + 1, part.n_words)
+
+
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

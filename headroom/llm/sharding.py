@@ -74,6 +74,11 @@ def shard_documents(
     return unpacked(numbered.withColumnRenamed("start", "slot"), "size", "shard", "slot")
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the result of `shard_documents` to a new `path`: a folder per shard, whose files sort in slot order."""
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def _coordinate(value: Column, is_number: bool) -> Column:
     """Numbers keep their order, on a logarithmic scale. Other values are scattered by hash. Null and NaN are 0."""
     if is_number:

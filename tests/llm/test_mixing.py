@@ -65,6 +65,15 @@ def test_mixed_documents_hold_the_very_words_that_the_slots_do(mixture):
     assert sorted(mixed) == sorted((doc_id, taken) for (doc_id, _), taken in expected.items())
 
 
+def test_blocks_are_cuts_of_their_sources_stream_of_words(mixture):
+    texts, streams = {doc_id: text.split() for doc_id, text, *_ in ROWS}, defaultdict(list)
+    for source, _, doc_id in rows_of(mixture.layout.select("origin.source", "start", "key.doc_id")):
+        streams[source] += texts[doc_id]
+    slots = rows_of(mixture.slots.select("shard", "slot", "origin.source", "block", "length"))
+    expected = [(*place, source, streams[source][7 * block :][:length]) for *place, source, block, length in slots]
+    assert rows_of(mixture.blocks()) == expected
+
+
 def test_only_the_seed_changes_the_mix(spark, settings, mixture):
     before = rows_of(mixture.taken())
     settings({"spark.sql.shuffle.partitions": "19"})

@@ -19,7 +19,8 @@ MARKS = [(n, 1, 0) for n in range(40)] + [(n, 0, 0) for n in range(100, 110)]
 
 
 def write(spark, folder, rows, marks):
-    corpus(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = corpus(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, LABELS, marks).write.parquet(f"{folder}/labels.parquet")
     frame(spark, BENCHMARK, [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from headroom.llm.queries import shard_assignments
-from headroom.llm.sharding import shard_documents
+from headroom.llm.sharding import shard_documents, write_shards
 from tests.comparing import frame, rows_of
 from tests.llm.corpora import assert_no_python, corpus, in_order, numbered, odd_rows, prose
 
@@ -45,6 +47,18 @@ def test_the_median_is_weighted_by_size_and_takes_any_number(spark):
     assert rows_of(result, "doc_id", "shard") == [(1, 0), (2, 0), (3, 0), (4, 0), (5, 1)]
 
 
+def test_shard_files_hold_every_document_in_slot_order(spark, output):
+    rows = numbered(prose(20, n) for n in range(200))
+    write_shards(shard_documents(corpus(spark, rows), shards=2), output)
+    texts = []
+    for shard in range(2):
+        files = sorted(Path(output, f"shard={shard}").glob("*.parquet"))
+        stored = [row for file in files for row in pq.read_table(file).to_pylist()]
+        assert [row["slot"] for row in stored] == list(range(len(stored)))
+        texts += [row["text"] for row in stored]
+    assert sorted(texts) == sorted(text for _, text, *_ in rows)
+
+
 def test_odd_rows_are_placed_alike_under_any_partitioning(spark, settings):
     rows = odd_rows() + numbered(prose(900, n) for n in range(60))
     first = shard_documents(corpus(spark, rows), shards=3).toArrow()

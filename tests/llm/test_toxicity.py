@@ -35,7 +35,8 @@ def test_the_toxic_dictionary_saves_bytes_only_on_toxic_windows(model):
 
 
 def test_new_texts_are_judged_to_their_end_whatever_the_case(spark, model):
-    texts = [prose(150, "new"), rude(150, "new"), rude(150, "loud").upper(), f"{prose(3000, 'long')} {rude(100, 'end')}"]
+    texts = [prose(150, "new"), rude(150, "new"), rude(150, "loud").upper()]
+    texts.append(f"{prose(3000, 'long')} {rude(100, 'end')}")
     scores = rows_of(score_toxicity(corpus(spark, numbered(texts)), model), "doc_id", "predicted", "score")
     assert [predicted for _, predicted, _ in scores[:3]] == [0, 1, 1]
     assert scores[3][2] > 10 * scores[0][2]
