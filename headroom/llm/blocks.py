@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from headroom.llm.texts import run_starts
 from headroom.operators.skew import lane_count
 from headroom.sources.workspace import materialize
 
-BLOCK_BYTES = 4 * 2**20
+SMALLEST_BLOCK_BYTES, LARGEST_BLOCK_BYTES = 4 * 2**20, 64 * 2**20
 ROW_BYTES = 64
 _PACKED = "block long, bucket long, keys binary, counts binary, holders binary"
 
@@ -67,13 +68,18 @@ class Blocks:
 
     A text whose copies would overfill a block is dealt over as many blocks as it needs. Every step
     reads the same shuffle, and what a block holds depends only on the data, so any task can be rerun.
+
+    Each block sends one array to each of as many buckets. By default `block_bytes` therefore grows with
+    the root of the corpus, which keeps those arrays from getting short. A task needs about ten times that.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None) -> None:
         rows = docs.select(F.col("doc_id").cast("long"), text_hash().alias("hash"), text_bytes().alias("text"))
-        needed = F.ceil(F.sum(F.octet_length("text").cast("long") + ROW_BYTES) / block_bytes)
-        self.count = max(rows.agg(needed).first()[0] or 0, docs.sparkSession.sparkContext.defaultParallelism)
-        crowded = materialize(rows.groupBy("hash").agg(needed.alias("lanes")).where("lanes > 1"))
+        size = F.sum(F.octet_length("text").cast("long") + ROW_BYTES)
+        total = rows.agg(size).first()[0] or 0
+        block_bytes = block_bytes or min(max(10 * isqrt(total), SMALLEST_BLOCK_BYTES), LARGEST_BLOCK_BYTES)
+        self.count = max(-(-total // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        crowded = materialize(rows.groupBy("hash").agg(F.ceil(size / block_bytes).alias("lanes")).where("lanes > 1"))
         lane = F.pmod(F.xxhash64("doc_id"), F.coalesce("lanes", F.lit(1)))
         dealt = rows.join(crowded, "hash", "left").withColumn("block", F.pmod(F.xxhash64("hash", lane), self.count))
         self.rows = dealt.drop("lanes").repartition(lane_count(docs.sparkSession), "block")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headroom.llm.blocks import BLOCK_BYTES, Blocks, Census, Text, arrow_schema, rows_of, table_of
+from headroom.llm.blocks import Blocks, Census, Text, arrow_schema, rows_of, table_of
 from headroom.llm.components import components, smallest_reachable
 from headroom.llm.prefix_join import Member, linked_pairs, prefix_length
 from headroom.llm.rows import one_row_per, row_key, unpacked
@@ -40,7 +40,7 @@ def jaccard_classes(
     shingle_words: int = 5,
     percent: int = 75,
     count_links: bool = False,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     lane_texts: int = LANE_TEXTS,
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id`, its row `key` and `is_representative`.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headroom.llm.blocks import BLOCK_BYTES, Blocks, Census, Text, arrow_schema, rows_of, table_of
+from headroom.llm.blocks import Blocks, Census, Text, arrow_schema, rows_of, table_of
 from headroom.llm.suffix_array import permuted_lcp, suffix_array
 from headroom.llm.texts import eight_bytes, hash_ngrams, run_starts
 from headroom.operators.skew import lane_count
@@ -36,7 +36,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>
 
 
 def remove_repeats(
-    docs: DataFrame, window_bytes: int = 50, block_bytes: int = BLOCK_BYTES, lane_texts: int = LANE_TEXTS
+    docs: DataFrame, window_bytes: int = 50, block_bytes: int | None = None, lane_texts: int = LANE_TEXTS
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_bytes`, the removed byte `spans` and the bytes that are `kept`.
 
