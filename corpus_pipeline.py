@@ -1,11 +1,15 @@
 """From raw documents to a sharded training mix: filter, deduplicate, decontaminate, mix and shard.
 
+    python corpus_pipeline.py TABLES OUTPUT
+
 Each stage takes the session, the documents that the last stage kept, and the folder of input tables.
 Null texts count as empty and an empty corpus stays empty. Other columns are handed on as they are.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from headroom.llm.jaccard import drop_near_duplicates
 from headroom.llm.mixing import mix_sources, repeating_weights
 from headroom.llm.quality_ranker import drop_low_quality
 from headroom.llm.queries import SHARDS, SOURCE_WEIGHTS, table, training_labels
-from headroom.llm.sharding import shard_documents
+from headroom.llm.sharding import shard_documents, write_shards
+from headroom.session import build_session
 from headroom.sources.workspace import materialize
 
 
@@ -59,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
