@@ -7,15 +7,18 @@ from headroom.plans.reporting.report import exposure_report, save_exposure_repor
 from headroom.rules import Rules
 from headroom.session import build_session
 from headroom.sources.layouts import MissingColumnsError
-from headroom.sources.stored import delimited_text, read_table
+from headroom.sources.published import read_table
+from headroom.sources.stored import delimited_text
 from headroom.sources.tables import Shared
-from headroom.sources.text_files import read_statement
+from headroom.sources.text_files import QuotingError, SurplusFieldsWarning, read_statement
 
 __all__ = [
     "CreditBook",
     "MissingColumnsError",
+    "QuotingError",
     "Rules",
     "Shared",
+    "SurplusFieldsWarning",
     "build_session",
     "delimited_text",
     "exposure_report",

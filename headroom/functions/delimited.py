@@ -15,6 +15,9 @@ MISSING_VALUE = "NA"
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^"%1$s]*+)'
 _WHOLE_LINE = rf"^{_FIELD}(?:%1$s{_FIELD})*+\z"
 _NEXT_FIELD = rf"({_FIELD})%1$s"
+# Read forgivingly, only a quote at the start of a field opens a quoted part.
+_QUOTED_PART = r'"(?<![^%1$s]")(?:[^"]++|"")*+"'
+_OPENING_QUOTE = r'"(?<![^%1$s]")'
 
 
 def line_patterns(separator: Column) -> Column:
@@ -36,6 +39,31 @@ def split_fields(line: Column, patterns: Column) -> Column:
     )
 
 
+def is_well_quoted(line: Column, separator: str) -> Column:
+    """Whether every field of a line is wholly quoted or holds no quote."""
+    return ~line.contains('"') | line.rlike(_with_separator(_WHOLE_LINE, separator))
+
+
+def closes_its_quotes(line: Column, separator: str) -> Column:
+    """Whether each field of a line that opens with a quote has a closing one."""
+    return ~line.contains('"') | ~_masked(line, separator).rlike(_with_separator(_OPENING_QUOTE, separator))
+
+
+def separator_count(line: Column, separator: str) -> Column:
+    """How many separators a line has outside quotes."""
+    return F.regexp_count(_masked(line, separator), F.lit(_with_separator("%1$s", separator)))
+
+
+def _masked(line: Column, separator: str) -> Column:
+    """The line with a line feed, which is neither quote nor separator, in place of each quoted part."""
+    masked = F.regexp_replace(line, _with_separator(_QUOTED_PART, separator), "\n")
+    return F.when(line.contains('"'), masked).otherwise(line)
+
+
+def _with_separator(pattern: str, separator: str) -> str:
+    return pattern.replace("%1$s", rf"\x{{{ord(separator):x}}}")
+
+
 def unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -158,8 +158,12 @@ def subtotals(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def merge_subtotals(parts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The subtotals of all positions, from the subtotals of any split of them."""
-    total = sum_known if rules.skip_unreadable_balances else strict_sum
-    return parts.groupBy(*SUBTOTAL).agg(F.sum("row_count").alias("row_count"), total("amount").alias("amount"))
+    return parts.groupBy(*SUBTOTAL).agg(F.sum("row_count").alias("row_count"), subtotal_amount(rules).alias("amount"))
+
+
+def subtotal_amount(rules: Rules) -> Column:
+    """Aggregate: the sum of `amount`, voided by an unreadable one unless the rules skip it."""
+    return sum_known("amount") if rules.skip_unreadable_balances else strict_sum("amount")
 
 
 def has_reportable_key() -> Column:

@@ -11,6 +11,7 @@ from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources import feed
 from headroom.sources.layouts import STATEMENT_KINDS
+from headroom.sources.published import publish
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data, Tables
 from headroom.sources.workspace import in_parallel, materialize, output_folder
@@ -42,7 +43,7 @@ def read_statement_files(spark: SparkSession, data: Data, *, output: str | None
     tables = Tables(spark, data)
     output = output_folder(spark, output, "statement_files")
     layouts = feed.file_layouts(tables.table("feed_files"))
-    parsed = materialize(feed.parse_lines(tables.table("feed_lines"), layouts), "statement_kind")
+    parsed = _parsed_once(tables, layouts)
     routed = feed.route_lines(parsed)
     in_parallel(spark, lambda name: StoredTable(spark, f"{output}/{name}").overwrite(routed[name]), routed)
     return parsed.where(F.col("status").isin(*feed.LOADABLE, "malformed")).select(
@@ -62,7 +63,7 @@ def exposure_report_from_files(
     tables = Tables(spark, data)
     output = output_folder(spark, output, "month_end")
     layouts = materialize(feed.file_layouts(tables.table("feed_files")))
-    parsed = materialize(feed.parse_lines(tables.table("feed_lines"), layouts), "statement_kind")
+    parsed = _parsed_once(tables, layouts)
     delivered = Extracts.of(layouts).dates
 
     def store(name: str, rows: DataFrame) -> DataFrame:
@@ -70,10 +71,17 @@ def exposure_report_from_files(
         table.replace_partitions(rows, covering=(*delivered, None))
         return table.read(only=delivered)
 
-    store("quarantine", feed.rejected_lines(parsed))
-    refused = Extracts.of(store("refused_extracts", feed.extract_faults(layouts))).dates
-    usable = parsed.where(~F.col("extract_date").isin(*refused))
+    faults = {"quarantine": feed.rejected_lines(parsed), "refused_extracts": feed.extract_faults(layouts)}
+    _, refused = in_parallel(spark, store, faults.keys(), faults.values())
+    usable = parsed.where(~F.col("extract_date").isin(*Extracts.of(refused).dates))
     statements = {f"{kind}_statement": feed.statement_rows(usable, kind) for kind in STATEMENT_KINDS}
     book = CreditBook(spark, statements, rules)
     summary = store("limit_summary", book.limit_summary())
-    return store("exposure_report", order_by_customer(exposure_report(summary, book.subtotals())))
+    report = order_by_customer(exposure_report(summary, book.subtotals()))
+    published = publish(report, f"{output}/exposure_report", covering=delivered)
+    return published.where(F.col("extract_date").isin(*delivered))
+
+
+def _parsed_once(tables: Tables, layouts: DataFrame) -> DataFrame:
+    """The parsed lines, divided so that each statement and the quarantine read only their own files."""
+    return materialize(feed.parse_lines(tables.table("feed_lines"), layouts), "destination")

@@ -5,28 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.functions.money import sum_known
+from headroom.operators.balances import SUBTOTAL, merge_subtotals, subtotal_amount
 from headroom.operators.limits import CUSTOMER
-from headroom.operators.report import REPORT_AMOUNTS, REPORT_KEY, customer_order
-from headroom.operators.rows import ready_to_sort, where_parsed
+from headroom.operators.report import REPORT_AMOUNTS, REPORT_KEY, customer_order, exposure_report
+from headroom.operators.rows import ready_to_sort
 from headroom.operators.skew import lane_count, running_totals
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
-from headroom.sources.layouts import DEBT_SOURCES
-from headroom.sources.stored import StoredTable, delimited_text
+from headroom.sources.published import publish
+from headroom.sources.stored import delimited_text
 from headroom.sources.tables import Data
-from headroom.sources.workspace import output_folder
+from headroom.sources.workspace import materialize, output_folder
 
 UNASSIGNED = "unassigned"
 
 
-def home_branches(positions: DataFrame) -> DataFrame:
+def branch_subtotals(book: CreditBook) -> DataFrame:
+    """The subtotals split by branch, each with the sum of its positive amounts as `owed`."""
+    return book.positions().groupBy(*SUBTOTAL, "branch").agg(
+        F.count("*").alias("row_count"),
+        subtotal_amount(book.rules).alias("amount"),
+        sum_known("amount", F.col("amount") > 0).alias("owed"),
+    )
+
+
+def home_branches(by_branch: DataFrame) -> DataFrame:
     """For each customer and extract, the `branch` where they owe most; ties go to the smallest code."""
     return (
-        where_parsed(positions, F.isnotnull("branch") & (F.col("amount") > 0))
+        by_branch.where(F.isnotnull("branch") & F.isnotnull("owed"))
         .groupBy(*CUSTOMER, "branch")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum("owed").alias("owed"))
         .groupBy(*CUSTOMER)
-        .agg(F.min(F.struct(-F.col("amount"), "branch"))["branch"].alias("branch"))
+        .agg(F.min(F.struct(-F.col("owed"), "branch"))["branch"].alias("branch"))
     )
 
 
@@ -40,12 +51,14 @@ def branch_report_export(
 ) -> DataFrame:
     """Export each home branch's report lines as numbered, headed text, and return them as read back.
 
-    There is one folder per extract and branch. A large branch gets several files, whose names sort
+    The files lie in `output`/extract_date=.../branch=... A large branch gets several, whose names sort
     in line order. A rerun replaces all of an extract's folders, also those of branches now empty.
     """
     book = CreditBook(spark, data, rules)
-    homes = home_branches(book.positions(*DEBT_SOURCES)).withColumnRenamed("customer", "liability_number")
-    lines = book.exposure_report().join(homes, list(REPORT_KEY), "left").fillna({"branch": UNASSIGNED})
+    by_branch = materialize(branch_subtotals(book))
+    homes = home_branches(by_branch).withColumnRenamed("customer", "liability_number")
+    report = exposure_report(book.limit_summary(), merge_subtotals(by_branch, rules))
+    lines = report.join(homes, list(REPORT_KEY), "left").fillna({"branch": UNASSIGNED})
     folder = ("extract_date", "branch")
     in_order = (
         running_totals(ready_to_sort(lines), folder, customer_order(), line_no=F.lit(1))
@@ -53,6 +66,5 @@ def branch_report_export(
         .repartitionByRange(lane_count(spark), *folder, "line_no")
         .sortWithinPartitions(*folder, "line_no")
     )
-    export = StoredTable(spark, output_folder(spark, output, "branch_export"), folder, delimited_text(delimiter))
-    export.replace_partitions(in_order, covering=book.extracts("limit").dates)
-    return export.read()
+    output = output_folder(spark, output, "branch_export")
+    return publish(in_order, output, delimited_text(delimiter), ["branch"], covering=book.extracts("limit").dates)

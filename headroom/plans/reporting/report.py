@@ -11,7 +11,8 @@ from headroom.operators import balances, report
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, NON_REVOLVING_PRODUCTS, REVOLVING_PRODUCTS, Rules
 from headroom.sources.layouts import BALANCE_SOURCES
-from headroom.sources.stored import PARQUET, FileFormat, StoredTable
+from headroom.sources.published import is_published, publish
+from headroom.sources.stored import PARQUET, FileFormat
 from headroom.sources.tables import Data
 from headroom.sources.workspace import output_folder
 
@@ -26,11 +27,6 @@ REVISED_RULES = Rules(
 )
 
 
-def _store(rows: DataFrame, table: StoredTable, covering: Iterable[date]) -> DataFrame:
-    table.replace_partitions(report.order_by_customer(rows), covering)
-    return table.read()
-
-
 def save_exposure_report(
     summary: DataFrame,
     statements: Mapping[str, DataFrame],
@@ -40,17 +36,17 @@ def save_exposure_report(
     file_format: FileFormat = PARQUET,
     covering: Iterable[date] = (),
 ) -> DataFrame:
-    """Build the report from a limit summary and the six balance statements, store it and read it back.
+    """Build the report from a limit summary and the six balance statements, publish it and read it back.
 
-    `statements` maps loan, overdraft, overdue, card, guarantee and lc to their rows. Each extract's
-    files hold its customers in ascending order. The summary's extracts replace what is stored for
-    them, as do those named in `covering` even if the summary has no rows for them. Others are kept.
+    `statements` maps loan, overdraft, overdue, card, guarantee and lc to their rows. Each extract has
+    one folder directly under `output`, with its customers in ascending order. The summary's extracts
+    are replaced, as are those in `covering` even if the summary has no rows for them. Others are kept.
     """
     if missing := [source for source in BALANCE_SOURCES if source not in statements]:
         raise ValueError(f"the exposure report also needs these statements: {', '.join(missing)}")
     positions = balances.positions({source: statements[source] for source in BALANCE_SOURCES}, rules)
     rows = report.exposure_report(summary, balances.subtotals(positions, rules))
-    return _store(rows, StoredTable(summary.sparkSession, output, file_format=file_format), covering)
+    return publish(report.order_by_customer(rows), output, file_format, covering=covering)
 
 
 def exposure_report(
@@ -61,10 +57,11 @@ def exposure_report(
     rules: Rules = DEFAULT_RULES,
     file_format: FileFormat = PARQUET,
 ) -> DataFrame:
-    """Summarise the limits, set the balances beside them, and store the report for every extract."""
+    """Summarise the limits, set the balances beside them, and publish the report for every extract."""
     book = CreditBook(spark, data, rules)
-    table = StoredTable(spark, output_folder(spark, output, "exposure_report"), file_format=file_format)
-    return _store(book.exposure_report(), table, book.extracts("limit").dates if table.exists() else ())
+    output = output_folder(spark, output, "exposure_report")
+    covering = book.extracts("limit").dates if is_published(spark, output) else ()
+    return publish(report.order_by_customer(book.exposure_report()), output, file_format, covering=covering)
 
 
 def exposure_report_custom_rules(

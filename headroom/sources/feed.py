@@ -18,6 +18,7 @@ from headroom.sources.layouts import LAYOUTS, STATEMENT_KINDS
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LOADABLE = ("ok", "short")
+QUARANTINE = "quarantine"
 
 
 def _required_headers(kind: Column) -> Column:
@@ -54,7 +55,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Give every non-empty line a status and, if it can be loaded, its required `field_values`.
 
     The status is ok, short (padded with empty fields), malformed (badly quoted, or wider than the
-    header), refused_file or unknown_file.
+    header), refused_file or unknown_file. The `destination` is the line's statement kind, or the quarantine.
     """
     how_to_read = layouts.select(
         "file_id",
@@ -86,6 +87,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
             status.alias("status"),
             F.when(F.array_size(fields) <= width, values).alias("field_values"),
             F.when(~status.isin(*LOADABLE), F.col("raw_line")).alias("raw_line"),
+            F.when(status.isin(*LOADABLE), F.col("statement_kind")).otherwise(QUARANTINE).alias("destination"),
         )
     )
 
@@ -93,20 +95,18 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 def statement_rows(parsed: DataFrame, kind: str) -> DataFrame:
     """The loadable lines of one kind as a statement with named columns."""
     named = [F.get("field_values", place).alias(name) for place, name in enumerate(LAYOUTS[kind].required)]
-    return parsed.where((F.col("statement_kind") == kind) & F.col("status").isin(*LOADABLE)).select(
-        "line_id", "file_id", *named, "extract_date"
-    )
+    return parsed.where(F.col("destination") == kind).select("line_id", "file_id", *named, "extract_date")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, with their raw text; `status` is the reason."""
-    return parsed.where(~F.col("status").isin(*LOADABLE)).drop("field_values")
+    return parsed.where(F.col("destination") == QUARANTINE).drop("field_values", "destination")
 
 
 def route_lines(parsed: DataFrame) -> dict[str, DataFrame]:
     """Parsed lines by the table that they are loaded into: one per statement, and the quarantine."""
     statements = {f"{kind}_statement": statement_rows(parsed, kind) for kind in STATEMENT_KINDS}
-    return {**statements, "quarantine": rejected_lines(parsed)}
+    return {**statements, QUARANTINE: rejected_lines(parsed)}
 
 
 def extract_faults(layouts: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -22,10 +23,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
-    def last(self, pattern: str) -> str | None:
-        """The last part of the greatest name that matches a pattern, without fetching all the others."""
-        matches = self._files.globStatus(self._at(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def parent_and_name(self) -> tuple[Folder, str]:
+        whole = self._files.makeQualified(self._hadoop_path(self.path))
+        return Folder(self._spark, whole.getParent().toString()), whole.getName()
 
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))

@@ -108,3 +108,8 @@ def require_columns(rows: DataFrame, subject: str, columns: Iterable[str]) -> Da
 def check_statement(rows: DataFrame, kind: str) -> DataFrame:
     """Return a statement if it has its kind's required columns and an `extract_date`."""
     return require_columns(rows, f"the {kind} statement", (*LAYOUTS[kind].required, "extract_date"))
+
+
+def required_columns(rows: DataFrame, kind: str) -> DataFrame:
+    """A statement's `extract_date` and required columns, and no others."""
+    return check_statement(rows, kind).select("extract_date", *LAYOUTS[kind].required)

@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -26,6 +25,9 @@ from pyspark.sql.types import StructField, StructType
 
 from headroom.sources.folders import Folder
 
+# A partition column of this name only says where a row is kept, and readers do not see it.
+BUCKET = "_bucket"
+
 _MANIFESTS = "_manifests"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,6 +37,11 @@ class FileFormat:
     name: str
     options: Mapping[str, Any] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession, schema: StructType, paths: list[str], **options: Any) -> DataFrame:
+        """The files under `paths`, with partition columns back in their place."""
+        rows = spark.read.format(self.name).options(**self.options, **options).schema(schema).load(paths)
+        return rows.select(*("`" + name.replace("`", "``") + "`" for name in schema.names))
+
 
 PARQUET = FileFormat("parquet")
 
@@ -58,7 +65,8 @@ class StoredTable:
     """A table at `path`. Reading needs only the path; the other arguments say how to write it.
 
     Keyword arguments of the writing methods become `notes`. They are committed together with the
-    rows, so a job can record how far it has come without the two ever disagreeing.
+    rows, so a job can record how far it has come without the two ever disagreeing. A partition is
+    named by its value of the first partition column, or by a tuple of values of the first few.
     """
 
     def __init__(
@@ -85,12 +93,12 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions of the table used."""
-        names = [name for name in self._folder.children(_MANIFESTS) if name.endswith(".json")]
-        earlier = {folder for name in names for folder in self._load(name).folders}
-        return self._paths(sorted(earlier - set(self._manifest().folders)))
+        last = self._manifest()
+        earlier = {folder for version in range(1, last.version) for folder in self._load(version).folders}
+        return self._paths(sorted(earlier - set(last.folders)))
 
-    def read(self, only: Iterable[date | None] | None = None) -> DataFrame:
-        """The last complete version, or `only` some values of its first partition column.
+    def read(self, only: Iterable | None = None) -> DataFrame:
+        """The last complete version, or `only` some of its partitions.
 
         Later writes do not disturb the returned DataFrame.
         """
@@ -100,27 +108,27 @@ class StoredTable:
         schema = StructType.fromJson(manifest.schema)
         folders = manifest.folders if only is None else list(filter(_lies_under(only), manifest.folders))
         if not folders:
-            return self._empty(schema)
-        file_format = FileFormat(**manifest.file_format)
-        reader = self._spark.read.format(file_format.name).options(**file_format.options).schema(schema)
-        rows = reader.load(self._paths(folders), basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
-        return rows.select(*("`" + name.replace("`", "``") + "`" for name in schema.names))
+            return self._empty(schema).drop(BUCKET)
+        below = {"basePath": self._folder.path, "ignoreInvalidPartitionPaths": True}
+        return FileFormat(**manifest.file_format).read(self._spark, schema, self._paths(folders), **below).drop(BUCKET)
 
-    def read_or_empty(self, schema: StructType | str, only: Iterable[date | None] | None = None) -> DataFrame:
+    def read_or_empty(self, schema: StructType | str, only: Iterable | None = None) -> DataFrame:
         """As `read`, but before the first write an empty table of the given schema."""
         return self.read(only) if self.exists() else self._empty(schema)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(rows, self._write(rows), lambda folder: True, notes)
+    def append(self, rows: DataFrame, dropping: Iterable = (), **notes: Any) -> None:
+        """Add rows, and in the same commit leave out of the table the partitions named in `dropping`."""
+        is_dropped = _lies_under(dropping)
+        self._commit(rows, self._write(rows), lambda folder: not is_dropped(folder), notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         self._commit(rows, self._write(rows), lambda folder: False, notes)
 
-    def replace_partitions(self, rows: DataFrame, covering: Iterable[date | None] = (), **notes: Any) -> None:
+    def replace_partitions(self, rows: DataFrame, covering: Iterable = (), **notes: Any) -> None:
         """Replace the partitions that `rows` fall into, and keep the others.
 
-        `covering` names values of the first partition column for which `rows` are the whole truth:
-        what is stored under them is replaced even where `rows` bring nothing.
+        `covering` names partitions for which `rows` are the whole truth: what is stored under them is
+        replaced even where `rows` bring nothing.
         """
         written = self._write(rows)
         replaced = {_partition(folder) for folder in written}
@@ -150,7 +158,7 @@ class StoredTable:
         manifest = _Manifest(
             version=last.version + 1,
             file_format=asdict(self._file_format),
-            schema=StructType([StructField(each.name, each.dataType) for each in rows.schema]).toNullable().jsonValue(),
+            schema=stored_schema(rows),
             folders=kept + written,
             notes={**last.notes, **notes},
         )
@@ -158,29 +166,43 @@ class StoredTable:
             raise ValueError(f"the new rows differ in columns or format from those kept at {self._folder.path}")
         draft = f"{_MANIFESTS}/{uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(asdict(manifest)))
-        self._folder.rename(draft, f"{_MANIFESTS}/{manifest.version:010d}.json")
+        self._folder.rename(draft, _manifest_name(manifest.version))
 
     def _manifest(self) -> _Manifest:
-        name = self._folder.last(f"{_MANIFESTS}/*.json")
-        return self._load(name) if name else _Manifest()
+        """The last manifest. Versions have no gaps, so it is found by doubling and halving, without a listing."""
+        version, step = 0, 1
+        while step:
+            is_there = self._folder.has(_manifest_name(version + step))
+            version, step = (version + step, 2 * step) if is_there else (version, step // 2)
+        return self._load(version) if version else _Manifest()
 
-    def _load(self, name: str) -> _Manifest:
-        return _Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{name}")))
+    def _load(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(version))))
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self._folder.path}/{folder}" for folder in folders]
 
 
-def _partition(folder: str) -> tuple[str, ...]:
-    return tuple(folder.split("/")[1:])
+def stored_schema(rows: DataFrame) -> dict:
+    """The names and types of the columns, which is all that must agree between two writes."""
+    return StructType([StructField(each.name, each.dataType) for each in rows.schema]).toNullable().jsonValue()
 
 
-def _lies_under(values: Iterable[date | None]) -> Callable[[str], bool]:
-    """A test of whether a folder's first partition column has one of these values."""
-    names = {str(value or _NULL_PARTITION) for value in values}
-    return lambda folder: _partition(folder)[0].partition("=")[2] in names
+def folder_value(value: object) -> str:
+    """A date, a number or null as it appears in the name of a partition's folder."""
+    return _NULL_PARTITION if value is None else str(value)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:010d}.json"
+
+
+def _partition(folder: str) -> tuple[str, ...]:
+    return tuple(part.partition("=")[2] for part in folder.split("/")[1:])
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that one of the jobs has stored."""
-    return StoredTable(spark, path).read()
+def _lies_under(partitions: Iterable) -> Callable[[str], bool]:
+    """A test of whether a folder belongs to one of these partitions."""
+    names = {tuple(map(folder_value, each if isinstance(each, tuple) else [each])) for each in partitions}
+    depths = set(map(len, names))
+    return lambda folder: any(_partition(folder)[:depth] in names for depth in depths)

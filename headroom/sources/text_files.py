@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import warnings
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from headroom.functions.delimited import field_value
-from headroom.sources.feed import file_layouts
+from headroom.functions.delimited import closes_its_quotes, field_value, is_well_quoted, separator_count
+from headroom.sources.feed import BYTE_ORDER_MARK, file_layouts
 from headroom.sources.layouts import LAYOUTS, MissingColumnsError
-from headroom.sources.workspace import in_parallel
+
+
+class QuotingError(ValueError):
+    """A quote in a file is not closed where it must be, so records would be lost or run together."""
+
+
+class SurplusFieldsWarning(UserWarning):
+    """Some records have more fields than their header, so their values may have slipped into other columns."""
 
 
 def read_statement(
@@ -23,25 +31,29 @@ def read_statement(
     path: str | Sequence[str],
     kind: str,
     delimiter: str,
-    extract_date: date,
+    extract_date: date | None,
     *,
     multi_line: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Read one extract of a statement from a file, a folder, a pattern or a list of those.
+    """Read a statement from a file, a folder, a pattern or a list of those.
 
-    Columns are found by header name, so every file may order them differently and carry others.
-    Double quotes are honoured, `NA` is null, an empty field is empty text, short lines are padded
-    and blank lines skipped. No line is refused: surplus fields are ignored and a stray quote is text.
-    To have such lines quarantined instead, load the files through `sources.feed`.
+    Columns are found by header name, so every file may order them differently and carry others. Those
+    named in `keep` are returned too, as null where a file lacks them. Without an `extract_date`, each
+    file must lie below a folder named like extract_date=2026-04-30.
 
-    Set `multi_line` only if quoted fields hold line breaks: it stops Spark from splitting a file.
+    Double quotes are honoured, `NA` is null, an empty field is empty text, short lines are padded and
+    blank lines skipped. Set `multi_line` if quoted fields hold line breaks. It stops Spark from
+    splitting a file, and a quote within an unquoted field, which otherwise is text, becomes an error.
 
-    Raises `MissingColumnsError` before any row is parsed if a file lacks a required column.
+    All files are checked before a row is returned, in a fixed number of jobs however many there are. A
+    lacking column raises `MissingColumnsError` and an unclosed quote `QuotingError`. Surplus fields are
+    ignored with a `SurplusFieldsWarning`. Each of these names a file.
     """
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError(f"the delimiter must be one character and no quote or line break: {delimiter!r}")
-    files = _files_by_header(spark, path)
-    if not files:
+    lines = _lines(spark, path)
+    if not (files := _files_by_header(lines)):
         raise FileNotFoundError(f"no file of the {kind} statement in {path}")
     headers = spark.range(1).select(
         F.explode(F.lit(list(files))).alias("header_line"),
@@ -50,40 +62,120 @@ def read_statement(
     )
     parts = []
     for layout in file_layouts(headers).collect():
+        own = files[layout.header_line]
         if layout.missing_columns:
-            raise MissingColumnsError(f"the {kind} statement in {files[layout.header_line][0]}", layout.missing_columns)
-        parts.append(_read_files(spark, files[layout.header_line], layout, multi_line))
-    return reduce(DataFrame.unionByName, parts).withColumn("extract_date", F.lit(extract_date))
-
-
-def _files_by_header(spark: SparkSession, path: str | Sequence[str]) -> dict[str, list[str]]:
-    """The files grouped by their first line. Only that line is read, however large a file is."""
+            raise MissingColumnsError(f"the {kind} statement in {unquote(own[0])}", layout.missing_columns)
+        parts.append(_read_files(spark, own, layout, extract_date, multi_line, keep))
+    _check_records(_records(lines, delimiter, multi_line), multi_line)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Every `line` that is not blank. Within its `file`, `split` and `number` rise in reading order."""
+    text = F.col("value")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text).alias("line"),
+    )
+    return lines.where(F.trim("line") != "")
 
-    def header_of(file: str) -> str:
-        first = spark.read.text(file).where(F.trim("value") != "").first()
-        return first.value if first else ""
 
-    files = sorted(map(_literal_path, spark.read.text(path).inputFiles()))
+def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
+    """The files grouped by their first line, which one job finds for all of them."""
+    firsts = lines.where("split = 0").groupBy("file").agg(F.min_by("line", "number"))
+    header_of = {urlsplit(file): header for file, header in firsts.collect()}
     grouped = defaultdict(list)
-    for file, header in zip(files, in_parallel(spark, header_of, files), strict=True):
-        grouped[header].append(file)
+    for file in sorted(lines.inputFiles()):
+        grouped[header_of.get(urlsplit(file), "")].append(file)
     return grouped
 
 
-def _read_files(spark: SparkSession, files: list[str], layout: Row, multi_line: bool) -> DataFrame:
+def _records(lines: DataFrame, delimiter: str, multi_line: bool) -> DataFrame:
+    """Each record's place, its number of `separators`, and whether it `is_sound` in its quoting."""
+    line = F.col("line")
+    if not multi_line:
+        checks = {"separators": separator_count(line, delimiter), "is_sound": closes_its_quotes(line, delimiter)}
+        return lines.withColumns(checks)
+
+    is_odd = F.regexp_count(line, F.lit('"')) % 2 == 1
+
+    def reading(starts_quoted: bool) -> Column:
+        whole = F.concat(F.lit('"' * starts_quoted), line, F.when(is_odd != starts_quoted, '"').otherwise(""))
+        separators, is_sound = separator_count(whole, delimiter), is_well_quoted(whole, delimiter)
+        return F.struct(separators.alias("separators"), is_sound.alias("is_sound"))
+
+    # Each line is read both ways before its neighbours tell which is right, so that no text is shuffled.
+    readings = lines.select("file", "split", "number", is_odd.alias("is_odd"), reading(False), reading(True))
+    readings = readings.toDF(*readings.columns[:-2], "plain", "quoted")
+    in_order = Window.partitionBy("file").orderBy("split", "number").rowsBetween(Window.unboundedPreceding, 0)
+    continues = F.col("continues")
+    return (
+        readings.withColumn("continues", (F.count_if("is_odd").over(in_order) % 2 == 1) != F.col("is_odd"))
+        .withColumn("record", F.count_if(~continues).over(in_order))
+        .withColumn("read", F.when(continues, F.col("quoted")).otherwise(F.col("plain")))
+        .groupBy("file", "record")
+        .agg(
+            F.min("split").alias("split"),
+            F.min(F.when(~continues, F.col("number"))).alias("number"),
+            F.sum("read.separators").alias("separators"),
+            (F.bool_and("read.is_sound") & (F.count_if("is_odd") % 2 == 0)).alias("is_sound"),
+        )
+    )
+
+
+def _check_records(records: DataFrame, multi_line: bool) -> None:
+    widths = records.groupBy("file", "separators").agg(
+        F.count("*").alias("records"),
+        F.bool_and("is_sound").alias("is_sound"),
+        F.min(F.when(F.col("split") == 0, F.col("number"))).alias("first"),
+    )
+    in_header = F.min_by("separators", "first").over(Window.partitionBy("file"))
+    is_wide = F.col("is_wide")
+    unsound_file, wide_file, wide_records = (
+        widths.withColumn("is_wide", F.col("separators") > in_header)
+        .agg(
+            F.min(F.when(~F.col("is_sound"), F.col("file"))),
+            F.min(F.when(is_wide, F.col("file"))),
+            F.sum(F.when(is_wide, F.col("records"))),
+        )
+        .first()
+    )
+    if unsound_file:
+        fault = "or stands inside a field" if multi_line else "on its line; set multi_line if fields span lines"
+        raise QuotingError(f"a quote in {unquote(unsound_file)} is never closed {fault}")
+    if wide_records:
+        message = f"{wide_records} records have more fields than their header, among them some in {unquote(wide_file)}"
+        warnings.warn(message, SurplusFieldsWarning, stacklevel=3)
+
+
+def _read_files(
+    spark: SparkSession, files: list[str], layout: Row, extract_date: date | None, multi_line: bool, keep: Sequence[str]
+) -> DataFrame:
     # A schema binds by place. The other columns are numbered, because their names may be empty or clash.
     numbered = [f"field_{place}" for place in range(len(layout.written_names))]
     names = [name if place in layout.places else numbered[place] for place, name in enumerate(layout.written_names)]
     fields = spark.read.csv(
-        files,
+        list(map(_literal_path, files)),
         schema=StructType([StructField(name, StringType()) for name in names]),
         sep=layout.field_sep.replace("\\", "\\\\"),
         header=True,
         escape='"',
         multiLine=multi_line,
     )
-    required = zip(LAYOUTS[layout.statement_kind].required, layout.places, strict=True)
-    return fields.toDF(*numbered).select(*(field_value(numbered[place]).alias(name) for name, place in required))
+    dated = fields.select("*", F.lit(extract_date) if extract_date else _folder_date()).toDF(*numbered, "extract_date")
+    headers = [name.lower() for name in layout.column_names]
+    places = dict(zip(LAYOUTS[layout.statement_kind].required, layout.places, strict=True))
+    places |= {name: headers.index(name) if name in headers else None for name in keep}
+    values = (F.lit(None).cast("string") if at is None else field_value(numbered[at]) for at in places.values())
+    return dated.select(*values, "extract_date").toDF(*places, "extract_date")
+
+
+def _folder_date() -> Column:
+    file = F.col("_metadata.file_path")
+    named = F.try_to_date(F.regexp_extract(file, r".*/extract_date=([0-9-]{10})/", 1))
+    return F.coalesce(named, F.raise_error(F.concat(file, F.lit(" lies in no folder named for its extract"))))
 
 
 def _literal_path(uri: str) -> str:

@@ -22,7 +22,7 @@ def test_every_line_is_loaded_or_quarantined_once_however_often_it_is_read(spark
 def test_month_end_run_explains_refusals_and_never_doubles(spark, awkward_book, output):
     names = ("quarantine", "refused_extracts", "limit_summary", "exposure_report")
     exposure_report_from_files(spark, awkward_book, output=output)
-    first = {name: read_table(spark, f"{output}/{name}") for name in names}
+    first = {name: read_table(spark, f"{output}/{name}").toArrow() for name in names}
     exposure_report_from_files(spark, awkward_book, output=output)
     for name in names:
         assert_same_rows(read_table(spark, f"{output}/{name}"), first[name])

@@ -6,8 +6,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from headroom.sources.stored import StoredTable, delimited_text, read_table
+from headroom.sources.buckets import bucket_count
+from headroom.sources.published import publish, read_table
+from headroom.sources.stored import StoredTable, delimited_text
 from headroom.sources.workspace import materialize, shared_folder
 from tests.builders import FEB, JAN, MAR
 from tests.comparing import frame, rows_of
@@ -70,6 +73,33 @@ def test_text_reads_back_exactly(spark, rows, output):
     assert rows_of(read_table(spark, output)) == rows_of(written)
 
 
+def test_publishing_leaves_only_current_editions_at_the_path_and_deletes_nothing(spark, rows, output):
+    publish(rows((JAN, "old"), (FEB, "kept"), (MAR, "withdrawn")), output)
+    stranger = Path(output, "_notes.txt")
+    stranger.write_text("not part of the report")
+    assert rows_of(publish(rows((JAN, "new")), output, covering=[MAR])) == [(JAN, "new"), (FEB, "kept")]
+    assert rows_of(spark.read.parquet(output), "value") == [("kept",), ("new",)]
+    earlier = map(str, Path(f"{output}.earlier").rglob("*.parquet"))
+    assert rows_of(spark.read.parquet(*earlier)) == [("old",), ("withdrawn",)]
+    assert stranger.exists()
+
+
+def test_an_edition_that_fails_or_does_not_fit_changes_nothing(spark, rows, output):
+    publish(rows((JAN, "a")), output)
+    with pytest.raises(Exception, match="broke off"):
+        publish(rows((JAN, "b")).withColumn("value", F.raise_error("broke off").cast("string")), output)
+    with pytest.raises(ValueError, match="columns or format"):
+        publish(rows((FEB, "b")), output, delimited_text(","))
+    assert rows_of(read_table(spark, output)) == [(JAN, "a")]
+    assert rows_of(publish(rows((JAN, "b")), output, delimited_text(","))) == [(JAN, "b")]
+
+
+def test_the_first_use_of_a_folder_fixes_its_number_of_buckets(spark, output):
+    assert bucket_count(spark, output, 5) == bucket_count(spark, output, None) == 5
+    with pytest.raises(ValueError, match="5 buckets, not 6"):
+        bucket_count(spark, output, 6)
+
+
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, rows):
     [file] = materialize(rows((JAN, "a")).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from headroom import Rules, exposure_report_from_text, limit_summary_from_text, read_table
 from headroom.cli import main
-from headroom.sources.stored import StoredTable
 from tests.comparing import rows_of
 
 DAY = date(2026, 4, 29)
@@ -140,9 +139,8 @@ def test_month_end_command_stores_both_results(spark, files, output):
     main(["month-end", *statements, "--extract-date", str(DAY), "--output", output, "--format", "csv"])
 
     assert rows_of(read_table(spark, f"{output}/limit_summary").drop("extract_date")) == SUMMARY
-    stored = StoredTable(spark, f"{output}/exposure_report")
-    assert rows_of(stored.read().drop("extract_date")) == REPORT
-    [text] = Path(*stored.folders()).glob("*.csv")
+    assert rows_of(read_table(spark, f"{output}/exposure_report").drop("extract_date")) == REPORT
+    [text] = Path(output, "exposure_report", f"extract_date={DAY}").glob("*.csv")
     header, *lines = text.read_text().splitlines()
     assert header == REPORT_HEADER
     assert [line.split(",")[0] for line in lines] == [row[0] for row in REPORT]
