@@ -1,4 +1,7 @@
-"""The limit summary and the exposure report straight from one extract's text files."""
+"""The limit summary and the exposure report straight from text files.
+
+`read_statement` says how the files are read, and what `extract_date` and `multi_line` mean.
+"""
 
 from __future__ import annotations
 
@@ -6,47 +9,68 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headroom.functions.fields import normalize_key
+from headroom.operators.keyed import join_on_key
 from headroom.operators.limits import limit_summary
+from headroom.operators.report import REPORT_KEY
 from headroom.plans.reporting.report import save_exposure_report
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.stored import PARQUET, FileFormat
 from headroom.sources.text_files import read_statement
+from headroom.sources.workspace import in_parallel
 
 
 def limit_summary_from_text(
     spark: SparkSession,
     path: str | Sequence[str],
     delimiter: str,
-    extract_date: date,
+    extract_date: date | None,
     *,
+    multi_line: bool = False,
+    count_records: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The limit summary of a headed limit statement, ready to be given to the exposure report."""
-    return limit_summary(read_statement(spark, path, "limit", delimiter, extract_date), rules)
+    """The limit summary of a headed limit statement, ready to be given to the exposure report.
+
+    `count_records` adds two control totals by which the sender can tell that no record was lost or cut:
+    `limit_records`, all records read for the customer, and `note_breaks`, the line feeds in their notes.
+    """
+    statement = read_statement(spark, path, "limit", delimiter, extract_date, multi_line=multi_line, keep=["note"])
+    summary = limit_summary(statement, rules)
+    if not count_records:
+        return summary
+    totals = statement.groupBy("extract_date", normalize_key("liability_number").alias("liability_number")).agg(
+        F.count("*").alias("limit_records"),
+        F.coalesce(F.sum(F.regexp_count("note", F.lit("\n"))), F.lit(0)).alias("note_breaks"),
+    )
+    return join_on_key(summary, totals, REPORT_KEY, "inner")
 
 
 def exposure_report_from_text(
     summary: DataFrame,
     paths: Mapping[str, str | Sequence[str]],
     delimiter: str,
-    extract_date: date,
+    extract_date: date | None,
     output: str,
     *,
+    multi_line: bool = False,
     rules: Rules = DEFAULT_RULES,
     file_format: FileFormat = PARQUET,
 ) -> DataFrame:
-    """Store and return one extract's report, from a limit summary and the six balance statements' files.
+    """Publish and return the report, from a limit summary and the six balance statements' files.
 
-    `paths` maps loan, overdraft, overdue, card, guarantee and lc to their files. Other extracts, in the
-    summary or already stored at `output`, are left alone.
+    `paths` maps loan, overdraft, overdue, card, guarantee and lc to their files. Given an `extract_date`,
+    other extracts, in the summary or already at `output`, are left alone and are not returned.
     """
-    statements = {
-        source: read_statement(summary.sparkSession, path, source, delimiter, extract_date)
-        for source, path in paths.items()
-    }
-    summary = summary.where(summary["extract_date"] == extract_date)
-    stored = save_exposure_report(
-        summary, statements, output, rules=rules, file_format=file_format, covering=[extract_date]
-    )
-    return stored.where(stored["extract_date"] == extract_date)
+    spark = summary.sparkSession
+
+    def read(source: str) -> DataFrame:
+        return read_statement(spark, paths[source], source, delimiter, extract_date, multi_line=multi_line)
+
+    statements = dict(zip(paths, in_parallel(spark, read, paths), strict=True))
+    chosen, covering = (F.col("extract_date") == extract_date, [extract_date]) if extract_date else (F.lit(True), [])
+    return save_exposure_report(
+        summary.where(chosen), statements, output, rules=rules, file_format=file_format, covering=covering
+    ).where(chosen)

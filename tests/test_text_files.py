@@ -6,10 +6,12 @@ import gzip
 
 import pytest
 
-from headroom import MissingColumnsError, read_statement
-from tests.builders import JAN
+from headroom import MissingColumnsError, QuotingError, SurplusFieldsWarning, limit_summary_from_text, read_statement
+from tests.builders import FEB, JAN
 from tests.comparing import rows_of
 
+pytestmark = pytest.mark.filterwarnings("error::headroom.SurplusFieldsWarning")
+
 HEADER = "CIF_ID$OS_LC_AMOUNT$CONTRACT_CCY$CREDIT_LINE\n"
 
 
@@ -41,6 +43,56 @@ def test_quoted_line_breaks_on_request(read):
     assert read(HEADER + '1$2$"US\nD"$4\n', multi_line=True) == [("1", "2", "US\nD", "4")]
 
 
+@pytest.mark.parametrize(
+    ("body", "multi_line"),
+    [('1$2$"US\nD"$4\n', False), ('1$2$3$"a""\n', False), ('1$2$"US$4\n5$6$7$8\n', True), ('1$"2\n3$"4$5\n', True)],
+)
+def test_an_unclosed_quote_stops_the_job_and_names_the_file(read, body, multi_line):
+    with pytest.raises(QuotingError, match=r"statement \[north\] 100%.txt is never closed"):
+        read(HEADER + body, multi_line=multi_line)
+
+
+def test_a_quote_within_a_field_is_text(read):
+    assert read(HEADER + '1$5" disk$3$4\n') == [("1", '5" disk', "3", "4")]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_surplus_fields_are_reported(read, multi_line):
+    with pytest.warns(SurplusFieldsWarning, match="^2 records .*north"):
+        rows = read(HEADER + '1$2$3$4$5\n"$"$"$"$3$4\n6$7$8$9$$\n', multi_line=multi_line)
+    assert len(rows) == 3
+
+
+def test_a_note_of_several_lines_loses_no_limit(spark, tmp_path):
+    header = "NOTE$LIMIT_ID$LIABILITY_NUMBER$TXN_DATE$EXPIRY_DATE$DATE_TIME$REDUCING_LIMIT$INTERNAL_AMOUNT$AVAIL_AMT\n"
+    record = "{}$000000000{key}.0100000.01${key}$01/31/2026$20301231$20260101$N${key}000$0\n"
+    for day, note in ((JAN, "plain"), (FEB, '"one $\n\n""two"""')):
+        (folder := tmp_path / f"extract_date={day}").mkdir()
+        (folder / "limit.txt").write_text(header + record.format(note, key=2) + record.format("NA", key=1))
+    summary = limit_summary_from_text(spark, str(tmp_path), "$", None, multi_line=True, count_records=True)
+    assert rows_of(summary, "extract_date", "total_hm", "limit_records", "note_breaks") == [
+        (JAN, 1000, 1, 0),
+        (JAN, 2000, 1, 0),
+        (FEB, 1000, 1, 0),
+        (FEB, 2000, 1, 2),
+    ]
+
+
+def test_more_files_take_no_more_jobs(spark, tmp_path):
+    def jobs_for(count):
+        (folder := tmp_path / str(count)).mkdir()
+        for number in range(count):
+            (folder / f"{number}.txt").write_text(HEADER + "a$b$c$d\n")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(folder))
+        try:
+            assert read_statement(spark, str(folder), "lc", "$", JAN).count() == count
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(folder)))
+
+    assert jobs_for(30) <= jobs_for(2) < 12
+
+
 def test_each_file_has_its_own_column_order(read, tmp_path):
     other = '\N{ZERO WIDTH NO-BREAK SPACE}"Credit Line"$$ContractCcy$Ghi chú$OS.LC.AMOUNT$CifId$CIF_ID\nh$-$g$-$f$e$-\n'
     (tmp_path / "south.txt.gz").write_bytes(gzip.compress(other.encode()))
