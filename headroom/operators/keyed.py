@@ -1,4 +1,4 @@
-"""Selecting and replacing rows by key. A null key is a key like any other here: limits can have one."""
+"""Joining and replacing rows by key. A null key is a key like any other here: limits can have one."""
 
 from __future__ import annotations
 
@@ -15,16 +15,6 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values appear in `keys`, under the same column names."""
-    return join_on_key(rows, keys, keys.columns, "left_semi")
-
-
-def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """`stored` without the rows whose values appear in `keys`, and with `rows` in their place."""
-    return join_on_key(stored, keys, keys.columns, "left_anti").unionByName(rows)
-
-
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """`stored` with each changed key's row replaced or added. `changes` is read twice."""
-    return replace_keys(stored, changes.select(*key), changes)
+    return join_on_key(stored, changes.select(*key), key, "left_anti").unionByName(changes)

@@ -3,4 +3,7 @@
 Each module has a `start_...` function that takes streaming DataFrames from any source and an output
 folder, which also holds the checkpoint: start it again on the same folder and it goes on where it
 stopped. Beside it stands a `stream_...` job that replays archived tables through it.
+
+What a job must remember lies in its own stored tables, not in Spark's state. So there is no watermark,
+no row is ever too late, and a job can resume under any number of partitions.
 """

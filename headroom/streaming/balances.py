@@ -10,6 +10,8 @@ from headroom.functions.money import MONEY
 from headroom.operators.balances import merge_subtotals, source_positions, subtotals
 from headroom.operators.limits import CUSTOMER
 from headroom.rules import DEFAULT_RULES, Rules
+from headroom.sources.buckets import Buckets, bucket_count
+from headroom.sources.layouts import required_columns
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data, Tables
 from headroom.sources.workspace import output_folder
@@ -19,33 +21,23 @@ from headroom.streaming.replay import DELIVERIES, replay_statements
 LOAN_BALANCE_SCHEMA = f"extract_date date, customer string, loaiduno string, loan_count long, duno {MONEY}"
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+def new_loan_positions(batch: MicroBatch, statement: DataFrame, buckets: int, rules: Rules) -> DataFrame:
+    """The positions of a batch's loan rows, less those that this or any earlier batch has already brought.
 
-    `dropDuplicates` would send every copy of a row to one task, whereas an aggregate merges copies
-    before the shuffle. All rows of a batch get the same time, so a row is new if it has had no other.
+    Every distinct loan row is kept in `distinct_loans` with the batch that first had it, in a bucket
+    chosen by the whole row. A batch opens only the buckets and extracts of its own rows, so old extracts
+    cost nothing until a row for one of them arrives, and no row is ever too late.
     """
-    return (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
 
+    def first_sightings(loans: DataFrame) -> DataFrame:
+        arriving = batch.cached(loans.withColumn("batch", F.lit(batch.number)))
+        touched = Buckets.of(arriving, loans.columns, buckets)
+        so_far = batch.stored("distinct_loans", arriving.schema, touched).unionByName(arriving)
+        batch.rewrite("distinct_loans", touched, so_far.groupBy(*loans.columns).agg(F.min("batch").alias("batch")))
+        stored = batch.stored("distinct_loans", arriving.schema, touched)
+        return stored.where(F.col("batch") == batch.number).drop("batch")
 
-def new_positions(stream: DataFrame, source: str, rules: Rules, close_after: str | None) -> DataFrame:
-    """The positions that each batch of a statement adds. Spark's state remembers the loans seen so far.
-
-    By default that state is kept for good, so no row is ever too late. With `close_after`, such as
-    "120 days", an extract that far behind the newest is closed: its state is freed and it takes no
-    more loans.
-    """
-    if close_after and source == "loan":
-        stream = stream.withColumn("extract_date", F.to_timestamp("extract_date"))
-        stream = stream.withWatermark("extract_date", close_after)
-    positions = source_positions(stream, source, rules, distinct=_first_sightings)
-    return positions.withColumn("extract_date", F.to_date("extract_date"))
+    return source_positions(statement, "loan", rules, distinct=first_sightings)
 
 
 def start_loan_balances(
@@ -53,20 +45,23 @@ def start_loan_balances(
     output: str,
     *,
     rules: Rules = DEFAULT_RULES,
-    close_after: str | None = None,
+    buckets: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `loan_balances` equal to the debt per customer and class of all distinct loan rows so far."""
+    count = bucket_count(statement.sparkSession, output, buckets)
 
     def update(batch: MicroBatch) -> None:
-        so_far = batch.stored("loan_balances", LOAN_BALANCE_SCHEMA).selectExpr(
+        positions = new_loan_positions(batch, batch.rows, count, rules)
+        touched = Buckets.of(positions, ["customer"], count)
+        so_far = batch.stored("loan_balances", LOAN_BALANCE_SCHEMA, touched).selectExpr(
             *CUSTOMER, "'loan' AS source", "loaiduno", "loan_count AS row_count", "duno AS amount"
         )
-        merged = merge_subtotals(so_far.unionByName(subtotals(batch.rows, rules)), rules)
+        merged = merge_subtotals(so_far.unionByName(subtotals(positions, rules)), rules)
         published = merged.selectExpr(*CUSTOMER, "loaiduno", "row_count AS loan_count", "amount AS duno")
-        batch.replace("loan_balances", published)
+        batch.rewrite("loan_balances", touched, published)
 
-    return start_job(new_positions(statement, "loan", rules, close_after), output, update, "update", every)
+    return start_job(required_columns(statement, "loan"), output, update, every)
 
 
 def stream_loan_balances(

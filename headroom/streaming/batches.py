@@ -2,33 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
-from threading import RLock
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from headroom.sources.folders import Folder
+from headroom.sources.buckets import Buckets
 from headroom.sources.stored import StoredTable
 
-# Used wherever the session does not say otherwise.
-STATE_SETTINGS = {
-    # State grows with the book, so it is kept off the heap and checkpointed as changes only.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A join keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Each task merges its own rows into sessions, so a large branch does not reach one task row by row.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-_STARTING = RLock()
-
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -42,14 +28,30 @@ class MicroBatch:
     output: str
     number: int
     rows: DataFrame
-    extracts: tuple[date | None, ...]
+    cleanup: ExitStack
+
+    @cached_property
+    def extracts(self) -> tuple[date | None, ...]:
+        return tuple(day for (day,) in self.rows.select("extract_date").distinct().collect())
 
-    def stored(self, name: str, schema: StructType | str) -> DataFrame:
-        """What a table holds now for the extracts that this batch touches."""
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """`rows`, computed once and kept until the batch ends."""
+        self.cleanup.callback(rows.unpersist)
+        return rows.persist()
+
+    def stored(self, name: str, schema: StructType | str, buckets: Buckets | None = None) -> DataFrame:
+        """What a table holds now in some `buckets`, or else for the extracts that this batch touches."""
+        if buckets:
+            return buckets.read(f"{self.output}/{name}", schema)
         return self._table(name).read_or_empty(schema, only=self.extracts)
 
+    def rewrite(self, name: str, buckets: Buckets, rows: DataFrame, lasting: DataFrame | None = None) -> None:
+        """Make `rows` the content of some of the table's buckets, and append any `lasting` rows."""
+        if self._is_pending(name):
+            buckets.write(f"{self.output}/{name}", rows, lasting, batch=self.number)
+
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the table's content for the extracts that this batch touches."""
+        """Make `rows` the content of a small table for the extracts that this batch touches."""
         if self._is_pending(name):
             self._table(name).replace_partitions(rows, covering=self.extracts, batch=self.number)
 
@@ -64,53 +66,17 @@ class MicroBatch:
         return self._table(name).notes().get("batch", -1) < self.number
 
 
-def checkpoint_of(output: str) -> str:
-    return f"{output}/_checkpoint"
-
-
 def start_job(
-    stream: DataFrame, output: str, handle: Callable[[MicroBatch], None], mode: str, every: str | None
+    stream: DataFrame, output: str, handle: Callable[[MicroBatch], None], every: str | None
 ) -> StreamingQuery:
     """Hand each batch of `stream` to `handle`, at an interval such as "5 minutes" or else until caught up."""
-    spark = stream.sparkSession
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        rows.persist()
-        try:
-            # This computes the whole batch, which commits its state even if every write is then skipped.
-            if extracts := tuple(day for (day,) in rows.select("extract_date").distinct().collect()):
-                handle(MicroBatch(spark, output, number, rows, extracts))
-        finally:
-            rows.unpersist()
-
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_of(output))
+        with ExitStack() as cleanup:
+            batch = MicroBatch(stream.sparkSession, output, number, rows, cleanup)
+            if batch.cached(rows).count():
+                handle(batch)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with query_settings(spark, {name: spark.conf.get(name, usual) for name, usual in STATE_SETTINGS.items()}):
-        return writer.foreachBatch(run_batch).start()
-
-
-def has_state(spark: SparkSession, output: str) -> bool:
-    """Whether a job has completed any batch."""
-    return bool(Folder(spark, checkpoint_of(output)).children("commits"))
-
-
-def read_state(spark: SparkSession, output: str, **options: str) -> DataFrame:
-    """What a job's stateful operator holds after its last complete batch."""
-    return spark.read.format("statestore").options(**options).load(checkpoint_of(output))
-
-
-@contextmanager
-def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings just while a streaming query starts, which takes its own copy of them."""
-    with _STARTING:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    return writer.foreachBatch(run_batch).start()

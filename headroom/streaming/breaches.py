@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from headroom.functions.fields import normalize_key
 from headroom.functions.money import MONEY
 from headroom.operators import limits, report
-from headroom.operators.balances import SUBTOTAL, merge_subtotals, subtotals
-from headroom.operators.keyed import having_keys, replace_keys
+from headroom.operators.balances import SUBTOTAL, merge_subtotals, positions, subtotals
 from headroom.operators.rows import stack
 from headroom.rules import DEFAULT_RULES, Rules
-from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS
+from headroom.sources.buckets import Buckets, bucket_count
+from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS, required_columns
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data, Tables
 from headroom.sources.workspace import output_folder
-from headroom.streaming.balances import new_positions
+from headroom.streaming.balances import new_loan_positions
 from headroom.streaming.batches import MicroBatch, start_job
 from headroom.streaming.limits import merge_and_summarize
 from headroom.streaming.replay import DELIVERIES, replay_statements
@@ -35,42 +36,45 @@ def start_breach_alerts(
     output: str,
     *,
     rules: Rules = DEFAULT_RULES,
-    close_after: str | None = None,
+    buckets: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `open_alerts` equal to the breaches in all rows so far, and append each change to `alert_log`.
 
     `statements` maps all seven kinds to their streams. Limits and balances are stored apart, so either
-    may come first, and only the customers of a batch are checked again.
+    may come first, however late. Only the buckets of a batch's own customers are checked again.
     """
+    count = bucket_count(statements["limit"].sparkSession, output, buckets)
+    source = F.col("source")
 
     def update(batch: MicroBatch) -> None:
-        customers = batch.rows.select(*limits.CUSTOMER).distinct()
-        is_limit = F.isnull("source")
-        summary = merge_and_summarize(batch, batch.rows.where(is_limit).select(*limits.LINE_COLUMNS), customers, rules)
-        balances = _add_positions(batch, batch.rows.where(~is_limit), customers, rules)
-        _update_alerts(batch, report.limit_breaches(report.exposure_report(summary, balances)), customers)
+        touched = Buckets.of(batch.rows, ["customer"], count)
+        lines = batch.rows.where(F.isnull(source)).select(*limits.LINE_COLUMNS)
+        summary = merge_and_summarize(batch, lines, touched, rules)
+        new_loans = new_loan_positions(batch, batch.rows.where(source == "loan").select("written.*"), count, rules)
+        added = subtotals(stack([new_loans, batch.rows.where(source != "loan")]), rules)
+        known = batch.stored("subtotals", added.schema, touched)
+        batch.rewrite("subtotals", touched, merge_subtotals(known.unionByName(added), rules))
+        exposures = report.exposure_report(summary, batch.stored("subtotals", added.schema, touched))
+        _update_alerts(batch, batch.cached(report.limit_breaches(exposures)), touched)
 
     candidates = limits.candidate_limits(limits.typed_limits(statements["limit"], rules), rules)
-    positions = stack(new_positions(statements[source], source, rules, close_after) for source in BALANCE_SOURCES)
-    return start_job(stack([candidates, positions.select(*SUBTOTAL, "amount")]), output, update, "update", every)
-
-
-def _add_positions(batch: MicroBatch, positions: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
-    """Add a batch's own subtotals to `subtotals`, and return those of `customers` over all batches."""
-    added = subtotals(positions, rules)
-    batch.append("subtotals", added)
-    return merge_subtotals(having_keys(batch.stored("subtotals", added.schema), customers), rules)
+    others = positions({kind: statements[kind] for kind in BALANCE_SOURCES if kind != "loan"}, rules)
+    # Whether a loan row counts depends on the batches before it, so it travels as written.
+    loans = required_columns(statements["loan"], "loan").select(
+        "extract_date",
+        F.lit("loan").alias("source"),
+        normalize_key("customer").alias("customer"),
+        F.struct("*").alias("written"),
+    )
+    return start_job(stack([candidates, others.select(*SUBTOTAL, "amount"), loans]), output, update, every)
 
 
-def _update_alerts(batch: MicroBatch, breaches: DataFrame, customers: DataFrame) -> None:
-    """The log goes first and the open alerts follow from it, so a stop between the two loses nothing."""
-    alerts = batch.stored("open_alerts", breaches.schema)
-    events = alert_events(having_keys(alerts, customers), breaches).withColumn("batch", F.lit(batch.number))
-    batch.append("alert_log", events)
-    logged = batch.stored("alert_log", events.schema).where(F.col("batch") == batch.number)
-    still_open = logged.where(F.col("event") != "cleared").select(*alerts.columns)
-    batch.replace("open_alerts", replace_keys(alerts, logged.select(*ALERT_KEY), still_open))
+def _update_alerts(batch: MicroBatch, breaches: DataFrame, touched: Buckets) -> None:
+    """The log goes first, while the open alerts still show what has changed, so a stop between loses nothing."""
+    events = alert_events(batch.stored("open_alerts", breaches.schema, touched), breaches)
+    batch.append("alert_log", events.withColumn("batch", F.lit(batch.number)))
+    batch.rewrite("open_alerts", touched, breaches)
 
 
 def alert_events(before: DataFrame, now: DataFrame) -> DataFrame:

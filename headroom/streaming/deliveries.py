@@ -2,80 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headroom.functions.fields import is_late
-from headroom.functions.money import MONEY, or_zero
+from headroom.functions.money import MONEY, sum_or_zero
 from headroom.operators.balances import typed_balances
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data, Tables
 from headroom.sources.workspace import output_folder
-from headroom.streaming.batches import has_state, read_state, start_job
+from headroom.streaming.batches import MicroBatch, start_job
 from headroom.streaming.replay import DELIVERIES, replay_statements
 
 SESSION_SCHEMA = (
     "extract_date date, branch string, started_at timestamp, ended_at timestamp, "
     f"row_count long, unreadable_count long, amount {MONEY}, is_late boolean"
 )
-# Spark holds an open session as its key, its window and its aggregates in order; a sum takes two fields.
-_OPEN_SESSION = (
-    "struct<extract_date: date, branch: string, window: struct<start: timestamp, end: timestamp>, "
-    "started_at: timestamp, ended_at: timestamp, row_count: long, readable_count: long, "
-    f"amount: {MONEY}, amount_is_empty: boolean>"
-)
+_SENDER = ("extract_date", "branch")
 
 
 def start_delivery_sessions(
-    statement: DataFrame,
-    output: str,
-    *,
-    gap: str = "30 minutes",
-    disorder: str = "1 hour",
-    every: str | None = None,
+    statement: DataFrame, output: str, *, gap: timedelta = timedelta(minutes=30), every: str | None = None
 ) -> StreamingQuery:
-    """Append each burst of a branch's loan rows to `sessions`, once a silence longer than `gap` ends it.
+    """Keep in `sessions` each burst of a branch's loan rows, which a silence longer than `gap` closes.
 
-    Time is that of arrival, so even months-old rows are on time. The stream may lag behind
-    `received_at` order by `disorder`.
+    Time is that of arrival. A burst is stored from its first row on, and rows may come in any order:
+    one that lands late still extends its burst, or joins two that it falls between.
     """
-    totals = (
-        typed_balances(statement, "loan", keep=["received_at"])
-        .select("extract_date", "branch", "amount", "received_at")
-        .withWatermark("received_at", disorder)
-        .groupBy("extract_date", "branch", F.session_window("received_at", gap))
-        .agg(
-            F.min("received_at").alias("started_at"),
-            F.max("received_at").alias("ended_at"),
-            F.count("*").alias("row_count"),
-            F.count("amount").alias("readable_count"),
-            F.sum("amount").alias("amount"),
-        )
-    )
-    return start_job(_describe(totals), output, lambda batch: batch.append("sessions", batch.rows), "append", every)
-
-
-def _describe(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "extract_date",
-        "branch",
-        "started_at",
-        "ended_at",
-        "row_count",
-        (F.col("row_count") - F.col("readable_count")).alias("unreadable_count"),
-        or_zero("amount").alias("amount"),
-        is_late("started_at").alias("is_late"),
+
+    def update(batch: MicroBatch) -> None:
+        known = batch.stored("sessions", SESSION_SCHEMA).drop("is_late")
+        batch.replace("sessions", _join_bursts(known.unionByName(batch.rows), gap // timedelta(microseconds=1)))
+
+    single_rows = typed_balances(statement, "loan", keep=["received_at"]).select(
+        *_SENDER,
+        F.col("received_at").alias("started_at"),
+        F.col("received_at").alias("ended_at"),
+        F.lit(1).alias("row_count"),
+        F.isnull("amount").cast("int").alias("unreadable_count"),
+        "amount",
     )
+    return start_job(single_rows, output, update, every)
 
 
-def all_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """The closed sessions of a job at rest, and the last ones, which no later row has closed yet."""
-    closed = StoredTable(spark, f"{output}/sessions").read_or_empty(SESSION_SCHEMA)
-    if not has_state(spark, output):
-        return closed
-    still_open = read_state(spark, output).select(F.col("value").cast(_OPEN_SESSION)).select("value.*")
-    return closed.unionByName(_describe(still_open))
+def _join_bursts(bursts: DataFrame, gap: int) -> DataFrame:
+    """Merge the bursts that lie at most `gap` microseconds apart.
+
+    Those that start in the same tick of a clock with that period always belong together. They are
+    merged first, inside each task, so the window sees one row per tick however large the branch is.
+    """
+    totals = (
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *(F.sum(name).alias(name) for name in ("row_count", "unreadable_count")),
+        sum_or_zero("amount").alias("amount"),
+    )
+    in_time = Window.partitionBy(*_SENDER).orderBy("started_at")
+    heard_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        bursts.groupBy(*_SENDER, F.expr(f"unix_micros(started_at) DIV {gap + 1}"))
+        .agg(*totals)
+        .withColumn("opens", F.unix_micros("started_at") - F.unix_micros(heard_until) > gap)
+        .withColumn("session", F.count_if("opens").over(in_time))
+        .groupBy(*_SENDER, "session")
+        .agg(*totals)
+        .drop("session")
+        .withColumn("is_late", is_late("started_at"))
+    )
 
 
 def stream_delivery_sessions(
@@ -88,4 +84,4 @@ def stream_delivery_sessions(
         return start_delivery_sessions(streams["loan"], output)
 
     replay_statements(Tables(spark, data), ("loan",), output, start, deliveries)
-    return all_sessions(spark, output)
+    return StoredTable(spark, f"{output}/sessions").read_or_empty(SESSION_SCHEMA)

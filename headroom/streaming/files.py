@@ -40,7 +40,7 @@ def start_file_loading(
         so_far = batch.stored("receipts", entries.schema).unionByName(entries)
         batch.replace("receipts", so_far.groupBy(*RECEIPT_KEY).agg(*totals))
 
-    return start_job(feed.parse_lines(lines, layouts), output, load, "append", every)
+    return start_job(feed.parse_lines(lines, layouts), output, load, every)
 
 
 def _receipt_entries(parsed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The limit summary, kept current while limit rows arrive.
 
 A new row can overturn old ones: a higher serial replaces a line, and a parent withdraws the cards. So
-the summary cannot be added to. Each batch appends its best row per line instead, cards included, and
-only its own customers are summarised again from what has been appended for them.
+the summary cannot be added to. The best row of every line is kept instead, cards included, and only
+the buckets of a batch's own customers are merged and summarised again.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from headroom.operators import limits
-from headroom.operators.keyed import having_keys, replace_keys
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
+from headroom.sources.buckets import Buckets, bucket_count
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data
 from headroom.sources.workspace import output_folder
@@ -21,26 +21,31 @@ from headroom.streaming.batches import MicroBatch, start_job
 from headroom.streaming.replay import DELIVERIES, replay_statements
 
 
-def merge_and_summarize(batch: MicroBatch, candidates: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
-    """Add a batch's candidate rows to `limit_lines`, and return the summary rows of `customers`."""
-    batch.append("limit_lines", limits.latest_limit(candidates))
-    lines = limits.latest_limit(having_keys(batch.stored("limit_lines", candidates.schema), customers))
+def merge_and_summarize(batch: MicroBatch, candidates: DataFrame, touched: Buckets, rules: Rules) -> DataFrame:
+    """Merge a batch's candidate rows into `limit_lines`, and return the summary of the `touched` buckets."""
+    known = batch.stored("limit_lines", candidates.schema, touched)
+    batch.rewrite("limit_lines", touched, limits.latest_limit(known.unionByName(candidates)))
+    lines = batch.stored("limit_lines", candidates.schema, touched)
     return limits.summarize_lines(limits.cards_without_parent(lines), rules)
 
 
 def start_limit_summary(
-    statement: DataFrame, output: str, *, rules: Rules = DEFAULT_RULES, every: str | None = None
+    statement: DataFrame,
+    output: str,
+    *,
+    rules: Rules = DEFAULT_RULES,
+    buckets: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `limit_summary` equal to the summary of all limit rows so far, however late they come."""
+    count = bucket_count(statement.sparkSession, output, buckets)
 
     def update(batch: MicroBatch) -> None:
-        customers = batch.rows.select(*limits.CUSTOMER).distinct()
-        fresh = merge_and_summarize(batch, batch.rows, customers, rules)
-        affected = customers.withColumnRenamed("customer", "liability_number")
-        batch.replace("limit_summary", replace_keys(batch.stored("limit_summary", fresh.schema), affected, fresh))
+        touched = Buckets.of(batch.rows, ["customer"], count)
+        summary = merge_and_summarize(batch, batch.rows, touched, rules)
+        batch.rewrite("limit_summary", touched.keyed_by("liability_number"), summary)
 
-    candidates = limits.candidate_limits(limits.typed_limits(statement, rules), rules)
-    return start_job(candidates, output, update, "append", every)
+    return start_job(limits.candidate_limits(limits.typed_limits(statement, rules), rules), output, update, every)
 
 
 def stream_limit_summary(

@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
 from datetime import timedelta
-from math import isqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headroom.functions.fields import is_real_customer
 from headroom.functions.money import MONEY
 from headroom.operators.balances import debit_balances, typed_balances
+from headroom.operators.keyed import join_on_key
+from headroom.operators.limits import CUSTOMER
 from headroom.operators.rows import stack
-from headroom.operators.skew import lane_count
-from headroom.plans.book import CreditBook
+from headroom.operators.skew import salted_join
+from headroom.sources.buckets import Buckets, bucket_count
 from headroom.sources.stored import StoredTable
-from headroom.sources.tables import Data
+from headroom.sources.tables import Data, Tables
 from headroom.sources.workspace import output_folder
-from headroom.streaming.batches import MicroBatch, has_state, read_state, start_job
+from headroom.streaming.batches import MicroBatch, start_job
 from headroom.streaming.replay import DELIVERIES, replay_statements
 
-ITEM = ("extract_date", "customer", "overdue_contract", "overdue_amount", "received_at")
+ITEM = (*CUSTOMER, "overdue_contract", "overdue_amount", "received_at")
 WORK_LIST_SCHEMA = (
     f"extract_date date, customer string, overdue_contract string, overdue_amount {MONEY}, "
     f"received_at timestamp, account string, overdrawn {MONEY}"
 )
-_CELL = ("extract_date", "customer", "item_lane", "account_lane")
 
 
 def start_overdue_matching(
@@ -37,118 +35,68 @@ def start_overdue_matching(
     output: str,
     *,
     within: timedelta = timedelta(hours=48),
-    disorder: str = "1 hour",
-    lanes: Mapping[str, int] | None = None,
+    buckets: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append to `work_list` each overdue item with each overdrawn account that arrives `within` reach of it.
 
-    An item that finds none is appended alone once its time is up. Either stream may lag behind
-    `received_at` order by `disorder`.
-
-    A streaming join cannot split a hot key by itself. A customer given n `lanes` is joined on a grid
-    of n by n cells, with each item in one row and each account in one column, so that every pair
-    meets once. Keep `lanes` the same for the life of an output folder.
+    An item that has found none is listed alone at once, and that line gives way to its pairs if an
+    account turns up after all. Both sides are kept in `arrivals`, so rows may come in any order.
     """
-    width = _lanes_of_customer(lanes or {})
-
-    def on_grid(typed: DataFrame, own_lane: str, other_lane: str) -> DataFrame:
-        return typed.where(is_real_customer()).select(
-            "extract_date",
-            "customer",
-            "contract",
-            F.col("amount").cast(MONEY),
-            "received_at",
-            F.unix_micros("received_at").alias("moment"),
-            width.alias("width"),
-            F.pmod(F.hash("contract", "amount", "received_at", F.spark_partition_id()), width).alias(own_lane),
-            F.explode(F.sequence(F.lit(0), width - 1)).alias(other_lane),
-        )
-
-    items = (
-        on_grid(typed_balances(overdue, "overdue", keep=["received_at"]), "item_lane", "account_lane")
-        .withColumnsRenamed({"contract": "overdue_contract", "amount": "overdue_amount"})
-        .withWatermark("received_at", disorder)
-    )
-    overdrawn = debit_balances(typed_balances(overdrafts, "overdraft", keep=["received_at"]))
-    accounts = (
-        on_grid(overdrawn, "account_lane", "item_lane")
-        .selectExpr(
-            *(f"{name} AS _{name}" for name in (*_CELL, "moment")),
-            "contract AS account",
-            "amount AS overdrawn",
-            "received_at AS seen_at",
-        )
-        .withWatermark("seen_at", disorder)
-    )
-    in_reach = F.abs(F.col("moment") - F.col("_moment")) <= within // timedelta(microseconds=1)
-    # Spark frees state by a range of timestamps. It counts that range in local days, which clock changes shorten.
-    held_for = F.lit(within + timedelta(hours=1))
-    held = F.col("seen_at").between(F.col("received_at") - held_for, F.col("received_at") + held_for)
-    same_cell = [F.col(name) == F.col(f"_{name}") for name in _CELL]
-
-    def append(batch: MicroBatch) -> None:
-        pairs = batch.rows.where(F.isnotnull("overdrawn")).select(*ITEM, "account", "overdrawn")
-        batch.append("work_list", stack([pairs, _unmatched(batch.rows.where(F.isnull("overdrawn")))]))
-
-    return start_job(items.join(accounts, [*same_cell, held, in_reach], "left"), output, append, "append", every)
+    count = bucket_count(overdue.sparkSession, output, buckets)
+    reach = within // timedelta(microseconds=1)
+
+    def update(batch: MicroBatch) -> None:
+        touched = Buckets.of(batch.rows, ["customer"], count)
+        # The serial number tells exact copies apart, so that even they can be spread over tasks.
+        arriving = batch.rows.withColumns({"batch": F.lit(batch.number), "serial": F.monotonically_increasing_id()})
+        batch.rewrite("arrivals", touched, batch.stored("arrivals", arriving.schema, touched).unionByName(arriving))
+
+        arrivals, is_new = batch.stored("arrivals", arriving.schema, touched), F.col("batch") == batch.number
+        accounts = arrivals.where("source = 'overdraft'")
+        items = arrivals.where("source = 'overdue'")
+        items = items.withColumnsRenamed({"contract": "overdue_contract", "amount": "overdue_amount"})
+        fresh = (items.where(is_new), accounts), (items.where(~is_new), accounts.where(is_new))
+        pairs = batch.cached(stack(matching_pairs(*sides, reach) for sides in fresh))
+        waiting = stack([batch.stored("work_list", WORK_LIST_SCHEMA, touched), items.where(is_new).select(*ITEM)])
+        alone = join_on_key(waiting, pairs.select(*ITEM).distinct(), ITEM, "left_anti")
+        batch.rewrite("work_list", touched, alone, lasting=pairs)
 
-
-def _lanes_of_customer(lanes: Mapping[str, int]) -> Column:
-    customers = defaultdict(list)
-    for customer, width in lanes.items():
-        customers[width].append(customer)
-    return F.coalesce(*(F.when(F.col("customer").isin(keys), width) for width, keys in customers.items()), F.lit(1))
+    overdrawn = debit_balances(typed_balances(overdrafts, "overdraft", keep=["received_at"]))
+    rows = stack([typed_balances(overdue, "overdue", keep=["received_at"]), overdrawn]).where(is_real_customer())
+    rows = rows.select(*CUSTOMER, "source", "contract", F.col("amount").cast(MONEY), "received_at")
+    return start_job(rows, output, update, every)
 
 
-def _unmatched(misses: DataFrame) -> DataFrame:
-    """The items that missed in every cell of their row, each as often as it was sent.
+def matching_pairs(items: DataFrame, accounts: DataFrame, reach: int) -> DataFrame:
+    """Each item with each of its customer's accounts that arrived at most `reach` microseconds from it.
 
-    An item's copies share its arrival time, so they all run out of time in the same batch.
+    Time is cut into periods of that length, and an account meets only the items of its own period and
+    the two beside it. Every customer's items are spread over lanes, so a hot one needs no special care.
     """
-    return (
-        misses.groupBy(*ITEM, "width")
-        .agg(F.count_distinct("account_lane").alias("cells"), F.count("*").alias("misses"))
-        .where("cells = width")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.expr("misses DIV cells"))))
-        .select(*ITEM)
+    period = F.expr(f"unix_micros(received_at) DIV {reach + 1}")
+    nearby = accounts.select(
+        *CUSTOMER,
+        F.col("contract").alias("account"),
+        F.col("amount").alias("overdrawn"),
+        F.unix_micros("received_at").alias("moment"),
+        F.explode(F.sequence(period - 1, period + 1)).alias("period"),
     )
-
-
-def work_list(spark: SparkSession, output: str) -> DataFrame:
-    """The stored work list of a job at rest, and the items that are still waiting for a first match."""
-    stored = StoredTable(spark, f"{output}/work_list").read_or_empty(WORK_LIST_SCHEMA)
-    if not has_state(spark, output):
-        return stored
-    buffered = read_state(spark, output, storeName="left-keyWithIndexToValue").select("value.*")
-    return stack([stored, _unmatched(buffered.where("NOT matched"))])
-
-
-def lanes_for_hot_customers(rows: DataFrame, rows_per_lane: int = 10_000) -> dict[str, int]:
-    """How many lanes to give the largest customers of past rows. At most one entry per shuffle partition."""
-    partitions = lane_count(rows.sparkSession)
-    largest = (
-        rows.where(is_real_customer())
-        .groupBy("customer")
-        .count()
-        .where(F.col("count") > rows_per_lane)
-        .orderBy(F.desc("count"), "customer")
-        .take(partitions)
+    return (
+        salted_join(items.withColumn("period", period), nearby, [*CUSTOMER, "period"], spread_by=["batch", "serial"])
+        .where(F.abs(F.unix_micros("received_at") - F.col("moment")) <= reach)
+        .select(*ITEM, "account", "overdrawn")
     )
-    return {customer: min(size // rows_per_lane, isqrt(partitions)) + 1 for customer, size in largest}
 
 
 def stream_overdue_matches(
     spark: SparkSession, data: Data, *, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Replay the archived overdue and overdraft statements, and return the whole work list."""
-    book = CreditBook(spark, data)
     output = output_folder(spark, output, "overdue_matches")
-    kinds = ("overdue", "overdraft")
-    lanes = lanes_for_hot_customers(book.typed_balances(*kinds))
 
     def start(streams: dict[str, DataFrame]) -> StreamingQuery:
-        return start_overdue_matching(streams["overdue"], streams["overdraft"], output, lanes=lanes)
+        return start_overdue_matching(streams["overdue"], streams["overdraft"], output)
 
-    replay_statements(book, kinds, output, start, deliveries)
-    return work_list(spark, output)
+    replay_statements(Tables(spark, data), ("overdue", "overdraft"), output, start, deliveries)
+    return StoredTable(spark, f"{output}/work_list").read_or_empty(WORK_LIST_SCHEMA)

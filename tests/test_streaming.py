@@ -11,17 +11,18 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from headroom import read_table
+from headroom.sources.buckets import bucket_count
 from headroom.sources.layouts import STATEMENT_KINDS
+from headroom.sources.stored import FileFormat, StoredTable
 from headroom.streaming.balances import start_loan_balances, stream_loan_balances
-from headroom.streaming.batches import read_state
 from headroom.streaming.breaches import start_breach_alerts
-from headroom.streaming.deliveries import all_sessions, start_delivery_sessions
+from headroom.streaming.deliveries import start_delivery_sessions
 from headroom.streaming.files import stream_statement_files
 from headroom.streaming.limits import start_limit_summary
-from headroom.streaming.overdue import lanes_for_hot_customers, start_overdue_matching, work_list
+from headroom.streaming.overdue import start_overdue_matching
 from tests.awkward import awkward_tables
-from tests.builders import APR, CARD, JAN, PARENT, STANDALONE, after, balance, limit, loan, statement_schema
-from tests.comparing import assert_every_line_is_stored_once, assert_same_rows, expected_rows, frame, rows_of
+from tests.builders import APR, CARD, FEB, JAN, PARENT, STANDALONE, after, balance, limit, loan, statement_schema
+from tests.comparing import assert_every_line_is_stored_once, assert_same_rows, expected_rows, rows_of
 from tests.stopping import stopped_before_commit
 
 
@@ -74,19 +75,48 @@ def test_a_loan_counts_once_across_batches_and_stops(spark, deliver, output):
     assert balances_after(loan(1, 50, received_at=after(APR, days=99))) == [("1", 2, 250), ("2", 2, None)]
 
 
-def test_copies_of_a_loan_are_merged_before_they_are_shuffled(deliver, output, capsys):
-    query = start_loan_balances(deliver(loan=[loan(1, 200)] * 1000)["loan"], output)
-    query.awaitTermination()
-    query.explain()
-    before_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
-    assert "partial_min" in before_shuffle
+def test_a_loan_that_is_200_days_late_counts_and_its_copies_do_not(spark, deliver, output):
+    late, july = {"received_at": after(JAN, days=200)}, date(2026, 7, 31)
+    for rows in ([loan(1, 200)] * 1000, [loan(1, 90, day=july)], [loan(1, 5, **late), loan(1, 200, **late)]):
+        start_loan_balances(deliver(loan=rows)["loan"], output).awaitTermination()
+    assert rows_of(read_table(spark, f"{output}/loan_balances"), "loan_count", "duno") == [(1, 90), (2, 205)]
 
 
-def test_closing_old_extracts_frees_their_state_and_keeps_their_balances(spark, deliver, output):
-    for rows in ([loan(1, 200)], [loan(1, 90, day=APR)], [loan(1, 5), loan(1, 9, day=APR)]):
-        start_loan_balances(deliver(loan=rows)["loan"], output, close_after="60 days").awaitTermination()
-    assert rows_of(read_table(spark, f"{output}/loan_balances"), "extract_date", "duno") == [(JAN, 200), (APR, 99)]
-    assert rows_of(read_state(spark, output).select("key.amount")) == [(9,), (90,)]
+@pytest.mark.parametrize(
+    ("start", "tables"),
+    [
+        (lambda streams, output: start_loan_balances(streams["loan"], output), "distinct_loans loan_balances"),
+        (lambda streams, output: start_limit_summary(streams["limit"], output), "limit_lines limit_summary"),
+        (start_breach_alerts, "distinct_loans limit_lines subtotals open_alerts"),
+    ],
+    ids=["balances", "summary", "alerts"],
+)
+def test_one_customers_row_rewrites_one_bucket_of_one_extract(spark, deliver, output, start, tables):
+    def folders_after(customers, days, serial):
+        limits = [limit(key, PARENT, 1, serial=f"0{serial}", day=day) for key in customers for day in days]
+        loans = [loan(key, 10 + serial, day=day) for key in customers for day in days]
+        start(deliver(limit=limits, loan=loans), output).awaitTermination()
+        return [set(StoredTable(spark, f"{output}/{name}").folders()) for name in tables.split()]
+
+    bucket_count(spark, output, 4)
+    for before, now in zip(folders_after(range(1, 60), (JAN, FEB), 1), folders_after([7], [JAN], 2), strict=True):
+        assert (len(before), len(now - before), len(before - now)) == (8, 1, 1)
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_batches_before_it(spark, deliver, output, monkeypatch):
+    read, opened = FileFormat.read, []
+
+    def counting(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened[-1] += len(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(FileFormat, "read", counting)
+    for amount in range(20):
+        opened.append(0)
+        start_loan_balances(deliver(loan=[loan(1, amount)])["loan"], output, buckets=1).awaitTermination()
+    assert opened[1:] == [3] * 19
+    assert rows_of(read_table(spark, f"{output}/loan_balances"), "loan_count", "duno") == [(20, 190)]
 
 
 def test_alerts_are_raised_changed_and_cleared_once_each(spark, deliver, output):
@@ -107,35 +137,33 @@ def test_alerts_are_raised_changed_and_cleared_once_each(spark, deliver, output)
     assert [event for _, _, event in log] == ["raised"] * 3 + ["cleared", "changed", "cleared", "raised"]
 
 
-def test_a_session_spans_batches_and_is_stored_when_it_closes(spark, deliver, output):
-    def run(*minutes):
+def test_a_session_spans_batches_and_takes_in_rows_that_come_hours_out_of_order(spark, deliver, output):
+    def sessions_after(*minutes):
         rows = [loan(1, 1, received_at=after(JAN, minutes=minute)) for minute in minutes]
         start_delivery_sessions(deliver(loan=rows)["loan"], output).awaitTermination()
+        return rows_of(read_table(spark, f"{output}/sessions"), "started_at", "row_count", "is_late")
 
-    run(0, 10)
-    with stopped_before_commit("sessions", version=1):
-        run(40, 71, 5000)
-    run()
-    closed = [(after(JAN), 3, False), (after(JAN, minutes=71), 1, False)]
-    columns = ("started_at", "row_count", "is_late")
-    assert rows_of(read_table(spark, f"{output}/sessions"), *columns) == closed
-    assert rows_of(all_sessions(spark, output), *columns) == [*closed, (after(JAN, minutes=5000), 1, True)]
+    sessions_after(0, 10)
+    with stopped_before_commit("sessions", version=2):
+        sessions_after(40, 71, 5000)
+    last = (after(JAN, minutes=5000), 1, True)
+    assert sessions_after() == [(after(JAN), 3, False), (after(JAN, minutes=71), 1, False), last]
+    assert sessions_after(50, 4880) == [(after(JAN), 5, False), (after(JAN, minutes=4880), 1, True), last]
 
 
-def test_splitting_hot_customers_changes_no_match(spark, book, deliver, output):
+def test_matches_depend_on_neither_order_nor_stops_nor_partitions(spark, settings, book, deliver, output):
     tables = {kind: awkward_tables(seed=3)[kind] for kind in ("overdue", "overdraft")}
-    lanes = {str(customer): 2 + customer % 3 for customer in range(101, 120)}
 
-    def run(chosen):
-        arrived = {kind: [row for row in rows if chosen(row["received_at"])] for kind, rows in tables.items()}
-        streams = deliver(**arrived)
-        start_overdue_matching(streams["overdue"], streams["overdraft"], output, lanes=lanes).awaitTermination()
+    def run(third):
+        streams = deliver(**{kind: rows[third::3] for kind, rows in tables.items()})
+        start_overdue_matching(streams["overdue"], streams["overdraft"], output).awaitTermination()
 
-    middle = after(JAN, minutes=4320)
+    run(0)
     with stopped_before_commit("work_list", version=2):
-        run(lambda arrival: arrival <= middle)
-    run(lambda arrival: arrival > middle)
-    assert_same_rows(work_list(spark, output), expected_rows(book(**tables), "stream_overdue_matches"))
+        run(1)
+    settings({"spark.sql.shuffle.partitions": "3"})
+    run(2)
+    assert_same_rows(read_table(spark, f"{output}/work_list"), expected_rows(book(**tables), "stream_overdue_matches"))
 
 
 def test_matching_reaches_exactly_48_hours_across_a_clock_change(spark, settings, deliver, output):
@@ -150,10 +178,8 @@ def test_matching_reaches_exactly_48_hours_across_a_clock_change(spark, settings
     accounts.append(balance("overdraft", 4, -7, received_at=autumn + timedelta(days=9)))
     streams = deliver(overdue=items, overdraft=accounts)
     start_overdue_matching(streams["overdue"], streams["overdraft"], output).awaitTermination()
-
-    settled = [("1", 7), ("2", None)]
-    assert rows_of(read_table(spark, f"{output}/work_list"), "customer", "overdrawn") == settled
-    assert rows_of(work_list(spark, output), "customer", "overdrawn") == [*settled, ("3", None)]
+    listed = rows_of(read_table(spark, f"{output}/work_list"), "customer", "overdrawn")
+    assert listed == [("1", 7), ("2", None), ("3", None)]
 
 
 def test_a_replay_leaves_the_session_settings_as_they_were(spark, book):
@@ -166,8 +192,3 @@ def test_a_replay_refuses_to_resume_with_other_rows(spark, book, output):
     stream_loan_balances(spark, book(loan=[loan(1, 5)]), output=output, deliveries=1)
     with pytest.raises(ValueError, match="another output folder"):
         stream_loan_balances(spark, book(loan=[loan(1, 5), loan(2, 6)]), output=output, deliveries=1)
-
-
-def test_only_hot_real_customers_get_lanes(spark):
-    rows = frame(spark, "customer string", [("1",)] * 50 + [("2",)] * 11 + [("3",)] * 10 + [("0",)] * 50)
-    assert lanes_for_hot_customers(rows, rows_per_lane=10) == {"1": 3, "2": 2}
