@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headroom.functions.fields import is_real_customer
 from headroom.functions.money import MONEY
+from headroom.operators.extracts import Extracts, with_run_start
 from headroom.operators.limits import GRANTED_NON_REVOLVING, GRANTED_REVOLVING
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
@@ -28,33 +29,51 @@ def history_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, partition_by=("valid_to",))
 
 
-def is_merged(history: StoredTable, day: date) -> bool:
-    return day.isoformat() <= history.notes().get("merged_through", "")
+def merged_extracts(history: StoredTable) -> list[date]:
+    return [date.fromisoformat(day) for day in history.notes().get("merged", [])]
 
 
 def merge_extract(history: StoredTable, summary: DataFrame, day: date) -> None:
-    """Merge one extract of a limit summary. Extracts go in oldest first; one already in is skipped.
-
-    A current version that the extract repeats goes on, any other is closed, and new amounts open one.
-    """
-    if is_merged(history, day):
+    """Merge one extract of a limit summary. The order of extracts does not matter; one already in is skipped."""
+    if day in (merged := merged_extracts(history)):
         return
     arriving = summary.where((F.col("extract_date") == day) & is_real_customer("liability_number")).select(
         F.col("liability_number").alias("customer"), *TRACKED, F.col("extract_date").alias("valid_from")
     )
-    current = history.read_or_empty(HISTORY_SCHEMA, only=[None]).select(*arriving.columns)
-    is_current = F.max("valid_from") == day
-    versions = (
-        current.unionByName(arriving)
+    extracts = Extracts(tuple(sorted([*merged, day])))
+    ends_after = [None, *(later for later in merged if later > day)]
+    affected = history.read_or_empty(HISTORY_SCHEMA, only=ends_after)
+    is_newest = day == extracts.dates[-1]
+    versions = _extend(affected, arriving, day) if is_newest else _insert(affected, arriving, day, extracts)
+    versions = versions.select("customer", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), *TRACKED)
+    history.append(versions, dropping=ends_after, merged=[each.isoformat() for each in extracts.dates])
+
+
+def _extend(current: DataFrame, arriving: DataFrame, day: date) -> DataFrame:
+    """A current version that the newest extract repeats goes on, any other is closed, and new amounts open one."""
+    closed_on = F.when(F.max("valid_from") != day, F.lit(day))
+    return (
+        current.select(*arriving.columns)
+        .unionByName(arriving)
         .groupBy("customer", *TRACKED)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.when(~is_current, F.lit(day)).alias("valid_to"),
-            is_current.alias("is_current"),
-        )
-        .select("customer", "valid_from", "valid_to", "is_current", *TRACKED)
+        .agg(F.min("valid_from").alias("valid_from"), closed_on.alias("valid_to"))
+    )
+
+
+def _insert(versions: DataFrame, arriving: DataFrame, day: date, extracts: Extracts) -> DataFrame:
+    """Fit in an extract that came after newer ones: take the versions apart by extract, and join the runs anew."""
+    last = F.coalesce(extracts.number("valid_to"), F.lit(len(extracts))) - 1
+    sightings = (
+        versions.withColumn("number", F.explode(F.sequence(extracts.number("valid_from"), last)))
+        .select("customer", *TRACKED, extracts.date_at(F.col("number")).alias("extract_date"))
+        .where(F.col("extract_date") != day)
+        .unionByName(arriving.withColumnRenamed("valid_from", "extract_date"))
+    )
+    return (
+        with_run_start(sightings, ["customer", *TRACKED], extracts)
+        .groupBy("customer", *TRACKED, F.col("run_start").alias("valid_from"))
+        .agg(extracts.date_at(F.max(extracts.number()) + 1).alias("valid_to"))
     )
-    history.replace_partitions(versions, covering=[None], merged_through=day.isoformat())
 
 
 def limit_history(
@@ -63,7 +82,7 @@ def limit_history(
     """Merge the extracts that the stored history lacks, and return it: one row per period of equal limits."""
     book = CreditBook(spark, data, rules)
     history = history_table(spark, output_folder(spark, output, "limit_history"))
-    if pending := [day for day in book.extracts("limit").dates if not is_merged(history, day)]:
+    if pending := sorted(set(book.extracts("limit").dates) - set(merged_extracts(history))):
         summary = materialize(book.limit_summary().where(F.col("extract_date").isin(*pending)), "extract_date")
         for day in pending:
             merge_extract(history, summary, day)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from headroom.functions.fields import SECONDS_PER_DAY, identifier
 from headroom.functions.money import MONEY
 from headroom.operators.balances import typed_balances
+from headroom.operators.keyed import upsert
+from headroom.sources.buckets import Buckets, bucket_count
 from headroom.sources.layouts import LAYOUTS
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data, Tables
@@ -18,19 +20,32 @@ from headroom.sources.workspace import materialize, output_folder
 STATE = ("customer", "reference", "amount", "received_at")
 REGISTER_SCHEMA = (
     f"contract string, customer string, reference string, amount {MONEY}, received_at timestamp, "
-    "first_seen date, last_seen date, is_open boolean"
+    "first_seen date, last_seen date"
 )
 
 
-def merge_loans(register: StoredTable, loans: DataFrame, latest_extract: date) -> None:
+def read_register(spark: SparkSession, output: str) -> DataFrame:
+    """The last complete register. A contract `is_open` if it was in the latest extract that has been merged."""
+    register = StoredTable(spark, f"{output}/register")
+    latest = F.lit(register.notes().get("latest_extract")).cast("date")
+    return register.read_or_empty(REGISTER_SCHEMA).withColumn("is_open", F.col("last_seen") == latest)
+
+
+def merge_loans(loans: DataFrame, latest_extract: date, output: str, buckets: int | None = None) -> None:
     """Merge a batch of typed loan rows, whose newest extract is `latest_extract`, into the register.
 
     A stored row competes with the batch's rows on equal terms. So a late row of an old extract cannot
     overwrite a newer state, and neither the order of batches nor a replay makes any difference.
+
+    The register is divided by contract bucket and `last_seen`. Only the parts that the batch's contracts
+    leave or enter are rewritten, which spares the long tail of repaid loans.
     """
+    spark, path = loans.sparkSession, f"{output}/register"
+    count = bucket_count(spark, output, buckets)
     arriving = loans.where(F.isnotnull("contract")).selectExpr(
         "contract", *STATE, "extract_date AS first_seen", "extract_date AS last_seen"
     )
+    known = Buckets.of(arriving, ["contract"], count, "last_seen").in_every_scope().read(path, REGISTER_SCHEMA)
     # Newest first, then the largest amount, the smallest key and the smallest reference, nulls last.
     precedence = F.struct(
         -F.unix_date("last_seen"),
@@ -42,39 +57,43 @@ def merge_loans(register: StoredTable, loans: DataFrame, latest_extract: date) -
         F.isnull("reference"),
         "reference",
     )
-    latest = max(latest_extract.isoformat(), register.notes().get("latest_extract", ""))
-    merged = (
-        register.read_or_empty(REGISTER_SCHEMA)
-        .drop("is_open")
-        .unionByName(arriving)
+    merged = materialize(
+        known.join(arriving, "contract", "left_semi")
+        .withColumn("stored_under", F.col("last_seen"))
+        .unionByName(arriving, allowMissingColumns=True)
         .groupBy("contract")
         .agg(
             F.min_by(F.struct(*STATE), precedence).alias("state"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
+            F.max("stored_under").alias("stored_under"),
         )
-        .select("contract", "state.*", "first_seen", "last_seen")
-        .withColumn("is_open", F.col("last_seen") == date.fromisoformat(latest))
     )
-    register.overwrite(merged, latest_extract=latest)
+    parts = merged.select("contract", F.explode(F.array("stored_under", "last_seen")).alias("last_seen"))
+    touched = Buckets.of(parts, ["contract"], count, "last_seen")
+    changes = merged.select("contract", "state.*", "first_seen", "last_seen")
+    latest = max(latest_extract.isoformat(), StoredTable(spark, path).notes().get("latest_extract", ""))
+    touched.write(path, upsert(touched.read(path, REGISTER_SCHEMA), changes, ["contract"]), latest_extract=latest)
 
 
-def loan_register_upsert(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
+def loan_register_upsert(
+    spark: SparkSession, data: Data, *, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Merge the loan statement into the stored `register`, one month of arrivals at a time, and return it.
 
-    Rows without a contract go to `quarantine` as written. The statement need hold only the months that are new,
-    each of them whole.
+    The statement need hold only the rows that are new. Those without a contract are added to `quarantine`
+    as written, unless it has them already, down to their moment of arrival.
     """
     output = output_folder(spark, output, "loan_register")
-    register = StoredTable(spark, f"{output}/register", partition_by=())
-    quarantine = StoredTable(spark, f"{output}/quarantine", partition_by=("arrival_month",))
-
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / SECONDS_PER_DAY).cast("int"))
     statement = Tables(spark, data).statement("loan").withColumn("arrival_month", F.trunc(utc_day, "month"))
-    quarantine.replace_partitions(statement.where(F.isnull(identifier(LAYOUTS["loan"].contract))))
-
     loans = typed_balances(statement, "loan", keep=["received_at", "arrival_month"])
     loans = materialize(loans.select("arrival_month", "extract_date", "contract", *STATE), "arrival_month")
-    for month, latest_extract in sorted(loans.groupBy("arrival_month").agg(F.max("extract_date")).collect()):
-        merge_loans(register, loans.where(F.col("arrival_month") == month), latest_extract)
-    return register.read_or_empty(REGISTER_SCHEMA)
+    months = dict(loans.groupBy("arrival_month").agg(F.max("extract_date")).collect())
+
+    quarantine = StoredTable(spark, f"{output}/quarantine", partition_by=("arrival_month",))
+    nameless = statement.where(F.isnull(identifier(LAYOUTS["loan"].contract)))
+    quarantine.append(nameless.exceptAll(quarantine.read_or_empty(nameless.schema, only=months)))
+    for month, latest_extract in sorted(months.items()):
+        merge_loans(loans.where(F.col("arrival_month") == month), latest_extract, output, buckets)
+    return read_register(spark, output)

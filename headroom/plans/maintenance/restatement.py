@@ -16,8 +16,10 @@ from headroom.operators.balances import BALANCE_COLUMNS
 from headroom.operators.keyed import join_on_key, upsert
 from headroom.operators.limits import GRANTED
 from headroom.operators.report import REPORT_AMOUNTS, REPORT_KEY, order_by_customer
+from headroom.operators.rows import stack
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
+from headroom.sources.layouts import STATEMENT_KINDS
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data
 from headroom.sources.workspace import materialize, output_folder
@@ -36,8 +38,10 @@ def apply_late_rows(book: CreditBook, output: str) -> DataFrame:
     would mean shuffling their statement rows, which costs more than aggregating all in place.
     """
     spark = book.spark
-    affected = book.where(is_late()).extracts().dates
-    first = StoredTable(spark, f"{output}/first_report").read(only=book.extracts().dates)
+    arrivals = stack(rows.select("extract_date", "received_at") for rows in book.statements(*STATEMENT_KINDS).values())
+    has_late_rows = dict(arrivals.groupBy("extract_date").agg(F.bool_or(is_late())).collect())
+    affected = [day for day in has_late_rows if has_late_rows[day]]
+    first = StoredTable(spark, f"{output}/first_report").read(only=has_late_rows)
     final = book.where(F.col("extract_date").isin(*affected)).exposure_report()
     amounts = F.struct(*REPORT_AMOUNTS)
     restated = materialize(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from headroom import CreditBook, read_table, save_exposure_report
 from headroom.plans.maintenance.backfill import backfill
 from headroom.plans.maintenance.export import branch_report_export
 from headroom.plans.maintenance.history import limit_history
-from headroom.plans.maintenance.register import loan_register_upsert
+from headroom.plans.maintenance.register import loan_register_upsert, read_register
 from headroom.plans.maintenance.restatement import apply_late_rows, late_row_restatement
+from headroom.plans.reporting.editions import publish_report
 from headroom.sources.layouts import BALANCE_SOURCES
 from headroom.sources.stored import StoredTable
 from tests.awkward import DAYS
@@ -61,6 +64,53 @@ def test_history_is_merged_extract_by_extract_and_only_once(spark, book, output)
         ]
 
 
+@pytest.mark.parametrize("order", [(JAN, MAR, APR, FEB), (FEB, APR, JAN, MAR)])
+def test_an_extract_that_comes_after_newer_ones_takes_its_place_in_the_history(spark, book, output, order):
+    granted = {1: (10, 10, 10, 10), 2: (10, 20, 10, 10), 3: (10, 0, 10, 0), 4: (0, 5, 0, 0), 5: (10, 30, 30, 0)}
+    for day in order:
+        rows = [limit(key, PARENT, amounts[day.month - 1], day=day) for key, amounts in granted.items()]
+        history = limit_history(spark, book(limit=rows), output=output)
+    assert rows_of(history, "customer", "valid_from", "valid_to", "is_current", "total_hm_quayvong") == [
+        ("1", JAN, None, True, 10),
+        ("2", JAN, FEB, False, 10),
+        ("2", FEB, MAR, False, 20),
+        ("2", MAR, None, True, 10),
+        ("3", JAN, FEB, False, 10),
+        ("3", MAR, APR, False, 10),
+        ("4", FEB, MAR, False, 5),
+        ("5", JAN, FEB, False, 10),
+        ("5", FEB, APR, False, 30),
+    ]
+
+
+def test_two_batches_of_one_month_keep_their_quarantined_rows_and_touch_only_their_bucket(spark, book, output):
+    loans = [loan(1, 5, contract=f"C{number}") for number in range(40)]
+    first = book(loan=[*loans, loan(1, 1, contract=None), loan(1, 1, contract=None)])
+    second = book(loan=[loan(1, 9, contract="C3"), loan(2, 2, contract="")])
+    loan_register_upsert(spark, first, output=output, buckets=4)
+    before = set(StoredTable(spark, f"{output}/register").folders())
+    loan_register_upsert(spark, second, output=output)
+    assert (len(before), len(before - set(StoredTable(spark, f"{output}/register").folders()))) == (4, 1)
+    assert rows_of(loan_register_upsert(spark, first, output=output), "amount") == [(5,)] * 39 + [(9,)]
+    assert rows_of(read_table(spark, f"{output}/quarantine"), "amount_lcy") == [("1",), ("1",), ("2",)]
+
+
+def test_a_reader_of_the_path_finds_one_edition_per_extract_in_customer_order(spark, book, output):
+    limits = [limit(key, PARENT, 10, holder=1, day=day) for key in (None, "null", 100, 20, 3) for day in (JAN, FEB)]
+    late = [loan(3, 7, day=day, received_at=after(day, days=3)) for day in (JAN, FEB)]
+    publish_report(spark, book(limit=limits, loan=late), output=output)
+    found = [
+        (path.parent.relative_to(output).as_posix(), row["liability_number"], row["edition"], row["duno_quayvong"])
+        for path in sorted(Path(output).rglob("[!._]*.*"))
+        for row in csv.DictReader(path.read_text().splitlines())
+    ]
+    assert found == [
+        (f"extract_date={day}", key, edition, "7.0000" if (key, day) == ("3", JAN) else "")
+        for day, edition in ((JAN, "final"), (FEB, "provisional"))
+        for key in ("3", "20", "100", "null", "")
+    ]
+
+
 def test_register_survives_a_stop_a_late_row_and_a_replay(spark, book, output):
     late = loan(1, 100, day=JAN, received_at=after(APR, days=1))
     data = book(loan=[loan(1, 90, day=FEB), late, loan(2, 5, contract="null"), loan(3, 7, contract="C2")])
@@ -68,7 +118,7 @@ def test_register_survives_a_stop_a_late_row_and_a_replay(spark, book, output):
     with stopped_before_commit("register", version=3):
         loan_register_upsert(spark, data, output=output)
     closed = ("C2", 7, JAN, JAN, False)
-    assert rows_of(read_table(spark, f"{output}/register"), *state) == [("C1", 90, FEB, FEB, True), closed]
+    assert rows_of(read_register(spark, output), *state) == [("C1", 90, FEB, FEB, True), closed]
 
     for _ in range(2):
         assert rows_of(loan_register_upsert(spark, data, output=output), *state) == [("C1", 90, JAN, FEB, True), closed]
@@ -81,9 +131,9 @@ def test_branch_files_are_headed_and_ordered_and_a_rerun_replaces_them(spark, bo
     branch_report_export(spark, book(limit=limits, loan=[loan(5, 1, branch="OLD")]), output=output)
     branch_report_export(spark, book(limit=limits, loan=[loan(customer, 1) for customer in customers]), output=output)
 
-    [folder] = StoredTable(spark, output).folders()
-    assert folder.endswith(f"/extract_date={JAN}/branch=B1")
-    files = [path.read_text().splitlines() for path in sorted(Path(folder).glob("*.csv"))]
+    [folder] = {path.parent for path in Path(output).rglob("*.csv")}
+    assert folder == Path(output, f"extract_date={JAN}", "branch=B1")
+    files = [path.read_text().splitlines() for path in sorted(folder.glob("*.csv"))]
     assert all(lines[0].startswith("liability_number$line_no$total_hm_quayvong$") for lines in files)
     assert [line for lines in files for line in lines[1:]] == [
         f"{customer}${number}$10.0000$0.0000$10.0000$$1.0000$$$$" for number, customer in enumerate(customers, 1)
