@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from headroom.functions.fields import is_real_customer
 from headroom.functions.money import MONEY, ratio
 from headroom.operators.balances import ACCOUNT_SOURCES
 from headroom.operators.skew import running_totals
@@ -13,13 +14,18 @@ from headroom.sources.layouts import DEBT_SOURCES
 from headroom.sources.tables import Data
 from headroom.sources.workspace import materialize
 
-# Moves are measured in powers of ten. The usual move is the one that this share of moves stays within.
+# Moves are measured in powers of ten. The usual move is the one that this share of moves stays within,
+# but no more than a few times the median move, so that a handful of rows cannot excuse their own errors.
 USUAL_SHARE = 0.95
+MOST_MEDIAN_MOVES = 10
 # However steady a source is, doubling or halving a balance is nothing unusual.
 LEAST_USUAL_MOVE = 0.3
-# A change of sign is suspect in a source where fewer than this share of balances change sign.
-RARE_SIGN_CHANGE = 0.01
+# A zero or a change of sign is suspect in a source where fewer than this share of balances have one.
+RARE = 0.01
 NEIGHBOURS = (-2, -1, 1, 2)
+LEAST_CUSTOMER_ROWS = 3
+# What a balance is compared with, the most telling first.
+BASES = ("history", "contract", "customer", "source")
 
 _SIGHTING = ("source", "contract", "extract_date")
 
@@ -27,41 +33,53 @@ _SIGHTING = ("source", "contract", "extract_date")
 def balance_anomalies(spark: SparkSession, data: Data, *, least_score: float = 3.0) -> DataFrame:
     """Per extract, the balances most likely to be keying or unit errors, ranked for review.
 
-    A balance is `expected` to be near one of its contract's neighbouring balances. The nearest of them
-    is taken, so that an error does not cast suspicion on the sound balances around it. How far balances
-    usually rise and fall, and how often they change sign, is learnt per source. `score` is the move in
-    usual moves, raised by `least_score` for a rare change of sign. The `finding` is wrong_sign,
-    wrong_unit (off by two or more zeros) or jump. With only one of `neighbours`, either may be wrong.
+    Every distinct row is scored against the first `basis` that it has: the nearest of its contract's
+    neighbouring balances, so that an error casts no suspicion on the sound ones around it; the
+    contract's most plausible other row in the extract; the customer's median; or the source's.
+
+    How far balances usually lie from each basis, and how often they are zero or change sign, is learnt
+    per source. `score` is the distance from the `expected` amount in usual moves, raised by
+    `least_score` for a rare zero or sign, or an amount that cannot be read. The `finding` is unreadable,
+    zero, wrong_sign, wrong_unit (off by two or more zeros) or jump. With only one of `neighbours`,
+    either balance may be the wrong one, so such rows are ranked last.
     """
-    moves = materialize(_moves(CreditBook(spark, data).typed_balances(*DEBT_SOURCES)))
-    move = F.col("move")
+    compared = materialize(_compared(CreditBook(spark, data).typed_balances(*DEBT_SOURCES)))
+    amount, move = F.col("amount"), F.col("move")
+
+    def usual(distance: Column) -> Column:
+        most = MOST_MEDIAN_MOVES * F.percentile_approx(F.abs(move), 0.5)
+        return F.greatest(F.least(F.percentile_approx(distance, USUAL_SHARE), most), F.lit(LEAST_USUAL_MOVE))
+
     norms = materialize(
-        moves.groupBy("source").agg(
-            F.percentile_approx(F.greatest(move, F.lit(0.0)), USUAL_SHARE).alias("usual_rise"),
-            F.percentile_approx(F.greatest(-move, F.lit(0.0)), USUAL_SHARE).alias("usual_fall"),
+        compared.select("source", amount, F.inline("comparisons"))
+        .groupBy("source", "basis")
+        .agg(
+            usual(move).alias("usual_rise"),
+            usual(-move).alias("usual_fall"),
             F.avg(F.col("changed_sign").cast("int")).alias("sign_changes"),
+            F.avg((amount == 0).cast("int")).alias("zeros"),
         )
     )
-    usual = F.greatest(F.when(move > 0, F.col("usual_rise")).otherwise(F.col("usual_fall")), F.lit(LEAST_USUAL_MOVE))
-    wrong_sign = F.col("changed_sign") & (F.col("sign_changes") < RARE_SIGN_CHANGE)
+    usual_move = F.when(move > 0, F.col("usual_rise")).otherwise(F.col("usual_fall"))
+    wrong_sign = F.col("changed_sign") & (F.col("sign_changes") < RARE)
     # Of two balances with opposite signs, the one that shows no debt is the suspect.
-    shows_debt = F.col("source").isin(*ACCOUNT_SOURCES) == (F.col("amount") < 0)
-    zeros = F.round(move)
-    wrong_unit = (F.abs(zeros) >= 2) & (F.abs(move - zeros) < usual)
-    finding = F.when(wrong_sign, "wrong_sign").when(wrong_unit, "wrong_unit")
+    shows_debt = F.col("source").isin(*ACCOUNT_SOURCES) == (amount < 0)
+    flaw = (
+        F.when(F.isnull(amount), "unreadable")
+        .when((amount == 0) & (F.col("zeros") < RARE), "zero")
+        .when(wrong_sign & ~shows_debt, "wrong_sign")
+    )
+    wrong_unit = (F.abs(F.round(move)) >= 2) & (F.abs(move - F.round(move)) < usual_move)
+    score = F.coalesce(F.abs(move) / usual_move, F.lit(0.0)) + F.when(F.isnotnull(flaw), least_score).otherwise(0)
+    # That most rows stand for their own contract is part of the norm, but says nothing about such a row.
+    with_others = F.filter("comparisons", lambda one: (one.basis != "contract") | (one.expected != amount))
     suspects = (
-        moves.join(norms, "source")
-        .where(~(wrong_sign & shows_debt))
+        compared.select("*", F.inline(F.slice(with_others, 1, 1)))
+        .join(norms, ["source", "basis"])
         .select(
-            "extract_date",
-            "source",
-            "contract",
-            "customer",
-            "amount",
-            "expected",
-            "neighbours",
-            finding.otherwise("jump").alias("finding"),
-            (F.abs(move) / usual + F.when(wrong_sign, least_score).otherwise(0)).alias("score"),
+            *("extract_date", "source", "contract", "customer", "amount", "expected", "basis", "neighbours"),
+            F.coalesce(flaw, F.when(wrong_unit, "wrong_unit").otherwise("jump")).alias("finding"),
+            score.alias("score"),
         )
         .where(F.col("score") >= least_score)
     )
@@ -69,23 +87,37 @@ def balance_anomalies(spark: SparkSession, data: Data, *, least_score: float = 3
     return running_totals(suspects, ["extract_date"], worst_first, review_rank=F.lit(1)).drop("review_rank_in_all")
 
 
-def _moves(balances: DataFrame) -> DataFrame:
-    """Each distinct non-zero balance that has a neighbour, with the nearest one and the `move` from it."""
+def _compared(balances: DataFrame) -> DataFrame:
+    """Each distinct row with its `comparisons`, one for each of the `BASES` that it has. All have the last."""
     amount = F.col("amount")
-    rows = balances.select(*_SIGHTING, "customer", amount.cast(MONEY)).distinct()
-    rows = materialize(rows).where(F.isnotnull("contract") & (amount != 0))
-    in_time = Window.partitionBy("source", "contract").orderBy("extract_date")
-    nearby = F.array_compact(F.array(*(F.lead("amount", offset).over(in_time) for offset in NEIGHBOURS)))
-    levels = rows.groupBy(*_SIGHTING).agg(F.min(F.struct(F.abs(amount), amount))["amount"].alias("amount"))
-    surroundings = materialize(levels.select(*_SIGHTING, nearby.alias("nearby")).where(F.size("nearby") > 0))
+    rows = materialize(balances.select(*_SIGHTING, "customer", amount.cast(MONEY)).distinct())
+    sized, median = rows.where(amount != 0), F.percentile_approx(amount, 0.5)
+    by_source = materialize(sized.groupBy("source").agg(median.alias("of_source")))
+    by_customer = sized.where(is_real_customer()).groupBy("source", "customer")
+    by_customer = materialize(by_customer.agg(F.when(F.count("*") >= LEAST_CUSTOMER_ROWS, median).alias("of_customer")))
 
     def compare(other: Column) -> Column:
         move = F.log10(F.abs(ratio(amount, other)))
-        changed_sign = (amount < 0) != (other < 0)
-        return F.struct(changed_sign.alias("changed_sign"), F.abs(move), move.alias("move"), other.alias("expected"))
+        changed_sign = F.signum(amount) * F.signum(other) < 0
+        parts = {"changed_sign": changed_sign, "distance": F.abs(move), "move": move, "expected": other}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
 
+    # Of a contract's rows in one extract, the one nearest the source's median stands for it.
+    levels = sized.where(F.isnotnull("contract")).join(by_source, "source").groupBy(*_SIGHTING)
+    levels = levels.agg(F.min(F.struct(compare(F.col("of_source")), amount))["amount"].alias("level"))
+    in_time = Window.partitionBy("source", "contract").orderBy("extract_date")
+    nearby = F.array_compact(F.array(*(F.lead("level", offset).over(in_time) for offset in NEIGHBOURS)))
+    options = (
+        F.array_min(F.transform("nearby", compare)),
+        F.when(F.isnotnull("level"), compare(F.col("level"))),
+        F.when(F.isnotnull("of_customer"), compare(F.col("of_customer"))),
+        compare(F.col("of_source")),
+    )
+    comparisons = F.array(*(option.withField("basis", F.lit(basis)) for basis, option in zip(BASES, options)))
     return (
-        rows.join(surroundings, list(_SIGHTING))
-        .withColumns({"neighbours": F.size("nearby"), "nearest": F.array_min(F.transform("nearby", compare))})
-        .select(*rows.columns, "neighbours", "nearest.changed_sign", "nearest.move", "nearest.expected")
+        rows.join(materialize(levels.withColumn("nearby", nearby)), list(_SIGHTING), "left")
+        .join(by_customer, ["source", "customer"], "left")
+        .join(by_source, "source", "left")
+        .withColumn("neighbours", F.coalesce(F.array_size("nearby"), F.lit(0)))
+        .select(*rows.columns, "neighbours", F.array_compact(comparisons).alias("comparisons"))
     )

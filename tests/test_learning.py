@@ -171,7 +171,11 @@ def test_planted_keying_errors_are_found_and_their_neighbours_are_not(spark, boo
     odd = [loans[0], loan(None, "x"), loan(1, 0, contract="L9"), loan(1, 1e15, contract=None), loan(7, 5)]
     found = balance_anomalies(spark, book(loan=loans + odd))
     assert rows_of(found, "extract_date", "review_rank", "contract", "finding") == [
-        (JAN, 1, "L1", "wrong_unit"),
+        (JAN, 1, "C1", "wrong_unit"),
+        (JAN, 2, None, "jump"),
+        (JAN, 3, "L1", "wrong_unit"),
+        (JAN, 4, "C1", "unreadable"),
+        (JAN, 5, "L9", "zero"),
         (FEB, 1, "L4", "wrong_sign"),
         (MAR, 1, "L2", "wrong_unit"),
         (MAR, 2, "L5", "jump"),
@@ -179,6 +183,21 @@ def test_planted_keying_errors_are_found_and_their_neighbours_are_not(spark, boo
     ]
 
 
+def test_errors_on_contracts_without_a_history_are_ranked_too(spark, book):
+    million = 10**6
+    usual = [loan(number, million + number, contract=f"L{number}") for number in range(1, 31)]
+    large = [loan(90, 500 * million + number, contract=f"F{number}") for number in range(4)]
+    # Deliberately mistyped: a new loan, one of two rows of a new contract, and a firm's new loan.
+    wrong = [loan(91, 100 * million, contract="NEW"), loan(92, 100 * million, contract="TWICE")]
+    wrong += [loan(92, million, contract="TWICE"), loan(90, 5 * million, contract="F9")]
+    found = balance_anomalies(spark, book(loan=usual + large + wrong))
+    assert rows_of(found, "contract", "amount", "basis", "finding") == [
+        ("F9", 5 * million, "customer", "wrong_unit"),
+        ("NEW", 100 * million, "source", "wrong_unit"),
+        ("TWICE", 100 * million, "contract", "wrong_unit"),
+    ]
+
+
 def test_each_track_record_gets_its_advice(spark, book):
     million = 10**6
     use = {1: [95] * 4, 2: [120] * 4, 3: [10] * 4, 4: [0] * 4, 5: [60] * 4, 6: [90, 90, 90, 130], 7: [70] * 4}
