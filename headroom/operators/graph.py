@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.sources.workspace import materialize
+from headroom.sources.workspace import materialize, scratch_path
 
 JUMPS_PER_PASS = 3
 MOST_MOVES_PER_PASS = 8
@@ -99,7 +99,8 @@ def nearest_origins(moves: DataFrame, origins: DataFrame, scope: Sequence[str] =
     smaller label wins. All scopes are searched at once.
 
     A node is open while it has a way that it has not yet passed on, and only open nodes move. The
-    first moves reach nearly everyone and the rest follow thin chains, so passes grow longer.
+    first moves reach nearly everyone and the rest follow thin chains, so passes grow longer. Each
+    pass stores only the nodes that it came to, and the best way to each is picked once, at the end.
     """
     key = [*scope, "node"]
     # Staying put is a move too, so a node reached early in a pass is still there at its end.
@@ -116,17 +117,18 @@ def nearest_origins(moves: DataFrame, origins: DataFrame, scope: Sequence[str] =
         onward = {"node": F.col("neighbour"), "distance": F.col("distance") + F.col("length"), "is_open": goes_on}
         return shortest(ways.join(moves, "node").where(F.col("is_open") | ~goes_on).withColumns(onward))
 
-    best = materialize(origins.select(*key, F.lit(0).alias("distance"), "origin", F.lit(True).alias("is_open")))
-    stride = 2
-    while not (frontier := best.where("is_open")).isEmpty():
+    reached = origins.select(*key, F.lit(0).alias("distance"), "origin", F.lit(True).alias("is_open"))
+    spark, schema, passes, stride = origins.sparkSession, reached.schema, [], 2
+    while True:
+        passes.append(scratch_path(spark))
+        reached.write.parquet(passes[-1])
+        known = spark.read.schema(schema).parquet(*passes)
+        if (frontier := spark.read.schema(schema).parquet(passes[-1]).where("is_open")).isEmpty():
+            return shortest(known).drop("is_open")
         # Closing the known neighbours of the frontier keeps the rest of the pass from walking backwards.
-        reached = (
-            move(frontier)
-            .join(best.select(*key, way.alias("known")), key, "left")
-            .withColumn("is_open", F.isnull("known") | (way < F.col("known")))
-        )
+        first = materialize(move(frontier))
+        closed = known.join(first, key, "left_semi").withColumn("is_open", F.lit(False))
+        reached = shortest(first.unionByName(closed))
         for _ in range(stride - 1):
             reached = move(reached)
-        best = materialize(shortest(best.withColumn("is_open", F.lit(False)).unionByName(reached)))
         stride = min(2 * stride, MOST_MOVES_PER_PASS)
-    return best.drop("is_open")

@@ -6,8 +6,12 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pyarrow.parquet as pq
+
+from headroom.operators import graph
 from headroom.operators.graph import connected_components, follow_chains, nearest_origins, undirected
 from headroom.plans.network.groups import overdue_contagion
+from headroom.sources.workspace import scratch_path
 from tests.builders import JAN, PARENT, balance, limit, loan
 from tests.comparing import frame, rows_of
 
@@ -73,6 +77,17 @@ def test_nearest_origins(spark):
     assert rows_of(found, "scope", "node", "distance", "origin") == sorted(key + way for key, way in expected.items())
 
 
+def test_a_long_tail_is_followed_without_writing_the_hub_again(spark, monkeypatch):
+    edges = [(0, -spoke) for spoke in range(1, 3000)] + list(pairwise(range(201)))
+    both_ways = [(*move, 1) for edge in edges for move in (edge, edge[::-1])]
+    moves = frame(spark, "node int, neighbour int, length int", both_ways)
+    passes = []
+    monkeypatch.setattr(graph, "scratch_path", lambda session: passes.append(scratch_path(session)) or passes[-1])
+    found = nearest_origins(moves, frame(spark, "node int, origin int", [(0, 0)]))
+    assert rows_of(found, "node", "distance") == sorted(distances_from(0, edges).items())
+    assert max(pq.read_table(path).num_rows for path in passes[2:]) <= graph.MOST_MOVES_PER_PASS + 2
+
+
 def test_all_holders_of_a_contract_are_one_link_apart(spark, book):
     data = book(
         loan=[loan(customer, 1) for customer in (1, 2, 3)],
