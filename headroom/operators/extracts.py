@@ -44,13 +44,13 @@ class Extracts:
         return self.number(column) == len(self) - 1
 
 
-def beside_previous(rows: DataFrame, keys: Sequence[str], extracts: Extracts) -> DataFrame:
+def beside_previous(rows: DataFrame, keys: Sequence[str], extracts: Extracts, from_first: bool = False) -> DataFrame:
     """Set each key's row beside its row in the previous extract.
 
     `rows` has one row per key and extract. The result has `extract_date`, the keys, and the other
     columns in two structs, `before` and `now`, one of which is null if the key is absent on that side.
-    The first extract has nothing to be compared with and is left out. This is a full outer self-join
-    done in one pass; a window holds no more rows than there are extracts.
+    The first extract has nothing to be compared with and is left out, unless `from_first` is set. This is
+    a full outer self-join done in one pass; a window holds no more rows than there are extracts.
     """
     values = F.struct(*(name for name in rows.columns if name not in (*keys, "extract_date")))
     numbered = rows.select(*keys, extracts.number().alias("number"), values.alias("values"))
@@ -66,11 +66,19 @@ def beside_previous(rows: DataFrame, keys: Sequence[str], extracts: Extracts) ->
     return (
         numbered.select(*keys, pairs.alias("pairs"))
         .select(*keys, F.inline("pairs"))
-        .where(number.between(1, len(extracts) - 1))
+        .where(number.between(0 if from_first else 1, len(extracts) - 1))
         .select(extracts.date_at(number).alias("extract_date"), *keys, "before", "now")
     )
 
 
+def run_length(holds: Column, keys: Sequence[str], extracts: Extracts) -> Column:
+    """For how many extracts in a row, up to this one, the key has had a row for which a condition holds."""
+    in_time = Window.partitionBy(*keys).orderBy("extract_date")
+    number = extracts.number()
+    continues = F.lag(F.when(holds, number)).over(in_time).eqNullSafe(number - 1)
+    return F.when(holds, number - F.max(F.when(~continues, number)).over(in_time) + 1).otherwise(0)
+
+
 def with_run_start(rows: DataFrame, keys: Sequence[str], extracts: Extracts) -> DataFrame:
     """Add `run_start`: since which extract the key has had a row in every extract up to this one."""
     in_time = Window.partitionBy(*keys).orderBy("extract_date")

@@ -17,7 +17,8 @@ from headroom.sources.tables import Data
 from headroom.sources.workspace import materialize
 
 
-def _group_members(book: CreditBook) -> DataFrame:
+def group_members(book: CreditBook) -> DataFrame:
+    """Each linked `customer` with their `group_id`."""
     components = book.view("borrower_groups", lambda: connected_components(spanning_links(book)))
     return components.selectExpr("node AS customer", "component AS group_id")
 
@@ -27,7 +28,7 @@ def connected_borrowers(spark: SparkSession, data: Data) -> DataFrame:
 
     A group is named by its smallest key.
     """
-    members = _group_members(CreditBook(spark, data))
+    members = group_members(CreditBook(spark, data))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return salted_join(members, sizes, ["group_id"], spread_by=["customer"]).select(
         "customer", "group_id", "group_size"
@@ -40,7 +41,7 @@ def group_exposure(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RU
     largest_first = F.struct(-F.col("exposure"), "customer")
     return (
         book.customer_exposure()
-        .join(_group_members(book), "customer")
+        .join(group_members(book), "customer")
         .groupBy("extract_date", "group_id")
         .agg(
             F.count("*").alias("member_count"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,32 +13,38 @@ from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.tables import Data
 
+# The credit conversion factors of the Basel standardised approach for direct credit substitutes,
+# short-term trade letters of credit and commitments.
+CONVERSION_FACTORS = {"guarantees": 1.0, "lcs": 0.2, "undrawn": 0.4}
+
 
 def exposure_at_default(
     spark: SparkSession,
     data: Data,
     *,
-    guarantee_factor: float = 1.0,
-    lc_factor: float = 0.2,
-    undrawn_factor: float = 0.4,
+    guarantee_factor: float = CONVERSION_FACTORS["guarantees"],
+    lc_factor: float = CONVERSION_FACTORS["lcs"],
+    undrawn_factor: float = CONVERSION_FACTORS["undrawn"],
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Each customer's debt plus the share of guarantees, LCs and unused limit that would turn into debt.
+    """Each customer's debt plus the share of guarantees, LCs and unused limit that would turn into debt."""
+    factors = {"guarantees": guarantee_factor, "lcs": lc_factor, "undrawn": undrawn_factor}
+    return with_exposure_at_default(CreditBook(spark, data, rules).customer_exposure(), factors)
 
-    The default shares are the credit conversion factors of the Basel standardised approach for direct
-    credit substitutes, short-term trade letters of credit and commitments. No part counts below 0.
-    """
+
+def with_exposure_at_default(
+    exposures: DataFrame, factors: Mapping[str, float] = CONVERSION_FACTORS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The parts of each customer's exposure, none of which counts below 0, and their converted sum `at_default`."""
     parts = {
         "debt": add("loans", "overdrafts", "overdue", "cards"),
         "guarantees": F.col("guarantees"),
         "lcs": F.col("lcs"),
     }
-    factors = {"guarantees": guarantee_factor, "lcs": lc_factor, "undrawn": undrawn_factor}
+    floored = [clamp_nonnegative(part).alias(name) for name, part in parts.items()]
     converted = [multiply(F.col(part), F.lit(factor)) for part, factor in factors.items()]
     return (
-        CreditBook(spark, data, rules)
-        .customer_exposure()
-        .select(*CUSTOMER, "granted", *(clamp_nonnegative(part).alias(name) for name, part in parts.items()))
+        exposures.select(*CUSTOMER, "granted", *floored, *keep)
         .withColumn("undrawn", clamp_nonnegative(F.col("granted") - add(*parts)))
         .withColumn("at_default", add("debt", *converted))
     )
