@@ -38,7 +38,7 @@ def duplicate_customer_candidates(spark: SparkSession, data: Data, *, shortest_n
     one_side = materialize(matches.join(holders.toDF("one", "a"), "a"))
     return (
         salted_join(one_side, holders.toDF("other", "b"), ["b"], spread_by=["one"])
-        .where("one != other")
+        .where("if(a = b, one < other, one != other)")
         .groupBy(F.least("one", "other").alias("customer_a"), F.greatest("one", "other").alias("customer_b"))
         .agg(F.min((F.col("a") != F.col("b")).cast("int")).alias("distance"))
     )

@@ -30,22 +30,25 @@ def size_band(granted: Column) -> Column:
 def top_exposures(spark: SparkSession, data: Data, *, top: int = 100, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The largest customer exposures of each extract, with their share of the whole book.
 
-    Each task keeps its own `top` customers before the shuffle, so no extract is sorted in one place.
+    No extract is sorted in one place. Each task keeps its own `top` customers before the shuffle or, for
+    more than Spark will keep that way, all customers are ranked across tasks.
     """
-    if top > (most := int(spark.conf.get(_TOP_PER_TASK_SETTING))):
-        raise ValueError(f"Spark keeps at most {most} rows per group in each task; raise {_TOP_PER_TASK_SETTING}")
     owing = CreditBook(spark, data, rules).customer_exposure().where("exposure > 0")
     owing = materialize(owing.select("extract_date", "customer", "exposure", "granted"))
     totals = owing.groupBy("extract_date").agg(F.sum("exposure").alias("total"))
-    largest_first = Window.partitionBy("extract_date").orderBy(F.desc("exposure"), "customer")
+    order, is_top = (F.desc("exposure"), "customer"), F.col("exposure_rank") <= top
+    if top <= int(spark.conf.get(_TOP_PER_TASK_SETTING)):
+        largest_first = Window.partitionBy("extract_date").orderBy(*order)
+        ranked = owing.withColumn("exposure_rank", F.row_number().over(largest_first)).where(is_top)
+        ranked = ranked.withColumn("cumulative", F.sum("exposure").over(largest_first))
+    else:
+        ranked = running_totals(owing, ["extract_date"], order, exposure_rank=F.lit(1), cumulative=F.col("exposure"))
     return (
-        owing.withColumn("exposure_rank", F.row_number().over(largest_first))
-        .where(F.col("exposure_rank") <= top)
-        .withColumn("cumulative", F.sum("exposure").over(largest_first))
+        ranked.where(is_top)
         .join(totals, "extract_date")
         .select(
             "extract_date",
-            "exposure_rank",
+            F.col("exposure_rank").cast("int"),
             "customer",
             "exposure",
             "granted",

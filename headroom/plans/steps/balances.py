@@ -9,7 +9,8 @@ from headroom.operators import balances, report
 from headroom.operators.limits import CUSTOMER
 from headroom.plans.book import CreditBook
 from headroom.plans.reporting.report import exposure_report
-from headroom.sources.layouts import DEBT_SOURCES, LAYOUTS
+from headroom.rules import DEFAULT_RULES, Rules
+from headroom.sources.layouts import DEBT_SOURCES, required_columns
 from headroom.sources.stored import delimited_text
 from headroom.sources.tables import Data
 
@@ -18,7 +19,7 @@ _ROW = ("extract_date", "source", "customer")
 
 def project_statement(spark: SparkSession, data: Data, *, kind: str = "loan") -> DataFrame:
     """A statement's required columns and no others. A missing one is an error."""
-    return CreditBook(spark, data).statement(kind).select("extract_date", *LAYOUTS[kind].required)
+    return required_columns(CreditBook(spark, data).statement(kind), kind)
 
 
 def tag_source(spark: SparkSession, data: Data) -> DataFrame:
@@ -26,9 +27,9 @@ def tag_source(spark: SparkSession, data: Data) -> DataFrame:
     return CreditBook(spark, data).typed_balances().select(*_ROW, "cate", "amount")
 
 
-def distinct_loans(spark: SparkSession, data: Data) -> DataFrame:
+def distinct_loans(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The loan rows without their repeats."""
-    return balances.distinct_loans(CreditBook(spark, data).statement("loan")).drop("branch", "contract")
+    return balances.distinct_loans(CreditBook(spark, data).statement("loan"), rules).drop("branch", "contract")
 
 
 def debit_balances(spark: SparkSession, data: Data) -> DataFrame:
@@ -37,62 +38,66 @@ def debit_balances(spark: SparkSession, data: Data) -> DataFrame:
     return balances.debit_balances(accounts).select(*_ROW, "contract", "amount")
 
 
-def drop_placeholder_customers(spark: SparkSession, data: Data) -> DataFrame:
+def drop_placeholder_customers(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The positions whose customer key can reach the report."""
-    return CreditBook(spark, data).positions().where(balances.has_reportable_key()).select(*_ROW, "amount")
+    return CreditBook(spark, data, rules).positions().where(balances.has_reportable_key()).select(*_ROW, "amount")
 
 
-def strict_sum(spark: SparkSession, data: Data) -> DataFrame:
+def strict_sum(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's total per statement, void if any of its amounts is unreadable."""
-    return CreditBook(spark, data).positions().groupBy(*_ROW).agg(money.strict_sum("amount").alias("amount"))
+    return CreditBook(spark, data, rules).positions().groupBy(*_ROW).agg(money.strict_sum("amount").alias("amount"))
 
 
-def sum_or_zero(spark: SparkSession, data: Data) -> DataFrame:
+def sum_or_zero(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's total per statement, of the readable amounts only."""
-    return CreditBook(spark, data).positions().groupBy(*_ROW).agg(money.sum_or_zero("amount").alias("amount"))
+    return CreditBook(spark, data, rules).positions().groupBy(*_ROW).agg(money.sum_or_zero("amount").alias("amount"))
 
 
-def union_debt_sources(spark: SparkSession, data: Data, *, sources: tuple[str, ...] = DEBT_SOURCES) -> DataFrame:
+def union_debt_sources(
+    spark: SparkSession, data: Data, *, sources: tuple[str, ...] = DEBT_SOURCES, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The subtotals of the debt statements, per customer and class, in one table."""
-    return CreditBook(spark, data).subtotals(*sources).selectExpr(*_ROW, "loaiduno", "amount AS duno")
+    return CreditBook(spark, data, rules).subtotals(*sources).selectExpr(*_ROW, "loaiduno", "amount AS duno")
 
 
-def overdraft_balances(spark: SparkSession, data: Data) -> DataFrame:
+def overdraft_balances(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's debt on overdrawn accounts."""
-    return union_debt_sources(spark, data, sources=("overdraft",))
+    return union_debt_sources(spark, data, rules=rules, sources=("overdraft",))
 
 
-def overdue_balances(spark: SparkSession, data: Data) -> DataFrame:
+def overdue_balances(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's overdue overdraft items."""
-    return union_debt_sources(spark, data, sources=("overdue",))
+    return union_debt_sources(spark, data, rules=rules, sources=("overdue",))
 
 
-def card_balances(spark: SparkSession, data: Data) -> DataFrame:
+def card_balances(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's card debt."""
-    return union_debt_sources(spark, data, sources=("card",))
+    return union_debt_sources(spark, data, rules=rules, sources=("card",))
 
 
-def consolidate_debt(spark: SparkSession, data: Data) -> DataFrame:
+def consolidate_debt(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row of debt per key and class, over the subtotals that are not void."""
-    subtotals = union_debt_sources(spark, data)
+    subtotals = union_debt_sources(spark, data, rules=rules)
     return subtotals.groupBy(*CUSTOMER, "loaiduno").agg(money.sum_known("duno").alias("duno"))
 
 
-def pivot_by_class(spark: SparkSession, data: Data) -> DataFrame:
+def pivot_by_class(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The report's six balance columns for every customer with a position, limit or not."""
-    return balances.pivot_by_class(CreditBook(spark, data).subtotals()).drop("row_count")
+    return balances.pivot_by_class(CreditBook(spark, data, rules).subtotals()).drop("row_count")
 
 
-def join_limits_balances(spark: SparkSession, data: Data) -> DataFrame:
+def join_limits_balances(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The exposure report before it is ordered and stored."""
-    return CreditBook(spark, data).exposure_report()
+    return CreditBook(spark, data, rules).exposure_report()
 
 
-def order_by_customer(spark: SparkSession, data: Data) -> DataFrame:
+def order_by_customer(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The limit summary in reading order: by extract, then by customer number."""
-    return report.order_by_customer(CreditBook(spark, data).limit_summary())
+    return report.order_by_customer(CreditBook(spark, data, rules).limit_summary())
 
 
-def write_report(spark: SparkSession, data: Data, *, output: str | None = None, delimiter: str = ",") -> DataFrame:
-    """Store the exposure report as headed text that a spreadsheet opens, and return it as read back."""
-    return exposure_report(spark, data, output=output, file_format=delimited_text(delimiter))
+def write_report(
+    spark: SparkSession, data: Data, *, output: str | None = None, delimiter: str = ",", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish the exposure report as headed text that a spreadsheet opens, and return it as read back."""
+    return exposure_report(spark, data, rules=rules, output=output, file_format=delimited_text(delimiter))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headroom.functions import codes, fields, money
 from headroom.operators.balances import UNLISTED_CLASS
-from headroom.rules import DEFAULT_RULES
+from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.feed import file_layouts
 from headroom.sources.tables import Data, Tables
 
@@ -48,23 +48,24 @@ def split_limit_id(spark: SparkSession, data: Data) -> DataFrame:
     return ids.withColumns(codes.split_limit_id("limit_id"))
 
 
-def product_code(spark: SparkSession, data: Data) -> DataFrame:
+def product_code(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The product that each loan row's limit reference names."""
     references = Tables(spark, data).statement("loan").select("extract_date", "limit_refference")
-    cleaned = references.withColumn("reference", codes.clean_reference("limit_refference"))
+    read = F.col if rules.references_as_written else codes.clean_reference
+    cleaned = references.withColumn("reference", read("limit_refference"))
     return cleaned.withColumn("product_code", codes.product_code("reference"))
 
 
-def classify_product(spark: SparkSession, data: Data) -> DataFrame:
+def classify_product(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The class of each loan row's product."""
-    debt_class = codes.classify_product(F.col("product_code"), DEFAULT_RULES, UNLISTED_CLASS["loan"])
-    return product_code(spark, data).withColumn("loaiduno", debt_class)
+    debt_class = codes.classify_product(F.col("product_code"), rules, UNLISTED_CLASS["loan"])
+    return product_code(spark, data, rules=rules).withColumn("loaiduno", debt_class)
 
 
-def convert_currency(spark: SparkSession, data: Data) -> DataFrame:
+def convert_currency(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each letter of credit in local currency at the report's fixed rates."""
     amount = fields.parse_amount(F.col("os_lc_amount"))
-    local = money.convert_currency(amount, F.col("contract_ccy"), DEFAULT_RULES.lc_rates)
+    local = money.convert_currency(amount, F.col("contract_ccy"), rules.lc_rates)
     lcs = Tables(spark, data).statement("lc")
     return lcs.select("extract_date", "os_lc_amount", "contract_ccy", local.alias("amount"))
 

@@ -9,77 +9,78 @@ from headroom.functions.money import sum_or_zero
 from headroom.operators import limits
 from headroom.operators.keyed import join_on_key
 from headroom.plans.book import CreditBook
+from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.tables import Data
 from headroom.sources.workspace import materialize
 
 
-def active_limits(spark: SparkSession, data: Data) -> DataFrame:
+def active_limits(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The limit rows, of any kind, that grant something and have not expired."""
-    return limits.active_limits(CreditBook(spark, data).typed_limits())
+    return limits.active_limits(CreditBook(spark, data, rules).typed_limits())
 
 
-def parent_limits(spark: SparkSession, data: Data) -> DataFrame:
+def parent_limits(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The active parent rows."""
-    return CreditBook(spark, data).candidate_limits().where("kind = 'parent'")
+    return CreditBook(spark, data, rules).candidate_limits().where("kind = 'parent'")
 
 
-def standalone_limits(spark: SparkSession, data: Data) -> DataFrame:
+def standalone_limits(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The active standalone rows, other than those last changed on an excluded day."""
-    return CreditBook(spark, data).candidate_limits().where("kind = 'standalone'")
+    return CreditBook(spark, data, rules).candidate_limits().where("kind = 'standalone'")
 
 
-def card_limits(spark: SparkSession, data: Data) -> DataFrame:
+def card_limits(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The active card rows of customers who have no active parent."""
-    with_parent = materialize(parent_limits(spark, data).select(*limits.CUSTOMER).distinct())
-    cards = CreditBook(spark, data).candidate_limits().where("kind = 'card'")
+    with_parent = materialize(parent_limits(spark, data, rules=rules).select(*limits.CUSTOMER).distinct())
+    cards = CreditBook(spark, data, rules).candidate_limits().where("kind = 'card'")
     return join_on_key(cards, with_parent, limits.CUSTOMER, "left_anti")
 
 
-def latest_limit(spark: SparkSession, data: Data) -> DataFrame:
+def latest_limit(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The row with the highest active serial on each parent, standalone and card line."""
-    return limits.latest_limit(CreditBook(spark, data).candidate_limits())
+    return limits.latest_limit(CreditBook(spark, data, rules).candidate_limits())
 
 
-def cards_without_parent(spark: SparkSession, data: Data) -> DataFrame:
+def cards_without_parent(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The card lines that count, because no parent limit covers them."""
-    return limits.cards_without_parent(latest_limit(spark, data)).where("kind = 'card'")
+    return limits.cards_without_parent(latest_limit(spark, data, rules=rules)).where("kind = 'card'")
 
 
-def conditional_aggregate(spark: SparkSession, data: Data) -> DataFrame:
+def conditional_aggregate(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per customer, the largest line flagged revolving and the sum of those flagged non-revolving."""
     flag = F.col("flag")
-    lines = CreditBook(spark, data).counted_limits()
+    lines = CreditBook(spark, data, rules).counted_limits()
     return lines.groupBy(*limits.CUSTOMER).agg(
         F.max(F.when(flag == limits.REVOLVING_FLAG, F.col("granted"))).alias("largest_revolving"),
         sum_or_zero("granted", flag == limits.NON_REVOLVING_FLAG).alias("non_revolving"),
     )
 
 
-def union_limit_branches(spark: SparkSession, data: Data) -> DataFrame:
+def union_limit_branches(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The parent, standalone and card totals of every customer in one table."""
-    return limits.totals_by_kind(CreditBook(spark, data).counted_limits())
+    return limits.totals_by_kind(CreditBook(spark, data, rules).counted_limits(), rules)
 
 
-def parent_limit_totals(spark: SparkSession, data: Data) -> DataFrame:
+def parent_limit_totals(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's parent limits, with both remaining sums floored at 0."""
-    return limits.totals_by_kind(limits.latest_limit(parent_limits(spark, data))).drop("kind")
+    return limits.totals_by_kind(limits.latest_limit(parent_limits(spark, data, rules=rules)), rules).drop("kind")
 
 
-def standalone_limit_totals(spark: SparkSession, data: Data) -> DataFrame:
+def standalone_limit_totals(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's standalone limits; the revolving remaining sum may be negative."""
-    return limits.totals_by_kind(limits.latest_limit(standalone_limits(spark, data))).drop("kind")
+    return limits.totals_by_kind(limits.latest_limit(standalone_limits(spark, data, rules=rules)), rules).drop("kind")
 
 
-def card_limit_totals(spark: SparkSession, data: Data) -> DataFrame:
+def card_limit_totals(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's card limits, all taken as revolving."""
-    return limits.totals_by_kind(cards_without_parent(spark, data)).drop("kind")
+    return limits.totals_by_kind(cards_without_parent(spark, data, rules=rules), rules).drop("kind")
 
 
-def consolidate_limits(spark: SparkSession, data: Data) -> DataFrame:
+def consolidate_limits(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's three kinds of limit added up."""
-    return limits.consolidate_limits(union_limit_branches(spark, data))
+    return limits.consolidate_limits(union_limit_branches(spark, data, rules=rules))
 
 
-def limit_totals(spark: SparkSession, data: Data) -> DataFrame:
+def limit_totals(spark: SparkSession, data: Data, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each customer's granted and remaining limit over both classes."""
-    return consolidate_limits(spark, data).select(*limits.CUSTOMER, limits.GRANTED, limits.REMAINING)
+    return consolidate_limits(spark, data, rules=rules).select(*limits.CUSTOMER, limits.GRANTED, limits.REMAINING)

@@ -8,7 +8,7 @@ from headroom import Rules
 from headroom.cli import main
 from headroom.jobs import all_jobs
 from headroom.plans.reporting.report import exposure_report_custom_rules
-from tests.builders import JAN, balance, loan
+from tests.builders import JAN, balance, limit, loan
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 
 
@@ -43,6 +43,25 @@ def test_unchanged_custom_rules_give_the_official_report(spark, awkward_book):
     assert_same_rows(report, expected_rows(awkward_book, "exposure_report"))
 
 
+def test_steps_trace_a_figure_made_under_custom_rules(spark, book):
+    rules = Rules(lc_rates={"JPY": 170}, ignored_products=(), references_as_written=True, skip_missing_flags=True)
+    data = book(
+        limit=[limit(1, "0005900", 40), limit(1, "0001000", 1, flag=None)],
+        loan=[loan(1, 5, reference="2000.10")],
+        lc=[balance("lc", 1, 2, currency="JPY")],
+    )
+    traced = {
+        ("convert_currency", "amount"): 340,
+        ("classify_product", "loaiduno"): "khongquayvong",
+        ("consolidate_debt", "loaiduno"): "khongquayvong",
+        ("standalone_limit_totals", "total_hm_quayvong"): 40,
+        ("limit_totals", "total_hm"): 40,
+        ("write_report", "lc_quayvong"): 340,
+    }
+    for (step, column), value in traced.items():
+        assert rows_of(all_jobs()[step](spark, data, rules=rules), column) == [(value,)]
+
+
 def test_list_names_every_job(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines() if line[0] == " "] == list(all_jobs())
@@ -66,7 +85,7 @@ def test_several_jobs_run_together(spark, awkward_book, output, tmp_path):
     main(["run", *jobs, str(awkward_book), "--result", output, "--output", str(tmp_path / "kept")])
     for job in jobs:
         assert_same_rows(spark.read.parquet(f"{output}/{job}"), expected_rows(awkward_book, job))
-    assert sorted(folder.name for folder in (tmp_path / "kept").iterdir()) == jobs[:2]
+    assert sorted({folder.name.removesuffix(".earlier") for folder in (tmp_path / "kept").iterdir()}) == jobs[:2]
 
 
 @pytest.mark.parametrize(

@@ -18,8 +18,9 @@ from headroom.plans.portfolio.capital import exposure_at_default
 from headroom.plans.portfolio.concentration import top_exposures
 from headroom.plans.reporting.report import customer_exposure
 from headroom.sources.workspace import materialize
-from tests.builders import JAN
-from tests.comparing import assert_same_rows, frame, rows_of
+from headroom.streaming.overdue import matching_pairs
+from tests.builders import JAN, after
+from tests.comparing import assert_same_rows, expected_rows, frame, rows_of
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -64,6 +65,14 @@ def test_salted_join_equals_a_plain_join_but_splits_the_hot_key(spark, skewed, h
     assert largest_task(found) < 3000
 
 
+def test_even_exact_copies_of_one_customers_overdue_item_are_matched_in_many_tasks(spark):
+    same = {"extract_date": F.lit(JAN), "customer": F.lit("7"), "received_at": F.lit(after(JAN)), "batch": F.lit(0)}
+    items = spark.range(600).selectExpr("id AS serial", "'C1' AS overdue_contract", "5 AS overdue_amount")
+    accounts = spark.range(10).selectExpr("'A1' AS contract", "9 AS amount")
+    pairs = matching_pairs(*(materialize(side.withColumns(same)) for side in (items, accounts)), reach=10)
+    assert pairs.count() == 6000 and largest_task(pairs) < 3000
+
+
 def test_a_hub_is_split_while_chains_are_followed(spark, settings, monkeypatch):
     settings(
         {
@@ -83,6 +92,11 @@ def test_top_exposures_are_cut_down_inside_each_task(spark, awkward_book):
     assert re.search("WindowGroupLimit .* 100, Partial", plan_of(top_exposures(spark, awkward_book)))
 
 
+def test_a_top_too_long_to_keep_in_each_task_is_ranked_across_tasks(spark, settings, awkward_book):
+    settings({"spark.sql.optimizer.windowGroupLimitThreshold": "10"})
+    assert_same_rows(top_exposures(spark, awkward_book), expected_rows(awkward_book, "top_exposures"))
+
+
 def test_near_texts_are_all_found_without_a_nested_loop(spark):
     chance = random.Random(2)
     texts = sorted({"".join(chance.choices("ab1", k=chance.randint(1, 7))) for _ in range(400)})
