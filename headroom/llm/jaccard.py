@@ -2,37 +2,31 @@
 
 Shingles are ordered from rare to common. Two similar texts must share one of their first few, the
 prefix, so a text whose prefix is all its own is settled at once. The others are collapsed into groups of
-equal size and prefix. Every prefix token has a home, which near copies mostly have in common, and a
-group goes once to each home of its tokens. There pairs of groups are filtered and their members verified.
+equal size and prefix. `jaccard_links` brings the groups that share a prefix token together, and
+`prefix_join` filters their pairs and verifies the members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headroom.llm.blocks import Blocks, Census, Text, arrow_schema, rows_of, table_of
-from headroom.llm.components import components, smallest_reachable
-from headroom.llm.prefix_join import Member, linked_pairs, prefix_length
+from headroom.llm.blocks import Blocks, Census, Text
+from headroom.llm.components import components
+from headroom.llm.jaccard_links import find_links
+from headroom.llm.prefix_join import prefix_length
 from headroom.llm.rows import one_row_per, row_key, unpacked
 from headroom.llm.texts import hash_ngrams, hash_words, sorted_set
-from headroom.operators.skew import lane_count
 from headroom.sources.workspace import materialize
 
-# A lane holds this many texts, where a text counts once more for every `TOKENS_PER_LOAD` of its tokens.
 LANE_TEXTS = 1024
-TOKENS_PER_LOAD = 512
 
 _PROFILES = """doc_id long, text_hash long, n_shingles long, node long, first_id long, copies long,
     tokens binary, prefix array<long>"""
-_LINKS = "node long, label long, partners long"
 
 
 def jaccard_classes(
@@ -50,9 +44,9 @@ def jaccard_classes(
     their sets are at least `percent` similar, equality included. `component_id` is the smallest id
     that links lead to, and its document is the representative.
 
-    `count_links` adds `n_links`, the number of other rows that a document links with. Counting must
-    look at all pairs of different texts in a family of near copies, spread over tiles. Without it,
-    texts that are known to be connected are not compared, and such a family costs linear work.
+    `count_links` adds `n_links`, the number of other rows that a document links with. A family of
+    exact or lightly edited copies costs linear work either way. But in one whose pairs fall on both sides
+    of the threshold, counting must compare them all, in tiles of two lanes of about `lane_texts` texts.
 
     A text without words, or a null one, links with nothing. Repeated rows link like any copies. A row
     with a null id links too, but represents a component only if no row of it has an id.
@@ -67,7 +61,7 @@ def jaccard_classes(
         )
     )
     members = profiles.where(F.col("tokens").isNotNull())
-    links = _find_links(members, percent, count_links, lane_texts)
+    links = find_links(members, percent, count_links, lane_texts)
 
     def seniority(doc_id: str) -> Column:
         return F.struct(F.isnull(doc_id).alias("is_nameless"), F.col(doc_id).alias("doc_id"), "text_hash")
@@ -111,94 +105,3 @@ def _profile(text: Text, census: Census, shingle_words: int, percent: int) -> It
         first_id, copies = (text.ids[0], len(text.ids)) if len(shingles) else (doc_id, 1)
         yield doc_id, text.hash, len(shingles), node, first_id, copies, tokens, prefix
         tokens = prefix = None
-
-
-def _find_links(members: DataFrame, percent: int, count_links: bool, lane_texts: int) -> DataFrame:
-    """Sets of linked nodes as `components` takes them, with the number of `partners` that each node has there."""
-    members = members.withColumn("group", F.xxhash64("n_shingles", "prefix"))
-    members = members.withColumn("load", F.ceil(F.octet_length("tokens") / (8 * TOKENS_PER_LOAD)))
-    visits = materialize(members.select("group", "node", "load").join(_homes(members), "group").drop("group"))
-    lanes, lane = F.col("lanes"), F.col("lane")
-
-    def in_lanes(rows: DataFrame, counts: DataFrame) -> DataFrame:
-        return rows.join(counts, "home").withColumn("lane", F.pmod(F.xxhash64("node"), lanes))
-
-    def verify(rows: DataFrame, facing: Column) -> DataFrame:
-        """Compare each visitor with those in the lanes of its home that it is `facing`."""
-        rows = rows.join(members.select("node", "n_shingles", "copies", "tokens"), "node")
-        rows = rows.withColumn("other", F.explode(facing))
-        rows = rows.withColumns({"low": F.least(lane, "other"), "high": F.greatest(lane, "other")})
-        tile = ("home", "low", "high")
-        rows = rows.select(*tile, "lane", "node", "n_shingles", "copies", "tokens", "own_tokens")
-        rows = rows.repartition(lane_count(members.sparkSession), *tile).sortWithinPartitions(*tile, "node")
-        return materialize(rows.mapInArrow(partial(_join_tiles, percent=percent, schema=arrow_schema(_LINKS)), _LINKS))
-
-    def lanes_for(load: Column) -> Column:
-        return F.ceil(F.sum(load) / lane_texts)
-
-    homes = materialize(visits.groupBy("home").agg(lanes_for(F.col("load")).alias("lanes")))
-    if count_links:
-        return verify(in_lanes(visits, homes), F.sequence(F.lit(0), lanes - 1))
-
-    # Lanes first meet only their neighbours in a ring, which is everything for up to three lanes.
-    neighbours = F.array_distinct(F.array(F.pmod(lane - 1, lanes), lane, F.pmod(lane + 1, lanes)))
-    links = verify(in_lanes(visits, homes), neighbours)
-    crowded = homes.where(lanes > 3).select("home")
-    if crowded.isEmpty():
-        return links
-
-    # A crowded home's largest component needs no more links within itself. All other visitors meet everyone.
-    crowd = _mark_largest_component(visits.join(crowded, "home"), components(links))
-    is_settled, load, open_lanes = F.col("is_settled"), F.col("load"), F.col("open_lanes")
-    sides = crowd.groupBy("home").agg(
-        lanes_for(F.when(~is_settled, load)).alias("open_lanes"), lanes_for(F.when(is_settled, load)).alias("lanes")
-    )
-    rows = in_lanes(crowd, materialize(sides.where(open_lanes > 0)))
-    own_lane = F.when(is_settled, open_lanes + lane).otherwise(F.pmod(F.xxhash64("node"), open_lanes))
-    facing = F.sequence(F.lit(0), F.when(is_settled, open_lanes).otherwise(open_lanes + lanes) - 1)
-    return links.unionByName(verify(rows.withColumn("lane", own_lane), facing))
-
-
-def _homes(members: DataFrame) -> DataFrame:
-    """Each `group` with every `home` that it must visit, and the `own_tokens` of that home in its prefix.
-
-    A token's home is the smallest group that has it in its prefix. One that a single text has there has none.
-    """
-    groups = members.groupBy("group", "prefix").count()
-    postings = groups.select("group", "count", F.explode("prefix").alias("token"))
-    tokens = postings.groupBy("token").agg(F.min("group").alias("home"), F.sum("count").alias("texts"))
-    homed = postings.join(materialize(tokens.where("texts > 1").drop("texts")), "token")
-    return materialize(homed.groupBy("group", "home").agg(F.collect_list("token").alias("own_tokens")))
-
-
-def _mark_largest_component(visits: DataFrame, connected: DataFrame) -> DataFrame:
-    visits = visits.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = visits.groupBy("home", "component").count()
-    largest = sizes.groupBy("home").agg(F.max(F.struct("count", "component")).component.alias("largest"))
-    marked = visits.join(materialize(largest), "home").withColumn("is_settled", F.col("component") == F.col("largest"))
-    return materialize(marked.drop("component", "largest"))
-
-
-def _join_tiles(batches: Iterable[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    tiles = groupby(rows_of(batches), itemgetter("home", "low", "high"))
-    links = (link for (_, low, high), rows in tiles for link in _join_tile(rows, percent, low != high))
-    for some in batched(links, 10_000):
-        yield from table_of(some, schema).to_batches()
-
-
-def _join_tile(rows: Iterable[dict], percent: int, across: bool) -> Iterator[tuple]:
-    """One row for each linked text of a tile, however many pairs it is in. `rows` come in node order."""
-    members, nodes, copies, own_tokens = [], [], [], set()
-    for row in rows:
-        members.append(Member(row["n_shingles"], np.frombuffer(row["tokens"], np.int64), row["lane"]))
-        nodes.append(row["node"])
-        copies.append(row["copies"])
-        own_tokens.update(row["own_tokens"])
-
-    size, copies = len(members), np.array(copies)
-    labels, partners = np.arange(size), np.zeros(size)
-    for one, other in linked_pairs(members, np.fromiter(own_tokens, np.int64), percent, across):
-        partners += np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)
-        labels = smallest_reachable(size, labels[one], labels[other])[labels]
-    for at in np.flatnonzero(partners):
-        yield nodes[at], nodes[labels[at]], int(partners[at])

@@ -4,7 +4,9 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from headroom.llm import jaccard_links
 from headroom.llm.components import components
 from headroom.llm.jaccard import drop_near_duplicates, jaccard_classes
 from headroom.llm.queries import near_duplicate_classes
@@ -51,13 +53,28 @@ def test_classes_and_link_counts_equal_brute_force(spark, sizes):
     assert rows_of(classes, "doc_id", "n_shingles", "component_id", "n_links") == brute_force(rows)
 
 
-def test_a_crowd_keeps_the_links_between_distant_lanes(spark):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_crowd_keeps_the_links_between_distant_lanes(spark, count_links):
     base = prose(120, "crowd")
     outsiders = [edited(base, 5, ("far", n)) for n in range(25)]
     texts = [edited(base, 1, n) for n in range(150)] + outsiders + [edited(text, 1, text) for text in outsiders]
-    rows = numbered(texts)
-    classes = jaccard_classes(corpus(spark, rows), lane_texts=8)
-    assert rows_of(classes, "doc_id", "n_shingles", "component_id") == [row[:3] for row in brute_force(rows)]
+    rows = numbered(texts + texts[:5] + [edited(base, 2, ("near", n)) for n in range(20)])
+    classes = jaccard_classes(corpus(spark, rows), count_links=count_links, lane_texts=8)
+    assert rows_of(classes.drop("key", "is_representative")) == [row[: 3 + count_links] for row in brute_force(rows)]
+
+
+def test_the_links_of_a_crowd_of_light_edits_are_counted_without_pairing_it(spark, monkeypatch):
+    verify, sent = jaccard_links._verify, []
+
+    def counting(visits, *arguments):
+        sent.append(visits.select(F.explode("facing")).count())
+        return verify(visits, *arguments)
+
+    monkeypatch.setattr(jaccard_links, "_verify", counting)
+    rows = numbered(edited(prose(100, "family"), 1, n) for n in range(2000))
+    classes = jaccard_classes(corpus(spark, rows), count_links=True, lane_texts=16)
+    assert set(rows_of(classes, "component_id", "n_links")) == {(0, 1999)}
+    assert sum(sent) < len(rows)
 
 
 def test_other_settings_on_a_tiny_vocabulary(spark):
