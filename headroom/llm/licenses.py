@@ -10,8 +10,8 @@ from itertools import accumulate, pairwise
 import ahocorasick
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from headroom.llm.rows import packed, unpacked
 from headroom.llm.texts import per_text, plain_words
 
 # Short phrases that name a licence or open its text, each with the label that it stands for.
@@ -55,8 +55,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, chars_p
 
     A null or empty text has no words and no notices. Rows are independent, so nothing is shuffled.
     """
-    scanned = packed(docs, scan=per_text(NoticeFinder(notices, chars_per_edit), _SCAN))
-    return unpacked(scanned.select("row", "scan.*"), "n_words", "notices")
+    scanned = docs.withColumn("notices", per_text(NoticeFinder(notices, chars_per_edit), _SCAN))
+    return scanned.withColumns({name: F.col("notices")[name] for name in ("n_words", "notices")})
 
 
 class NoticeFinder:
