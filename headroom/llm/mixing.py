@@ -112,7 +112,9 @@ def mix_sources(
     sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     weighted = materialize(sizes.join(given, "origin", "left").fillna({"weight": 0}))
     sources = _with_targets(weighted, total_share, max_epochs)
-    return Mixture(docs, sources, layout, _slots(sources, block_words, blocks_per_shard, seed), block_words)
+    # Unless they are stored, the planner takes the slots to be as few as their sources and broadcasts them.
+    slots = materialize(_slots(sources, block_words, blocks_per_shard, seed))
+    return Mixture(docs, sources, layout, slots, block_words)
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
