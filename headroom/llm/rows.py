@@ -48,7 +48,9 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
 def one_row_per(docs: DataFrame, key: Column) -> DataFrame:
     """`packed` documents with their `key`, one for each of its values. The row's content settles ties."""
     first = Window.partitionBy("key").orderBy("tie")
-    rows = packed(docs, key=key).withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
+    # The fields of a stored key are nullable. Were these not, a join would cast them and shuffle the texts again.
+    as_stored = key.cast(docs.select(key).schema.toNullable()[0].dataType)
+    rows = packed(docs, key=as_stored).withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
     return rows.withColumn("nth", F.row_number().over(first)).where("nth = 1").select("row", "key")
 
 

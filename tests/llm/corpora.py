@@ -72,6 +72,16 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
+def text_shuffles(rows: DataFrame) -> int:
+    """How many shuffles in the plan carry the documents themselves."""
+
+    def below(node) -> int:
+        carries_text = node.nodeName() == "Exchange" and "text:" in node.schema().catalogString()
+        return carries_text + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def assert_no_python(rows: DataFrame) -> None:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert not any(name in plan for name in ("Python", "Pandas", "InArrow", "Cartesian", "NestedLoop"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from headroom.sources.workspace import materialize
 from tests.comparing import frame, rows_of
-from tests.llm.corpora import BENCHMARK, LABELS, corpus, edited, numbered, odd_rows, prose, text_words
+from tests.llm.corpora import BENCHMARK, LABELS, corpus, edited, numbered, odd_rows, prose, text_shuffles, text_words
 
 ITEM = prose(30, "item")
 CLEAN = numbered(prose(100, n) for n in range(90))
@@ -26,11 +26,14 @@ def write(spark, folder, rows, marks):
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_and_ends_with_one_shuffle_of_the_texts(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     folder = write(spark, tmp_path, CLEAN + JUNK + COPIES + LEAKS, MARKS)
     steps = [spark.read.parquet(f"{folder}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:
-        steps.append(materialize(stage(spark, steps[-1], folder)))
+        result = stage(spark, steps[-1], folder)
+        assert text_shuffles(result) == 1
+        steps.append(materialize(result))
     assert all(step.dtypes == steps[0].dtypes for step in steps[:-1])
 
     _, good, distinct, clean, mixed, sharded = (rows_of(step, "doc_id", "text", "lang", "source") for step in steps)
