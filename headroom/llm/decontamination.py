@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from headroom.llm.rows import row_key, text_bytes, text_hash, without
 from headroom.llm.texts import hash_ngrams, hash_words, per_text, plain_words, run_starts
+from headroom.operators.skew import salted_join
 from headroom.sources.workspace import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -50,23 +51,14 @@ def find_leaks(
     seeds = materialize(_rare_seeds(items, docs, seed_words, max_chance))
 
     find = partial(_passages, reaches=Sieve(seeds, "seed", F.ceil(F.log2("reach"))), seed_words=seed_words)
-    passages = materialize(docs.select(row_key().alias("key"), F.inline(per_text(find, _PASSAGES))))
-    hits = passages.select("key", "start", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    pairs = (
-        hits.select("key", "start", "item")
-        .distinct()
-        .join(items.select("item", F.col("words").alias("item_words")), "item")
-        .join(passages, ["key", "start"])
-    )
-
-    size = F.size("item_words")
-    needed = F.least(size, F.greatest(size * threshold, F.lit(FEWEST_WORDS)), F.lit(ENOUGH_WORDS))
-    align = F.arrow_udf(_align_batch, "struct<points: long, first: long, last: long>").asNondeterministic()
-    leaks = pairs.withColumn("found", align("item_words", "words")).where(F.col("found.points") >= MATCH * needed)
+    found = docs.select(row_key().alias("key"), F.inline(per_text(find, _PASSAGES)))
+    places = materialize(found.withColumn("passage", F.struct(F.xxhash64("words"), F.xxhash64("seeds", "words"))))
+    aligned = _alignments(places, seeds, items, threshold)
+    leaks = salted_join(places.select("key", "start", "passage"), aligned, ["passage"], spread_by=["key"])
     place = F.struct(
-        (-F.col("found.points") / (MATCH * size)).alias("loss"),
-        (F.col("start") + F.col("found.first")).alias("first_word"),
-        (F.col("start") + F.col("found.last")).alias("last_word"),
+        (-F.col("score")).alias("loss"),
+        (F.col("start") + F.col("first")).alias("first_word"),
+        (F.col("start") + F.col("last")).alias("last_word"),
     )
     best = leaks.groupBy("key", "item").agg(F.min(place).alias("best"))
     return best.select("key", "item.item_id", (-F.col("best.loss")).alias("score"), "best.first_word", "best.last_word")
@@ -98,6 +90,27 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return without(docs, materialize(find_leaks(docs, benchmark, **options).select("key")))
 
 
+def _alignments(places: DataFrame, seeds: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Each distinct `passage` with every `item` that it holds, the `score`, and the `first` and `last` word.
+
+    A passage is aligned once, however many documents have it. One item may still have leaked into a
+    third of all passages, so the joins on seeds and on items are salted.
+    """
+    hits = places.select("passage", F.explode("seeds").alias("seed")).distinct()
+    seeded = salted_join(hits, seeds.select("seed", "item"), ["seed"], spread_by=["passage"])
+    candidates = materialize(seeded.select("passage", "item").distinct())
+    item_words = items.select("item", F.col("words").alias("item_words"))
+    passages = places.select("passage", "words").dropDuplicates(["passage"])
+    pairs = salted_join(candidates, item_words, ["item"], spread_by=["passage"]).join(passages, "passage")
+
+    size = F.size("item_words")
+    needed = F.least(size, F.greatest(size * threshold, F.lit(FEWEST_WORDS)), F.lit(ENOUGH_WORDS))
+    align = F.arrow_udf(_align_batch, "struct<points: long, first: long, last: long>").asNondeterministic()
+    leaks = pairs.withColumn("found", align("item_words", "words")).where(F.col("found.points") >= MATCH * needed)
+    score = F.col("found.points") / (MATCH * size)
+    return materialize(leaks.select("passage", "item", score.alias("score"), "found.first", "found.last"))
+
+
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The points of the best local alignment of two word sequences, and its first and last word in the passage."""
     points, item_end, end = _best_cell(item, passage)

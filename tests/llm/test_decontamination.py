@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from headroom.llm import decontamination
 from headroom.llm.decontamination import drop_contaminated, flag_contaminated, smith_waterman
 from headroom.llm.queries import benchmark_leaks
 from headroom.llm.texts import plain_words
@@ -56,6 +58,21 @@ def test_a_leak_in_most_documents_is_still_found(spark):
     assert rows_of(kept, "doc_id") == [(n,) for n in range(0, 500, 5)]
 
 
+def test_a_passage_is_aligned_once_and_reported_where_each_document_has_it(spark, monkeypatch):
+    alignments, align = spark.sparkContext.accumulator(0), decontamination._align_batch
+
+    def counting(items: pa.Array, passages: pa.Array) -> pa.Array:
+        alignments.add(len(items))
+        return align(items, passages)
+
+    monkeypatch.setattr(decontamination, "_align_batch", counting)
+    shared = f"{prose(200, 'before')} {ITEM} {prose(200, 'after')}"
+    docs = corpus(spark, numbered(f"{prose(n, n)} {shared}" for n in range(50)))
+    flags = flag_contaminated(docs, frame(spark, BENCHMARK, [(1, ITEM)]))
+    assert rows_of(flags, "doc_id", "first_word", "last_word") == [(n, n + 200, n + 223) for n in range(50)]
+    assert alignments.value == 1
+
+
 def test_odd_documents_and_items(spark):
     items = [(1, ITEM), (1, ITEM), (2, ITEM), (None, OTHER_ITEM), (3, None), (4, ""), (5, "One")]
     shouted = ITEM.encode().upper().decode().replace(" ", ",\n")
