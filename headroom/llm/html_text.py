@@ -14,7 +14,8 @@ from headroom.llm.texts import per_text
 
 # HTML elements by the part that they play in a page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
+CONTROLS = frozenset("button datalist label legend select textarea".split())
+UNREAD = CONTROLS | frozenset("audio canvas iframe noscript object script style svg template title video".split())
 CONTAINERS = frozenset("article aside body center dialog div footer form header html main nav section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("address blockquote br caption dd details dt figcaption hr li p pre summary th tr".split())
@@ -23,10 +24,11 @@ BLOCKS = CONTAINERS | HEADINGS | PARAGRAPHS | {"dl", "fieldset", "figure", "menu
 # Elements, and words in a class, id or role, by which a page itself marks what is not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor
-    sponsored subscribe widget""".split()
+    """ad adbox ads adslot adunit advert advertisement advertising adverts alert alertdialog banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
+    discussion footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice pagination popup
+    promo related replies reply search share sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 
@@ -102,6 +104,7 @@ class _Element:
         is_page_header = (tag == "header" or "header" in words) and not (self.is_content or parent.is_content)
         is_reply = tag == "article" and parent.article
         self.furniture = bool(tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_page_header or is_reply)
+        self.in_inline_furniture = tag not in BLOCKS and (self.furniture or parent.in_inline_furniture)
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
@@ -169,7 +172,7 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._current
-        if not (element.unread or (element.furniture and element is not element.block)):
+        if not (element.unread or element.in_inline_furniture):
             self._pieces.append(data)
             self._unlinked += 0 if element.in_link else len(data.strip())
 
@@ -205,13 +208,31 @@ class _Page(HTMLParser):
                 element.furniture = 2 * (text[end] - text[first]) <= text[-1]
             element.furniture = element.furniture or element.parent.furniture
 
-        has_main = any(line.element.in_main and line.unlinked and not line.element.furniture for line in self.lines)
+        has_main = _marks_its_main_part([line for line in self.lines if line.unlinked and not line.element.furniture])
         linked = [False, *(line.is_mostly_links for line in self.lines), False]
         for line, before, own, after in zip(self.lines, linked, linked[1:], linked[2:]):
             is_menu = own and (before or after or line.links > 2) and line.element.tag != "h1"
             line.furniture = line.element.furniture or is_menu or (has_main and not line.element.in_main)
 
 
+def _marks_its_main_part(lines: list[_Line]) -> bool:
+    """Whether the text outside `main` and `article` elements can be set aside.
+
+    Teasers and replies are often articles too. So one without a headline must outweigh every other
+    part of the page that has a headline or is named as content.
+    """
+    text, headed = Counter(), set()
+    for line in lines:
+        element = line.element
+        if element.in_main and (element.tag == "h1" or not element.article):
+            return True
+        text[element.article or element.container] += line.unlinked
+        if element.tag == "h1" and element.container.tag not in ("html", "body"):
+            headed.add(element.container)
+    marked = [part for part in text if part.is_content or part in headed]
+    return bool(marked and max(marked, key=text.get).in_main)
+
+
 def _region(page: _Page, dense: list[_Line]) -> list[_Line]:
     """The lines of the container that holds the most dense text, after their headline and its lead."""
     readable = [line for line in page.lines if not line.furniture]

@@ -37,6 +37,13 @@ PAGES = {
     "interrupted": f'<article><header><h1>Title</h1></header><p>{ONE}<div class="ad">{THREE}</div><p>Short.'
     f'<script>x="</p>"</script><!-- note --><form><label>Mail</label></form><p hidden>{OTHER}</p><p>{TWO}<p>End.'
     f"{MENU}<footer>Share</footer></article>",
+    "teaser as article": f'<div>{BODY}</div><div><article><h3><a href="/x">Next</a></h3><p>{OTHER}</p></article></div>',
+    "replies as articles": f'<div class="post">{BODY.replace("h1", "h2")}</div><ol>'
+    + f"<li><article><p>{THREE}</p></article>" * 3,
+    "inline advert": f'<article><h1>Title</h1><p>{ONE} <span class="ad"><a href="/x">Buy <b>now</b></a></span>'
+    f"<p>Short.<p>{TWO}<p>End.</article>",
+    "loose controls": f'<main>{BODY}<div><label>Mail</label><input></div><div role="search">Find</div>'
+    f'<video>No player</video><ol class="commentlist"><li>{OTHER}</ol></main>',
 }
 
 
