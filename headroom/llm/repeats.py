@@ -60,13 +60,21 @@ def remove_repeats(
     findings = shards.mapInArrow(search, _FINDINGS)
 
     # The lanes of a split anchor each name their first holder of a window. All but the earliest repeat it.
-    is_settled = F.isnull("window")
-    rivals = Window.partitionBy("window", F.when(is_settled, F.xxhash64("block", "number"))).orderBy("doc_id")
-    repeats = findings.withColumn("place", F.rank().over(rivals)).where(is_settled | (F.col("place") > 1))
-    spans = repeats.select("block", "number", "start", "end")
+    # Lanes grow in number with the corpus, so they meet in heats first, and only the winners meet in one task.
+    for heats in (lane_count(docs.sparkSession), 1):
+        findings = _settle(findings, heats)
+    spans = findings.where(F.isnull("window")).select("block", "number", "start", "end")
     return blocks.apply_with(spans, partial(_cut, window=window_bytes), _RESULT)
 
 
+def _settle(findings: DataFrame, heats: int) -> DataFrame:
+    """Deal each `window`'s holders into heats. All but a heat's earliest lose it, which marks them as repeats."""
+    text = F.xxhash64("block", "number")
+    heat = F.when(F.isnull("window"), text).otherwise(F.pmod(text, F.lit(heats)))
+    is_earliest = F.rank().over(Window.partitionBy("window", heat).orderBy("doc_id")) == 1
+    return findings.withColumn("window", F.when(is_earliest, F.col("window")))
+
+
 def _anchors(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The first offset and the anchor of each run of windows that share one. No run leaves its segment."""
     if len(data) < window:
