@@ -30,8 +30,8 @@ ARRAY_BYTES = 2**20
 LAST_ID = 2**63 - 1
 
 _SHARD = ("holder", "lane")
-_PASSAGES = "holder long, lane long, is_split boolean, doc_id long, block long, number long, start long, passage binary"
-_FINDINGS = "doc_id long, block long, number long, start long, end long, window binary"
+_PASSAGES = "holder long, lane long, heat long, doc_id long, block long, number long, start long, passage binary"
+_FINDINGS = "doc_id long, block long, number long, start long, end long, route long, heat long, piece binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -57,29 +57,44 @@ def remove_repeats(
     )
     shards = passages.repartition(lane_count(docs.sparkSession), *_SHARD).sortWithinPartitions(*_SHARD)
     search = partial(_search_shards, window=window_bytes, schema=arrow_schema(_FINDINGS))
-    findings = shards.mapInArrow(search, _FINDINGS)
-
-    # The lanes of a split anchor each name their first holder of a window. All but the earliest repeat it.
-    # Lanes grow in number with the corpus, so they meet in heats first, and only the winners meet in one task.
-    for heats in (lane_count(docs.sparkSession), 1):
-        findings = _settle(findings, heats)
-    spans = findings.where(F.isnull("window")).select("block", "number", "start", "end")
+    spans = _merge_lanes(shards.mapInArrow(search, _FINDINGS), window_bytes)
     return blocks.apply_with(spans, partial(_cut, window=window_bytes), _RESULT)
 
 
-def _settle(findings: DataFrame, heats: int) -> DataFrame:
-    """Deal each `window`'s holders into heats. All but a heat's earliest lose it, which marks them as repeats."""
-    text = F.xxhash64("block", "number")
-    heat = F.when(F.isnull("window"), text).otherwise(F.pmod(text, F.lit(heats)))
-    is_earliest = F.rank().over(Window.partitionBy("window", heat).orderBy("doc_id")) == 1
-    return findings.withColumn("window", F.when(is_earliest, F.col("window")))
+def _merge_lanes(findings: DataFrame, window: int) -> DataFrame:
+    """All repeated spans: those found within a lane, and the windows that another lane has from an earlier text.
+
+    The windows that survive their lane travel as a `piece` of text along the `route` of a longer anchor,
+    and are cut apart only on arrival. Lanes grow in number with the corpus, so they meet in heats of a
+    fixed size, and just the winners meet again. Heat 0 holds all lanes of its anchor and is final.
+    """
+
+    def settle(rows: DataFrame, *among: str) -> DataFrame:
+        """All but the earliest holder lose their `window`, which marks them as repeats."""
+        is_earliest = F.rank().over(Window.partitionBy(*among, "window").orderBy("doc_id")) == 1
+        return rows.withColumn("window", F.when(is_earliest, F.col("window")))
+
+    arrived = findings.repartition(lane_count(findings.sparkSession), "route", "heat")
+    start = F.col("start") + F.col("at")
+    windows = arrived.withColumn("at", F.explode_outer(F.sequence(F.lit(0), F.length("piece") - window))).withColumns(
+        {
+            "window": F.substring("piece", F.col("at") + 1, window),
+            "start": F.coalesce(start, "start"),
+            "end": F.coalesce(start + window, "end"),
+        }
+    )
+    finalists = settle(windows, "route", "heat").where("window IS NULL OR heat > 0")
+    return settle(finalists, "route").where("window IS NULL").select("block", "number", "start", "end")
+
 
+def _anchors(data: bytes, window: int, is_long: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The first offset and the anchor of each run of windows that share one. No run leaves its segment.
 
-def _anchors(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first offset and the anchor of each run of windows that share one. No run leaves its segment."""
+    An anchor spans about half of its window, and a long one most of it.
+    """
     if len(data) < window:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    anchor_words = window // 16
+    anchor_words = window // 8 - 1 if is_long else window // 16
     smallest = hash_ngrams(eight_bytes(data)[:-8].copy(), anchor_words, step=8)
     choices, seen = window - 8 * anchor_words + 1, 1
     while seen < choices:
@@ -113,7 +128,8 @@ def _shared_passages(text: Text, census: Census, window: int, lane_texts: int) -
     for holder, count, start, end in zip(*(each[firsts].tolist() for each in (holders, lanes, starts)), ends):
         if holder >= 0:
             lane = count + (text.hash + text.block) % count
-            yield holder, lane, count > 1, doc_id, text.block, text.number, start, text.data[start:end]
+            heat = lane >> lane_texts.bit_length() if count > 1 else None
+            yield holder, lane, heat, doc_id, text.block, text.number, start, text.data[start:end]
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], window: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -131,8 +147,12 @@ def _search_shards(batches: Iterable[pa.RecordBatch], window: int, schema: pa.Sc
 
 
 def _search(rows: list[dict], window: int) -> Iterator[tuple]:
-    """The repeated stretches of these passages, and the windows of split shards that may yet repeat elsewhere."""
+    """The repeated stretches of these passages, and the pieces of split shards that may yet repeat elsewhere."""
     place = itemgetter("doc_id", "block", "number")
+
+    def repeated(row: dict, start: int, end: int) -> tuple:
+        return *place(row), start, end, row["block"] << 32 | row["number"], None, None
+
     earliest = {}
     for row in rows:
         earliest[row["passage"]] = min(row["doc_id"], earliest.get(row["passage"], LAST_ID))
@@ -141,7 +161,7 @@ def _search(rows: list[dict], window: int) -> Iterator[tuple]:
         if row["doc_id"] == earliest[row["passage"]]:
             originals.append(row)
         else:
-            yield *place(row), row["start"], row["start"] + len(row["passage"]), None
+            yield repeated(row, row["start"], row["start"] + len(row["passage"]))
 
     lengths = np.array([len(row["passage"]) for row in originals])
     data, offsets = b"".join(row["passage"] for row in originals), np.cumsum(lengths) - lengths
@@ -150,15 +170,20 @@ def _search(rows: list[dict], window: int) -> Iterator[tuple]:
     ages = np.unique([row["doc_id"] for row in originals], return_inverse=True)[1].astype(np.int32)
     repeats = is_window & _has_elder(data, np.where(is_window, ages[passage_of], len(originals)), window)
 
-    starts = run_starts(passage_of, is_window, repeats)
-    for first, end in zip(starts.tolist(), starts[1:].tolist()):
-        row = originals[number := passage_of[first]]
+    is_open = is_window & ~repeats & np.array([row["heat"] is not None for row in originals])[passage_of]
+    routes = np.zeros(len(data), np.int64)
+    if is_open.any():
+        firsts, anchors = _anchors(data, window, is_long=True)
+        routes = np.repeat(anchors.view(np.int64), np.diff(firsts, append=len(data))) * is_open
+
+    starts = run_starts(passage_of, is_window, repeats, routes)
+    for first, following in zip(starts.tolist(), starts[1:].tolist()):
+        row, end = originals[number := passage_of[first]], following + window - 1
         shift = row["start"] - int(offsets[number])
         if repeats[first]:
-            yield *place(row), first + shift, end + shift + window - 1, None
-        elif is_window[first] and row["is_split"]:
-            for at in range(first, end):
-                yield *place(row), at + shift, at + shift + window, data[at : at + window]
+            yield repeated(row, first + shift, end + shift)
+        elif is_open[first]:
+            yield *place(row), first + shift, end + shift, int(routes[first]), row["heat"], data[first:end]
 
 
 def _has_elder(data: bytes, ages: np.ndarray, window: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from headroom.llm.queries import repeated_passages
-from headroom.llm.repeats import _settle, remove_repeats
+from headroom.llm.repeats import _merge_lanes, remove_repeats
 from headroom.llm.suffix_array import permuted_lcp, suffix_array
 from tests.comparing import rows_of, run_sql
 from tests.llm.corpora import corpus, edited, in_order, numbered, odd_rows, prose
@@ -69,11 +69,13 @@ def test_cuts_equal_brute_force(spark, sizes):
     assert cuts(remove_repeats(corpus(spark, rows), **sizes)) == in_order(brute_force(rows))
 
 
-def test_of_the_holders_of_a_common_window_only_one_from_each_heat_goes_on(spark):
-    holders = spark.range(3000).selectExpr("id AS doc_id", "id % 7 AS block", "id AS number", "X'00' AS window")
-    after_heats = _settle(holders, 8)
-    assert after_heats.where("window IS NOT NULL").count() == 8
-    assert rows_of(_settle(after_heats, 1).where("window IS NOT NULL"), "doc_id") == [(0,)]
+@pytest.mark.parametrize("heat", ["0", "1 + id % 7"], ids=["one heat", "several heats"])
+def test_only_the_earliest_of_all_lanes_keeps_a_window(spark, heat):
+    piece = "CAST(IF(id = 0, 'abcd', 'abcde') AS binary) AS piece"
+    place = "id AS doc_id", "0 AS block", "id AS number", "10 AS start", "IF(id = 0, 14, 15) AS end"
+    spans = _merge_lanes(spark.range(100).selectExpr(*place, "5 AS route", f"{heat} AS heat", piece), window=4)
+    expected = [(n, 10, 14) for n in range(1, 100)] + [(n, 11, 15) for n in range(2, 100)]
+    assert rows_of(spans, "number", "start", "end") == sorted(expected)
 
 
 def test_fifty_bytes_go_but_not_fewer_nor_across_or_within_documents(spark):
