@@ -71,8 +71,9 @@ def _merge_lanes(findings: DataFrame, window: int) -> DataFrame:
 
     def settle(rows: DataFrame, *among: str) -> DataFrame:
         """All but the earliest holder lose their `window`, which marks them as repeats."""
-        is_earliest = F.rank().over(Window.partitionBy(*among, "window").orderBy("doc_id")) == 1
-        return rows.withColumn("window", F.when(is_earliest, F.col("window")))
+        # Known repeats have no rivals, and would otherwise all gather under their null window.
+        rivals = Window.partitionBy(*among, "window", F.when(F.isnull("window"), F.col("start"))).orderBy("doc_id")
+        return rows.withColumn("window", F.when(F.rank().over(rivals) == 1, F.col("window")))
 
     arrived = findings.repartition(lane_count(findings.sparkSession), "route", "heat")
     start = F.col("start") + F.col("at")
