@@ -27,7 +27,7 @@ LEAST_EVIDENCE, LEAST_NEW_EVIDENCE = 9.0, 3.0
 EXPLAINED_DISCOUNT = 0.8
 
 WINDOW_BYTES = 240
-PASSAGE_WINDOWS = 4
+PASSAGE_WINDOWS, SECTION_WINDOWS = 4, 16
 # Zstandard stores a window as it is unless it gains several bytes. This tail always gains that much.
 _COMPRESSIBLE_TAIL = bytes(32)
 
@@ -78,10 +78,13 @@ class Dictionaries:
         return np.array([len(ordinary(window)) - len(toxic(window)) for window in windows])
 
     def signals(self, text: bytes) -> np.ndarray:
-        """A constant, the saving over the whole text, and the saving in its worst passage."""
+        """A constant, and the savings in the worst section and the worst passage, wherever in the text they lie.
+
+        A mean over the whole text would let enough ordinary writing hide any rant.
+        """
         saved = np.maximum(self.savings(text), 0)
-        worst = np.convolve(saved, np.ones(PASSAGE_WINDOWS)).max()
-        return np.sqrt([1, saved.sum() / (len(saved) + 1), worst / (2 * PASSAGE_WINDOWS)])
+        section, passage = (np.convolve(saved, np.ones(width)).max() for width in (SECTION_WINDOWS, PASSAGE_WINDOWS))
+        return np.sqrt([1, section / (min(len(saved), SECTION_WINDOWS) + 1), passage / (2 * PASSAGE_WINDOWS)])
 
 
 @dataclass(frozen=True)
@@ -116,8 +119,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """`docs` with `score`, the calibrated chance that the text is toxic, and `predicted`, 1 from `threshold` on.
 
-    Only the text is scored, all of it. A null or empty one gets the score of a text in which nothing
-    was found. Rows are independent, so repeated ones tie and nothing is shuffled.
+    Only the text is scored, all of it, and a long one is as toxic as its worst few hundred words. A null
+    or empty one gets the score of a text in which nothing was found. Rows are independent, so repeated
+    ones tie and nothing is shuffled.
     """
     scored = docs.withColumn("score", sigmoid(model.log_odds()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -42,6 +42,13 @@ def test_new_texts_are_judged_to_their_end_whatever_the_case(spark, model):
     assert scores[3][2] > 10 * scores[0][2]
 
 
+def test_no_amount_of_ordinary_text_hides_a_rant(spark, model):
+    before, after, rant = prose(20_000, "before"), prose(20_000, "after"), rude(400, "rant")
+    texts = [f"{before} {after}", f"{rant} {after}", f"{before} {rant} {after}", f"{before} {rant}"]
+    scored = score_toxicity(corpus(spark, numbered(texts)), model)
+    assert rows_of(scored, "doc_id", "predicted") == [(0, 0), (1, 1), (2, 1), (3, 1)]
+
+
 def test_odd_rows_are_left_alone(spark, model):
     scored = score_toxicity(corpus(spark, odd_rows()), model)
     assert rows_of(scored.where("score BETWEEN 0 AND 0.1"), "predicted", "key") == [(0, "mine")] * len(odd_rows())
