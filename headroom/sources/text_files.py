@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import warnings
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,6 +21,11 @@ from headroom.functions.delimited import closes_its_quotes, field_value, is_well
 from headroom.sources.feed import BYTE_ORDER_MARK, file_layouts
 from headroom.sources.layouts import LAYOUTS, MissingColumnsError
 
+_TALLIES = (
+    "file string, split long, number long, stretch long, ends_quoted boolean, continues boolean, is_odd boolean, "
+    "separators long, is_sound boolean, records long"
+)
+
 
 class QuotingError(ValueError):
     """A quote in a file is not closed where it must be, so records would be lost or run together."""
@@ -83,8 +92,11 @@ def _lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
 
 def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
-    """The files grouped by their first line, which one job finds for all of them."""
-    firsts = lines.where("split = 0").groupBy("file").agg(F.min_by("line", "number"))
+    """The files grouped by their first line, which is found for all of them at once."""
+    # Spark sorts its input to aggregate text, so the lines are first narrowed down by their hash.
+    hashed = lines.where("split = 0").withColumn("hash", F.xxhash64("line"))
+    hashes = hashed.groupBy("file").agg(F.min_by("hash", "number").alias("hash")).select("hash")
+    firsts = hashed.join(F.broadcast(hashes), "hash", "left_semi").groupBy("file").agg(F.min_by("line", "number"))
     header_of = {urlsplit(file): header for file, header in firsts.collect()}
     grouped = defaultdict(list)
     for file in sorted(lines.inputFiles()):
@@ -93,41 +105,92 @@ def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
 
 
 def _records(lines: DataFrame, delimiter: str, multi_line: bool) -> DataFrame:
-    """Each record's place, its number of `separators`, and whether it `is_sound` in its quoting."""
+    """Rows that each stand for some like `records`: the first one's place, their `separators`, and `is_sound`."""
     line = F.col("line")
     if not multi_line:
         checks = {"separators": separator_count(line, delimiter), "is_sound": closes_its_quotes(line, delimiter)}
-        return lines.withColumns(checks)
+        return lines.withColumns({**checks, "records": F.lit(1)})
 
-    is_odd = F.regexp_count(line, F.lit('"')) % 2 == 1
+    is_odd, has_quote = F.col("is_odd"), line.contains('"')
+    # A line with neither quote nor delimiter can make no record unsound or too wide, wherever it stands.
+    lines = lines.where(has_quote | line.contains(delimiter))
 
     def reading(starts_quoted: bool) -> Column:
         whole = F.concat(F.lit('"' * starts_quoted), line, F.when(is_odd != starts_quoted, '"').otherwise(""))
         separators, is_sound = separator_count(whole, delimiter), is_well_quoted(whole, delimiter)
+        if starts_quoted:
+            separators, is_sound = F.when(has_quote, separators).otherwise(0), ~has_quote | is_sound
         return F.struct(separators.alias("separators"), is_sound.alias("is_sound"))
 
-    # Each line is read both ways before its neighbours tell which is right, so that no text is shuffled.
-    readings = lines.select("file", "split", "number", is_odd.alias("is_odd"), reading(False), reading(True))
-    readings = readings.toDF(*readings.columns[:-2], "plain", "quoted")
-    in_order = Window.partitionBy("file").orderBy("split", "number").rowsBetween(Window.unboundedPreceding, 0)
-    continues = F.col("continues")
+    # Lines are read both ways where they lie. The quotes in the stretches before theirs then tell which is right.
+    readings = lines.withColumn("is_odd", F.regexp_count(line, F.lit('"')) % 2 == 1).select(
+        "file", "split", "number", is_odd, reading(False).alias("plain"), reading(True).alias("quoted")
+    )
+    in_file, ends_quoted, continues = Window.partitionBy("file"), F.col("ends_quoted"), F.col("continues")
+    odd_so_far = F.count_if(is_odd & ends_quoted).over(in_file.orderBy("split", "stretch")) % 2 == 1
     return (
-        readings.withColumn("continues", (F.count_if("is_odd").over(in_order) % 2 == 1) != F.col("is_odd"))
-        .withColumn("record", F.count_if(~continues).over(in_order))
-        .withColumn("read", F.when(continues, F.col("quoted")).otherwise(F.col("plain")))
+        _tally_stretches(readings)
+        .withColumn("is_right", ends_quoted == odd_so_far)
+        .where("is_right")
+        .withColumn("record", F.count_if(~continues).over(in_file.orderBy("split", "number")))
         .groupBy("file", "record")
         .agg(
             F.min("split").alias("split"),
             F.min(F.when(~continues, F.col("number"))).alias("number"),
-            F.sum("read.separators").alias("separators"),
-            (F.bool_and("read.is_sound") & (F.count_if("is_odd") % 2 == 0)).alias("is_sound"),
+            F.sum("separators").alias("separators"),
+            (F.bool_and("is_sound") & (F.count_if(is_odd) % 2 == 0)).alias("is_sound"),
+            F.max("records").alias("records"),
         )
     )
 
 
+def _tally_stretches(readings: DataFrame) -> DataFrame:
+    """Reduce each `stretch` of a file's consecutive lines to a few rows, in the task that reads it.
+
+    A stretch is tallied twice, so that it `ends_quoted` and so that it does not. Its first and last record
+    may reach into its neighbours and keep a row each. The `records` between are counted by their width.
+    """
+
+    # These functions are nested so that they travel by value, and executors need no copy of this package.
+    def tally(lines: pa.RecordBatch, starts_quoted: bool) -> pa.RecordBatch:
+        is_odd = np.asarray(lines["is_odd"])
+        ends_quoted = np.logical_xor.accumulate(is_odd) ^ starts_quoted
+        continues = ends_quoted ^ is_odd
+        starts = np.flatnonzero(np.append(True, ~continues[1:]))
+
+        def read(field: str) -> np.ndarray:
+            return np.where(continues, lines["quoted"].field(field), lines["plain"].field(field))
+
+        separators = np.add.reduceat(read("separators"), starts, dtype=np.int64)
+        is_sound = np.logical_and.reduceat(read("is_sound"), starts)
+        kinds = 2 * separators + is_sound
+        kinds[0], kinds[-1] = -1, -2
+        _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
+        return pa.record_batch(
+            {
+                **{name: lines[name].take(starts[firsts]) for name in ("file", "split", "number")},
+                "stretch": np.full(len(firsts), lines["number"][0].as_py(), np.int64),
+                "ends_quoted": np.full(len(firsts), ends_quoted[-1]),
+                "continues": continues[starts[firsts]],
+                "is_odd": np.logical_xor.reduceat(is_odd, starts)[firsts],
+                "separators": separators[firsts],
+                "is_sound": is_sound[firsts],
+                "records": counts,
+            }
+        )
+
+    def tally_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")))
+            for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                yield from (tally(batch[start:end], starts_quoted) for starts_quoted in (False, True))
+
+    return readings.mapInArrow(tally_all, _TALLIES)
+
+
 def _check_records(records: DataFrame, multi_line: bool) -> None:
     widths = records.groupBy("file", "separators").agg(
-        F.count("*").alias("records"),
+        F.sum("records").alias("records"),
         F.bool_and("is_sound").alias("is_sound"),
         F.min(F.when(F.col("split") == 0, F.col("number"))).alias("first"),
     )

@@ -7,6 +7,7 @@ import gzip
 import pytest
 
 from headroom import MissingColumnsError, QuotingError, SurplusFieldsWarning, limit_summary_from_text, read_statement
+from headroom.sources.text_files import _lines, _records
 from tests.builders import FEB, JAN
 from tests.comparing import rows_of
 
@@ -63,6 +64,24 @@ def test_surplus_fields_are_reported(read, multi_line):
     assert len(rows) == 3
 
 
+def test_records_of_several_lines_are_tallied_and_not_kept_one_by_one(spark, tmp_path):
+    (tmp_path / "lc.txt").write_text(HEADER + '"a\nb$\nc"$2$3$4\n' * 9000)
+    tallies = _records(_lines(spark, str(tmp_path)), "$", multi_line=True).collect()
+    assert len(tallies) < 20
+    assert sum(tally.records for tally in tallies) == 9001
+    assert {(tally.separators, tally.is_sound) for tally in tallies} == {(3, True)}
+
+
+def test_records_that_straddle_tasks_and_batches_are_checked_whole(read, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    notes = ["$\nword\n" * (number % 13) for number in range(60)]
+    body = "".join(f'1$"{note}"$3$4{"$5" * (number % 5 == 0)}\n' for number, note in enumerate(notes))
+    with pytest.warns(SurplusFieldsWarning, match="^12 records"):
+        assert read(HEADER + body, multi_line=True) == sorted(("1", note, "3", "4") for note in notes)
+    with pytest.raises(QuotingError, match="never closed"):
+        read(HEADER + body + '1$2$3$"4\n' + "5$6\n" * 300, multi_line=True)
+
+
 def test_a_note_of_several_lines_loses_no_limit(spark, tmp_path):
     header = "NOTE$LIMIT_ID$LIABILITY_NUMBER$TXN_DATE$EXPIRY_DATE$DATE_TIME$REDUCING_LIMIT$INTERNAL_AMOUNT$AVAIL_AMT\n"
     record = "{}$000000000{key}.0100000.01${key}$01/31/2026$20301231$20260101$N${key}000$0\n"
