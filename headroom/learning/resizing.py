@@ -9,12 +9,14 @@ from headroom.functions.fields import is_real_customer
 from headroom.functions.money import MONEY, clamp_nonnegative, multiply, ratio, sum_or_zero
 from headroom.learning.panel import held_between
 from headroom.operators.extracts import Extracts
-from headroom.operators.limits import CUSTOMER
+from headroom.operators.limits import BY_CUSTOMER, CUSTOMER, summarize_lines
 from headroom.operators.report import limits_by_class
 from headroom.operators.rows import stack
+from headroom.operators.skew import task_count
 from headroom.plans.book import CreditBook
 from headroom.plans.portfolio.concentration import size_band
 from headroom.rules import DEFAULT_RULES, NON_REVOLVING, OTHER, REVOLVING, Rules
+from headroom.sources.layouts import STATEMENT_KINDS
 from headroom.sources.tables import Data
 from headroom.sources.workspace import materialize
 
@@ -96,14 +98,20 @@ def _use_by_class(book: CreditBook) -> DataFrame:
     """Per extract, customer and class: `granted`, `used`, `overdue`, and the source that is used most.
 
     Loans of unlisted products are taken as non-revolving, so that no debt is left without a limit.
+
+    Limit lines and subtotals are widened in tasks that grow in number with the book. A customer has only a
+    few of them per extract, and all end up in one task, so the track records need no further shuffle.
     """
+    tasks = task_count(*book.statements(*STATEMENT_KINDS).values())
+    summary = summarize_lines(book.counted_limits().repartition(tasks, "customer"), book.rules)
     amount, source = F.col("amount"), F.col("source")
     positions = book.positions().replace(OTHER, NON_REVOLVING, "loaiduno")
     by_source = positions.groupBy(*CUSTOMER, "loaiduno", source).agg(sum_or_zero(amount).alias("amount"))
     return (
-        stack([by_source, limits_by_class(book.limit_summary())])
+        stack([by_source, limits_by_class(summary)])
         .where(is_real_customer())
-        .groupBy(*CUSTOMER, "loaiduno")
+        .repartition(tasks, "customer")
+        .groupBy(*BY_CUSTOMER, "loaiduno")
         .agg(
             sum_or_zero("granted").alias("granted"),
             clamp_nonnegative(sum_or_zero(amount)).alias("used"),

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from headroom.operators.rows import stack
 from headroom.sources.workspace import materialize
 
+TASK_ROWS = 500_000
+
 
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Column
@@ -51,6 +54,17 @@ def lane_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(*tables: DataFrame) -> int:
+    """Over how many tasks to deal what is derived from `tables`: one for every `TASK_ROWS` of their rows.
+
+    Adaptive execution sizes tasks by compressed bytes, which is too few tasks for a stage that holds its
+    rows in several sorts and hash tables at once. The count is rounded up to keep every core busy.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    rows = stack(table.select() for table in tables).count()
+    return cores * max(-(-rows // (cores * TASK_ROWS)), 1)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

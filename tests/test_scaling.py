@@ -11,7 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from headroom import CreditBook, Shared
-from headroom.operators import graph
+from headroom.learning.resizing import _track_records, _use_by_class
+from headroom.operators import graph, skew
 from headroom.operators.similarity import one_edit_apart
 from headroom.operators.skew import running_totals, salted_join
 from headroom.plans.portfolio.capital import exposure_at_default
@@ -19,7 +20,7 @@ from headroom.plans.portfolio.concentration import top_exposures
 from headroom.plans.reporting.report import customer_exposure
 from headroom.sources.workspace import materialize
 from headroom.streaming.overdue import matching_pairs
-from tests.builders import JAN, after
+from tests.builders import JAN, PARENT, after, limit, loan
 from tests.comparing import assert_same_rows, expected_rows, frame, rows_of
 
 AS_IF_LARGE = {
@@ -128,6 +129,18 @@ def test_whole_book_views_scan_each_statement_once_and_only_for_the_extract_aske
     assert not re.search("Python|Broadcast|CartesianProduct|vn_full_name", plan)
 
 
+def test_a_larger_book_gets_its_track_records_from_more_tasks_and_not_larger_ones(spark, book, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 20, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (cores, 3 * cores):
+        keys = range(1, 10 * tasks + 1)
+        limits, loans = [limit(key, PARENT, 9) for key in keys], [loan(key, 5) for key in keys]
+        data = CreditBook(spark, book(limit=limits, loan=loans))
+        records = _track_records(_use_by_class(data), data.extracts())
+        assert records.rdd.getNumPartitions() == tasks
+        assert plan_of(records.select("*")).count(f", {tasks}), REPARTITION_BY_NUM") == 2, "limit lines are dealt too"
+
+
 def test_jobs_that_share_their_data_do_not_read_the_statements_again(spark, awkward_book):
     shared = Shared(awkward_book)
     stored = customer_exposure(spark, shared).inputFiles()
