@@ -148,12 +148,13 @@ def positions(statements: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES)
     return stack(source_positions(statement, source, rules) for source, statement in statements.items())
 
 
-def subtotals(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Positions totalled per source, customer and class, as `row_count` and `amount`.
+def subtotals(rows: DataFrame, rules: Rules = DEFAULT_RULES, earlier: DataFrame | None = None) -> DataFrame:
+    """Positions totalled per source, customer and class, as `row_count` and `amount`, on top of `earlier` subtotals.
 
     One unreadable amount voids its subtotal, making it null, unless the rules say to skip it.
     """
-    return merge_subtotals(rows.withColumn("row_count", F.lit(1)), rules)
+    parts = rows.withColumn("row_count", F.lit(1))
+    return merge_subtotals(parts if earlier is None else stack([parts, earlier]), rules)
 
 
 def merge_subtotals(parts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from headroom.functions.fields import normalize_key
 from headroom.functions.money import MONEY
 from headroom.operators import limits, report
-from headroom.operators.balances import SUBTOTAL, merge_subtotals, positions, subtotals
+from headroom.operators.balances import SUBTOTAL, positions, subtotals
 from headroom.operators.rows import stack
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.buckets import Buckets, bucket_count
 from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS, required_columns
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data, Tables
-from headroom.sources.workspace import output_folder
+from headroom.sources.workspace import in_parallel, output_folder
 from headroom.streaming.balances import new_loan_positions
 from headroom.streaming.batches import MicroBatch, start_job
 from headroom.streaming.limits import merge_and_summarize
@@ -49,13 +50,21 @@ def start_breach_alerts(
 
     def update(batch: MicroBatch) -> None:
         touched = Buckets.of(batch.rows, ["customer"], count)
-        lines = batch.rows.where(F.isnull(source)).select(*limits.LINE_COLUMNS)
-        summary = merge_and_summarize(batch, lines, touched, rules)
-        new_loans = new_loan_positions(batch, batch.rows.where(source == "loan").select("written.*"), count, rules)
-        added = subtotals(stack([new_loans, batch.rows.where(source != "loan")]), rules)
-        known = batch.stored("subtotals", added.schema, touched)
-        batch.rewrite("subtotals", touched, merge_subtotals(known.unionByName(added), rules))
-        exposures = report.exposure_report(summary, batch.stored("subtotals", added.schema, touched))
+
+        def merge_limits() -> DataFrame:
+            lines = batch.rows.where(F.isnull(source)).select(*limits.LINE_COLUMNS)
+            return merge_and_summarize(batch, lines, touched, rules)
+
+        def merge_balances() -> DataFrame:
+            new_loans = new_loan_positions(batch, batch.rows.where(source == "loan").select("written.*"), count, rules)
+            added = stack([new_loans, batch.rows.where(source != "loan")])
+            schema = subtotals(added, rules).schema
+            batch.rewrite("subtotals", touched, subtotals(added, rules, batch.stored("subtotals", schema, touched)))
+            return batch.stored("subtotals", schema, touched)
+
+        # The two sides share no table, so neither waits for the other's last task or commit.
+        summary, balances = in_parallel(batch.spark, call, [merge_limits, merge_balances])
+        exposures = report.exposure_report(summary, balances)
         _update_alerts(batch, batch.cached(report.limit_breaches(exposures)), touched)
 
     candidates = limits.candidate_limits(limits.typed_limits(statements["limit"], rules), rules)

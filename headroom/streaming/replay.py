@@ -16,6 +16,8 @@ from headroom.sources.tables import Tables
 from headroom.sources.workspace import in_parallel
 
 DELIVERIES = 3
+# An archive in order of arrival puts each delivery into few files. Small row groups let many tasks share them.
+ROW_GROUP_ROWS = 50_000
 
 Start = Callable[[dict[str, DataFrame]], StreamingQuery]
 
@@ -67,7 +69,8 @@ def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], delivery: Colum
     draft = f"draft-{uuid4().hex}"
 
     def write(name: str, table: DataFrame) -> None:
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/{draft}/{name}")
+        writer = table.withColumn("delivery", delivery).write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+        writer.partitionBy("delivery").parquet(f"{folder.path}/{draft}/{name}")
 
     in_parallel(spark, write, tables.keys(), tables.values())
     folder.write_text(f"{draft}/label.txt", label)

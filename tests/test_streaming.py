@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from itertools import count
+from pathlib import Path
+from threading import Barrier
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,11 +17,13 @@ from headroom.sources.buckets import bucket_count
 from headroom.sources.layouts import STATEMENT_KINDS
 from headroom.sources.stored import FileFormat, StoredTable
 from headroom.streaming.balances import start_loan_balances, stream_loan_balances
+from headroom.streaming.batches import MicroBatch, start_job
 from headroom.streaming.breaches import start_breach_alerts
 from headroom.streaming.deliveries import start_delivery_sessions
 from headroom.streaming.files import stream_statement_files
 from headroom.streaming.limits import start_limit_summary
 from headroom.streaming.overdue import start_overdue_matching
+from headroom.streaming.replay import replay
 from tests.awkward import awkward_tables
 from tests.builders import APR, CARD, FEB, JAN, PARENT, STANDALONE, after, balance, limit, loan, statement_schema
 from tests.comparing import assert_every_line_is_stored_once, assert_same_rows, expected_rows, rows_of
@@ -137,6 +141,29 @@ def test_alerts_are_raised_changed_and_cleared_once_each(spark, deliver, output)
     assert [event for _, _, event in log] == ["raised"] * 3 + ["cleared", "changed", "cleared", "raised"]
 
 
+def test_limits_and_balances_of_a_batch_are_merged_side_by_side(spark, deliver, output, monkeypatch):
+    rewrite, both = MicroBatch.rewrite, Barrier(2, timeout=120)
+
+    def meeting(batch, name, *arguments):
+        if name in ("limit_lines", "distinct_loans"):
+            both.wait()
+        rewrite(batch, name, *arguments)
+
+    monkeypatch.setattr(MicroBatch, "rewrite", meeting)
+    start_breach_alerts(deliver(loan=[loan(1, 150)], limit=[limit(1, PARENT, 100)]), output).awaitTermination()
+    assert rows_of(read_table(spark, f"{output}/open_alerts"), "customer", "excess") == [("1", 50)]
+
+
+def test_a_delivery_in_one_file_can_be_shared_by_several_tasks(spark, output):
+    def start(streams):
+        return start_job(streams["rows"], output, lambda batch: None, every=None)
+
+    rows = spark.range(120_000, numPartitions=1)
+    replay(spark, {"rows": rows}, rows.id, output, start, deliveries=1)
+    (delivered,) = map(pq.read_metadata, Path(output).rglob("*.parquet"))
+    assert (delivered.num_rows, delivered.num_row_groups) == (120_000, 3)
+
+
 def test_a_session_spans_batches_and_takes_in_rows_that_come_hours_out_of_order(spark, deliver, output):
     def sessions_after(*minutes):
         rows = [loan(1, 1, received_at=after(JAN, minutes=minute)) for minute in minutes]
