@@ -12,7 +12,7 @@ from headroom.operators.skew import running_totals
 from headroom.plans.book import CreditBook
 from headroom.sources.layouts import DEBT_SOURCES
 from headroom.sources.tables import Data
-from headroom.sources.workspace import materialize
+from headroom.sources.workspace import in_parallel, materialize
 
 # Moves are measured in powers of ten. The usual move is the one that this share of moves stays within,
 # but no more than a few times the median move, so that a handful of rows cannot excuse their own errors.
@@ -27,7 +27,10 @@ LEAST_CUSTOMER_ROWS = 3
 # What a balance is compared with, the most telling first.
 BASES = ("history", "contract", "customer", "source")
 
-_SIGHTING = ("source", "contract", "extract_date")
+# A sort compares its first column by a cheap prefix, which contract numbers mostly share. So a hash leads.
+_CONTRACT = ("contract_hash", "source", "contract")
+_SIGHTING = (*_CONTRACT, "extract_date")
+_ROW = ("extract_date", "source", "contract", "customer", "amount")
 
 
 def balance_anomalies(spark: SparkSession, data: Data, *, least_score: float = 3.0) -> DataFrame:
@@ -51,13 +54,15 @@ def balance_anomalies(spark: SparkSession, data: Data, *, least_score: float = 3
         return F.greatest(F.least(F.percentile_approx(distance, USUAL_SHARE), most), F.lit(LEAST_USUAL_MOVE))
 
     norms = materialize(
-        compared.select("source", amount, F.inline("comparisons"))
+        compared.withColumn("is_zero", amount == 0)
+        .select("source", "is_zero", F.inline(F.array(*map(_comparison, BASES))))
+        .where("has")
         .groupBy("source", "basis")
         .agg(
             usual(move).alias("usual_rise"),
             usual(-move).alias("usual_fall"),
             F.avg(F.col("changed_sign").cast("int")).alias("sign_changes"),
-            F.avg((amount == 0).cast("int")).alias("zeros"),
+            F.avg(F.col("is_zero").cast("int")).alias("zeros"),
         )
     )
     usual_move = F.when(move > 0, F.col("usual_rise")).otherwise(F.col("usual_fall"))
@@ -71,13 +76,15 @@ def balance_anomalies(spark: SparkSession, data: Data, *, least_score: float = 3
     )
     wrong_unit = (F.abs(F.round(move)) >= 2) & (F.abs(move - F.round(move)) < usual_move)
     score = F.coalesce(F.abs(move) / usual_move, F.lit(0.0)) + F.when(F.isnotnull(flaw), least_score).otherwise(0)
-    # That most rows stand for their own contract is part of the norm, but says nothing about such a row.
-    with_others = F.filter("comparisons", lambda one: (one.basis != "contract") | (one.expected != amount))
-    suspects = (
-        compared.select("*", F.inline(F.slice(with_others, 1, 1)))
+
+    def of_basis(part: str) -> Column:
+        return F.coalesce(*(F.when(F.col("basis") == basis, F.col(f"{part}_{basis}")) for basis in BASES))
+
+    suspects = materialize(
+        compared.withColumns({part: of_basis(part) for part in ("move", "changed_sign")})
         .join(norms, ["source", "basis"])
         .select(
-            *("extract_date", "source", "contract", "customer", "amount", "expected", "basis", "neighbours"),
+            *(*_ROW, "expected", "basis", "neighbours"),
             F.coalesce(flaw, F.when(wrong_unit, "wrong_unit").otherwise("jump")).alias("finding"),
             score.alias("score"),
         )
@@ -88,36 +95,70 @@ def balance_anomalies(spark: SparkSession, data: Data, *, least_score: float = 3
 
 
 def _compared(balances: DataFrame) -> DataFrame:
-    """Each distinct row with its `comparisons`, one for each of the `BASES` that it has. All have the last."""
-    amount = F.col("amount")
-    rows = materialize(balances.select(*_SIGHTING, "customer", amount.cast(MONEY)).distinct())
+    """Each distinct row, the `basis` to score it by, the amount `expected` by that, and how it compares with all.
+
+    For each of the `BASES` there are plain columns: whether the row `has` it, the `move` from it, and whether
+    the balance `changed_sign`. Arrays of comparisons would keep Spark from compiling this widest step.
+    """
+    amount, size = F.col("amount"), F.col("size")
+    rows = materialize(balances.withColumn("amount", amount.cast(MONEY)).select(*_ROW).distinct())
+    rows = rows.withColumn("contract_hash", F.hash("source", "contract"))
     sized, median = rows.where(amount != 0), F.percentile_approx(amount, 0.5)
     by_source = materialize(sized.groupBy("source").agg(median.alias("of_source")))
-    by_customer = sized.where(is_real_customer()).groupBy("source", "customer")
-    by_customer = materialize(by_customer.agg(F.when(F.count("*") >= LEAST_CUSTOMER_ROWS, median).alias("of_customer")))
-
-    def compare(other: Column) -> Column:
-        move = F.log10(F.abs(ratio(amount, other)))
-        changed_sign = F.signum(amount) * F.signum(other) < 0
-        parts = {"changed_sign": changed_sign, "distance": F.abs(move), "move": move, "expected": other}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
+    by_customer = sized.where(is_real_customer()).groupBy("customer", "source")
+    by_customer = by_customer.agg(F.when(F.count("*") >= LEAST_CUSTOMER_ROWS, median).alias("of_customer"))
 
     # Of a contract's rows in one extract, the one nearest the source's median stands for it.
-    levels = sized.where(F.isnotnull("contract")).join(by_source, "source").groupBy(*_SIGHTING)
-    levels = levels.agg(F.min(F.struct(compare(F.col("of_source")), amount))["amount"].alias("level"))
-    in_time = Window.partitionBy("source", "contract").orderBy("extract_date")
-    nearby = F.array_compact(F.array(*(F.lead("level", offset).over(in_time) for offset in NEIGHBOURS)))
-    options = (
-        F.array_min(F.transform("nearby", compare)),
-        F.when(F.isnotnull("level"), compare(F.col("level"))),
-        F.when(F.isnotnull("of_customer"), compare(F.col("of_customer"))),
-        compare(F.col("of_source")),
+    levels = sized.where(F.isnotnull("contract")).join(by_source, "source")
+    levels = levels.select(*_SIGHTING, amount, *_difference(amount, F.col("of_source")))
+    nearest = F.min(_remoteness(F.col("changed_sign"), F.col("move"), amount))["amount"]
+    levels = levels.groupBy(*_SIGHTING).agg(nearest.alias("of_contract"))
+    in_time = Window.partitionBy(*_CONTRACT).orderBy("extract_date")
+    nearby = {f"nearby_{at}": F.lead("of_contract", offset).over(in_time) for at, offset in enumerate(NEIGHBOURS)}
+    by_customer, levels = in_parallel(rows.sparkSession, materialize, [by_customer, levels.withColumns(nearby)])
+
+    choices = (
+        F.when(F.isnotnull(name), _remoteness(F.col(f"changed_sign_{name}"), F.col(f"move_{name}"), F.col(name)))
+        for name in nearby
     )
-    comparisons = F.array(*(option.withField("basis", F.lit(basis)) for basis, option in zip(BASES, options)))
+    history = {
+        "of_history": F.least(*choices)["amount"],
+        "neighbours": sum(F.isnotnull(name).cast("int") for name in nearby),
+    }
+    expected = {basis: F.col(f"of_{basis}") for basis in BASES}
+    has = {basis: F.isnotnull(other) for basis, other in expected.items()} | {"source": F.lit(True)}
+    # That most rows stand for their own contract is part of the norm, but says nothing about such a row.
+    tells = has | {"contract": expected["contract"] != amount}
     return (
-        rows.join(materialize(levels.withColumn("nearby", nearby)), list(_SIGHTING), "left")
-        .join(by_customer, ["source", "customer"], "left")
+        rows.join(by_customer, ["customer", "source"], "left")
+        .join(levels, list(_SIGHTING), "left")
         .join(by_source, "source", "left")
-        .withColumn("neighbours", F.coalesce(F.array_size("nearby"), F.lit(0)))
-        .select(*rows.columns, "neighbours", F.array_compact(comparisons).alias("comparisons"))
+        .withColumn("size", amount.cast("double"))
+        .select("*", *(part for name in nearby for part in _difference(size, F.col(name), f"_{name}")))
+        .withColumns(history)
+        .withColumn("basis", F.coalesce(*(F.when(tells[basis], basis) for basis in BASES)))
+        .select(
+            *(*_ROW, "neighbours", "basis"),
+            F.coalesce(*(F.when(F.col("basis") == basis, expected[basis]) for basis in BASES)).alias("expected"),
+            *(has[basis].alias(f"has_{basis}") for basis in BASES),
+            *(part for basis in BASES for part in _difference(size, expected[basis], f"_{basis}")),
+        )
     )
+
+
+def _difference(amount: Column, other: Column, suffix: str = "") -> tuple[Column, Column]:
+    """Whether an amount has `changed_sign` against another, and its `move` from it."""
+    changed_sign, move = F.signum(amount) * F.signum(other) < 0, F.log10(F.abs(ratio(amount, other)))
+    return changed_sign.alias(f"changed_sign{suffix}"), move.alias(f"move{suffix}")
+
+
+def _remoteness(changed_sign: Column, move: Column, amount: Column) -> Column:
+    """An `amount` behind a key that puts the nearest one of the same sign first."""
+    parts = {"changed_sign": changed_sign, "distance": F.abs(move), "move": move, "amount": amount}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _comparison(basis: str) -> Column:
+    """The columns that `_compared` has for one `basis`, under the names that all bases share."""
+    parts = (F.col(f"{part}_{basis}").alias(part) for part in ("has", "move", "changed_sign"))
+    return F.struct(F.lit(basis).alias("basis"), *parts)

@@ -10,12 +10,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from headroom import CreditBook, Shared, read_table
-from headroom.learning.anomalies import balance_anomalies
+from headroom.learning.anomalies import _compared, balance_anomalies
 from headroom.learning.forecasts import overdue_early_warning, utilisation_forecast
 from headroom.learning.loan_classes import loan_class_suggestions
 from headroom.learning.resizing import limit_resizing_advice
 from headroom.learning.segments import SHARES, customer_segments
-from headroom.sources.layouts import STATEMENT_KINDS
+from headroom.sources.layouts import DEBT_SOURCES, STATEMENT_KINDS
 from tests.builders import APR, FEB, JAN, MAR, PARENT, balance, limit, loan
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 
@@ -198,6 +198,18 @@ def test_errors_on_contracts_without_a_history_are_ranked_too(spark, book):
     ]
 
 
+def test_balances_meet_their_nearest_neighbour_of_the_same_sign_in_compiled_code(spark, book):
+    loans = [loan(1, amount, day=day) for day, amount in zip(MONTHS, (100, -101, 1000, 50), strict=True)]
+    compared = _compared(CreditBook(spark, book(loan=loans)).typed_balances(*DEBT_SOURCES))
+    assert "lambdafunction" not in compared._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(compared, "extract_date", "basis", "expected", "neighbours") == [
+        (JAN, "history", 1000, 2),
+        (FEB, "history", 100, 3),
+        (MAR, "history", 100, 3),
+        (APR, "history", 1000, 2),
+    ]
+
+
 def test_each_track_record_gets_its_advice(spark, book):
     million = 10**6
     use = {1: [95] * 4, 2: [120] * 4, 3: [10] * 4, 4: [0] * 4, 5: [60] * 4, 6: [90, 90, 90, 130], 7: [70] * 4}
