@@ -78,6 +78,14 @@ def test_only_the_earliest_of_all_lanes_keeps_a_window(spark, heat):
     assert rows_of(spans, "number", "start", "end") == sorted(expected)
 
 
+def test_lanes_are_merged_without_a_row_for_every_window(spark):
+    place = "id AS doc_id", "0L AS block", "id AS number", "0L AS start", "128L AS end"
+    piece = "CAST(sha2(CAST(id % 300 AS string), 512) AS binary) AS piece"
+    spans = _merge_lanes(spark.range(301).selectExpr(*place, "5L AS route", "0L AS heat", piece), window=50)
+    assert "Generate" not in spans._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(spans, "number", "start", "end") == [(300, start, start + 50) for start in range(79)]
+
+
 def test_fifty_bytes_go_but_not_fewer_nor_across_or_within_documents(spark):
     fifty = "".join(map(chr, range(65, 115)))
     texts = [fifty[:25], fifty[25:], f"{fifty}-{fifty}", f"({fifty[:49]})", f"<{fifty}>"]
