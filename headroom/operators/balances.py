stream_limit_breaches: make fewer passes over each batch's rows

Symptom: Each batch was counted before its buckets were found, its loans were cached once as text and again parsed, and reading back the new loans scanned all older ones of the same buckets.
Evidence: On 4.5 M statement rows (the large input, event log, one run each) 91 stages ran, 47 of them scanning; they read 22.54 M rows and 2,683 MB, nearly all of those bytes from the batch caches.
Fix: Loans are parsed once on their way into the batch, the search for buckets also spots an empty batch, and stored loans are ordered by batch so that Parquet skips the old pages.
Effect: at 1 GB of input CPU 2182 -> 1994 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 31.69 -> 17.96 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8805 -> 8580 s, shuffle 43.03 -> 43.05 GB, spill 7.74 -> 8.12 GB, read 178.18 -> 108.36 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2125 -> 1976 s, shuffle 6.75 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 31.72 -> 18.03 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -31,6 +31,8 @@ from headroom.sources.layouts import DEBT_SOURCES, LAYOUTS, check_statement
 Deduplicate = Callable[[DataFrame], DataFrame]
 
 SUBTOTAL = ("extract_date", "source", "customer", "loaiduno")
+# The columns in which a loan row must equal another to repeat it.
+LOAN_ROW = ("extract_date", "customer", "reference", "amount", "txn_date", "co_code", "ld_id")
 
 # The ledger category of each source.
 CATEGORIES = {
@@ -106,6 +108,11 @@ def distinct_loans(statement: DataFrame, rules: Rules = DEFAULT_RULES, distinct:
     )
 
 
+def loans_with_repeats(statement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every loan row as `distinct_loans` compares it, for jobs that find the repeats among further rows."""
+    return distinct_loans(statement, rules, distinct=lambda loans: loans).select(*LOAN_ROW)
+
+
 def debit_balances(typed: DataFrame) -> DataFrame:
     """The overdrawn accounts, as positive debt. An account in credit never offsets another's debt."""
     return where_parsed(typed, F.col("amount") < 0).withColumn("amount", -F.col("amount"))
@@ -143,6 +150,12 @@ def source_positions(
     return rows.select(*_position_columns(source, rules))
 
 
+def classify_loans(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add to distinct loan rows what `subtotals` needs of a position, and keep their other columns."""
+    debt_class = classify_product(product_code("reference"), rules, UNLISTED_CLASS["loan"])
+    return loans.withColumns({"source": F.lit("loan"), "loaiduno": debt_class, "amount": F.col("amount").cast(MONEY)})
+
+
 def positions(statements: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The positions of several balance statements, given by source."""
     return stack(source_positions(statement, source, rules) for source, statement in statements.items())

@@ -43,6 +43,7 @@ class Buckets:
     scope: str
     count: int
     touched: tuple[tuple, ...]
+    order: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], count: int, scope: str = "extract_date") -> Buckets:
@@ -53,6 +54,10 @@ class Buckets:
         """The same buckets, for a table in which the key has another name."""
         return replace(self, key=key)
 
+    def ordered_by(self, *order: str) -> Buckets:
+        """The same buckets, with their rows written in an order by which a filter can skip pages."""
+        return replace(self, order=order)
+
     def in_every_scope(self) -> Buckets:
         return replace(self, touched=tuple({place[:1] for place in self.touched}))
 
@@ -62,6 +67,8 @@ class Buckets:
     def write(self, path: str, rows: DataFrame, lasting: DataFrame | None = None, **notes: Any) -> None:
         """Make `rows` the content of these buckets. `lasting` rows are appended in the same commit, for good."""
         rows = rows.withColumn(BUCKET, _bucket(self.key, self.count)).hint("rebalance", BUCKET, self.scope)
+        if self.order:
+            rows = rows.sortWithinPartitions(BUCKET, self.scope, *self.order)
         if lasting is not None:
             rows = rows.unionByName(lasting.withColumn(BUCKET, F.lit(_NEVER_REWRITTEN)))
         self._table(path).append(rows, dropping=self.touched, **notes)

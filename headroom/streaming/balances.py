@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.functions.money import MONEY
-from headroom.operators.balances import merge_subtotals, source_positions, subtotals
+from headroom.functions.money import AMOUNT, MONEY
+from headroom.operators.balances import LOAN_ROW, classify_loans, loans_with_repeats, merge_subtotals, subtotals
 from headroom.operators.limits import CUSTOMER
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.buckets import Buckets, bucket_count
@@ -21,23 +21,22 @@ from headroom.streaming.replay import DELIVERIES, replay_statements
 LOAN_BALANCE_SCHEMA = f"extract_date date, customer string, loaiduno string, loan_count long, duno {MONEY}"
 
 
-def new_loan_positions(batch: MicroBatch, statement: DataFrame, buckets: int, rules: Rules) -> DataFrame:
-    """The positions of a batch's loan rows, less those that this or any earlier batch has already brought.
+def new_loan_positions(batch: MicroBatch, loans: DataFrame, buckets: int, rules: Rules) -> DataFrame:
+    """The positions of a batch's `loans_with_repeats`, less those that this or any earlier batch has already brought.
 
     Every distinct loan row is kept in `distinct_loans` with the batch that first had it, in a bucket
     chosen by the whole row. A batch opens only the buckets and extracts of its own rows, so old extracts
-    cost nothing until a row for one of them arrives, and no row is ever too late.
+    cost nothing until a row for one of them arrives, and no row is ever too late. Buckets are written
+    in order of batch, so the scan for the new rows skips the Parquet pages of the old ones.
     """
-
-    def first_sightings(loans: DataFrame) -> DataFrame:
-        arriving = batch.cached(loans.withColumn("batch", F.lit(batch.number)))
-        touched = Buckets.of(arriving, loans.columns, buckets)
-        so_far = batch.stored("distinct_loans", arriving.schema, touched).unionByName(arriving)
-        batch.rewrite("distinct_loans", touched, so_far.groupBy(*loans.columns).agg(F.min("batch").alias("batch")))
-        stored = batch.stored("distinct_loans", arriving.schema, touched)
-        return stored.where(F.col("batch") == batch.number).drop("batch")
-
-    return source_positions(statement, "loan", rules, distinct=first_sightings)
+    arriving = loans.select(*LOAN_ROW).withColumns(
+        {"amount": F.col("amount").cast(AMOUNT), "batch": F.lit(batch.number)}
+    )
+    touched = Buckets.of(arriving, LOAN_ROW, buckets).ordered_by("batch")
+    so_far = batch.stored("distinct_loans", arriving.schema, touched).unionByName(arriving)
+    batch.rewrite("distinct_loans", touched, so_far.groupBy(*LOAN_ROW).agg(F.min("batch").alias("batch")))
+    stored = batch.stored("distinct_loans", arriving.schema, touched)
+    return classify_loans(stored.where(F.col("batch") == batch.number).drop("batch"), rules)
 
 
 def start_loan_balances(
@@ -61,7 +60,7 @@ def start_loan_balances(
         published = merged.selectExpr(*CUSTOMER, "loaiduno", "row_count AS loan_count", "amount AS duno")
         batch.rewrite("loan_balances", touched, published)
 
-    return start_job(required_columns(statement, "loan"), output, update, every)
+    return start_job(loans_with_repeats(required_columns(statement, "loan"), rules), output, update, every)
 
 
 def stream_loan_balances(

@@ -67,14 +67,18 @@ class MicroBatch:
 
 
 def start_job(
-    stream: DataFrame, output: str, handle: Callable[[MicroBatch], None], every: str | None
+    stream: DataFrame, output: str, handle: Callable[[MicroBatch], None], every: str | None, *, skip_empty: bool = True
 ) -> StreamingQuery:
-    """Hand each batch of `stream` to `handle`, at an interval such as "5 minutes" or else until caught up."""
+    """Hand each batch of `stream` to `handle`, at an interval such as "5 minutes" or else until caught up.
+
+    To `skip_empty` batches takes a pass over each. Turn it off if the job's own first pass tells the same.
+    """
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:
             batch = MicroBatch(stream.sparkSession, output, number, rows, cleanup)
-            if batch.cached(rows).count():
+            batch.cached(rows)
+            if not skip_empty or rows.count():
                 handle(batch)
 
     writer = stream.writeStream.option("checkpointLocation", f"{output}/_checkpoint")

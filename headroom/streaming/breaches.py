@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.functions.fields import normalize_key
 from headroom.functions.money import MONEY
 from headroom.operators import limits, report
-from headroom.operators.balances import SUBTOTAL, positions, subtotals
+from headroom.operators.balances import SUBTOTAL, loans_with_repeats, positions, subtotals
 from headroom.operators.rows import stack
 from headroom.rules import DEFAULT_RULES, Rules
 from headroom.sources.buckets import Buckets, bucket_count
@@ -50,13 +49,15 @@ def start_breach_alerts(
 
     def update(batch: MicroBatch) -> None:
         touched = Buckets.of(batch.rows, ["customer"], count)
+        if not touched.touched:
+            return
 
         def merge_limits() -> DataFrame:
             lines = batch.rows.where(F.isnull(source)).select(*limits.LINE_COLUMNS)
             return merge_and_summarize(batch, lines, touched, rules)
 
         def merge_balances() -> DataFrame:
-            new_loans = new_loan_positions(batch, batch.rows.where(source == "loan").select("written.*"), count, rules)
+            new_loans = new_loan_positions(batch, batch.rows.where(source == "loan"), count, rules)
             added = stack([new_loans, batch.rows.where(source != "loan")])
             schema = subtotals(added, rules).schema
             batch.rewrite("subtotals", touched, subtotals(added, rules, batch.stored("subtotals", schema, touched)))
@@ -69,14 +70,10 @@ def start_breach_alerts(
 
     candidates = limits.candidate_limits(limits.typed_limits(statements["limit"], rules), rules)
     others = positions({kind: statements[kind] for kind in BALANCE_SOURCES if kind != "loan"}, rules)
-    # Whether a loan row counts depends on the batches before it, so it travels as written.
-    loans = required_columns(statements["loan"], "loan").select(
-        "extract_date",
-        F.lit("loan").alias("source"),
-        normalize_key("customer").alias("customer"),
-        F.struct("*").alias("written"),
-    )
-    return start_job(stack([candidates, others.select(*SUBTOTAL, "amount"), loans]), output, update, every)
+    # Whether a loan row counts depends on the batches before it, so it becomes a position only in its batch.
+    loans = loans_with_repeats(required_columns(statements["loan"], "loan"), rules).withColumn("source", F.lit("loan"))
+    arriving = stack([candidates, others.select(*SUBTOTAL, "amount"), loans])
+    return start_job(arriving, output, update, every, skip_empty=False)
 
 
 def _update_alerts(batch: MicroBatch, breaches: DataFrame, touched: Buckets) -> None:

@@ -141,6 +141,42 @@ def test_alerts_are_raised_changed_and_cleared_once_each(spark, deliver, output)
     assert [event for _, _, event in log] == ["raised"] * 3 + ["cleared", "changed", "cleared", "raised"]
 
 
+def test_a_batch_of_statements_is_not_counted_and_its_loans_are_cached_once(spark, deliver, output, monkeypatch):
+    cached, kept, counted = MicroBatch.cached, [], []
+    monkeypatch.setattr(MicroBatch, "cached", lambda batch, rows: kept.append(rows.schema) or cached(batch, rows))
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: counted.append(rows) or 1)
+    start_breach_alerts(deliver(loan=[loan(1, 150)], limit=[limit(1, PARENT, 100)]), output).awaitTermination()
+    assert rows_of(read_table(spark, f"{output}/open_alerts"), "customer", "excess") == [("1", 50)]
+    assert (sum("ld_id" in schema.simpleString() for schema in kept), len(counted)) == (1, 0)
+
+
+def test_new_loans_are_read_back_without_most_of_the_old_ones(spark, settings, deliver, output):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for amounts in (range(45_000), range(45_000, 45_100)):
+        loans = deliver(loan=[loan(1, amount) for amount in amounts])["loan"]
+        start_loan_balances(loans, output, buckets=1).awaitTermination()
+    new = read_table(spark, f"{output}/distinct_loans").where("batch = 1")
+    assert len(new.collect()) == 100
+    scan = new._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 22_000
+
+
+def test_alerts_pass_over_an_empty_batch_and_count_odd_and_repeated_loans_once(spark, deliver, output):
+    start_breach_alerts(deliver(limit=[limit(1, PARENT, 0)]), output).awaitTermination()
+    assert not StoredTable(spark, f"{output}/alert_log").exists()
+
+    blank = {"contract": None, "branch": None, "txn_date": None}
+    loans = [loan(1, 150, **blank), loan("01", "150.0", **blank), loan(1, 9, reference=None), loan(None, 7)]
+    loans += [loan(2, None), loan(2, 500)]
+    limits = [limit(customer, PARENT, 100) for customer in (1, 2, None)]
+    widest = [balance("lc", 3, "9" * 20, currency="USD")]
+    for _ in range(2):
+        start_breach_alerts(deliver(loan=loans, limit=limits, lc=widest), output).awaitTermination()
+    assert rows_of(read_table(spark, f"{output}/alert_log"), "customer", "event", "excess") == [("1", "raised", 50)]
+    stored = read_table(spark, f"{output}/distinct_loans")
+    assert (stored.count(), dict(stored.dtypes)["amount"]) == (5, "decimal(24,4)")
+
+
 def test_limits_and_balances_of_a_batch_are_merged_side_by_side(spark, deliver, output, monkeypatch):
     rewrite, both = MicroBatch.rewrite, Barrier(2, timeout=120)
 
