report_from_multiline_text: find headers while checking the quotes

Symptom: Multi-line text was scanned twice just to find each file's header, and a third time to check its quotes, before any record was parsed.
Evidence: On 4.5 M statement rows (the large input, event log, one run each) 98 stages ran, 47 of them scanning; they read 58.29 M rows and 1,815 MB, of which the header scans made 31.52 M rows.
Fix: The quote check now also returns each file's first line, so one pass gives header, soundness and surplus fields per file. Errors and their order stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2536 -> 2497 s, shuffle 3.50 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 19.18 -> 10.81 GB, longest task 27 -> 41 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 11238 -> 12175 s, shuffle 21.91 -> 21.94 GB, spill 0.17 -> 0.17 GB, read 114.79 -> 64.71 GB, longest task 33 -> 43 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 2295 -> 2806 s, shuffle 3.45 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 19.08 -> 10.76 GB, longest task 26 -> 47 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -22,8 +22,8 @@ from headroom.sources.feed import BYTE_ORDER_MARK, file_layouts
 from headroom.sources.layouts import LAYOUTS, MissingColumnsError
 
 _TALLIES = (
-    "file string, split long, number long, stretch long, ends_quoted boolean, continues boolean, is_odd boolean, "
-    "separators long, is_sound boolean, records long"
+    "file string, split long, number long, line string, stretch long, ends_quoted boolean, continues boolean, "
+    "is_odd boolean, separators long, is_sound boolean, records long"
 )
 
 
@@ -62,7 +62,8 @@ def read_statement(
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError(f"the delimiter must be one character and no quote or line break: {delimiter!r}")
     lines = _lines(spark, path)
-    if not (files := _files_by_header(lines)):
+    summaries = _file_summaries(_records(lines, delimiter, multi_line)).collect()
+    if not (files := _files_by_header(lines, summaries if multi_line else _headers(lines).collect())):
         raise FileNotFoundError(f"no file of the {kind} statement in {path}")
     headers = spark.range(1).select(
         F.explode(F.lit(list(files))).alias("header_line"),
@@ -75,7 +76,7 @@ def read_statement(
         if layout.missing_columns:
             raise MissingColumnsError(f"the {kind} statement in {unquote(own[0])}", layout.missing_columns)
         parts.append(_read_files(spark, own, layout, extract_date, multi_line, keep))
-    _check_records(_records(lines, delimiter, multi_line), multi_line)
+    _check_records(summaries, multi_line)
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -91,13 +92,18 @@ def _lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
-def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
-    """The files grouped by their first line, which is found for all of them at once."""
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each `file` with its first line as `header`, which is found for all of them at once."""
     # Spark sorts its input to aggregate text, so the lines are first narrowed down by their hash.
     hashed = lines.where("split = 0").withColumn("hash", F.xxhash64("line"))
     hashes = hashed.groupBy("file").agg(F.min_by("hash", "number").alias("hash")).select("hash")
-    firsts = hashed.join(F.broadcast(hashes), "hash", "left_semi").groupBy("file").agg(F.min_by("line", "number"))
-    header_of = {urlsplit(file): header for file, header in firsts.collect()}
+    firsts = hashed.join(F.broadcast(hashes), "hash", "left_semi")
+    return firsts.groupBy("file").agg(F.min_by("line", "number").alias("header"))
+
+
+def _files_by_header(lines: DataFrame, headers: Iterable[Row]) -> dict[str, list[str]]:
+    """The files of `lines` grouped by their header. Those that have none stand under the empty text."""
+    header_of = {urlsplit(row.file): row.header for row in headers if row.header}
     grouped = defaultdict(list)
     for file in sorted(lines.inputFiles()):
         grouped[header_of.get(urlsplit(file), "")].append(file)
@@ -105,35 +111,47 @@ def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
 
 
 def _records(lines: DataFrame, delimiter: str, multi_line: bool) -> DataFrame:
-    """Rows that each stand for some like `records`: the first one's place, their `separators`, and `is_sound`."""
+    """Rows that each stand for some like `records`: the first one's place, their `separators`, and `is_sound`.
+
+    Only `multi_line` text is gone through in order, so only its rows know their file's `header`.
+    """
     line = F.col("line")
     if not multi_line:
         checks = {"separators": separator_count(line, delimiter), "is_sound": closes_its_quotes(line, delimiter)}
-        return lines.withColumns({**checks, "records": F.lit(1)})
+        return lines.withColumns({**checks, "records": F.lit(1), "header": F.lit(None).cast("string")})
 
-    is_odd, has_quote = F.col("is_odd"), line.contains('"')
+    is_odd, has_quote, has_delimiter = F.col("is_odd"), line.contains('"'), line.contains(delimiter)
+    may_be_header = F.col("split") == 0
     # A line with neither quote nor delimiter can make no record unsound or too wide, wherever it stands.
-    lines = lines.where(has_quote | line.contains(delimiter))
+    lines = lines.where(may_be_header | has_quote | has_delimiter)
 
     def reading(starts_quoted: bool) -> Column:
         whole = F.concat(F.lit('"' * starts_quoted), line, F.when(is_odd != starts_quoted, '"').otherwise(""))
-        separators, is_sound = separator_count(whole, delimiter), is_well_quoted(whole, delimiter)
+        separators = F.when(has_delimiter, separator_count(whole, delimiter)).otherwise(0)
+        is_sound = is_well_quoted(whole, delimiter)
         if starts_quoted:
             separators, is_sound = F.when(has_quote, separators).otherwise(0), ~has_quote | is_sound
         return F.struct(separators.alias("separators"), is_sound.alias("is_sound"))
 
     # Lines are read both ways where they lie. The quotes in the stretches before theirs then tell which is right.
-    readings = lines.withColumn("is_odd", F.regexp_count(line, F.lit('"')) % 2 == 1).select(
-        "file", "split", "number", is_odd, reading(False).alias("plain"), reading(True).alias("quoted")
+    readings = lines.withColumn("is_odd", has_quote & (F.regexp_count(line, F.lit('"')) % 2 == 1)).select(
+        "file",
+        "split",
+        "number",
+        F.when(may_be_header, line).alias("line"),
+        is_odd,
+        reading(False).alias("plain"),
+        reading(True).alias("quoted"),
     )
     in_file, ends_quoted, continues = Window.partitionBy("file"), F.col("ends_quoted"), F.col("continues")
     odd_so_far = F.count_if(is_odd & ends_quoted).over(in_file.orderBy("split", "stretch")) % 2 == 1
+    in_order = in_file.orderBy("split", "number")
     return (
         _tally_stretches(readings)
         .withColumn("is_right", ends_quoted == odd_so_far)
         .where("is_right")
-        .withColumn("record", F.count_if(~continues).over(in_file.orderBy("split", "number")))
-        .groupBy("file", "record")
+        .withColumns({"header": F.first("line").over(in_order), "record": F.count_if(~continues).over(in_order)})
+        .groupBy("file", "header", "record")
         .agg(
             F.min("split").alias("split"),
             F.min(F.when(~continues, F.col("number"))).alias("number"),
@@ -168,7 +186,7 @@ def _tally_stretches(readings: DataFrame) -> DataFrame:
         _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
         return pa.record_batch(
             {
-                **{name: lines[name].take(starts[firsts]) for name in ("file", "split", "number")},
+                **{name: lines[name].take(starts[firsts]) for name in ("file", "split", "number", "line")},
                 "stretch": np.full(len(firsts), lines["number"][0].as_py(), np.int64),
                 "ends_quoted": np.full(len(firsts), ends_quoted[-1]),
                 "continues": continues[starts[firsts]],
@@ -188,27 +206,32 @@ def _tally_stretches(readings: DataFrame) -> DataFrame:
     return readings.mapInArrow(tally_all, _TALLIES)
 
 
-def _check_records(records: DataFrame, multi_line: bool) -> None:
-    widths = records.groupBy("file", "separators").agg(
+def _file_summaries(records: DataFrame) -> DataFrame:
+    """One row per `file` with a first record: its `header` if known, whether it `is_sound`, and `wide_records`."""
+    widths = records.groupBy("file", "header", "separators").agg(
         F.sum("records").alias("records"),
         F.bool_and("is_sound").alias("is_sound"),
         F.min(F.when(F.col("split") == 0, F.col("number"))).alias("first"),
     )
-    in_header = F.min_by("separators", "first").over(Window.partitionBy("file"))
-    is_wide = F.col("is_wide")
-    unsound_file, wide_file, wide_records = (
-        widths.withColumn("is_wide", F.col("separators") > in_header)
-        .agg(
-            F.min(F.when(~F.col("is_sound"), F.col("file"))),
-            F.min(F.when(is_wide, F.col("file"))),
-            F.sum(F.when(is_wide, F.col("records"))),
-        )
-        .first()
+    in_file, surplus = Window.partitionBy("file"), F.col("surplus")
+    totals = {
+        "is_sound": F.bool_and("is_sound").over(in_file),
+        "wide_records": F.sum(F.when(surplus > 0, F.col("records"))).over(in_file),
+    }
+    return (
+        widths.withColumn("surplus", F.col("separators") - F.min_by("separators", "first").over(in_file))
+        .withColumns(totals)
+        .where(surplus == 0)
+        .select("file", "header", *totals)
     )
-    if unsound_file:
+
+
+def _check_records(summaries: Sequence[Row], multi_line: bool) -> None:
+    if unsound := [summary.file for summary in summaries if not summary.is_sound]:
         fault = "or stands inside a field" if multi_line else "on its line; set multi_line if fields span lines"
-        raise QuotingError(f"a quote in {unquote(unsound_file)} is never closed {fault}")
-    if wide_records:
+        raise QuotingError(f"a quote in {unquote(min(unsound))} is never closed {fault}")
+    if wide := {summary.file: summary.wide_records for summary in summaries if summary.wide_records}:
+        wide_records, wide_file = sum(wide.values()), min(wide)
         message = f"{wide_records} records have more fields than their header, among them some in {unquote(wide_file)}"
         warnings.warn(message, SurplusFieldsWarning, stacklevel=3)
 

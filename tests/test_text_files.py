@@ -82,6 +82,39 @@ def test_records_that_straddle_tasks_and_batches_are_checked_whole(read, setting
         read(HEADER + body + '1$2$3$"4\n' + "5$6\n" * 300, multi_line=True)
 
 
+def test_headers_and_quotes_of_multi_line_text_are_checked_in_one_pass(spark, tmp_path):
+    def bytes_read():
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    size = (tmp_path / "lc.txt").write_text(HEADER + '"a\nb\nc"$2$3$4\n' * 50_000)
+    before = bytes_read()
+    read_statement(spark, str(tmp_path), "lc", "$", JAN, multi_line=True)
+    assert size <= bytes_read() - before < 2 * size
+
+
+def test_multi_line_files_keep_their_own_headers_and_their_odd_records(read, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    other = '\N{ZERO WIDTH NO-BREAK SPACE}"Credit Line"$ContractCcy$OS.LC.AMOUNT$CifId$Ghi ch'.encode()
+    (tmp_path / "south.txt.gz").write_bytes(gzip.compress(other + b'\xfa\nh$g$f$e$"\xfa\n-"\n'))
+    (tmp_path / "west.txt").write_text(HEADER)
+    rows = read("\n" + HEADER + 'word\nNA$$"a\nb\nc"$4\n' * 20, multi_line=True)
+    assert rows == [("e", "f", "g", "h")] + [("word", "", "", "")] * 20 + [(None, "", "a\nb\nc", "4")] * 20
+
+
+@pytest.mark.parametrize("text", ["", "\n \n", "title\n" + HEADER + "1$2$3$4\n", 'A$B\n"never closed\n'])
+def test_a_multi_line_file_that_does_not_start_with_its_header_lacks_columns(read, tmp_path, text):
+    (tmp_path / "sound.txt").write_text(HEADER + "a$b$c$d\n")
+    with pytest.raises(MissingColumnsError, match="north.*cif_id"):
+        read(text, multi_line=True)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_folder_without_files_is_an_error(spark, tmp_path, multi_line):
+    with pytest.raises(FileNotFoundError, match="no file of the lc statement"):
+        read_statement(spark, str(tmp_path), "lc", "$", JAN, multi_line=multi_line)
+
+
 def test_a_note_of_several_lines_loses_no_limit(spark, tmp_path):
     header = "NOTE$LIMIT_ID$LIABILITY_NUMBER$TXN_DATE$EXPIRY_DATE$DATE_TIME$REDUCING_LIMIT$INTERNAL_AMOUNT$AVAIL_AMT\n"
     record = "{}$000000000{key}.0100000.01${key}$01/31/2026$20301231$20260101$N${key}000$0\n"
