late_row_restatement: reduce the statements once for both reports

Symptom: The first and the final report each parsed, deduplicated and shuffled all on-time rows, although only the late rows set them apart.
Evidence: On 4.5 M statement rows (the large input, 0.09 GB, event log, one run each) the job wrote 546 MB of shuffle and read 575 MB; the two reductions made 409 MB of it.
Fix: On-time and late rows are reduced once to limit lines and subtotals, which stay on executor disk, partitioned by customer, for the run. Both reports start from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1318 -> 1264 s, shuffle 5.69 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 3.06 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1023 -> 503 MB; at 6 GB of input CPU 5682 -> 5095 s, shuffle 37.65 -> 25.21 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 18.34 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 1325 -> 872 MB; with hot keys, at 1 GB of input CPU 1430 -> 1302 s, shuffle 5.56 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 3.04 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1023 -> 470 MB.

@@ -7,11 +7,16 @@ late rows twice gives the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.functions.fields import is_late
 from headroom.functions.money import add
+from headroom.operators import balances, limits
 from headroom.operators.balances import BALANCE_COLUMNS
 from headroom.operators.keyed import join_on_key, upsert
 from headroom.operators.limits import GRANTED
@@ -19,30 +24,88 @@ from headroom.operators.report import REPORT_AMOUNTS, REPORT_KEY, order_by_custo
 from headroom.operators.rows import stack
 from headroom.plans.book import CreditBook
 from headroom.rules import DEFAULT_RULES, Rules
-from headroom.sources.layouts import STATEMENT_KINDS
+from headroom.sources.layouts import BALANCE_SOURCES, STATEMENT_KINDS
 from headroom.sources.stored import StoredTable
 from headroom.sources.tables import Data
 from headroom.sources.workspace import materialize, output_folder
 
 
-def publish_first_report(book: CreditBook, output: str) -> None:
-    """Store the report of the rows that met their extract's cut-off."""
-    on_time = book.where(~is_late()).exposure_report()
+class _ReducedBook(CreditBook):
+    """A book of which only the counted limit lines and the subtotals are left, which is all that a report needs."""
+
+    def __init__(self, lines: DataFrame, subtotals: DataFrame, rules: Rules) -> None:
+        super().__init__(lines.sparkSession, {}, rules)
+        self._lines, self._subtotals = lines, subtotals
+
+    def counted_limits(self) -> DataFrame:
+        return self._lines
+
+    def subtotals(self, *sources: str) -> DataFrame:
+        return self._subtotals.where(F.col("source").isin(*sources)) if sources else self._subtotals
+
+
+def _reduce_by_lateness(book: CreditBook) -> tuple[DataFrame, DataFrame]:
+    """The counted limit lines and the subtotals, for the rows that were `on_time` and for the others."""
+    punctual = F.coalesce(~is_late(), F.lit(False))
+    parts = {True: book.where(punctual), False: book.where(~punctual)}
+
+    def of_each_part(view: Callable[[CreditBook], DataFrame]) -> DataFrame:
+        return stack(view(part).withColumn("on_time", F.lit(on_time)) for on_time, part in parts.items())
+
+    # A loan row counts once, and as on time if any copy of it was.
+    copies = of_each_part(lambda part: balances.loans_with_repeats(part.statement("loan"), book.rules))
+    loans = copies.groupBy(*balances.LOAN_ROW).agg(F.bool_or("on_time").alias("on_time"))
+    loan_subtotals = (
+        balances.classify_loans(loans, book.rules)
+        .groupBy(*balances.SUBTOTAL, "on_time")
+        .agg(F.count("*").alias("row_count"), balances.subtotal_amount(book.rules).alias("amount"))
+    )
+    others = [source for source in BALANCE_SOURCES if source != "loan"]
+    other_subtotals = of_each_part(lambda part: part.subtotals(*others))
+    return of_each_part(CreditBook.counted_limits), stack([loan_subtotals, other_subtotals])
+
+
+@contextmanager
+def _both_reports(book: CreditBook) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The first and the final report, from statement rows that are parsed and shuffled once for the two.
+
+    The reduced rows stay on the executors' disks until the block ends, partitioned by customer, so
+    neither report needs a shuffle of its own. A limit line or subtotal has two rows there at most.
+    """
+    with ExitStack() as cleanup:
+
+        def kept(rows: DataFrame) -> DataFrame:
+            cleanup.callback(rows.unpersist)
+            return rows.persist(StorageLevel.DISK_ONLY)
+
+        lines, subtotals = (kept(rows.repartition(*limits.BY_CUSTOMER)) for rows in _reduce_by_lateness(book))
+        first = _ReducedBook(lines.where("on_time"), subtotals.where("on_time"), book.rules)
+        # A card that a parent covers within one part stays covered, since more rows never remove a line.
+        all_lines = limits.cards_without_parent(limits.latest_limit(lines.drop("on_time")))
+        final = _ReducedBook(kept(all_lines), kept(balances.merge_subtotals(subtotals, book.rules)), book.rules)
+        yield first.exposure_report(), final.exposure_report()
+
+
+def publish_first_report(book: CreditBook, output: str, report: DataFrame | None = None) -> None:
+    """Store the report of the rows that met their extract's cut-off. Pass that `report` if it is at hand."""
+    on_time = book.where(~is_late()).exposure_report() if report is None else report
     StoredTable(book.spark, f"{output}/first_report").replace_partitions(on_time)
 
 
-def apply_late_rows(book: CreditBook, output: str) -> DataFrame:
+def apply_late_rows(book: CreditBook, output: str, report: DataFrame | None = None) -> DataFrame:
     """Bring the stored report up to date with the late rows, and return the list of restatements.
 
     Only extracts that have late rows are computed again. Narrowing that to the affected customers
     would mean shuffling their statement rows, which costs more than aggregating all in place.
+    Pass the `report` of the whole book if it is at hand.
     """
     spark = book.spark
     arrivals = stack(rows.select("extract_date", "received_at") for rows in book.statements(*STATEMENT_KINDS).values())
     has_late_rows = dict(arrivals.groupBy("extract_date").agg(F.bool_or(is_late())).collect())
     affected = [day for day in has_late_rows if has_late_rows[day]]
     first = StoredTable(spark, f"{output}/first_report").read(only=has_late_rows)
-    final = book.where(F.col("extract_date").isin(*affected)).exposure_report()
+    is_affected = F.col("extract_date").isin(*affected)
+    final = book.where(is_affected).exposure_report() if report is None else report.where(is_affected)
     amounts = F.struct(*REPORT_AMOUNTS)
     restated = materialize(
         join_on_key(final, first.select(*REPORT_KEY, amounts.alias("first")), REPORT_KEY, "left").where(
@@ -72,5 +135,6 @@ def late_row_restatement(
     """Publish from the rows that came on time, merge in the late ones, and list whose figures changed."""
     book = CreditBook(spark, data, rules)
     output = output_folder(spark, output, "restatement")
-    publish_first_report(book, output)
-    return apply_late_rows(book, output)
+    with _both_reports(book) as (first, final):
+        publish_first_report(book, output, first)
+        return apply_late_rows(book, output, final)

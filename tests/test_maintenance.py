@@ -8,17 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from headroom import CreditBook, read_table, save_exposure_report
+from headroom import CreditBook, Rules, read_table, save_exposure_report
+from headroom.plans.maintenance import restatement
 from headroom.plans.maintenance.backfill import backfill
 from headroom.plans.maintenance.export import branch_report_export
 from headroom.plans.maintenance.history import limit_history
 from headroom.plans.maintenance.register import loan_register_upsert, read_register
-from headroom.plans.maintenance.restatement import apply_late_rows, late_row_restatement
+from headroom.plans.maintenance.restatement import apply_late_rows, late_row_restatement, publish_first_report
 from headroom.plans.reporting.editions import publish_report
 from headroom.sources.layouts import BALANCE_SOURCES
 from headroom.sources.stored import StoredTable
 from tests.awkward import DAYS
-from tests.builders import APR, FEB, JAN, MAR, PARENT, after, limit, loan
+from tests.builders import APR, CARD, FEB, JAN, MAR, PARENT, after, balance, limit, loan
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.stopping import stopped_before_commit
 
@@ -48,6 +49,40 @@ def test_restated_report_equals_the_full_one_and_stays_so(spark, awkward_book, o
     assert_same_rows(read_table(spark, f"{output}/exposure_report"), expected_rows(awkward_book, "exposure_report"))
 
 
+def restate_in_two_runs(spark, data, *, output, **options):
+    publish_first_report(CreditBook(spark, data, **options), output)
+    return apply_late_rows(CreditBook(spark, data, **options), output)
+
+
+@pytest.mark.parametrize("skip_unreadable", [False, True])
+def test_restating_odd_rows_in_one_run_stores_the_same_as_in_two(spark, book, output, skip_unreadable):
+    late, rules = {"received_at": after(JAN, days=3)}, Rules(skip_unreadable_balances=skip_unreadable)
+    limits = [limit(key, PARENT, 10) for key in (None, 1, 2, 3, 4)] + [limit(5, CARD, 3), limit(1, CARD, 1, day=FEB)]
+    limits += [limit(None, PARENT, 20, serial="02", **late), limit(1, PARENT, 10, **late), limit(1, CARD, 8, **late)]
+    limits += [limit(5, PARENT, 30, **late), limit(6, PARENT, 40, **late)]
+    loans = [loan(1, 5, contract=None), loan("01", "5.0", contract=None, **late), loan(None, 9, **late), loan(6, 2)]
+    loans += [loan(2, 5), loan(2, None, **late), loan(3, 7, received_at=None), loan(3, 7, **late)]
+    data = book(limit=limits, loan=loans, card=[balance("card", 4, -6), balance("card", 4, -6, **late)])
+
+    listed = late_row_restatement(spark, data, output=f"{output}/one", rules=rules)
+    restate_in_two_runs(spark, data, output=f"{output}/two", rules=rules)
+    for table in ("first_report", "restatements", "exposure_report"):
+        assert_same_rows(read_table(spark, f"{output}/one/{table}"), read_table(spark, f"{output}/two/{table}"))
+    voided = [] if skip_unreadable else [("2", 10, 0)]
+    others = [("3", 10, 7), ("4", 10, 12), ("5", 30, 0), ("6", 40, 2), (None, 20, 0)]
+    assert rows_of(listed, "liability_number", "final_total_hm", "final_balance") == voided + others
+
+
+def test_the_final_report_does_not_reduce_the_statements_again_and_leaves_no_cache(spark, book, output, monkeypatch):
+    materialize, scanned = restatement.materialize, []
+    monkeypatch.setattr(restatement, "materialize", lambda rows: scanned.extend(rows.inputFiles()) or materialize(rows))
+    data = book(limit=[limit(1, PARENT, 10)], loan=[loan(1, 4), loan(1, 5, received_at=after(JAN, days=3))])
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert rows_of(late_row_restatement(spark, data, output=output), "first_balance", "final_balance") == [(4, 9)]
+    assert scanned and all("/first_report/" in file for file in scanned)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_history_is_merged_extract_by_extract_and_only_once(spark, book, output):
     steady = [limit(1, PARENT, 10, remaining=day.month, day=day) for day in (JAN, FEB, MAR, APR)]
     returning = [limit(2, PARENT, 10), limit(2, PARENT, 10, day=MAR), limit(2, PARENT, 20, day=APR)]
